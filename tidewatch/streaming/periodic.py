@@ -1,0 +1,68 @@
+"""Window counts under Spark's own watermark, which advances only between micro-batches.
+
+This is the cheapest form, with no arrival order and a single shuffle of partial counts. In return
+it accepts some rows that the per-row watermark would drop, depending on how batches are cut.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatch.folders import Folder
+from tidewatch.operators.windows import END, START, Windows, clock_window
+from tidewatch.sinks.files import save
+from tidewatch.streaming.job import MicroBatch, StreamJob
+
+# Nearly the last epoch second that a timestamp can hold.
+END_OF_TIME = 9_000_000_000_000
+
+
+class PeriodicWindowCounts(StreamJob):
+    """Appends each window's count to ``counts`` when it closes; Spark then forgets the window.
+
+    Spark has no notion of an ended stream, so ``finish`` sends a marker from the end of time
+    through a second source. It closes every window and is not counted itself.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        windows: Windows,
+        delay: int,
+        output: str,
+        state: str,
+    ) -> None:
+        self._markers = Folder(rows.sparkSession, f"{state}/markers").create()
+        markers = rows.sparkSession.readStream.schema("_time bigint").parquet(f"{self._markers.path}/end*")
+        real = rows.select(*keys, F.col(time).alias("_time"), F.lit(True).alias("_counts"))
+        counts = (
+            real.where(F.col("_time").between(-END_OF_TIME, END_OF_TIME - delay - windows.size))
+            .unionByName(markers, allowMissingColumns=True)
+            .withColumn("_time", F.timestamp_seconds("_time"))
+            .withWatermark("_time", f"{delay} seconds")
+            .groupBy(*keys, clock_window("_time", windows))
+            .agg(F.count("_counts").alias("n"))
+            .where(F.col("n") > 0)
+            .select(
+                *keys,
+                F.unix_seconds("window.start").alias(START),
+                F.unix_seconds("window.end").alias(END),
+                "n",
+            )
+        )
+        super().__init__(counts, _append_counts, output, state)
+
+    def finish(self) -> StreamJob:
+        marker = self._markers / "end"
+        if not marker.exists():
+            save(self.spark.range(1).select(F.lit(END_OF_TIME).alias("_time")), marker.path)
+        return super().finish()
+
+
+def _append_counts(batch: MicroBatch) -> None:
+    batch.output.append("counts", batch.rows)
