@@ -20,8 +20,8 @@ STATE = "state"
 def register_scalar(
     spark: SparkSession, name: str, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
-    """Register a function from Arrow arrays to an Arrow array. The result can also be called."""
-    return spark.udf.register(name, F.arrow_udf(function, returns, F.ArrowUDFType.SCALAR))
+    """Register a function annotated as taking and returning ``pa.Array``. The result is callable."""
+    return spark.udf.register(name, F.arrow_udf(function, returns))
 
 
 def register_table_function(
@@ -117,4 +117,7 @@ def flat_aggregate(
 
 
 def _grouped(function: Callable[[pa.Array], Any], returns: str) -> Callable[..., Column]:
-    return F.arrow_udf(function, returns, F.ArrowUDFType.GROUPED_AGG)
+    def of_group(values: pa.Array) -> object:
+        return function(values)
+
+    return F.arrow_udf(of_group, returns)

@@ -159,7 +159,7 @@ def _tracing(
     source: DataFrame, trace: Callable[[MicroBatch], DataFrame], name: str, output: str, state: str
 ) -> StreamJob:
     def step(batch: MicroBatch) -> None:
-        check_arrivals(batch, batch.rows, ARRIVAL)
+        check_arrivals(batch, ARRIVAL)
         batch.output.append(name, trace(batch))
 
     return StreamJob(source, step, output, state)

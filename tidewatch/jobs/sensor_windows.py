@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidewatch.operators.neighbours import trailing_totals
 from tidewatch.operators.running import highest, tally
 from tidewatch.operators.timers import DUE
-from tidewatch.operators.watermarks import audit, with_watermark
-from tidewatch.operators.windows import START, Windows, is_expired
+from tidewatch.operators.watermarks import Watermarked
+from tidewatch.operators.windows import START, Windows, place
 from tidewatch.patterns import Pattern
 from tidewatch.plans.scratch import materialize
 from tidewatch.sinks.files import save
@@ -49,9 +49,9 @@ def window_counts(
 ) -> StreamJob:
     """Append each sensor's count per window to ``counts``, once, after the window closes."""
 
-    def step(batch: MicroBatch, rows: DataFrame) -> None:
-        closed = fire_windows(batch, rows, SENSOR, "ts", Windows(size, slide), {"n": tally()})
-        batch.output.append("counts", closed)
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        in_time = place(readings, Windows(size, slide), fired=0).where(~F.col("fired"))
+        batch.output.append("counts", fire_windows(batch, in_time, SENSOR, {"n": tally()}))
 
     return _under_watermark(timed(stream_readings(spark, landing)), delay, step, output, state)
 
@@ -82,14 +82,13 @@ def window_counts_with_lateness(
     lateness: int = 3,
 ) -> StreamJob:
     """Keep the table ``counts``, revised for ``lateness``; append later readings to ``too_late``."""
-    windows = Windows(size)
 
-    def step(batch: MicroBatch, rows: DataFrame) -> None:
-        rows = batch.cache(rows)
-        too_late = windows.assign(rows, "ts").where(is_expired(lateness))
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        placed = place(readings, Windows(size), forgotten=lateness)
+        too_late, counted = placed.where("forgotten"), placed.where(~F.col("forgotten"))
         batch.output.append("too_late", too_late.select("seq", "id", "ts", "vc", START))
         folds = {"n": tally(), "seq": highest("seq")}
-        fired = fire_windows(batch, rows, SENSOR, "ts", windows, folds, lateness)
+        fired = fire_windows(batch, counted, SENSOR, folds, lateness)
         batch.output.upsert("counts", fired, WINDOW)
 
     return _under_watermark(timed(stream_readings(spark, landing), "vc"), delay, step, output, state)
@@ -100,8 +99,8 @@ def session_counts(
 ) -> StreamJob:
     """Append each sensor's sessions to ``sessions``, once, after they close."""
 
-    def step(batch: MicroBatch, rows: DataFrame) -> None:
-        batch.output.append("sessions", close_sessions(batch, rows, SENSOR, "ts", gap))
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        batch.output.append("sessions", close_sessions(batch, readings, SENSOR, gap))
 
     return _under_watermark(timed(stream_readings(spark, landing)), delay, step, output, state)
 
@@ -111,8 +110,8 @@ def event_time_markers(
 ) -> StreamJob:
     """Append readings to ``readings``, audited, and a marker ``wait`` after each to ``markers``."""
 
-    def step(batch: MicroBatch, rows: DataFrame) -> None:
-        batch.output.append("readings", audit(rows, "ts", delay))
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        batch.output.append("readings", readings.audited())
         fired = fire_timers(batch, batch.rows, SENSOR, F.col("ts") + wait)
         batch.output.append("markers", fired.select("seq", "id", F.col(DUE).alias("ts")))
 
@@ -127,8 +126,8 @@ def trailing_level_totals(
     def add_totals(rows: DataFrame) -> DataFrame:
         return trailing_totals(rows, SENSOR, EVENT_ORDER, "vc", preceding)
 
-    def step(batch: MicroBatch, rows: DataFrame) -> None:
-        ready = in_event_order(batch, rows, "ts")
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        ready = in_event_order(batch, readings)
         totals = continue_looking_back(batch, ready, SENSOR, EVENT_ORDER, preceding, add_totals)
         batch.output.append("totals", totals)
 
@@ -148,7 +147,7 @@ def watch_pattern(
     """Append each match of ``pattern`` to ``matches`` once no later arrival can undo it."""
 
     def step(batch: MicroBatch) -> None:
-        batch.output.append("matches", new_matches(batch, batch.rows, pattern, keys, "ts", delay))
+        batch.output.append("matches", new_matches(batch, pattern, keys, "ts", delay))
 
     return StreamJob(events(stream_readings(spark, landing)), step, output, state, waits=True)
 
@@ -157,11 +156,10 @@ def store_live_counts(
     spark: SparkSession, source: str, output: str, *, size: int = 5, delay: int = 3, lateness: int = 3
 ) -> DataFrame:
     """Store in ``counts`` what a live job would count, and in ``too_late`` what it would miss."""
-    readings = with_watermark(timed(read_rows(spark, source, "sensor_readings")), "ts", delay)
-    missed = F.when(is_expired(lateness), F.struct("seq", "ts")).alias("missed")
-    tallies = materialize(
-        Windows(size).assign(readings, "ts").groupBy(*WINDOW, missed).agg(F.count("*").alias("n"))
-    )
+    readings = Watermarked(timed(read_rows(spark, source, "sensor_readings")), "ts", delay)
+    placed = place(readings, Windows(size), forgotten=lateness)
+    missed = F.when(F.col("forgotten"), F.struct("seq", "ts")).alias("missed")
+    tallies = materialize(placed.groupBy(*WINDOW, missed).agg(F.count("*").alias("n")))
     save(tallies.dropna(subset=["missed"]).select(*WINDOW, "missed.*"), f"{output}/too_late")
     counted = tallies.where(F.isnull("missed")).select(*WINDOW, "n")
     table = KeyedTable(spark, f"{output}/counts", WINDOW)
@@ -181,11 +179,11 @@ def repair_counts(spark: SparkSession, too_late: str, counts: str, delivery: str
 def _under_watermark(
     source: DataFrame,
     delay: int,
-    step: Callable[[MicroBatch, DataFrame], None],
+    step: Callable[[MicroBatch, Watermarked], None],
     output: str,
     state: str,
 ) -> StreamJob:
     def stamped_step(batch: MicroBatch) -> None:
-        step(batch, advance_watermark(batch, batch.rows, "ts", delay))
+        step(batch, advance_watermark(batch, "ts", delay))
 
     return StreamJob(source, stamped_step, output, state, waits=True)

@@ -40,7 +40,7 @@ def word_count_trace(spark: SparkSession, landing: str, output: str, state: str)
     """Append every word occurrence to ``trace``, with that word's count so far."""
 
     def step(batch: MicroBatch) -> None:
-        check_arrivals(batch, batch.rows, ["seq"])
+        check_arrivals(batch, ["seq"])
         counted = continue_running(batch, words(batch.rows), ["word"], ["seq", "pos"], {"n": tally()})
         batch.output.append("trace", counted)
 

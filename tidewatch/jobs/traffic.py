@@ -79,7 +79,7 @@ def login_failure_alerts(
     twice = Pattern.begin("failure", failed).times(2).consecutive().within(within)
 
     def step(batch: MicroBatch) -> None:
-        matches = new_matches(batch, batch.rows, twice, ["user_id"], "event_time", delay)
+        matches = new_matches(batch, twice, ["user_id"], "event_time", delay)
         alerts = matches.select("user_id", *pair_columns("seq"), *pair_columns("event_time", "time"))
         batch.output.append("alerts", alerts)
 

@@ -72,13 +72,15 @@ def running(
     """
     slices = slices or Slices.plan(rows, keys, order)
     window = slices.window(descending=descending)
-    straddling = slices.label(rows.where(slices.straddles()))
     result = _fold_within(slices.spread(rows), window, folds)
-    result = _add_earlier_slices(result, straddling, keys, folds, descending)
+    if slices.count == 1:
+        return _fold_within(result, window, then or {}).drop(SLICE)
+    straddling = slices.label(rows.where(slices.straddles()))
+    result = _carry_in(result, _earlier_totals(straddling, keys, folds, descending), keys, folds)
     if then:
         result = materialize(_fold_within(result, window, then))
-        straddling = result.where(slices.straddles())
-        result = _add_earlier_slices(result, straddling, keys, then, descending)
+        earlier = _earlier_totals(result.where(slices.straddles()), keys, then, descending)
+        result = _carry_in(result, materialize(earlier), keys, then)
     return result.drop(SLICE)
 
 
@@ -162,25 +164,27 @@ def _fold_within(rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold])
     )
 
 
-def _add_earlier_slices(
-    rows: DataFrame,
-    straddling: DataFrame,
-    keys: Sequence[str],
-    folds: Mapping[str, Fold],
-    descending: bool,
+def _earlier_totals(
+    straddling: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold], descending: bool
 ) -> DataFrame:
+    """Per key and slice, the folds of all the key's earlier slices."""
     totals = straddling.groupBy(*keys, SLICE).agg(
         *(fold.aggregate(fold.value).alias(_earlier(name)) for name, fold in folds.items())
     )
-    carried = _fold_within(
+    return _fold_within(
         totals,
         _across_slices(keys).orderBy(F.desc(SLICE) if descending else SLICE),
         {_earlier(name): fold.of(_earlier(name)).before() for name, fold in folds.items()},
     )
+
+
+def _carry_in(
+    rows: DataFrame, earlier: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]
+) -> DataFrame:
     combined = {
         name: fold.combine(F.col(_earlier(name)), F.col(name)) for name, fold in folds.items()
     }
-    return _join_carried(rows, carried, keys).withColumns(combined).drop(*map(_earlier, folds))
+    return _join_carried(rows, earlier, keys).withColumns(combined).drop(*map(_earlier, folds))
 
 
 def _join_carried(rows: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:

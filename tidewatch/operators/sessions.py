@@ -21,7 +21,7 @@ from tidewatch.operators.chains import (
 from tidewatch.operators.joins import join_on_keys
 from tidewatch.operators.routing import union_all
 from tidewatch.operators.running import lowest, running
-from tidewatch.operators.watermarks import WATERMARK, has_reached
+from tidewatch.operators.watermarks import WATERMARK, Watermarked, has_reached
 from tidewatch.plans.scratch import materialize
 
 SESSION_START, SESSION_END = "session_start", "session_end"
@@ -54,16 +54,14 @@ def with_session_end(
 
 
 def count_sessions(
-    rows: DataFrame,
+    timed: Watermarked,
     keys: Sequence[str],
-    time: str,
     gap: int,
     *,
-    arrival: str = "seq",
     still_open: DataFrame | None = None,
     fold_limit: int = MAX_FOLDED_ROWS,
 ) -> DataFrame:
-    """Count rows with a watermark per session, as a job would that sees them one at a time.
+    """Count rows per session, as a job would that sees them one at a time.
 
     A session closes for good once the watermark reaches its end. A row whose own gap has already
     passed is late: it joins an open session that it touches, and is dropped if there is none.
@@ -71,7 +69,7 @@ def count_sessions(
     sessions exist and the late ones are added afterwards. ``still_open`` holds result rows from
     earlier input that these rows may continue.
     """
-    cells = _cells(rows, keys, time, gap, arrival)
+    cells = _cells(timed, keys, gap)
     if still_open is not None:
         cells = cells.unionByName(_as_cells(still_open, keys, gap), allowMissingColumns=True)
     reach = F.when(F.col("_timely"), F.greatest(F.col("_time") - gap, _oldest_open(gap)))
@@ -104,14 +102,16 @@ def _oldest_open(gap: int) -> Column:
     return F.col(WATERMARK) - gap + 1
 
 
-def _cells(rows: DataFrame, keys: Sequence[str], time: str, gap: int, arrival: str) -> DataFrame:
+def _cells(timed: Watermarked, keys: Sequence[str], gap: int) -> DataFrame:
     """One cell per key and timely instant, and one per late row.
 
     ``_at`` is where a cell looks for its session: for a late row, the oldest one still open.
     """
+    time, arrival = timed.time, timed.arrival
     late_arrival = F.when(has_reached(F.col(time) + gap), F.col(arrival)).alias("_late")
     return (
-        rows.groupBy(*keys, F.col(time).cast("bigint").alias("_time"), late_arrival)
+        timed.stamped()
+        .groupBy(*keys, F.col(time).cast("bigint").alias("_time"), late_arrival)
         .agg(
             F.count("*").alias("n"),
             F.min(arrival).alias("_arrival"),

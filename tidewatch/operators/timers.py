@@ -11,7 +11,7 @@ from tidewatch.functions.times import plus_seconds
 from tidewatch.operators.chains import ANCHOR, MAX_FOLDED_ROWS, first_at_or_after, select_greedily
 from tidewatch.operators.neighbours import with_neighbours
 from tidewatch.operators.running import lowest, running
-from tidewatch.operators.watermarks import first_arrival_past
+from tidewatch.operators.watermarks import Watermarked
 from tidewatch.plans.scratch import materialize
 
 DUE = "due"
@@ -24,20 +24,18 @@ def set_timers(
     return rows.groupBy(*keys, due.alias(DUE)).agg(F.min(arrival).alias(arrival))
 
 
-def event_timers(
-    rows: DataFrame, keys: Sequence[str], time: str, wait: int, delay: int, *, arrival: str = "seq"
-) -> DataFrame:
-    """Timers ``wait`` after each row's event time, under a watermark that trails by ``delay``.
+def event_timers(timed: Watermarked, keys: Sequence[str], wait: int) -> DataFrame:
+    """Timers ``wait`` after each row's event time.
 
-    ``fired_<arrival>`` is the row at which the watermark exceeded the timer. A timer set in the
+    ``fired_<arrival>`` is the row that lifted the watermark above the timer. A timer set in the
     past fires on its own row, and one that only the end of the input fires has null.
     """
-    passed = first_arrival_past(rows, time, wait + delay, "_passed", arrival=arrival)
-    passed = passed.select((F.col(time) + wait).alias(DUE), "_passed")
+    arrival, due = timed.arrival, F.col(timed.time) + wait
+    passages = timed.passages(DUE, {"_passed": 1}, lambda rows: rows.withColumn(DUE, due))
     fired = F.when(F.col("_passed").isNotNull(), F.greatest(arrival, "_passed"))
     return (
-        set_timers(rows, keys, F.col(time) + wait, arrival=arrival)
-        .join(passed, DUE, "left")
+        set_timers(timed.rows, keys, due, arrival=arrival)
+        .join(passages, DUE, "left")
         .select(*keys, DUE, arrival, fired.alias(f"fired_{arrival}"))
     )
 
@@ -67,11 +65,9 @@ def rising_timers(
     # The rises before one setback form a climb. Only those whose timer would be due in time can
     # matter, and among them each timer is armed by the first rise after the last one fired.
     climb = [*keys, "_setback"]
-    candidates = materialize(
-        running(rises, keys, order, {"_setback": lowest("_setback")}, descending=True).where(
-            F.col("_setback").isNull() | (due <= F.col("_setback")[clock])
-        )
-    )
+    in_time = F.col("_setback").isNull() | (due <= F.col("_setback")[clock])
+    climbing = running(rises, keys, order, {"_setback": lowest("_setback")}, descending=True)
+    candidates = materialize(climbing.where(F.col("_active") & in_time).drop("_active"))
 
     def rearms(armed: Column, row: Column) -> Column:
         return row[clock] >= plus_seconds(armed[clock], seconds)
@@ -89,7 +85,7 @@ def rising_timers(
 def _rises(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], level: str, passive: Column | None
 ) -> DataFrame:
-    """The rising rows. Where the very next row fails to rise, ``_setback`` is that row's place."""
+    """The rising and passive rows. Where the next row fails to rise, ``_setback`` is its place."""
 
     def compare(window: WindowSpec) -> dict[str, Column]:
         falls_next = F.lead("_active").over(window) & (F.lead(level).over(window) <= F.col(level))
@@ -100,8 +96,5 @@ def _rises(
         }
 
     marked = rows.withColumn("_active", F.lit(True) if passive is None else ~passive)
-    return (
-        with_neighbours(marked, keys, order, compare, before=1, after=1)
-        .where(F.col("_active") & F.col("_rises"))
-        .drop("_active", "_rises")
-    )
+    compared = with_neighbours(marked, keys, order, compare, before=1, after=1)
+    return compared.where(F.col("_rises") | ~F.col("_active")).drop("_rises")

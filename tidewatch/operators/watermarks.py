@@ -1,58 +1,117 @@
-"""Watermarks as a column: how far event time had advanced when each row arrived.
+"""Watermarks per row: how far event time had advanced when each row arrived.
 
 Spark's streaming watermark moves once per micro-batch, so what it drops depends on batch cuts.
-This one is defined per row, from the arrival order alone, so every run gives the same result.
-Event times, delays and window sizes are integers in one unit, usually epoch seconds.
+This one follows from the arrival order alone, so every run gives the same result. Event times,
+delays and window sizes are integers in one unit, usually epoch seconds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.operators.running import highest, lowest, running
 from tidewatch.plans.scratch import materialize
+from tidewatch.plans.slicing import Slices
 
 WATERMARK = "watermark"
+MAX_BROADCAST_INSTANTS = 1_000_000
 
+Derivation = Callable[[DataFrame], DataFrame]
 
-def with_watermark(
-    rows: DataFrame, time: str, delay: int, *, arrival: str = "seq", start: int | None = None
-) -> DataFrame:
-    """Add ``watermark``: the greatest ``time`` among all earlier arrivals, minus ``delay``.
-
-    It is null for the first row, unless ``start`` gives the watermark that earlier input reached.
-    """
-    stamped = running(rows, [], [arrival], {WATERMARK: highest(time).before()})
-    return stamped.withColumn(WATERMARK, F.greatest(F.col(WATERMARK) - delay, F.lit(start)))
 
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
-def has_reached(instant: Column) -> Column:
-    """Whether the row's watermark is at or past ``instant``. Never null."""
-    return F.coalesce(F.col(WATERMARK) >= instant, F.lit(False))
 
+@dataclass(frozen=True)
+class Watermarked:
+    """Rows under a watermark: the greatest ``time`` among all earlier arrivals, minus ``delay``.
 
-def is_behind(time: str) -> Column:
-    """Whether the row's own event time lies before its watermark. Never null."""
-    return F.coalesce(F.col(time) < F.col(WATERMARK), F.lit(False))
+    The first row meets no watermark, unless ``start`` gives the one that earlier input reached.
+    """
 
+    rows: DataFrame
+    time: str
+    delay: int
+    arrival: str = "seq"
+    start: int | None = None
+
+    def stamped(self) -> DataFrame:
+        """The rows with the ``watermark`` that each met. This shuffles them; ``flagged`` doesn't."""
+        rows = running(self.rows, [], [self.arrival], {WATERMARK: highest(self.time).before()})
+        watermark = F.greatest(F.col(WATERMARK) - self.delay, F.lit(self.start))
+        return rows.withColumn(WATERMARK, watermark)
+
+    def audited(self) -> DataFrame:
+        """``stamped``, with each row's ``disorder`` and whether it lay ``behind`` its watermark."""
+        lag = F.col(WATERMARK) - F.col(self.time)
+        disorder = F.greatest(lag + self.delay, F.lit(0))
+        return self.stamped().withColumns({"disorder": disorder, "behind": _holds(lag > 0)})
+
+    def without_late(self) -> DataFrame:
+        """The rows that do not lie behind their watermark."""
+        return self.flagged(self.time, {"_late": 1}).where(~F.col("_late")).drop("_late")
+
+    def flagged(
+        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
+    ) -> DataFrame:
+        """Add a flag per margin: had the watermark reached ``instant + margin`` on arrival?
+
+        ``derive`` computes the column ``instant`` from the event time alone, as windows do their
+        ends. The watermark passes each instant at one known arrival, so a row only has to be
+        compared with that.
+        """
+        passages = self.passages(instant, margins, derive)
+        flags = {
+            name: _holds(F.col(name) < F.col(self.arrival))
+            | _holds(F.col(instant) + margin <= F.lit(self.start))
+            for name, margin in margins.items()
+        }
+        rows = derive(self.rows)
+        return rows.join(passages, instant, "left").withColumns(flags).select(*rows.columns, *flags)
+
+    def passages(
+        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
+    ) -> DataFrame:
+        """Per ``instant`` and margin, the arrival that lifts the watermark to their sum, or null.
+
+        The table grows with the span of time, not with the traffic. If it is found to be small it
+        is marked for broadcast; otherwise it is stored and joined like any other table.
+        """
+        firsts = materialize(self.rows.groupBy(self.time).agg(F.min(self.arrival).alias("_first")))
+        offers = firsts.select((F.col(self.time) - self.delay).alias("_at"), "_first")
+        questions = (
+            derive(firsts.select(self.time))
+            .select(instant)
+            .distinct()
+            .withColumn("_margin", F.explode(F.lit(sorted(set(margins.values())))))
+            .withColumn("_at", F.col(instant) + F.col("_margin"))
+        )
+        line = offers.unionByName(questions, allowMissingColumns=True)
+        line = line.withColumn("_offers", F.isnull("_margin"))
+        order = ["_at", "_offers"]
+        slices = Slices.plan(line, [], order, unsliced_rows=MAX_BROADCAST_INSTANTS)
+        answers = [
+            F.min(F.when(F.col("_margin") == margin, F.col("_first"))).alias(name)
+            for name, margin in margins.items()
+        ]
+        table = (
+            running(line, [], order, {"_first": lowest("_first")}, descending=True, slices=slices)
+            .where(~F.col("_offers"))
+            .groupBy(instant)
+            .agg(*answers)
+        )
+        return F.broadcast(table) if slices.size <= MAX_BROADCAST_INSTANTS else materialize(table)
 
-def audit(rows: DataFrame, time: str, delay: int) -> DataFrame:
-    """For rows with a watermark, add ``disorder``, the lag behind the newest row, and ``behind``."""
-    disorder = F.greatest(F.col(WATERMARK) + delay - F.col(time), F.lit(0))
-    return rows.withColumns({"disorder": disorder, "behind": is_behind(time)})
 
+def has_reached(instant: Column) -> Column:
+    """For stamped rows, whether the watermark is at or past ``instant``. Never null."""
+    return _holds(F.col(WATERMARK) >= instant)
 
-def first_arrival_past(
-    rows: DataFrame, time: str, margin: int, name: str, *, arrival: str = "seq"
-) -> DataFrame:
-    """One row per distinct ``time``, with the first arrival that is more than ``margin`` newer.
 
-    Only the distinct times are shuffled. ``name`` is null where no row is that new.
-    """
-    ticks = materialize(rows.groupBy(time).agg(F.min(arrival).alias("_first")))
-    offers = ticks.select(F.col(time).alias("_at"), F.lit(False).alias("_asks"), "_first")
-    questions = ticks.select((F.col(time) + margin).alias("_at"), F.lit(True).alias("_asks"), time)
-    line = offers.unionByName(questions, allowMissingColumns=True)
-    answered = running(line, [], ["_at", "_asks"], {name: lowest("_first")}, descending=True)
-    return answered.where("_asks").select(time, name)
+def _holds(condition: Column) -> Column:
+    return condition.eqNullSafe(True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import floor_to
 from tidewatch.operators.neighbours import top_rows
 from tidewatch.operators.running import running, total
-from tidewatch.operators.watermarks import has_reached
+from tidewatch.operators.watermarks import Watermarked
 from tidewatch.plans.scratch import materialize
 
 START, END = "window_start", "window_end"
@@ -46,16 +46,16 @@ class Windows:
         return bounded.where(F.col(time) < F.col(END)) if self.size % self.step else bounded
 
 
-def is_expired(lateness: int = 0) -> Column:
-    """Whether the row's window was already forgotten when the row arrived."""
-    return has_reached(F.col(END) + lateness)
+def place(timed: Watermarked, windows: Windows, **margins: int) -> DataFrame:
+    """``windows.assign``, with a flag per margin: was the watermark that far past the window's end?"""
+    return timed.flagged(END, margins, lambda rows: windows.assign(rows, timed.time))
 
 
 def aggregate_windows(
-    rows: DataFrame, keys: Sequence[str], time: str, windows: Windows, *aggregates: Column
+    timed: Watermarked, keys: Sequence[str], windows: Windows, *aggregates: Column
 ) -> DataFrame:
-    """Aggregate rows with a watermark per key and window, leaving out those that came too late."""
-    in_time = windows.assign(rows, time).where(~is_expired())
+    """Aggregate per key and window, leaving out the rows that came after it fired."""
+    in_time = place(timed, windows, _fired=0).where(~F.col("_fired"))
     return in_time.groupBy(*keys, START, END).agg(*aggregates)
 
 
@@ -73,24 +73,18 @@ def clock_window(clock: str, windows: Windows) -> Column:
 
 
 def count_firings(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    windows: Windows,
-    lateness: int,
-    *,
-    arrival: str = "seq",
+    timed: Watermarked, keys: Sequence[str], windows: Windows, lateness: int
 ) -> DataFrame:
     """Every count that a window emits: once on time, then again for each late row it accepts.
 
-    ``rows`` need a watermark. ``late_<arrival>`` names the late row, and is null on time.
+    ``late_<arrival>`` names the late row, and is null on time.
     """
-    late = f"late_{arrival}"
+    late = f"late_{timed.arrival}"
     steps = materialize(
-        windows.assign(rows, time)
-        .where(~is_expired(lateness))
-        .groupBy(*keys, START, END, F.when(is_expired(), F.col(arrival)).alias(late))
-        .agg(F.count("*").alias("_added"), F.min(arrival).alias("_first"))
+        place(timed, windows, _fired=0, _forgotten=lateness)
+        .where(~F.col("_forgotten"))
+        .groupBy(*keys, START, END, F.when(F.col("_fired"), F.col(timed.arrival)).alias(late))
+        .agg(F.count("*").alias("_added"), F.min(timed.arrival).alias("_first"))
     )
     kind = F.when(F.col(late).isNull(), "on_time").otherwise("late")
     firings = running(steps, [*keys, START], ["_first"], {"n": total("_added")})
@@ -98,15 +92,13 @@ def count_firings(
 
 
 def sweep_tolerances(
-    rows: DataFrame, time: str, windows: Windows, delays: Sequence[int], latenesses: Sequence[int]
+    timed: Watermarked, windows: Windows, delays: Sequence[int], latenesses: Sequence[int]
 ) -> DataFrame:
-    """Count on-time, late and dropped rows for every delay and lateness, in a single pass.
-
-    ``rows`` need a watermark without delay.
-    """
-    margins = sorted({delay + extra for delay in delays for extra in (0, *latenesses)})
-    totals = windows.assign(rows, time).agg(
-        F.count("*").alias("n"), *(F.count_if(is_expired(m)).alias(f"past_{m}") for m in margins)
+    """Count on-time, late and dropped rows for every further delay and lateness, in one pass."""
+    sums = {delay + extra for delay in delays for extra in (0, *latenesses)}
+    margins = {f"past_{margin}": margin for margin in sorted(sums)}
+    totals = place(timed, windows, **margins).agg(
+        F.count("*").alias("n"), *(F.count_if(name).alias(name) for name in margins)
     )
 
     def outcome(delay: int, lateness: int) -> Column:

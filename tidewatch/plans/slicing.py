@@ -21,6 +21,7 @@ OWN = "_own"
 _POINT = "_point"
 
 ROWS_PER_SLICE = 2_000_000
+UNSLICED_ROWS = 1_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
@@ -48,23 +49,30 @@ def order_point(rows: DataFrame, order: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Where one table is cut. Slice ``i`` ends with the sampled row ``sample[cuts[i]]``."""
+    """Where a table of ``size`` rows is cut. Slice ``i`` ends with the row ``sample[cuts[i]]``."""
 
     keys: Sequence[str]
     order: Sequence[str]
     coordinates: Sequence[str]
     sample: Sequence[Point]
     cuts: Sequence[int]
+    size: int
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, reach: int = 1
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        reach: int = 1,
+        unsliced_rows: int | None = None,
     ) -> Slices:
         """Choose the cuts in one pass over the key and order columns.
 
         ``order`` names integer, boolean or timestamp columns without nulls, and ``rows`` must be
         the same whenever it is read. Each slice gets at least ``reach`` sampled rows, which is
-        what ``overlap`` needs to look that far.
+        what ``overlap`` needs to look that far. A table of at most ``unsliced_rows`` stays whole.
         """
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
@@ -74,8 +82,10 @@ class Slices:
         sample, size = _sample(rows, coordinates, most * SAMPLES_PER_SLICE)
         waves = -(-size // (ROWS_PER_SLICE * cores))
         count = min(waves * cores, most, len(sample) // max(reach, 1))
+        if size <= (UNSLICED_ROWS if unsliced_rows is None else unsliced_rows):
+            count = 1
         cuts = [len(sample) * index // count - 1 for index in range(1, count)]
-        return cls(keys, order, coordinates, sample, cuts)
+        return cls(keys, order, coordinates, sample, cuts, size)
 
     @property
     def count(self) -> int:

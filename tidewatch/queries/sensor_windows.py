@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewatch.jobs import sensor_windows as jobs
 from tidewatch.operators.sessions import count_sessions
 from tidewatch.operators.timers import DUE, event_timers
-from tidewatch.operators.watermarks import audit, with_watermark
+from tidewatch.operators.watermarks import Watermarked
 from tidewatch.operators.windows import (
     END,
     START,
@@ -39,7 +39,7 @@ WATERMARK_AUDIT_SQL = f"""
 def watermark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, with the two-second watermark that it met and how far out of order it was."""
     readings = events(read_readings(spark, data_dir)).drop("vc")
-    return audit(with_watermark(readings, "ts", delay=2), "ts", delay=2)
+    return Watermarked(readings, "ts", delay=2).audited()
 
 
 TOLERANCE_SWEEP_SQL = f"""
@@ -56,8 +56,8 @@ TOLERANCE_SWEEP_SQL = f"""
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readings each watermark delay and allowed lateness would keep or drop."""
-    readings = _stamped(spark, data_dir, delay=0)
-    outcomes = sweep_tolerances(readings, "ts", Windows(5), delays=(0, 2, 3, 5), latenesses=(0, 3))
+    readings = _watermarked(spark, data_dir, delay=0)
+    outcomes = sweep_tolerances(readings, Windows(5), delays=(0, 2, 3, 5), latenesses=(0, 3))
     return outcomes.withColumnsRenamed({"delay": "delay_seconds", "lateness": "lateness_seconds"})
 
 
@@ -71,9 +71,9 @@ def tumbling_count_no_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor and five seconds with no tolerance for disorder, each with a summary."""
     n = F.count("*")
     summary = F.format_string("%s [%d, %d): %d readings", "id", START, END, n)
-    readings = _stamped(spark, data_dir, delay=0)
+    readings = _watermarked(spark, data_dir, delay=0)
     return aggregate_windows(
-        readings, SENSOR, "ts", Windows(5), n.alias("n"), summary.alias("summary")
+        readings, SENSOR, Windows(5), n.alias("n"), summary.alias("summary")
     )
 
 
@@ -97,8 +97,8 @@ SLIDING_COUNTS_SQL = f"""
 
 def sliding_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor in six-second windows every three, tolerating three of disorder."""
-    readings = _stamped(spark, data_dir, delay=3)
-    return aggregate_windows(readings, SENSOR, "ts", Windows(6, 3), F.count("*").alias("n"))
+    readings = _watermarked(spark, data_dir, delay=3)
+    return aggregate_windows(readings, SENSOR, Windows(6, 3), F.count("*").alias("n"))
 
 
 def sliding_count_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def sliding_count_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per sensor and session with a three-second gap, tolerating three of disorder."""
-    return count_sessions(_stamped(spark, data_dir, delay=3), SENSOR, "ts", gap=3)
+    return count_sessions(_watermarked(spark, data_dir, delay=3), SENSOR, gap=3)
 
 
 def session_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ WINDOW_FIRINGS_SQL = f"""
 
 def allowed_lateness_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-second count on time, and again for every reading up to three seconds late."""
-    return count_firings(_stamped(spark, data_dir, delay=3), SENSOR, "ts", Windows(5), lateness=3)
+    return count_firings(_watermarked(spark, data_dir, delay=3), SENSOR, Windows(5), lateness=3)
 
 
 COUNTS_AND_TOO_LATE_SQL = f"""
@@ -178,7 +178,7 @@ EVENT_MARKERS_SQL = f"""
 def event_timer_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, and a marker once the watermark passes its event time plus five seconds."""
     readings = timed(read_readings(spark, data_dir))
-    timers = event_timers(readings, SENSOR, "ts", wait=5, delay=3)
+    timers = event_timers(Watermarked(readings, "ts", delay=3), SENSOR, wait=5)
     passed_on = readings.selectExpr("'reading' AS kind", "seq", "id", "ts", "NULL AS fired_seq")
     return passed_on.union(timers.selectExpr("'timer'", "seq", "id", DUE, "fired_seq"))
 
@@ -205,5 +205,5 @@ def over_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_in_order(jobs.trailing_level_totals, readings, delay=5).read("totals")
 
 
-def _stamped(spark: SparkSession, data_dir: str, delay: int) -> DataFrame:
-    return with_watermark(timed(read_readings(spark, data_dir)), "ts", delay)
+def _watermarked(spark: SparkSession, data_dir: str, delay: int) -> Watermarked:
+    return Watermarked(timed(read_readings(spark, data_dir)), "ts", delay)

@@ -27,9 +27,11 @@ class _VersionedTable:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def versions(self) -> list[int]:
+    def versions(self, before: int | None = None) -> list[int]:
+        """The numbers of the written versions, or of those below ``before``."""
         names = (name.partition("=") for name in self.folder.names())
-        return sorted(int(number) for label, _, number in names if label == VERSION)
+        numbers = sorted(int(number) for label, _, number in names if label == VERSION)
+        return [number for number in numbers if before is None or number < before]
 
     def _version(self, number: int) -> Folder:
         return self.folder / f"{VERSION}={number:010d}"
@@ -47,12 +49,12 @@ class _VersionedTable:
             return reader.parquet(*(self._version(number).path for number in versions))
         return reader.parquet(self.folder.path).where(F.lit(versions is None))
 
-    def _publish(self, rows: DataFrame, version: int, deliveries: Sequence[str] = ()) -> None:
+    def _publish(self, rows: DataFrame, version: int, manifest: dict | None = None) -> None:
         self.folder.write_note("layout", {"schema": rows.schema.jsonValue(), "keys": self.keys})
         with self._version(version).staged() as staging:
             rows.write.mode("append").parquet(staging.path)
-            if deliveries:
-                staging.write_note("deliveries", deliveries)
+            if manifest:
+                staging.write_note("manifest", manifest)
 
 
 class AppendTable(_VersionedTable):
@@ -74,9 +76,9 @@ class AppendTable(_VersionedTable):
 class KeyedTable(_VersionedTable):
     """One current row per key. A version holds only changed rows, and the newest one wins.
 
-    So that reads stay short, every ``fan_in``-th version absorbs the ones before it, every
-    ``fan_in ** 2``-th absorbs those, and so on. A row is thus rewritten logarithmically often
-    rather than once per version.
+    So that reads stay short, ``fan_in`` versions of one tier are merged into one of the next. A
+    row is thus rewritten logarithmically often rather than once per version. Each version's
+    manifest lists the versions that make up the table at that point.
     """
 
     def __init__(
@@ -113,16 +115,18 @@ class KeyedTable(_VersionedTable):
         if self._version(version).exists():
             return False
         rows = rows.withColumn(DELETED, F.lit(False) if delete is None else delete)
-        first = self._first_covered(version)
-        absorbed = [number for number in self._live(version) if number >= first]
-        deliveries = self._deliveries(absorbed) + ([] if delivery is None else [delivery])
+        manifest = self._manifest(version)
+        live, absorbed, tier = manifest["live"], [], 0
+        while sum(part["tier"] == tier for part in live) >= self.fan_in - 1:
+            absorbed += [part["version"] for part in live if part["tier"] == tier]
+            live, tier = [part for part in live if part["tier"] != tier], tier + 1
         if absorbed:
             self._discard_superseded()
             latest = rows.withColumn(VERSION, F.lit(version))
             rows = self._newest(self._scan(absorbed).unionByName(latest))
-        if first == 0:
-            rows = rows.where(~F.col(DELETED))
-        self._publish(rows, version, deliveries)
+        manifest["live"] = [*live, {"version": version, "tier": tier}]
+        manifest["deliveries"] += [] if delivery is None else [delivery]
+        self._publish(rows if live else rows.where(~F.col(DELETED)), version, manifest)
         return True
 
     def add(self, rows: DataFrame, delivery: str) -> bool:
@@ -130,10 +134,9 @@ class KeyedTable(_VersionedTable):
 
         False, and no change, if a delivery of this name has been applied before.
         """
-        live = self._live()
-        if delivery in self._deliveries(live):
+        if delivery in self._manifest()["deliveries"]:
             return False
-        return self.upsert(rows.distinct(), live[0] + 1 if live else 0, delivery=delivery)
+        return self.upsert(rows.distinct(), max(self.versions(), default=-1) + 1, delivery=delivery)
 
     def merge(self, changes: DataFrame, delivery: str, *combine: Column) -> bool:
         """Like ``add``, after folding ``changes`` and their keys' stored rows with ``combine``."""
@@ -147,28 +150,18 @@ class KeyedTable(_VersionedTable):
         return [self._version(number).path for number in self.versions() if number not in live]
 
     def _discard_superseded(self) -> None:
-        """Runs before the next absorption, which gives readers of the old folders time to end."""
+        """Runs before the next merge, which gives readers of the old folders time to end."""
         for path in self.superseded():
             Folder(self.spark, path).discard()
 
-    def _first_covered(self, version: int) -> int:
-        span = 1
-        while (version + 1) % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        return version + 1 - span
+    def _manifest(self, before: int | None = None) -> dict:
+        versions = self.versions(before)
+        if not versions:
+            return {"live": [], "deliveries": []}
+        return self._version(versions[-1]).read_note("manifest")
 
     def _live(self, before: int | None = None) -> list[int]:
-        """The versions that together make up the table, newest first."""
-        live = []
-        for number in reversed(self.versions()):
-            if before is None or number < before:
-                live.append(number)
-                before = self._first_covered(number)
-        return live
-
-    def _deliveries(self, versions: Sequence[int]) -> list[str]:
-        notes = (self._version(number).read_note("deliveries", []) for number in versions)
-        return [name for note in notes for name in note]
+        return [part["version"] for part in self._manifest(before)["live"]]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != VERSION]

@@ -40,10 +40,12 @@ def advance_clock(batch: MicroBatch) -> DataFrame:
     """Move the clock to the batch's last ``proc_time``, and return its rows without heartbeats."""
     is_real = ~F.col(HEARTBEAT) if HEARTBEAT in batch.rows.columns else F.lit(True)
     now = F.unix_micros(CLOCK)
-    check_arrivals(batch, batch.rows, CLOCK_ORDER, clock=now, last_input=F.when(is_real, now))
-    if batch.marks["last_input"] is None:
-        batch.marks["last_input"] = batch.marks["clock"]
-    return batch.rows.where(is_real).drop(HEARTBEAT)
+    silent_since = batch.marks.pop("last_input", None)
+    check_arrivals(batch, CLOCK_ORDER, clock=now, last_input=F.when(is_real, now))
+    batch.idle = batch.marks["last_input"] is None
+    if batch.idle:
+        batch.marks["last_input"] = silent_since or batch.marks["clock"]
+    return batch.rows.where(is_real & F.lit(not batch.idle)).drop(HEARTBEAT)
 
 
 def run_in_silence(jobs: Sequence[StreamJob], seconds: float, tick: str = "1 second") -> None:
@@ -95,9 +97,11 @@ def fire_rising_alarms(
 
     A pending timer comes back as the row that armed it, and a key's last level as a passive row.
     """
-    pending = batch.carried("armed", rows).withColumn("_passive", F.lit(False))
+    pending = batch.carried("armed", rows.withColumn(DUE, F.col(order[0])))
+    if batch.idle:
+        return fire_when_due(batch, "armed", pending)
     known = with_history(batch, rows, keys, order, 1).withColumn("_passive", ~F.col(FRESH))
-    pool = known.drop(FRESH).unionByName(pending)
+    pool = known.drop(FRESH).unionByName(pending.drop(DUE).withColumn("_passive", F.lit(False)))
     timers = rising_timers(
         pool, keys, [*order, "_passive"], level, seconds, passive=F.col("_passive")
     )

@@ -14,20 +14,27 @@ from pyspark.sql import functions as F
 from tidewatch.operators.running import Fold
 from tidewatch.operators.sessions import SESSION_END, SESSION_START, count_sessions
 from tidewatch.operators.timers import DUE, set_timers
-from tidewatch.operators.watermarks import WATERMARK, is_behind, with_watermark
-from tidewatch.operators.windows import END, START, Windows, is_expired
+from tidewatch.operators.watermarks import WATERMARK, Derivation, Watermarked, unchanged
+from tidewatch.operators.windows import END, START
 from tidewatch.streaming.distinct import first_sightings
 from tidewatch.streaming.job import MicroBatch
 from tidewatch.streaming.ordered import check_arrivals
 
 
-def advance_watermark(
-    batch: MicroBatch, rows: DataFrame, time: str, delay: int, *, arrival: str = "seq"
-) -> DataFrame:
-    """``with_watermark`` over the whole stream so far. Call it once per batch, before the rest."""
+class _NoArrivals(Watermarked):
+    """Spares a batch without rows the search for passages."""
+
+    def flagged(
+        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
+    ) -> DataFrame:
+        return derive(self.rows).withColumns(dict.fromkeys(margins, F.lit(False)))
+
+
+def advance_watermark(batch: MicroBatch, time: str, delay: int, arrival: str = "seq") -> Watermarked:
+    """The batch's rows under the watermark of the whole stream. Call it once, before the rest."""
     start = batch.marks.get(WATERMARK)
-    check_arrivals(batch, rows, [arrival], **{WATERMARK: F.col(time) - delay})
-    return with_watermark(rows, time, delay, arrival=arrival, start=start)
+    check_arrivals(batch, [arrival], **{WATERMARK: F.col(time) - delay})
+    return (_NoArrivals if batch.idle else Watermarked)(batch.rows, time, delay, arrival, start)
 
 
 def has_passed(batch: MicroBatch, instant: Column) -> Column:
@@ -45,35 +52,30 @@ def release(batch: MicroBatch, name: str, pool: DataFrame, instant: Column) -> D
     return pool.where(passed)
 
 
-def in_event_order(batch: MicroBatch, rows: DataFrame, time: str) -> DataFrame:
+def in_event_order(batch: MicroBatch, timed: Watermarked) -> DataFrame:
     """The rows before which no later arrival can sort. Rows behind their watermark are dropped.
 
-    Successive batches thus return successive stretches of the order (``time``, arrival).
+    Successive batches thus return successive stretches of the order (event time, arrival).
     """
-    kept = rows.where(~is_behind(time)).drop(WATERMARK)
+    kept = timed.without_late()
     pool = kept.unionByName(batch.carried("unordered", kept))
-    return release(batch, "unordered", pool, F.col(time))
+    return release(batch, "unordered", pool, F.col(timed.time))
 
 
 def fire_windows(
     batch: MicroBatch,
-    rows: DataFrame,
+    placed: DataFrame,
     keys: Sequence[str],
-    time: str,
-    windows: Windows,
     folds: Mapping[str, Fold],
     lateness: int = 0,
 ) -> DataFrame:
-    """The ``folds`` of every window that has fired and was still remembered in this batch.
+    """Fold rows into their windows, and return every fired window that was not forgotten before.
 
     Without ``lateness`` each window is returned exactly once. With it, a window is returned until
     it is forgotten, and its last appearance is final.
     """
-    fresh = (
-        windows.assign(rows, time)
-        .where(~is_expired(lateness))
-        .groupBy(*keys, START, END)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
+    fresh = placed.groupBy(*keys, START, END).agg(
+        *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
     pool = batch.cache(
         fresh.unionByName(batch.carried("windows", fresh))
@@ -85,12 +87,13 @@ def fire_windows(
 
 
 def close_sessions(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, gap: int
+    batch: MicroBatch, timed: Watermarked, keys: Sequence[str], gap: int
 ) -> DataFrame:
     """The sessions of ``count_sessions`` that closed in this batch."""
-    number = F.lit(0).cast("bigint")
-    like = rows.select(*keys, *(number.alias(name) for name in (SESSION_START, SESSION_END, "n")))
-    sessions = count_sessions(rows, keys, time, gap, still_open=batch.carried("sessions", like))
+    numbers = [F.lit(0).cast("bigint").alias(name) for name in (SESSION_START, SESSION_END, "n")]
+    sessions = batch.carried("sessions", timed.rows.select(*keys, *numbers))
+    if not batch.idle:
+        sessions = count_sessions(timed, keys, gap, still_open=sessions)
     return release(batch, "sessions", sessions, F.col(SESSION_END))
 
 

@@ -38,7 +38,8 @@ class BatchTables:
 
     def appended(self, name: str, like: DataFrame) -> DataFrame:
         """What earlier batches appended. ``like`` has the table's columns."""
-        return self._log(name).read(self.number) if self.number else like.limit(0)
+        log = self._log(name)
+        return log.read(self.number) if log.versions(self.number) else like.limit(0)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
@@ -48,7 +49,7 @@ class BatchTables:
 
     def lookup(self, name: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The upserted rows that share ``keys`` with a row of ``like``, which has their columns."""
-        if not self.number:
+        if not self._log(name).versions(self.number):
             return like.limit(0)
         table = KeyedTable(self.folder.spark, (self.folder / name).path)
         return table.read(self.number, like.select(*keys) if keys else None)
@@ -62,12 +63,13 @@ class MicroBatch:
 
     ``output`` and ``state`` hold the job's public and private tables. ``marks`` are small JSON
     values, such as a watermark, that pass to the next batch. The ``final`` batch has no rows and
-    tells the step to flush whatever is waiting.
+    tells the step to flush whatever is waiting. ``idle`` is true once a batch is known to be empty.
     """
 
     def __init__(self, rows: DataFrame, number: int, final: bool, output: str, state: str) -> None:
         spark = rows.sparkSession
         self.rows, self.number, self.final = rows, number, final
+        self.idle = final
         self.output = BatchTables(Folder(spark, output), number)
         self.state = BatchTables(Folder(spark, f"{state}/tables"), number)
         self._handovers = Folder(spark, f"{state}/handover")

@@ -23,15 +23,16 @@ class OutOfOrderError(RuntimeError):
     """A micro-batch holds rows that belong before rows which have already been processed."""
 
 
-def check_arrivals(
-    batch: MicroBatch, rows: DataFrame, order: Sequence[str], **peaks: Column
-) -> None:
-    """Fail unless ``rows`` come after all earlier batches in ``order``.
+def check_arrivals(batch: MicroBatch, order: Sequence[str], **peaks: Column) -> None:
+    """Fail unless the batch's rows come after all earlier ones in ``order``.
 
-    The same pass raises each mark named in ``peaks`` to the greatest value of its integer column.
+    The same pass raises each mark named in ``peaks`` to the greatest value of its integer column,
+    and finds out whether the batch is idle.
     """
-    point = order_point(rows, order)
-    first, last, *highs = rows.agg(F.min(point), F.max(point), *map(F.max, peaks.values())).first()
+    point = order_point(batch.rows, order)
+    extremes = batch.rows.agg(F.min(point), F.max(point), *map(F.max, peaks.values()))
+    first, last, *highs = extremes.first()
+    batch.idle = first is None
     reached = batch.marks.get("arrival")
     if first is not None and reached is not None and first <= reached:
         raise OutOfOrderError(f"{list(order)} = {first} landed after {reached} was processed")

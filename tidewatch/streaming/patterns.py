@@ -16,7 +16,6 @@ from tidewatch.streaming.ordered import FRESH, after_past, with_history
 
 def new_matches(
     batch: MicroBatch,
-    rows: DataFrame,
     pattern: Pattern,
     keys: Sequence[str],
     time: str,
@@ -30,9 +29,9 @@ def new_matches(
     arrive before them, so no match is ever withdrawn.
     """
     order = [time, arrival]
-    ready = in_event_order(batch, advance_watermark(batch, rows, time, delay, arrival=arrival), time)
+    ready = in_event_order(batch, advance_watermark(batch, time, delay, arrival))
     pool = _with_usable_past(batch, ready, pattern, keys, order)
-    return find_matches(pool, pattern, keys, order, columns=rows.columns, ending=F.col(FRESH))
+    return find_matches(pool, pattern, keys, order, columns=ready.columns, ending=F.col(FRESH))
 
 
 def _with_usable_past(
