@@ -40,7 +40,7 @@ CSV_RECORDS = [
     "sensor_1,1,1,",
     ",,",
     "#note,1,1",
-    "﻿sensor_1,8000,9",
+    "\ufeffsensor_1,8000,9",
 ]
 JSON_PAYLOADS = [
     '{"id":"a","ts":1,"vc":2} x',
@@ -60,8 +60,8 @@ JSON_PAYLOADS = [
     " ",
     None,
 ]
-NUMBERS = ["-0", "+4", "-7", str(INT_MIN), str(INT_MAX), str(INT_MAX + 1), "4 ", "４", "0" * 30 + "2"]
-TEXTS = ["", "   ", " a  b ", "a\tb a b", "﻿mark", "é é", "a.b|c a.b|c"]
+NUMBERS = ["-0", "+4", "-7", "4 ", "４", "0" * 30 + "2", *map(str, (INT_MIN, INT_MAX, INT_MAX + 1))]
+TEXTS = ["", "   ", " a  b ", "a\tb a b", "\ufeffmark", "é e\u0301", "a.b|c a.b|c"]
 
 ROWS = {
     "sensor_readings": [
@@ -129,7 +129,12 @@ ROWS = {
         (None, "pay", "x2", TS),
         (None, "pay", "x2", TS),
     ],
-    "pay_receipts": [("x1", None, TS + 905), ("x1", None, TS + 905), ("x2", "p", TS - 5), ("", "p", TS)],
+    "pay_receipts": [
+        ("x1", None, TS + 905),
+        ("x1", None, TS + 905),
+        ("x2", "p", TS - 5),
+        ("", "p", TS),
+    ],
     "shop_log_lines": numbered(
         [
             ("audit", "1,2,3"),
@@ -157,5 +162,6 @@ ROWS = {
 def write_tables(source: Path, target: Path) -> None:
     for name, rows in ROWS.items():
         stored = pq.read_table(source / f"{name}.parquet")
-        added = pa.Table.from_pylist([dict(zip(stored.column_names, row)) for row in rows], stored.schema)
+        records = [dict(zip(stored.column_names, row)) for row in rows]
+        added = pa.Table.from_pylist(records, stored.schema)
         pq.write_table(pa.concat_tables([added, stored]), target / f"{name}.parquet")

@@ -34,7 +34,7 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 
 
 def random_readings(seed: int, count: int, disorder: int = 9) -> list[tuple]:
-    """Disordered readings, about half of them from one sensor, with ties and null ids and levels."""
+    """Disordered readings, about half from one sensor, with ties and null ids and levels."""
     rng = random.Random(seed)
     rows, seq, now = [], -50, -10
     for _ in range(count):

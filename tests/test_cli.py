@@ -25,7 +25,8 @@ def test_ingested_lines_feed_another_job(spark, run, tmp_path):
     for name, lines in (("1.txt", ["a,1,10", "oops", "a,2,12"]), ("2.txt", ["a,3,16"])):
         write(landing / name, *lines)
         run("ingest-sensor-lines", landing, typed, tmp_path / "s1", "--until=drained")
-        run("level-jump-alerts", typed / "readings", alerts, tmp_path / "s2", "--threshold=3", "--until=drained")
+        locations = typed / "readings", alerts, tmp_path / "s2"
+        run("level-jump-alerts", *locations, "--threshold=3", "--until=drained")
     assert bag(read_output(spark, f"{alerts}/alerts")) == bag([(3, "a", 12, 16)])
     assert bag(read_output(spark, f"{typed}/quarantine")) == bag([(1, "oops", "too few fields")])
 

@@ -16,7 +16,8 @@ ROWS = random_readings(seed=2, count=400, disorder=14)
 
 
 def one_sensor(spark, times, delay):
-    return Watermarked(frame(spark, [(seq, "a", ts, 0) for seq, ts in enumerate(times)]), "ts", delay)
+    rows = [(seq, "a", ts, 0) for seq, ts in enumerate(times)]
+    return Watermarked(frame(spark, rows), "ts", delay)
 
 
 @pytest.mark.parametrize(("size", "slide", "delay"), [(5, 5, 0), (6, 3, 3), (3, 2, 1), (2, 5, 2)])
@@ -72,7 +73,8 @@ def test_late_rows_extend_a_session_backwards_one_after_another(spark):
 @pytest.mark.parametrize("fold_limit", [512, 3])
 def test_rising_timers(spark, fold_limit):
     rng = random.Random(3)
-    rows = [(seq, sensor, ts, seq if rng.random() < 0.9 else 0) for seq, sensor, ts, _ in random_readings(3, 300, 0)]
+    rows = [(*row[:3], row[0] if rng.random() < 0.9 else 0) for row in random_readings(3, 300, 0)]
     clocked = frame(spark, rows).withColumn("clock", F.timestamp_seconds("ts"))
     timers = rising_timers(clocked, ["id"], ["clock", "seq"], "vc", 5, fold_limit=fold_limit)
-    assert bag(timers.select("id", "seq", F.unix_seconds("due"))) == bag(models.rising_alarms(rows, 5))
+    alarms = timers.select("id", "seq", F.unix_seconds("due"))
+    assert bag(alarms) == bag(models.rising_alarms(rows, 5))

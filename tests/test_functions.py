@@ -34,12 +34,14 @@ def test_only_trailing_empty_tokens_are_dropped(spark):
 
 @pytest.mark.parametrize("separator", [",", "|", "\t", "^"])
 def test_csv_round_trip(spark, separator):
-    lines = frame(spark, RECORDS, READING.toDDL()).select(encode_csv(READING.names, separator).alias("line"))
+    line = encode_csv(READING.names, separator).alias("line")
+    lines = frame(spark, RECORDS, READING.toDDL()).select(line)
     assert bag(decode_csv(lines, "line", READING, separator), *READING.names) == bag(RECORDS)
 
 
 def test_json_round_trip(spark):
-    payloads = frame(spark, RECORDS, READING.toDDL()).select(encode_json(READING.names).alias("text"))
+    text = encode_json(READING.names).alias("text")
+    payloads = frame(spark, RECORDS, READING.toDDL()).select(text)
     assert bag(decode_json(payloads, "text", READING), *READING.names) == bag(RECORDS)
 
 
@@ -61,13 +63,15 @@ def test_epoch_arithmetic_at_the_edges(spark):
     millis = F.col("millis")
     seconds = F.unix_seconds(event_time(millis, "milliseconds", whole_seconds=True))
     rows = frame(spark, [(value,) for value in expected], "millis bigint")
-    assert dict(rows.select(millis, F.struct(floor_div(millis, 1000), seconds)).collect()) == expected
+    results = rows.select(millis, F.struct(floor_div(millis, 1000), seconds))
+    assert dict(results.collect()) == expected
 
 
 def test_a_scalar_function_is_the_same_called_directly_or_by_name(spark):
     length = user.register_scalar(spark, "code_points", sensors.id_length, "int")
-    ids = frame(spark, [("",), (None,), ("🌊 é",)], "id string")
-    assert bag(ids.select(length("id"), F.expr("code_points(id)"))) == bag([(0, 0), (None, None), (4, 4)])
+    ids = frame(spark, [("",), (None,), ("🌊 e\u0301",)], "id string")
+    lengths = ids.select(length("id"), F.expr("code_points(id)"))
+    assert bag(lengths) == bag([(0, 0), (None, None), (4, 4)])
 
 
 def test_a_user_aggregate_never_sees_a_large_group_whole(spark):

@@ -17,11 +17,13 @@ RIGHT_COLUMNS = "other bigint, id string, {} bigint, level int"
 
 def test_asof_join_takes_the_latest_and_breaks_ties_by_value(spark):
     def latest(sensor, ts):
-        return max([(r[2], r[0]) for r in RIGHT if r[1] == sensor and r[2] <= ts], default=(0, None))[1]
+        earlier = [(row[2], row[0]) for row in RIGHT if row[1] == sensor and row[2] <= ts]
+        return max(earlier)[1] if earlier else None
 
     right = frame(spark, RIGHT, RIGHT_COLUMNS.format("ts"))
     joined = asof_join(frame(spark, LEFT + LEFT[:5]), right, ["id"], "ts", ["other"])
-    assert bag(joined, "seq", "other") == bag((row[0], latest(*row[1:3])) for row in LEFT + LEFT[:5])
+    expected = [(row[0], latest(*row[1:3])) for row in LEFT + LEFT[:5]]
+    assert bag(joined, "seq", "other") == bag(expected)
 
 
 @pytest.mark.parametrize(("lower", "upper"), [(-3, 3), (1, 7), (0, 0)])
@@ -46,10 +48,11 @@ def test_a_control_applies_from_its_own_instant_on(spark, broadcast_limit):
 
 def test_funnel_steps_must_come_in_order(spark):
     histories = {"all": "abcd", "swapped": "acbd", "retried": "dcbabcd", "never": "bcd"}
-    events = [(user, step, ts) for user, steps in histories.items() for ts, step in enumerate(steps)]
+    events = [(user, step, ts) for user, path in histories.items() for ts, step in enumerate(path)]
     steps = {step: F.col("step") == step for step in "abcd"}
-    reached = funnel(frame(spark, events, "user string, step string, ts int"), ["user"], "ts", steps)
-    assert {row.user: sum(row[1:]) for row in reached.collect()} == {"all": 4, "swapped": 2, "retried": 4}
+    rows = frame(spark, events, "user string, step string, ts int")
+    reached = {row.user: sum(row[1:]) for row in funnel(rows, ["user"], "ts", steps).collect()}
+    assert reached == {"all": 4, "swapped": 2, "retried": 4}
 
 
 def test_a_long_chain_and_a_hub_each_form_one_group(spark):

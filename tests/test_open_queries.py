@@ -32,7 +32,9 @@ def timed(readings):
     return [row for row in readings if row[1] is not None and row[2] is not None]
 
 
-@pytest.mark.parametrize("query", [sensor_windows.session_count, sensor_windows.session_count_stream])
+@pytest.mark.parametrize(
+    "query", [sensor_windows.session_count, sensor_windows.session_count_stream]
+)
 def test_sessions(spark, data_dir, timed, query):
     assert bag(query(spark, data_dir)) == bag(models.sessions(timed, gap=3, delay=3))
 
@@ -81,14 +83,15 @@ def test_frequent_words(spark, duck, data_dir):
     total = sum(exact.values())
     reported = text.approx_frequent_words(spark, data_dir).collect()
 
-    assert {word for word, n in exact.items() if n >= total / 1000} <= {row.word for row in reported}
+    frequent = {word for word, n in exact.items() if n >= total / 1000}
+    assert frequent <= {row.word for row in reported}
     for word, n, reported_total in reported:
         assert reported_total == total
         assert exact[word] >= total / 2000 >= abs(n - exact[word])
 
 
 def test_level_quantiles(spark, data_dir, readings):
-    groups = models.by_sensor([row for row in readings if row[1] is not None and row[3] is not None])
+    groups = models.by_sensor([row for row in readings if None not in (row[1], row[3])])
     rows = sensor_levels.approx_level_quantiles(spark, data_dir).collect()
 
     assert len(rows) == len(groups)
@@ -106,7 +109,8 @@ def test_estimated_visitors(spark, duck, data_dir):
         SELECT category_id, period, count(*), count(DISTINCT user_id)
         FROM (
             SELECT *, unnest([strftime(make_timestamp(ts * 1000000), '%Y-%m-%d'), 'all']) AS period
-            FROM user_behavior WHERE behavior = 'pv' AND user_id + category_id IS NOT NULL AND ts >= 0)
+            FROM user_behavior
+            WHERE behavior = 'pv' AND user_id + category_id IS NOT NULL AND ts >= 0)
         GROUP BY category_id, period""").fetchall()
     estimated = traffic.approx_unique_visitors(spark, data_dir).collect()
 

@@ -51,6 +51,7 @@ STATEMENTS = {
     sensor_levels.rolling_level_max_stream: sensor_levels.LEVEL_PEAKS_SQL,
     sensor_levels.running_level_sum_stream: sensor_levels.RUNNING_SUMS_SQL,
     sensor_levels.running_level_mean: sensor_levels.RUNNING_MEANS_SQL,
+    sensor_levels.running_level_mean_stream: sensor_levels.RUNNING_MEANS_SQL,
     sensor_levels.rolling_top_three_levels: sensor_levels.TOP_THREE_LEVELS_SQL,
     sensor_levels.rolling_top_three_stream: sensor_levels.TOP_THREE_LEVELS_SQL,
     sensor_levels.level_jump_alerts_stream: sensor_levels.LEVEL_JUMPS_SQL,
@@ -88,6 +89,7 @@ STATEMENTS = {
     sensor_io.json_topic_ingest_stream: sensor_io.TYPED_MESSAGES_SQL,
     sensor_io.csv_topic_relay_stream: sensor_io.RELAYED_MESSAGES_SQL,
     sensor_io.json_topic_publish: sensor_io.PUBLISHED_MESSAGES_SQL,
+    sensor_io.json_topic_publish_stream: sensor_io.PUBLISHED_MESSAGES_SQL,
     sensor_io.pipe_file_export: sensor_io.EXPORTED_LINES_SQL,
     sensor_io.high_level_side_output: sensor_io.ROUTED_READINGS_SQL,
     sensor_io.catalog_daily_table: sensor_io.DAILY_TOTALS_SQL,

@@ -45,7 +45,13 @@ def test_folds(readings, keys, descending):
         "high_before": highest("vc").before(),
     }
     expected = [
-        (row[0], sum(upto) if upto else None, len(upto), min(upto, default=None), max(before, default=None))
+        (
+            row[0],
+            sum(upto) if upto else None,
+            len(upto),
+            min(upto, default=None),
+            max(before, default=None),
+        )
         for row, before, upto in prefixes(ROWS[::-1] if descending else ROWS, bool(keys))
     ]
     result = running(readings, keys, ["seq"], folds, descending=descending)

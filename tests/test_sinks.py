@@ -33,9 +33,10 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
 
 
 def test_saving_again_changes_nothing_and_never_overwrites(spark, tmp_path):
-    lines = [("﻿marked",), ("",), ("twice",), ("twice",)]
+    lines = [("\ufeffmarked",), ("",), ("twice",), ("twice",)]
     for _ in range(2):
-        assert bag(save(frame(spark, lines, "line string"), str(tmp_path), file_format="text")) == bag(lines)
+        stored = save(frame(spark, lines, "line string"), str(tmp_path), file_format="text")
+        assert bag(stored) == bag(lines)
     with pytest.raises(FileExistsError):
         save(frame(spark, lines[1:], "line string"), str(tmp_path), file_format="text")
     assert spark.read.text(str(tmp_path)).count() == len(lines)
@@ -43,7 +44,8 @@ def test_saving_again_changes_nothing_and_never_overwrites(spark, tmp_path):
 
 def test_a_version_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    written = [table.append(frame(spark, [("a", n)], PAIRS), version) for n, version in enumerate((0, 0, 5))]
+    attempts = enumerate((0, 0, 5))
+    written = [table.append(frame(spark, [("a", n)], PAIRS), version) for n, version in attempts]
     assert written == [True, False, True]
     assert bag(table.read()) == bag([("a", 0), ("a", 2)])
     assert bag(table.read(before=5)) == bag([("a", 0)])
@@ -53,9 +55,11 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_merges(spark, tmp_path
     rng, expected = random.Random(8), {}
     table = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2)
     for version in range(0, 27, 3):
-        changes = {key: rng.choice((version, version, None)) for key in rng.sample([None, *"abc"], 2)}
+        keys = rng.sample([None, *"abc"], 2)
+        changes = {key: rng.choice((version, version, None)) for key in keys}
         table.upsert(frame(spark, changes.items(), PAIRS), version, delete=F.isnull("n"))
-        earlier, expected = expected, {k: n for k, n in {**expected, **changes}.items() if n is not None}
+        earlier = expected
+        expected = {key: n for key, n in (earlier | changes).items() if n is not None}
         assert dict(table.read().collect()) == expected
     assert dict(table.read(before=version).collect()) == earlier
     assert len(table.versions()) - len(table.superseded()) == 2
@@ -64,7 +68,8 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_merges(spark, tmp_path
 
 def test_a_delivery_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
     def merge(rows, delivery):
-        return KeyedTable(spark, str(tmp_path), ["key"]).merge(rows, delivery, F.sum("n").alias("n"))
+        table = KeyedTable(spark, str(tmp_path), ["key"])
+        return table.merge(rows, delivery, F.sum("n").alias("n"))
 
     rows = frame(spark, [("a", 1), ("a", 2)], PAIRS)
     assert [merge(rows, "monday"), merge(rows, "monday")] == [True, False]
@@ -78,7 +83,8 @@ def test_a_delivery_counts_once_and_a_failed_one_not_at_all(spark, tmp_path):
 def test_reloading_a_day_replaces_only_that_day(spark, tmp_path):
     first, second = date(2025, 3, 3), date(2025, 3, 4)
     rows = frame(spark, [(1, first), (2, second), (3, second)], "n int, day date")
-    table = DailyTable(spark, "reload_test", "days", "day").create(rows.drop("day").schema, str(tmp_path))
+    table = DailyTable(spark, "reload_test", "days", "day")
+    table.create(rows.drop("day").schema, str(tmp_path))
     assert table.load(rows) == [first, second]
     assert table.read().count() == 3
     table.load(frame(spark, [(9, second)], "n int, day date"))

@@ -31,20 +31,23 @@ def test_a_csv_table_takes_its_own_delimiters(spark, tmp_path):
 def test_window_sql_runs_on_a_csv_table_as_a_stream(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "part").write_text("a,1000,10\na,1999,20\na,2000,5\na,7000,1\n")
-    CsvTable(str(tmp_path / "in"), READING, time_column="ts").register(spark, "live", streaming=True)
+    table = CsvTable(str(tmp_path / "in"), READING, time_column="ts")
+    table.register(spark, "live", streaming=True)
     sums = spark.sql("SELECT id, sum(vc) AS total FROM live GROUP BY id, window(t, '2 seconds')")
     job = appending(sums, "sums", str(tmp_path / "out"), str(tmp_path / "state")).drain()
     assert bag(job.read("sums")) == bag([("a", 30)])
 
 
 def test_kafka_settings():
-    assert Topic("sensor", "kafka://broker.example:9092", "alerts", "latest").consumer_options() == {
+    topic = Topic("sensor", "kafka://broker.example:9092", "alerts", "latest")
+    assert topic.consumer_options() == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "sensor",
         "startingOffsets": "latest",
         "kafka.group.id": "alerts",
     }
-    assert Topic("sensor", "kafka://b:1", start="17").consumer_options()["startingTimestamp"] == "17"
+    from_instant = Topic("sensor", topic.location, start="17")
+    assert from_instant.consumer_options()["startingTimestamp"] == "17"
 
 
 def test_kafka_records_map_to_messages_and_back(spark):

@@ -81,11 +81,13 @@ COMMANDS = (
     sensor_io.ingest_json_topic,
     sensor_io.relay_csv_topic,
     sensor_io.publish_json,
+    sensor_io.publish_json_stream,
     sensor_io.export_delimited,
     sensor_io.split_by_level,
     sensor_io.shard_readings,
     sensor_io.load_daily_table,
     sensor_levels.running_level_sums,
+    sensor_levels.running_level_means,
     sensor_levels.running_level_peaks,
     sensor_levels.running_top_levels,
     sensor_levels.level_sum_changelog,
@@ -146,7 +148,9 @@ def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)[1:]
 
 
-def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
+def _add_parameter(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type
+) -> None:
     convert = int if int in (hint, *typing.get_args(hint)) else str
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.kind is not parameter.KEYWORD_ONLY:

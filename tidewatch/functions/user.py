@@ -20,7 +20,7 @@ STATE = "state"
 def register_scalar(
     spark: SparkSession, name: str, function: Callable[..., pa.Array], returns: str
 ) -> Callable[..., Column]:
-    """Register a function annotated as taking and returning ``pa.Array``. The result is callable."""
+    """Register a function annotated to take and return ``pa.Array``. The result is callable."""
     return spark.udf.register(name, F.arrow_udf(function, returns))
 
 

@@ -77,7 +77,7 @@ def _periods(events: DataFrame, limit: int) -> DataFrame:
 def reconcile_payments(
     spark: SparkSession, orders: str, receipts: str, output: str, state: str, *, tolerance: int = 5
 ) -> StreamJob:
-    """Append to ``report`` each payment and receipt of one transaction, ``tolerance`` seconds apart.
+    """Pair each transaction's payments and receipts within ``tolerance`` seconds, in ``report``.
 
     Pairs are written as soon as both have arrived, and what stays unmatched when the input ends.
     """
@@ -101,9 +101,9 @@ def reconcile_payments(
         batch.output.append("report", report.select(*REPORT))
 
     payments = stream_rows(spark, orders, "order_events").where(F.col("event_type") == "pay")
+    confirmations = stream_rows(spark, receipts, "pay_receipts")
     both = payments.withColumnRenamed("event_time", "order_time").unionByName(
-        stream_rows(spark, receipts, "pay_receipts").withColumnRenamed("event_time", "receipt_time"),
-        allowMissingColumns=True,
+        confirmations.withColumnRenamed("event_time", "receipt_time"), allowMissingColumns=True
     )
     return StreamJob(both.where(F.col("tx_id") != ""), step, output, state, waits=True)
 
@@ -139,7 +139,7 @@ def merge_order_delivery(
     all_payments.add(new_payments, delivery)
     all_receipts.add(new_receipts, delivery)
     covered = new_receipts.union(all_receipts.read(matching=new_payments.select("tx_id")))
-    settled = all_payments.read(matching=covered).select("order_id", F.lit("settled").alias("status"))
+    settled = all_payments.read(matching=covered).selectExpr("order_id", "'settled' AS status")
 
     def time_of(event_type: str) -> Column:
         return F.when(F.col("event_type") == event_type, F.col("event_time"))

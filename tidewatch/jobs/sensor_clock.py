@@ -54,7 +54,8 @@ def live_sensor_clock(
         batch.output.append("markers", fire_markers(batch, named, SENSOR, seconds))
         batch.output.append("counts", close_windows(batch, named, SENSOR, Windows(seconds)))
 
-    return StreamJob(on_wall_clock(stream_readings(spark, landing)), step, output, state, waits=True)
+    stamped = on_wall_clock(stream_readings(spark, landing))
+    return StreamJob(stamped, step, output, state, waits=True)
 
 
 def live_line_counts(

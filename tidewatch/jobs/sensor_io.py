@@ -20,17 +20,18 @@ from tidewatch.schemas import READING, TABLES
 from tidewatch.sinks.catalog import DailyTable
 from tidewatch.sinks.files import save
 from tidewatch.sources.files import CsvTable, number_lines, read_lines, with_split
-from tidewatch.sources.readings import READING_COLUMNS, stream_readings
+from tidewatch.sources.readings import ARRIVAL, READING_COLUMNS, stream_readings
 from tidewatch.sources.tables import read_rows, stream_rows
 from tidewatch.sources.topics import Topic
 from tidewatch.streaming.distinct import MESSAGE_KEY, first_deliveries
 from tidewatch.streaming.job import MicroBatch, StreamJob, appending
+from tidewatch.streaming.ordered import check_arrivals
 
 
 def ingest_sensor_lines(
     spark: SparkSession, landing: str, output: str, state: str, *, file_format: str = "text"
 ) -> StreamJob:
-    """Append raw ``id,ts,vc`` lines to the typed table ``readings``, and bad ones to ``quarantine``.
+    """Append raw ``id,ts,vc`` lines to the typed table ``readings``, or to ``quarantine``.
 
     Plain ``text`` lines get their arrival numbers here; a ``parquet`` capture brings its own. The
     table is stamped with the arrival time and can be the landing folder of any other sensor job.
@@ -43,7 +44,8 @@ def ingest_sensor_lines(
         decoded = batch.cache(decode_plain(numbered, "line", READING))
         batch.output.append("readings", valid(decoded).select(*TABLES["sensor_readings"].names))
         batch.output.append("quarantine", invalid(decoded, "seq", "line"))
-        batch.marks["lines"] = first + decoded.count()
+        if is_text:
+            batch.marks["lines"] = first + decoded.count()
 
     if is_text:
         lines = with_split(read_lines(spark, landing, streaming=True))
@@ -55,7 +57,7 @@ def ingest_sensor_lines(
 def continuous_query(
     spark: SparkSession, landing: str, output: str, state: str, *, sql: str, view: str = "sensor"
 ) -> StreamJob:
-    """Name the stream of readings ``view`` and append what the insert-only ``sql`` gives to ``rows``."""
+    """Name the stream of readings ``view`` and append the insert-only ``sql`` to ``rows``."""
     stream_readings(spark, landing).createOrReplaceTempView(view)
     return appending(spark.sql(sql), "rows", output, state)
 
@@ -69,7 +71,7 @@ def query_csv_files(
     view: str = "sensor",
     separator: str = ",",
 ) -> DataFrame:
-    """Name ``id,ts,vc`` CSV files ``view``; write the ``result`` of ``sql`` and a ``quarantine``."""
+    """Name ``id,ts,vc`` CSV files ``view``; write the ``result`` of ``sql`` and ``quarantine``."""
     table = CsvTable(source, READING, separator)
     table.register(spark, view)
     save(table.rejects(spark), f"{output}/quarantine")
@@ -142,13 +144,30 @@ def publish_json(
     A message's key is its reading's ``seq``. A folder topic takes each ``version`` only once.
     """
     chosen = _stored(spark, source).where(where)
-    messages = deal_in_turn(chosen, ["seq"], partitions, "partition_no").select(
-        "partition_no",
-        F.col("seq").alias("offset_no"),
-        F.col("seq").cast("string").alias("key"),
-        encode_json(READING.names).alias("payload"),
-    )
-    Topic(topic, broker).publish(messages, version)
+    Topic(topic, broker).publish(_json_messages(chosen, partitions), version)
+
+
+def publish_json_stream(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    state: str,
+    *,
+    where: str,
+    topic: str = "sensor",
+    partitions: int = 4,
+    sink_broker: str | None = None,
+) -> StreamJob:
+    """``publish_json`` as readings land. Without a ``sink_broker`` the topic is in ``output``."""
+    sink = Topic(topic, sink_broker or output)
+
+    def step(batch: MicroBatch) -> None:
+        check_arrivals(batch, ARRIVAL)
+        sent = batch.marks.get("sent", 0)
+        sink.publish(_json_messages(batch.rows, partitions, sent), batch.number)
+        batch.marks["sent"] = sent + batch.rows.count()
+
+    return StreamJob(stream_readings(spark, landing).where(where), step, output, state)
 
 
 def export_delimited(
@@ -196,5 +215,14 @@ def load_daily_table(
     return [loaded.isoformat() for loaded in target.load(chosen)]
 
 
+def _json_messages(readings: DataFrame, partitions: int, sent: int = 0) -> DataFrame:
+    return deal_in_turn(readings, ARRIVAL, partitions, "partition_no", dealt=sent).select(
+        "partition_no",
+        F.col("seq").alias("offset_no"),
+        F.col("seq").cast("string").alias("key"),
+        encode_json(READING.names).alias("payload"),
+    )
+
+
 def _stored(spark: SparkSession, source: str) -> DataFrame:
     return read_rows(spark, source, "sensor_readings").select(*READING_COLUMNS)

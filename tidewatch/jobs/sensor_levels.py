@@ -28,6 +28,14 @@ from tidewatch.streaming.ordered import (
 TOP_THREE = ["top1", "top2", "top3"]
 
 
+def mean_folds() -> dict[str, Fold]:
+    return {"n": tally(), "vc_sum": total("vc")}
+
+
+def describe_means(folded: DataFrame) -> DataFrame:
+    return folded.select("seq", "id", "n", (F.col("vc_sum") / F.col("n")).alias("mean_vc"))
+
+
 def peak_folds() -> dict[str, Fold]:
     """A sensor's first reading, and the first and the latest one at its highest level so far."""
     return {
@@ -58,6 +66,15 @@ def running_level_sums(spark: SparkSession, landing: str, output: str, state: st
     return _tracing(levels(stream_readings(spark, landing)), trace, "sums", output, state)
 
 
+def running_level_means(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
+    """Append every reading to ``means``, with its sensor's mean level so far."""
+
+    def trace(batch: MicroBatch) -> DataFrame:
+        return describe_means(continue_running(batch, batch.rows, SENSOR, ARRIVAL, mean_folds()))
+
+    return _tracing(levels(stream_readings(spark, landing)), trace, "means", output, state)
+
+
 def running_level_peaks(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
     """Append every reading to ``peaks``, with its sensor's highest level so far."""
 
@@ -92,12 +109,13 @@ def level_sum_changelog(spark: SparkSession, landing: str, output: str, state: s
 def level_jump_alerts(
     spark: SparkSession, landing: str, output: str, state: str, *, threshold: int = 10
 ) -> StreamJob:
-    """Append to ``alerts`` when a level is more than ``threshold`` from the sensor's previous one."""
+    """Append to ``alerts`` when a level is more than ``threshold`` from its sensor's last one."""
+
+    def compare(rows: DataFrame) -> DataFrame:
+        return jumps(rows, SENSOR, ARRIVAL, "vc", threshold)
 
     def trace(batch: MicroBatch) -> DataFrame:
-        alerts = continue_looking_back(
-            batch, batch.rows, SENSOR, ARRIVAL, 1, lambda rows: jumps(rows, SENSOR, ARRIVAL, "vc", threshold)
-        )
+        alerts = continue_looking_back(batch, batch.rows, SENSOR, ARRIVAL, 1, compare)
         return alerts.select("seq", "id", "prev_vc", "vc")
 
     return _tracing(levels(stream_readings(spark, landing)), trace, "alerts", output, state)
@@ -106,7 +124,7 @@ def level_jump_alerts(
 def reading_per_level(
     spark: SparkSession, landing: str, output: str, state: str, *, keep: str = "last"
 ) -> StreamJob:
-    """Keep the table ``readings`` with one reading per level: the ``last`` or ``first`` to arrive."""
+    """Keep the table ``readings`` with each level's ``last`` or ``first`` reading to arrive."""
     pick = {"first": F.min, "last": F.max}[keep]
     kept = (
         stream_readings(spark, landing)

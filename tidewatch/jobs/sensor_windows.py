@@ -81,7 +81,7 @@ def window_counts_with_lateness(
     delay: int = 3,
     lateness: int = 3,
 ) -> StreamJob:
-    """Keep the table ``counts``, revised for ``lateness``; append later readings to ``too_late``."""
+    """Keep the table ``counts``, revised for ``lateness``; send later readings to ``too_late``."""
 
     def step(batch: MicroBatch, readings: Watermarked) -> None:
         placed = place(readings, Windows(size), forgotten=lateness)
@@ -91,7 +91,8 @@ def window_counts_with_lateness(
         fired = fire_windows(batch, counted, SENSOR, folds, lateness)
         batch.output.upsert("counts", fired, WINDOW)
 
-    return _under_watermark(timed(stream_readings(spark, landing), "vc"), delay, step, output, state)
+    source = timed(stream_readings(spark, landing), "vc")
+    return _under_watermark(source, delay, step, output, state)
 
 
 def session_counts(
@@ -119,7 +120,13 @@ def event_time_markers(
 
 
 def trailing_level_totals(
-    spark: SparkSession, landing: str, output: str, state: str, *, preceding: int = 1, delay: int = 5
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    state: str,
+    *,
+    preceding: int = 1,
+    delay: int = 5,
 ) -> StreamJob:
     """Append each reading to ``totals``, counted and summed with its forerunners in event time."""
 
@@ -153,7 +160,13 @@ def watch_pattern(
 
 
 def store_live_counts(
-    spark: SparkSession, source: str, output: str, *, size: int = 5, delay: int = 3, lateness: int = 3
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    size: int = 5,
+    delay: int = 3,
+    lateness: int = 3,
 ) -> DataFrame:
     """Store in ``counts`` what a live job would count, and in ``too_late`` what it would miss."""
     readings = Watermarked(timed(read_rows(spark, source, "sensor_readings")), "ts", delay)
@@ -168,7 +181,7 @@ def store_live_counts(
 
 
 def repair_counts(spark: SparkSession, too_late: str, counts: str, delivery: str) -> DataFrame:
-    """Add the readings at ``too_late`` to the stored ``counts``. Only their windows are rewritten."""
+    """Add the readings at ``too_late`` to the stored ``counts``, rewriting only their windows."""
     one = F.lit(1).cast("bigint")
     additions = spark.read.parquet(too_late).select(*WINDOW, one.alias("n"), one.alias("n_added"))
     table = KeyedTable(spark, counts, WINDOW)

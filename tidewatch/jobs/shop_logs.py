@@ -96,6 +96,6 @@ def _decode(spark: SparkSession, source: str, name: str, file_format: str) -> Da
 def _quarantine(decoded: DataFrame, output: str, *fields: str) -> DataFrame:
     """Parse once, write the invalid lines aside, and return ``fields`` of the valid ones."""
     bad_line = F.when(F.col(REASON).isNotNull(), F.col("line"))
-    parsed = materialize(decoded.withColumn("line", bad_line).select(*LINE_COLUMNS, *fields, REASON))
+    parsed = materialize(decoded.select("seq", "log_name", bad_line.alias("line"), *fields, REASON))
     save(invalid(parsed, *LINE_COLUMNS), f"{output}/quarantine")
     return valid(parsed)

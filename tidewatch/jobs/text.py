@@ -41,7 +41,8 @@ def word_count_trace(spark: SparkSession, landing: str, output: str, state: str)
 
     def step(batch: MicroBatch) -> None:
         check_arrivals(batch, ["seq"])
-        counted = continue_running(batch, words(batch.rows), ["word"], ["seq", "pos"], {"n": tally()})
+        occurrences = words(batch.rows)
+        counted = continue_running(batch, occurrences, ["word"], ["seq", "pos"], {"n": tally()})
         batch.output.append("trace", counted)
 
     lines = stream_rows(spark, landing, "text_lines").select("seq", "line")
@@ -84,10 +85,10 @@ def merge_feeds(
     Each feed is a stream of its own, so an idle one holds nothing back. ``{feed}`` in ``landing``
     stands for the feed's name, where feeds land in separate folders.
     """
-    streams = (
-        stream_rows(spark, landing.replace("{feed}", feed), "number_lines").where(F.col("feed") == feed)
-        for feed in feeds.split(",")
-    )
+    streams = []
+    for feed in feeds.split(","):
+        lines = stream_rows(spark, landing.replace("{feed}", feed), "number_lines")
+        streams.append(lines.where(F.col("feed") == feed))
     return appending(union_all(streams), "merged", output, state)
 
 
@@ -111,6 +112,7 @@ def switch_lines(
         branch = F.coalesce(*branches, F.lit(DEFAULT_BRANCH)).alias("branch")
         batch.output.append("routed", steered.select("seq", "command_seq", branch, "line"))
 
-    control = stream_rows(spark, commands, "switch_commands").withColumnRenamed("seq", "command_seq")
+    control = stream_rows(spark, commands, "switch_commands")
+    control = control.withColumnRenamed("seq", "command_seq")
     both = stream_rows(spark, lines, "text_lines").unionByName(control, allowMissingColumns=True)
     return StreamJob(both, step, output, state)

@@ -23,7 +23,8 @@ def page_views(behavior: DataFrame) -> DataFrame:
 def live_channel_counts(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
     """Keep the table ``counts`` of marketing events per channel and behaviour up to date."""
     keys = ["channel", "behavior"]
-    counts = stream_rows(spark, landing, "marketing_events").groupBy(*keys).agg(F.count("*").alias("n"))
+    events = stream_rows(spark, landing, "marketing_events")
+    counts = events.groupBy(*keys).agg(F.count("*").alias("n"))
     return upserting(counts, "counts", keys, output, state)
 
 
@@ -80,7 +81,8 @@ def login_failure_alerts(
 
     def step(batch: MicroBatch) -> None:
         matches = new_matches(batch, twice, ["user_id"], "event_time", delay)
-        alerts = matches.select("user_id", *pair_columns("seq"), *pair_columns("event_time", "time"))
+        times = pair_columns("event_time", "time")
+        alerts = matches.select("user_id", *pair_columns("seq"), *times)
         batch.output.append("alerts", alerts)
 
     attempts = stream_rows(spark, landing, "login_events").dropna(subset=["user_id", "event_time"])

@@ -67,7 +67,7 @@ def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point a node and all its smaller neighbours at the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
     return (
         edges.join(least, "high")
         .select(F.explode(F.array("high", "low")).alias("high"), F.col("least").alias("low"))

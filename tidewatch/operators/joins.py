@@ -70,7 +70,8 @@ def with_control(
     periods = locate(timeline, "_after", starts, "_period").select(
         (F.col("_period") + 1).alias("_period"), "_control.*"
     )
-    placed = locate(rows.withColumn("_now", F.array(F.unix_micros(clock))), "_now", starts, "_period")
+    timed = rows.withColumn("_now", F.array(F.unix_micros(clock)))
+    placed = locate(timed, "_now", starts, "_period")
     return placed.join(F.broadcast(periods), "_period", "left").select(*rows.columns, *values)
 
 

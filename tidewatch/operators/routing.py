@@ -25,7 +25,9 @@ def shard_by(keys: Sequence[str], shards: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
 
 
-def deal_in_turn(rows: DataFrame, order: Sequence[str], hands: int, name: str) -> DataFrame:
-    """Add ``name``, which runs 0, 1, ... ``hands - 1``, 0, 1, ... over all rows in ``order``."""
+def deal_in_turn(
+    rows: DataFrame, order: Sequence[str], hands: int, name: str, *, dealt: int = 0
+) -> DataFrame:
+    """Add ``name``, which cycles through 0 to ``hands - 1`` in ``order``, after ``dealt`` rows."""
     counted = running(rows, [], order, {name: tally()})
-    return counted.withColumn(name, ((F.col(name) - 1) % hands).cast("int"))
+    return counted.withColumn(name, ((F.col(name) + dealt - 1) % hands).cast("int"))

@@ -41,7 +41,7 @@ class Watermarked:
     start: int | None = None
 
     def stamped(self) -> DataFrame:
-        """The rows with the ``watermark`` that each met. This shuffles them; ``flagged`` doesn't."""
+        """The rows with the ``watermark`` that each met. Unlike ``flagged``, it shuffles them."""
         rows = running(self.rows, [], [self.arrival], {WATERMARK: highest(self.time).before()})
         watermark = F.greatest(F.col(WATERMARK) - self.delay, F.lit(self.start))
         return rows.withColumn(WATERMARK, watermark)
@@ -87,7 +87,6 @@ class Watermarked:
         questions = (
             derive(firsts.select(self.time))
             .select(instant)
-            .distinct()
             .withColumn("_margin", F.explode(F.lit(sorted(set(margins.values())))))
             .withColumn("_at", F.col(instant) + F.col("_margin"))
         )

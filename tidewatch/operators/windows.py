@@ -47,7 +47,7 @@ class Windows:
 
 
 def place(timed: Watermarked, windows: Windows, **margins: int) -> DataFrame:
-    """``windows.assign``, with a flag per margin: was the watermark that far past the window's end?"""
+    """``windows.assign``, with a flag per margin: was the watermark that far past the end?"""
     return timed.flagged(END, margins, lambda rows: windows.assign(rows, timed.time))
 
 
@@ -116,7 +116,7 @@ def sweep_tolerances(
 
 
 def most_frequent(rows: DataFrame, item: str, time: str, windows: Windows, count: int) -> DataFrame:
-    """Each window's ``count`` most frequent items, with ``place`` and ``n``; smaller items win ties.
+    """Each window's ``count`` most frequent items, with ``place`` and ``n``. Small items win ties.
 
     Rows are first counted per pane, the stretch that all windows share, so only pane counts are
     copied into the overlapping windows.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.times import floor_div
 from tidewatch.operators.joins import join_on_keys
 from tidewatch.operators.routing import union_all
-from tidewatch.operators.running import Fold, highest, lowest, running, tally
+from tidewatch.operators.running import highest, lowest, running, tally
 from tidewatch.patterns.pattern import Link, Pattern, Step
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import MAX_SLICES, SLICE
@@ -71,7 +71,7 @@ def _numbered(
 ) -> DataFrame:
     """The rows that fit some stage, as ``_event`` and ``_marks``."""
     flags: dict[str, Column] = {"_ends": ending, "_time": F.col(order[0])}
-    folds: dict[str, Fold] = {"_position": tally(), "_home": highest(SLICE), "_origin": lowest(SLICE)}
+    folds = {"_position": tally(), "_home": highest(SLICE), "_origin": lowest(SLICE)}
     fits_any = stops_any = F.lit(False)
     for stage in pattern.stages:
         fits = F.col(_mark("fits", pattern, stage))
@@ -98,7 +98,9 @@ class _Matcher:
     def __init__(self, numbered: DataFrame, pattern: Pattern, keys: Sequence[str]) -> None:
         self.numbered, self.pattern, self.keys = numbered, pattern, keys
 
-    def prepend_steps(self, steps: Sequence[Step], tails: list[_Tails | None]) -> list[_Tails | None]:
+    def prepend_steps(
+        self, steps: Sequence[Step], tails: list[_Tails | None]
+    ) -> list[_Tails | None]:
         for step in reversed(steps):
             tails = _merge(self._prepend_repeats(step, tails) + (tails if step.optional else []))
         return tails
@@ -166,7 +168,8 @@ class _Matcher:
         if tails.link is Link.ANY_LATER:
             limit = self.pattern.limit
             earliest = floor_div(F.col("_last_time") - limit + 1, limit)
-            return floor_div(row["_time"], limit), F.sequence(earliest, floor_div(head["_time"], limit))
+            buckets = F.sequence(earliest, floor_div(head["_time"], limit))
+            return floor_div(row["_time"], limit), buckets
         # Any number of rows may share their first fitting follower. It is offered to each slice
         # back to the previous fitting row, which keeps those rows spread over the cluster.
         rank = _mark("rank", self.pattern, tails.stage)

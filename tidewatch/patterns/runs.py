@@ -57,7 +57,8 @@ def run_spans(
     is joined with small blocks of possible starts, so the work equals the size of the result and
     a long run is spread over many tasks.
     """
-    flagged = rows.select(*keys, *order, F.coalesce(stop, F.lit(False)).alias("_stops"), condition.alias("_fits"))
+    flags = stop.eqNullSafe(True).alias("_stops"), condition.alias("_fits")
+    flagged = rows.select(*keys, *order, *flags)
     stops = F.col("_stops")
     ranked = running(
         flagged.where(stops | F.col("_fits")),

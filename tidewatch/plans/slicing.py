@@ -9,6 +9,7 @@ it fills, and at most one key straddles each cut.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ OWN = "_own"
 _POINT = "_point"
 
 ROWS_PER_SLICE = 2_000_000
-UNSLICED_ROWS = 1_000
+UNSLICED_ROWS = 100_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
@@ -72,7 +73,8 @@ class Slices:
 
         ``order`` names integer, boolean or timestamp columns without nulls, and ``rows`` must be
         the same whenever it is read. Each slice gets at least ``reach`` sampled rows, which is
-        what ``overlap`` needs to look that far. A table of at most ``unsliced_rows`` stays whole.
+        what ``overlap`` needs to look that far. A table of at most ``unsliced_rows`` stays whole,
+        and no slice is planned for less than a tenth of that.
         """
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
@@ -80,10 +82,10 @@ class Slices:
         most = min(MAX_SLICES, 8 * max(cores, partitions))
         coordinates = [*_fingerprint(keys), *(_as_integer(rows, name) for name in order)]
         sample, size = _sample(rows, coordinates, most * SAMPLES_PER_SLICE)
-        waves = -(-size // (ROWS_PER_SLICE * cores))
-        count = min(waves * cores, most, len(sample) // max(reach, 1))
-        if size <= (UNSLICED_ROWS if unsliced_rows is None else unsliced_rows):
-            count = 1
+        unsliced_rows = UNSLICED_ROWS if unsliced_rows is None else unsliced_rows
+        waves = math.ceil(size / (ROWS_PER_SLICE * cores))
+        worthwhile = 10 * size // max(unsliced_rows, 1) if size > unsliced_rows else 1
+        count = min(waves * cores, worthwhile, most, len(sample) // max(reach, 1))
         cuts = [len(sample) * index // count - 1 for index in range(1, count)]
         return cls(keys, order, coordinates, sample, cuts, size)
 

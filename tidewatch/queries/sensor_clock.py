@@ -45,7 +45,8 @@ def clock_timer_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, and a marker for its sensor five seconds after its arrival."""
     readings = _named(spark, data_dir)
     timers = set_timers(readings, SENSOR, plus_seconds(F.col(CLOCK), SECONDS))
-    passed_on = readings.selectExpr("'reading' AS kind", "seq", "id", "vc", f"{CLOCK} AS clock_time")
+    clock_time = F.col(CLOCK).alias("clock_time")
+    passed_on = readings.select(F.lit("reading").alias("kind"), "seq", "id", "vc", clock_time)
     return passed_on.union(timers.selectExpr("'timer'", "seq", "id", "NULL", DUE))
 
 
@@ -54,7 +55,7 @@ RISING_ALARMS_SQL = """
         SELECT *, count(*) FILTER (NOT rises) OVER (PARTITION BY id ORDER BY clock, seq) AS climb
         FROM (
             SELECT id, seq, vc, epoch_us(proc_time) AS clock,
-                   coalesce(vc > lag(vc) OVER (PARTITION BY id ORDER BY proc_time, seq), true) AS rises
+                   coalesce(vc > lag(vc) OVER (PARTITION BY id ORDER BY clock, seq), true) AS rises
             FROM sensor_readings WHERE id IS NOT NULL AND vc IS NOT NULL)),
     armed AS (
         SELECT id, climb, seq, vc, clock + 5000000 AS due FROM steps WHERE rises
@@ -65,11 +66,12 @@ RISING_ALARMS_SQL = """
         QUALIFY row_number() OVER (PARTITION BY s.id, s.climb ORDER BY s.clock, s.seq) = 1)
     SELECT id, seq AS armed_seq, vc AS armed_vc, make_timestamp(due) AS alarm_time
     FROM armed a
-    WHERE NOT EXISTS (FROM steps s WHERE s.id = a.id AND s.climb = a.climb + 1 AND s.clock < a.due)"""
+    WHERE NOT EXISTS (
+        FROM steps s WHERE s.id = a.id AND s.climb = a.climb + 1 AND s.clock < a.due)"""
 
 
 def rising_level_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alarms for levels that kept rising for five seconds, worked out over the stored history."""
+    """The alarms for levels that kept rising for five seconds, over the stored history."""
     readings = levels(read_readings(spark, data_dir), CLOCK)
     return jobs.as_alarms(rising_timers(readings, SENSOR, CLOCK_ORDER, "vc", SECONDS))
 
@@ -101,7 +103,8 @@ def live_clock_timers_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_window": lines.read("counts").select("line", END, "n"),
     }
     return union_all(
-        rows.select(F.lit(kind), "*").toDF("kind", "key", "due", "n") for kind, rows in fired.items()
+        rows.select(F.lit(kind), "*").toDF("kind", "key", "due", "n")
+        for kind, rows in fired.items()
     )
 
 

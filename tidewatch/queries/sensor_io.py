@@ -18,7 +18,7 @@ from tidewatch.sources.readings import read_readings
 from tidewatch.sources.tables import read_table, table_as_landing, table_path
 from tidewatch.sources.topics import Topic
 from tidewatch.streaming.distinct import MESSAGE_KEY
-from tidewatch.streaming.replay import Feed, cut_in_order, replay, run_to_end
+from tidewatch.streaming.replay import Feed, cut_in_order, replay, replay_in_order, run_to_end
 
 FIRST_SENSOR = "id = 'sensor_1'"
 
@@ -85,10 +85,16 @@ PUBLISHED_MESSAGES_SQL = """
 
 def json_topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A four-partition topic after one sensor's readings have been published to it as JSON."""
-    topic = Topic("sensor", scratch_path(spark))
-    jobs.publish_json(spark, _stored(data_dir), topic.location, where=FIRST_SENSOR, topic=topic.name)
-    seq = F.col("key").cast("bigint").alias("seq")
-    return topic.published(spark).select(seq, "topic", "partition_no", "payload")
+    broker = scratch_path(spark)
+    jobs.publish_json(spark, _stored(data_dir), broker, where=FIRST_SENSOR, topic="sensor")
+    return _by_reading(Topic("sensor", broker).published(spark))
+
+
+def json_topic_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``json_topic_publish`` from a stream."""
+    readings = read_readings(spark, data_dir)
+    job = replay_in_order(jobs.publish_json_stream, readings, where=FIRST_SENSOR, topic="sensor")
+    return _by_reading(job.read("sensor"))
 
 
 EXPORTED_LINES_SQL = """
@@ -131,7 +137,8 @@ DAILY_TOTALS_SQL = """
 
 def catalog_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals from a new catalog table, after a full load and a reload of the latest day."""
-    source, location, database = _stored(data_dir), scratch_path(spark), f"sensors_{uuid.uuid4().hex}"
+    source, location = _stored(data_dir), scratch_path(spark)
+    database = f"sensors_{uuid.uuid4().hex}"
     days = jobs.load_daily_table(spark, source, location, database=database)
     if days:
         jobs.load_daily_table(spark, source, location, database=database, day=days[-1])
@@ -163,6 +170,10 @@ def sensor_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _by_reading(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr("CAST(key AS BIGINT) AS seq", "topic", "partition_no", "payload")
+
+
 def _stored(data_dir: str) -> str:
     return table_path(data_dir, "sensor_readings")
 

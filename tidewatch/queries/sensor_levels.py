@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.jobs import sensor_levels as jobs
 from tidewatch.operators.forecast import fit_next_value
-from tidewatch.operators.running import lowest, running, running_top, tally, total
+from tidewatch.operators.running import lowest, running, running_top, total
 from tidewatch.operators.sketches import quantiles
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.sources.readings import ARRIVAL, EVENT_ORDER, SENSOR, levels, read_readings, timed
@@ -63,9 +63,13 @@ RUNNING_MEANS_SQL = f"SELECT seq, id, count(*) OVER w AS n, sum(vc) OVER w / n A
 
 def running_level_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, with its sensor's mean level so far."""
-    folds = {"n": tally(), "vc_sum": total("vc")}
-    folded = running(levels(read_readings(spark, data_dir)), SENSOR, ARRIVAL, folds)
-    return folded.select("seq", "id", "n", (F.col("vc_sum") / F.col("n")).alias("mean_vc"))
+    readings = levels(read_readings(spark, data_dir))
+    return jobs.describe_means(running(readings, SENSOR, ARRIVAL, jobs.mean_folds()))
+
+
+def running_level_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``running_level_mean`` from a stream."""
+    return replay_in_order(jobs.running_level_means, read_readings(spark, data_dir)).read("means")
 
 
 TOP_THREE_LEVELS_SQL = f"""
@@ -104,7 +108,8 @@ LEVEL_SUM_CHANGELOG_SQL = """
     SELECT seq, true AS is_add, id, new_sum AS vc_sum
     FROM sums WHERE is_first OR new_sum IS DISTINCT FROM old_sum
     UNION ALL
-    SELECT seq, false, id, old_sum FROM sums WHERE NOT is_first AND new_sum IS DISTINCT FROM old_sum"""
+    SELECT seq, false, id, old_sum
+    FROM sums WHERE NOT is_first AND new_sum IS DISTINCT FROM old_sum"""
 
 
 def level_sum_changelog_stream(spark: SparkSession, data_dir: str) -> DataFrame:

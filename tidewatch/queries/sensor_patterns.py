@@ -42,7 +42,8 @@ def pattern_single(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HIGH_OR_RECENT_SQL = f"""
-    SELECT seq, id, ts, vc FROM {_EVENTS} WHERE id = 'sensor_1' AND vc > 30 OR ts > {RECENT_AFTER}"""
+    SELECT seq, id, ts, vc FROM {_EVENTS}
+    WHERE id = 'sensor_1' AND vc > 30 OR ts > {RECENT_AFTER}"""
 
 
 def pattern_and_or(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +162,11 @@ def pattern_times_or_more(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each A, how many runs of two or more As it starts, in all and within three seconds."""
     fitting = events(read_readings(spark, data_dir)).where(_is_a()).select(*EVENT_ORDER)
     return runs_by_start(fitting, [], EVENT_ORDER, least=2, limit=3).selectExpr(
-        "seq AS first_seq", "ts AS first_ts", "n_matches", "n_within", "last_within.seq AS within_last_seq"
+        "seq AS first_seq",
+        "ts AS first_ts",
+        "n_matches",
+        "n_within",
+        "last_within.seq AS within_last_seq",
     )
 
 
@@ -270,7 +275,8 @@ def _pairs(matches: DataFrame) -> DataFrame:
 
 def _closed_at_thirty(spark: SparkSession, data_dir: str, repetition: Pattern) -> DataFrame:
     matches = _find(spark, data_dir, repetition.next("next", F.col("vc") == 30))
-    return matches.select(*_seqs("start", "a1_seq", "a2_seq", "a3_seq"), *_seqs("next", "closing_seq"))
+    repeated = _seqs("start", "a1_seq", "a2_seq", "a3_seq")
+    return matches.select(*repeated, *_seqs("next", "closing_seq"))
 
 
 def _outline(matches: DataFrame) -> DataFrame:

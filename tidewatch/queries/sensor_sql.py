@@ -67,7 +67,8 @@ SESSION_SUMS_SQL = f"""
            CAST(sum(vc) AS BIGINT) AS sum_vc
     FROM (
         SELECT *, count(*) FILTER (pause > 2) OVER (PARTITION BY id ORDER BY t) AS session
-        FROM (SELECT *, t - lag(t) OVER (PARTITION BY id ORDER BY t) AS pause FROM ({_TIMED_LINES})))
+        FROM (
+            SELECT *, t - lag(t) OVER (PARTITION BY id ORDER BY t) AS pause FROM ({_TIMED_LINES})))
     GROUP BY id, session"""
 
 
@@ -99,7 +100,8 @@ def sql_over_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table = _timed_table(spark, data_dir, F.concat_ws(",", "seq", "line"), NUMBERED_READING)
     rows = materialize(table.read(spark))
-    Slices.plan(rows, SENSOR, ["t", "seq"]).overlap(rows, before=1).createOrReplaceTempView("sensor")
+    slices = Slices.plan(rows, SENSOR, ["t", "seq"])
+    slices.overlap(rows, before=1).createOrReplaceTempView("sensor")
     return spark.sql(f"""
         SELECT seq, id, ts, vc, n_vc, sum_vc
         FROM (
@@ -155,7 +157,8 @@ def udaf_mean_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_TWO_LEVELS_SQL = """
-    SELECT id, ['first', 'second'][row_number() OVER (PARTITION BY id ORDER BY vc DESC)] AS place, vc
+    SELECT id, ['first', 'second'][row_number() OVER (PARTITION BY id ORDER BY vc DESC)] AS place,
+           vc
     FROM sensor_readings WHERE vc IS NOT NULL QUALIFY place IS NOT NULL"""
 
 

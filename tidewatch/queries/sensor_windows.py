@@ -134,7 +134,8 @@ def allowed_lateness_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTS_AND_TOO_LATE_SQL = f"""
-    SELECT 'window' AS kind, id, window_start, count(*) AS n, max(seq) AS seq, NULL AS ts, NULL AS vc
+    SELECT 'window' AS kind, id, window_start, count(*) AS n, max(seq) AS seq, NULL AS ts,
+           NULL AS vc
     FROM ({_IN_FIVES}) WHERE overdue < 6 GROUP BY id, window_start
     UNION ALL
     SELECT 'too_late', id, window_start, 1, seq, ts, vc FROM ({_IN_FIVES}) WHERE overdue >= 6"""

@@ -23,7 +23,8 @@ def csv_readings(source: str, column: str) -> str:
                    [nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
                     FOR x IN [m.a, m.b, m.c]] AS f
             FROM (
-                SELECT *, regexp_extract({column}, '^{field},{field},{field}$', ['a', 'b', 'c']) AS m
+                SELECT *,
+                       regexp_extract({column}, '^{field},{field},{field}$', ['a', 'b', 'c']) AS m
                 FROM {source} WHERE regexp_full_match({column}, '{field},{field},{field}')))
         WHERE (f[2] IS NULL OR ts IS NOT NULL) AND (f[3] IS NULL OR vc IS NOT NULL)"""
 

@@ -69,7 +69,8 @@ LINE_COUNTS_BY_CLOCK_SQL = f"""
            make_timestamp(start + 100000000) AS window_end, count(*) AS n
     FROM (
         SELECT line,
-               {sql_parts.floor_to("epoch_us(proc_time)", 50_000_000)} - unnest([0, 50000000]) AS start
+               {sql_parts.floor_to("epoch_us(proc_time)", 50_000_000)} - unnest([0, 50000000])
+                   AS start
         FROM text_lines)
     GROUP BY line, start"""
 

@@ -48,7 +48,8 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "user_behavior")
     summaries = jobs.summarize_visitors(spark, source, scratch_path(spark))
     periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
-    estimates = estimate_distinct(summaries.withColumn("period", periods), ["category_id", "period"])
+    by_period = summaries.withColumn("period", periods)
+    estimates = estimate_distinct(by_period, ["category_id", "period"])
     return estimates.withColumnsRenamed({"n": "page_views", "n_distinct": "visitors"})
 
 
@@ -58,7 +59,8 @@ HOT_ITEMS_SQL = f"""
                 AS INTEGER) AS place,
            item_id, count(*) AS views
     FROM (
-        SELECT item_id, {sql_parts.floor_to("ts", 300)} - unnest(range(0, 3600, 300)) AS window_start
+        SELECT item_id,
+               {sql_parts.floor_to("ts", 300)} - unnest(range(0, 3600, 300)) AS window_start
         FROM user_behavior WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL)
     GROUP BY window_start, item_id QUALIFY place <= 3"""
 
@@ -72,7 +74,8 @@ def hot_items_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VISITS_SQL = """
     SELECT user_id, min(ts) AS visit_start, max(ts) + 1800 AS visit_end, count(*) AS n_events,
-           count(*) FILTER (behavior = 'pv') AS n_views, count(*) FILTER (behavior = 'buy') AS n_buys,
+           count(*) FILTER (behavior = 'pv') AS n_views,
+           count(*) FILTER (behavior = 'buy') AS n_buys,
            count(DISTINCT item_id) AS n_items
     FROM (
         SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY ts) AS visit
@@ -257,4 +260,5 @@ def _did(behavior: str) -> Column:
 
 def _instants(rows: DataFrame, behavior: str, name: str) -> DataFrame:
     """The distinct seconds at which a user did something with an item."""
-    return rows.where(_did(behavior)).select("user_id", "item_id", F.col("ts").alias(name)).distinct()
+    done = rows.where(_did(behavior))
+    return done.select("user_id", "item_id", F.col("ts").alias(name)).distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.folders import Folder
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_TASK_ID_RANGE = 1 << 33
 
 

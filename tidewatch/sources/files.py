@@ -90,7 +90,9 @@ class CsvTable:
         (self.stream(spark) if streaming else self.read(spark)).createOrReplaceTempView(name)
 
     def _decoded(self, spark: SparkSession, streaming: bool) -> DataFrame:
-        lines = read_lines(spark, self.path, streaming=streaming, line_separator=self.line_separator)
+        lines = read_lines(
+            spark, self.path, streaming=streaming, line_separator=self.line_separator
+        )
         return decode_csv(lines, "line", self.schema, self.separator)
 
     def _typed(self, decoded: DataFrame) -> DataFrame:

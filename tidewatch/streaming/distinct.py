@@ -17,10 +17,16 @@ from tidewatch.streaming.job import MicroBatch
 MESSAGE_KEY = ["partition_no", "offset_no"]
 
 
-def first_sightings(batch: MicroBatch, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, that no earlier batch had. Their keys join the ledger ``name``."""
-    ledger = batch.state.appended(name, rows.select(*keys))
-    new = batch.cache(join_on_keys(rows, ledger, keys, "left_anti"))
+def first_sightings(
+    batch: MicroBatch, name: str, rows: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The ``rows``, one per key, that no earlier batch had. Their keys join the ledger ``name``.
+
+    The ledger is narrowed to the batch's keys first, so a small batch never makes it shuffle.
+    """
+    asked = rows.select(*keys)
+    repeats = join_on_keys(batch.state.appended(name, asked), asked, keys, "left_semi")
+    new = batch.cache(join_on_keys(rows, repeats, keys, "left_anti"))
     batch.state.append(name, new.select(*keys))
     return new
 

@@ -30,7 +30,9 @@ class _NoArrivals(Watermarked):
         return derive(self.rows).withColumns(dict.fromkeys(margins, F.lit(False)))
 
 
-def advance_watermark(batch: MicroBatch, time: str, delay: int, arrival: str = "seq") -> Watermarked:
+def advance_watermark(
+    batch: MicroBatch, time: str, delay: int, arrival: str = "seq"
+) -> Watermarked:
     """The batch's rows under the watermark of the whole stream. Call it once, before the rest."""
     start = batch.marks.get(WATERMARK)
     check_arrivals(batch, [arrival], **{WATERMARK: F.col(time) - delay})

@@ -12,9 +12,11 @@ changes nothing that it has already written.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,17 +26,20 @@ from tidewatch.plans.scratch import scratch_scope
 from tidewatch.sinks.tables import AppendTable, KeyedTable
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CONCURRENT_WRITES = 4
+
+# A write returns False if an earlier attempt at the batch had already completed it.
+Write = Callable[[], bool]
 
 
 class BatchTables:
     """The tables under one folder as a micro-batch sees them: it reads only earlier batches."""
 
-    def __init__(self, folder: Folder, number: int) -> None:
-        self.folder, self.number = folder, number
-        self.repeated = False
+    def __init__(self, folder: Folder, number: int, submit: Callable[[Write], None]) -> None:
+        self.folder, self.number, self._submit = folder, number, submit
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self.repeated |= not self._log(name).append(rows, self.number)
+        self._submit(lambda: self._log(name).append(rows, self.number))
 
     def appended(self, name: str, like: DataFrame) -> DataFrame:
         """What earlier batches appended. ``like`` has the table's columns."""
@@ -45,7 +50,7 @@ class BatchTables:
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
     ) -> None:
         table = KeyedTable(self.folder.spark, (self.folder / name).path, keys)
-        self.repeated |= not table.upsert(rows, self.number, delete=delete)
+        self._submit(lambda: table.upsert(rows, self.number, delete=delete))
 
     def lookup(self, name: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The upserted rows that share ``keys`` with a row of ``like``, which has their columns."""
@@ -70,11 +75,13 @@ class MicroBatch:
         spark = rows.sparkSession
         self.rows, self.number, self.final = rows, number, final
         self.idle = final
-        self.output = BatchTables(Folder(spark, output), number)
-        self.state = BatchTables(Folder(spark, f"{state}/tables"), number)
+        self.output = BatchTables(Folder(spark, output), number, self._submit)
+        self.state = BatchTables(Folder(spark, f"{state}/tables"), number, self._submit)
         self._handovers = Folder(spark, f"{state}/handover")
         self.marks: dict[str, Any] = self._handover(-1).read_note("marks") if number else {}
         self._cached: list[DataFrame] = []
+        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
+        self._writes: list[Future[bool]] = []
         if self.marks is None:
             raise FileNotFoundError(f"{state} lacks the state that batch {number - 1} left")
 
@@ -85,10 +92,9 @@ class MicroBatch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next batch, in place of those that this one received."""
-        target = self._handover(0).create() / name
-        if not self.final and not target.exists():
-            with target.staged() as staging:
-                rows.write.mode("append").parquet(staging.path)
+        if not self.final:
+            target = self._handover(0).create() / name
+            self._submit(lambda: _write_once(rows, target))
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous batch handed over. ``like`` has their columns."""
@@ -98,9 +104,9 @@ class MicroBatch:
 
     def run(self, step: Callable[[MicroBatch], None]) -> None:
         try:
-            with scratch_scope():
+            with scratch_scope(), self._writers:
                 step(self)
-            if self.output.repeated or self.state.repeated:
+            if False in [write.result() for write in self._writes]:
                 # Spark commits its own state only for the partitions that were read.
                 self.rows.write.format("noop").mode("append").save()
         finally:
@@ -109,6 +115,11 @@ class MicroBatch:
         self._handover(0).create().write_note("marks", self.marks)
         self._handover(-2).discard()
 
+    def _submit(self, write: Write) -> None:
+        """No write reads another's result, so they run side by side until the step ends."""
+        in_this_query = inheritable_thread_target(self.rows.sparkSession)
+        self._writes.append(self._writers.submit(in_this_query(write)))
+
     def _handover(self, offset: int) -> Folder:
         return self._handovers / f"{self.number + offset:010d}"
 
@@ -196,6 +207,14 @@ def upserting(
     return StreamJob(aggregate, step, output, state, mode="update")
 
 
+def _write_once(rows: DataFrame, target: Folder) -> bool:
+    if target.exists():
+        return False
+    with target.staged() as staging:
+        rows.write.mode("append").parquet(staging.path)
+    return True
+
+
 def _no_rows(source: DataFrame) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in source.schema]
     return source.sparkSession.range(0).select(*nulls).limit(0)

@@ -30,8 +30,9 @@ def check_arrivals(batch: MicroBatch, order: Sequence[str], **peaks: Column) ->
     and finds out whether the batch is idle.
     """
     point = order_point(batch.rows, order)
-    extremes = batch.rows.agg(F.min(point), F.max(point), *map(F.max, peaks.values()))
-    first, last, *highs = extremes.first()
+    extremes = [F.min(point), F.max(point), *map(F.max, peaks.values())]
+    found = [None] * len(extremes) if batch.idle else batch.rows.agg(*extremes).first()
+    first, last, *highs = found
     batch.idle = first is None
     reached = batch.marks.get("arrival")
     if first is not None and reached is not None and first <= reached:

@@ -16,8 +16,9 @@ from tidewatch.operators.windows import END, START, Windows, clock_window
 from tidewatch.sinks.files import save
 from tidewatch.streaming.job import MicroBatch, StreamJob
 
-# Nearly the last epoch second that a timestamp can hold.
-END_OF_TIME = 9_000_000_000_000
+# Half the range of a timestamp, in seconds. Spark's watermark starts at zero, so times are shifted
+# by this much to keep those before 1970 from being late at once.
+END_OF_TIME = 4_500_000_000_000
 
 
 class PeriodicWindowCounts(StreamJob):
@@ -37,21 +38,23 @@ class PeriodicWindowCounts(StreamJob):
         output: str,
         state: str,
     ) -> None:
-        self._markers = Folder(rows.sparkSession, f"{state}/markers").create()
-        markers = rows.sparkSession.readStream.schema("_time bigint").parquet(f"{self._markers.path}/end*")
-        real = rows.select(*keys, F.col(time).alias("_time"), F.lit(True).alias("_counts"))
+        spark, shift = rows.sparkSession, END_OF_TIME // windows.step * windows.step
+        self._markers = Folder(spark, f"{state}/markers").create()
+        markers = spark.readStream.schema("_time bigint").parquet(f"{self._markers.path}/end*")
+        horizon = shift - delay - windows.size
         counts = (
-            real.where(F.col("_time").between(-END_OF_TIME, END_OF_TIME - delay - windows.size))
+            rows.where(F.col(time).between(-horizon, horizon))
+            .select(*keys, F.col(time).alias("_time"), F.lit(True).alias("_counts"))
             .unionByName(markers, allowMissingColumns=True)
-            .withColumn("_time", F.timestamp_seconds("_time"))
+            .withColumn("_time", F.timestamp_seconds(F.col("_time") + shift))
             .withWatermark("_time", f"{delay} seconds")
             .groupBy(*keys, clock_window("_time", windows))
             .agg(F.count("_counts").alias("n"))
             .where(F.col("n") > 0)
             .select(
                 *keys,
-                F.unix_seconds("window.start").alias(START),
-                F.unix_seconds("window.end").alias(END),
+                (F.unix_seconds("window.start") - shift).alias(START),
+                (F.unix_seconds("window.end") - shift).alias(END),
                 "n",
             )
         )

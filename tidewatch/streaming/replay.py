@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.folders import Folder
@@ -73,11 +73,15 @@ def replay(build: Callable[..., StreamJob], feeds: Sequence[Feed], **settings: o
     return build(spark, *paths, **settings).finish()
 
 
-def replay_in_order(build: Callable[..., StreamJob], rows: DataFrame, **settings: object) -> StreamJob:
+def replay_in_order(
+    build: Callable[..., StreamJob], rows: DataFrame, **settings: object
+) -> StreamJob:
     """Replay one table in the order of its arrival numbers."""
     return replay(build, [Feed(rows, cut_in_order(rows, F.col("seq")))], **settings)
 
 
-def replay_unordered(build: Callable[..., StreamJob], *tables: DataFrame, **settings: object) -> StreamJob:
+def replay_unordered(
+    build: Callable[..., StreamJob], *tables: DataFrame, **settings: object
+) -> StreamJob:
     """Replay tables in no particular order."""
     return replay(build, [Feed(rows, cut_anywhere(rows)) for rows in tables], **settings)
