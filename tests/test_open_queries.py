@@ -144,7 +144,7 @@ def test_wall_clock_fires_everything_while_the_input_is_silent(spark, duck, data
         "timer": len(models.by_sensor(named)),
         "rising_alarm": len(models.rising_alarms(at_once, 5)),
         "sensor_window": len(named),
-        "line_window": 2 * duck.sql("SELECT count(*) FROM text_lines").fetchone()[0],
+        "line_window": 2 * len(duck.sql("SELECT seq FROM text_lines").fetchall()),
     }
     earliest, latest = fired.agg(F.min("due"), F.max("due")).first()
     assert started < earliest <= latest < ended

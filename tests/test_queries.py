@@ -129,4 +129,6 @@ def test_query_equals_its_sql(spark, duck, data_dir, query):
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected) > 0
     for got, wanted in zip(comparable(actual), comparable(expected)):
-        assert got == wanted or got == pytest.approx(wanted, rel=0, abs=1e-7)
+        assert got == tuple(
+            pytest.approx(cell, abs=1e-7) if isinstance(cell, float) else cell for cell in wanted
+        )

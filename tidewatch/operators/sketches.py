@@ -61,8 +61,9 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
     return (
-        sketches.agg(combine, summed)
-        .where(F.col("total").isNotNull())
+        # With a grouping key, empty input gives no row instead of a sketch of nothing.
+        sketches.groupBy(F.lit("all"))
+        .agg(combine, summed)
         .select(F.inline(leaders).alias(item, "n"), "total")
         .where(F.col("n") >= F.col("total") * (0.75 * share))
     )

@@ -60,7 +60,7 @@ def order_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = [Feed(rows, cut_anywhere(rows)) for rows in _tables(spark, data_dir)]
     output = scratch_path(spark)
     for number in range(DELIVERIES):
-        orders, receipts = (feed.hand_in(number).path for feed in feeds)
+        orders, receipts = (feed.hand_in(number) for feed in feeds)
         status = jobs.merge_order_delivery(spark, orders, receipts, output, str(number))
     return status
 

@@ -139,7 +139,7 @@ def sensor_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = read_readings(spark, data_dir)
     feed, output = Feed(readings, cut_anywhere(readings)), scratch_path(spark)
     for number in range(DELIVERIES):
-        summary = jobs.merge_reading_delivery(spark, feed.hand_in(number).path, output, str(number))
+        summary = jobs.merge_reading_delivery(spark, feed.hand_in(number), output, str(number))
     return summary.drop("last_seq")
 
 

@@ -22,6 +22,8 @@ def save(
     with the same rows changes nothing, and one with other rows fails. Each value of the
     ``split_by`` columns gets a subfolder that can be read alone.
     """
+    if split_by and file_format == "text":
+        raise ValueError("text files cannot be split into subfolders")
     spark = rows.sparkSession
     target = Folder(spark, path)
     protected = _protect_first_line(rows) if file_format == "text" else rows

@@ -38,8 +38,12 @@ def on_wall_clock(rows: DataFrame) -> DataFrame:
 
 def advance_clock(batch: MicroBatch) -> DataFrame:
     """Move the clock to the batch's last ``proc_time``, and return its rows without heartbeats."""
-    is_real = ~F.col(HEARTBEAT) if HEARTBEAT in batch.rows.columns else F.lit(True)
-    now = F.unix_micros(CLOCK)
+    now, is_real = F.unix_micros(CLOCK), F.lit(True)
+    if HEARTBEAT in batch.rows.columns:
+        # A wall clock may be set back, but the job's own clock only ever moves on.
+        onward = F.greatest(now, F.lit((batch.marks.get("clock") or 0) + 1))
+        batch.rows = batch.rows.withColumn(CLOCK, F.timestamp_micros(onward))
+        is_real = ~F.col(HEARTBEAT)
     silent_since = batch.marks.pop("last_input", None)
     check_arrivals(batch, CLOCK_ORDER, clock=now, last_input=F.when(is_real, now))
     batch.idle = batch.marks["last_input"] is None
@@ -56,14 +60,14 @@ def run_in_silence(jobs: Sequence[StreamJob], seconds: float, tick: str = "1 sec
         return bool(marks) and marks["clock"] - marks["last_input"] >= seconds * 1_000_000
 
     with ExitStack() as running:
-        queries = []
+        waiting = {}
         for job in jobs:
-            queries.append(job.start(processingTime=tick))
-            running.callback(queries[-1].stop)
-        for job, query in zip(jobs, queries):
-            while not has_waited(job) and not query.awaitTermination(0.05):
-                continue
-            query.stop()
+            waiting[job] = job.start(processingTime=tick)
+            running.callback(waiting[job].stop)
+        while waiting:
+            for job, query in list(waiting.items()):
+                if query.awaitTermination(0.01) or has_waited(job):
+                    waiting.pop(job).stop()
 
 
 def fire_when_due(batch: MicroBatch, name: str, pool: DataFrame, due: str = DUE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Backfills: feed a stored table to a streaming job as if it were arriving now."""
+"""Backfills: feed a stored table, unchanged, to a streaming job as if it were arriving now."""
 
 from __future__ import annotations
 
@@ -7,81 +7,78 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.folders import Folder
 from tidewatch.plans.scratch import scratch_folder, scratch_path
 from tidewatch.sinks.files import save
 from tidewatch.streaming.job import StreamJob
 
 DELIVERIES = 2
 
+JobBuilder = Callable[..., StreamJob]
 
-def cut_in_order(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number that grows with the integer ``position`` and splits ``rows`` evenly."""
+
+def cut_in_order(rows: DataFrame, position: Column, deliveries: int = DELIVERIES) -> list[Column]:
+    """One condition per delivery: about equal, successive ranges of the non-null ``position``."""
     shares = [index / deliveries for index in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else []
-    return sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
+    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    starts = [F.lit(True), *(position > cut for cut in cuts or [])]
+    ends = [*(position <= cut for cut in cuts or []), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
 
 
-def cut_anywhere(rows: DataFrame, deliveries: int = DELIVERIES) -> Column:
-    """A delivery number for rows whose order does not matter."""
-    return F.pmod(F.hash(*rows.columns), F.lit(deliveries))
+def cut_anywhere(rows: DataFrame, deliveries: int = DELIVERIES) -> list[Column]:
+    """One condition per delivery, for rows whose order does not matter. Each row meets one."""
+    delivery = F.pmod(F.hash(*rows.columns), F.lit(deliveries))
+    return [delivery == number for number in range(deliveries)]
 
 
 class Feed:
-    """``rows``, unchanged, cut into deliveries that are held back until they are handed in.
+    """A landing folder that gets ``rows`` one delivery at a time.
 
-    They are Parquet files, or text files of just ``text_column``.
+    A delivery is a set of Parquet files, or of text files with just ``text_column``.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, text_column: str | None = None) -> None:
-        root = scratch_folder(rows.sparkSession)
-        self._held, self.landing = root / "held", (root / "landing").create()
-        numbered = rows.select(text_column or "*", delivery.alias("delivery"))
-        file_format = "text" if text_column else "parquet"
-        save(numbered, self._held.path, file_format=file_format, split_by=["delivery"])
-
-    def waiting(self) -> list[int]:
-        return sorted(int(name.partition("=")[2]) for name in self._held.names())
+    def __init__(
+        self, rows: DataFrame, deliveries: Sequence[Column], text_column: str | None = None
+    ) -> None:
+        self.landing = scratch_folder(rows.sparkSession).path
+        self.deliveries = [rows.where(chosen).select(text_column or "*") for chosen in deliveries]
+        self._file_format = "text" if text_column else "parquet"
 
-    def hand_in(self, number: int) -> Folder:
-        """Move one delivery into the landing folder, all its files at once."""
-        held, landed = self._held / f"delivery={number}", self.landing / f"{number:05d}"
-        if held.exists():
-            held.move_to(landed)
-        return landed.create()
+    def hand_in(self, number: int) -> str:
+        """Land one delivery, all its files at once, and return their folder."""
+        path = f"{self.landing}/{number:05d}"
+        save(self.deliveries[number], path, file_format=self._file_format)
+        return path
 
 
 def run_to_end(
-    spark: SparkSession, build: Callable[..., StreamJob], landing: str, **settings: object
+    spark: SparkSession, build: JobBuilder, landing: str, **settings: object
 ) -> StreamJob:
     """Run a job over files that have landed already, with its output and state in scratch space."""
     return build(spark, landing, scratch_path(spark), scratch_path(spark), **settings).finish()
 
 
-def replay(build: Callable[..., StreamJob], feeds: Sequence[Feed], **settings: object) -> StreamJob:
+def replay(build: JobBuilder, feeds: Sequence[Feed], **settings: object) -> StreamJob:
     """Run the job ``build(spark, *landings, output, state, **settings)`` over ``feeds`` to the end.
 
     The job stops after every delivery and a new one resumes from its state.
     """
-    spark = feeds[0].landing.spark
-    paths = [*(feed.landing.path for feed in feeds), scratch_path(spark), scratch_path(spark)]
-    for index, number in enumerate(sorted({n for feed in feeds for n in feed.waiting()})):
-        if index:
+    spark = feeds[0].deliveries[0].sparkSession
+    paths = [*(feed.landing for feed in feeds), scratch_path(spark), scratch_path(spark)]
+    for number in range(max(len(feed.deliveries) for feed in feeds)):
+        if number:
             build(spark, *paths, **settings).drain()
         for feed in feeds:
-            feed.hand_in(number)
+            if number < len(feed.deliveries):
+                feed.hand_in(number)
     return build(spark, *paths, **settings).finish()
 
 
-def replay_in_order(
-    build: Callable[..., StreamJob], rows: DataFrame, **settings: object
-) -> StreamJob:
+def replay_in_order(build: JobBuilder, rows: DataFrame, **settings: object) -> StreamJob:
     """Replay one table in the order of its arrival numbers."""
     return replay(build, [Feed(rows, cut_in_order(rows, F.col("seq")))], **settings)
 
 
-def replay_unordered(
-    build: Callable[..., StreamJob], *tables: DataFrame, **settings: object
-) -> StreamJob:
+def replay_unordered(build: JobBuilder, *tables: DataFrame, **settings: object) -> StreamJob:
     """Replay tables in no particular order."""
     return replay(build, [Feed(rows, cut_anywhere(rows)) for rows in tables], **settings)
