@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(autouse=True)
 def cut_small_tables(monkeypatch):
     """Slice even a handful of rows, so that every test has keys that straddle cuts."""
-    monkeypatch.setattr(slicing, "UNSLICED_ROWS", 0)
+    monkeypatch.setattr(slicing, "MIN_ROWS_PER_SLICE", 1)
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import operator
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,10 +76,14 @@ def test_a_scalar_function_is_the_same_called_directly_or_by_name(spark):
     assert bag(lengths) == bag([(0, 0), (None, None), (4, 4)])
 
 
-def test_a_user_aggregate_never_sees_a_large_group_whole(spark):
-    largest_part = user.Aggregate(summarize=len, merge=max, finish=int, returns="int")
-    rows = spark.range(4000).selectExpr("id AS seq", "'hot' AS key", "1 AS value")
-    assert user.aggregate_by(rows, ["key"], "value", largest_part, "n").first().n < 1500
+def test_a_user_aggregate_gets_all_of_a_large_group_but_never_at_once(spark, monkeypatch):
+    monkeypatch.setattr(user, "BATCHES_PER_SUMMARY", 2)
+    sizes = user.Aggregate(lambda values: [len(values)], operator.add, sorted, "array<int>")
+    user.register_aggregate(spark, "sizes", sizes, keys="key string")
+    rows = spark.range(45_000, numPartitions=1).selectExpr("'hot' AS key", "id AS value")
+    in_sql = spark.sql("SELECT key, sizes(state) FROM sizes_partial(TABLE({t})) GROUP BY 1", t=rows)
+    for result in (in_sql, user.aggregate_by(rows, ["key"], "value", sizes, "sizes")):
+        assert result.collect() == [("hot", [5_000, 20_000, 20_000])]
 
 
 def test_frequent_items_stay_within_bounds_when_the_sketch_overflows(spark):

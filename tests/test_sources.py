@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_rows import TS, at
-from tests.helpers import Site, bag, frame
-from tidewatch.jobs.sensor_io import ingest_json_topic
-from tidewatch.schemas import READING
+from tests.helpers import Site, arrow_table, bag, frame, with_clock
+from tidewatch.jobs.sensor_io import ingest_json_topic, publish_json
+from tidewatch.schemas import READING, TABLES
 from tidewatch.sources.files import CsvTable, read_log
 from tidewatch.sources.topics import Topic, from_kafka_records, to_kafka_records
 from tidewatch.streaming.job import appending
@@ -67,6 +68,16 @@ def test_a_message_is_stored_once_whenever_it_is_delivered(spark, tmp_path):
     assert bag(job.read("readings"), "offset_no") == bag([(2,), (3,), (5,), (6,)])
 
 
+def test_published_readings_can_be_consumed_again(spark, tmp_path):
+    readings = [(1, 'q"\n水', None, -1), (2, None, 2**40, None)]
+    site = Site(spark, tmp_path, ingest_json_topic, "sensor_messages")
+    pq.write_table(arrow_table(with_clock(readings), TABLES["sensor_readings"]), tmp_path / "in")
+    for _ in range(2):
+        publish_json(spark, str(tmp_path / "in"), str(tmp_path / "sensor_messages"), where="true")
+    consumed = site.job().drain().read("readings")
+    assert bag(consumed, "offset_no", *READING.names) == bag(readings)
+
+
 def test_a_folder_topic_has_no_latest_position(spark, tmp_path):
     with pytest.raises(ValueError, match="earliest"):
         Topic("sensor", str(tmp_path), start="latest").consume(spark)

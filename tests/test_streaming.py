@@ -75,6 +75,14 @@ def test_an_ended_job_can_be_finished_again_but_not_restarted(spark, tmp_path):
         site.job().drain()
 
 
+def test_new_state_cannot_take_over_an_old_output(spark, tmp_path):
+    site = Site(spark, tmp_path, sensor_windows.window_counts)
+    old = site.job().drain()
+    landing, fresh_state = str(tmp_path / "sensor_readings"), str(tmp_path / "fresh")
+    with pytest.raises(FileExistsError, match="other state"):
+        sensor_windows.window_counts(spark, landing, old.output.path, fresh_state).drain()
+
+
 def test_sliding_windows_do_not_depend_on_batch_cuts(spark, tmp_path):
     site = Site(spark, tmp_path, sensor_windows.window_counts, size=6, slide=3, delay=2)
     job = site.run(pieces(with_clock(ROWS), 70, 72))

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.plans.slicing import SLICE, Slices
-
 STATE = "state"
+BATCHES_PER_SUMMARY = 100
 
 
 def register_scalar(
@@ -41,7 +41,7 @@ def register_table_function(
 
 @dataclass(frozen=True)
 class Aggregate:
-    """An aggregate in three parts, so that no task needs a whole group.
+    """An aggregate in three parts, so that only small states are shuffled, never whole groups.
 
     ``summarize`` turns an Arrow array of non-null values, possibly empty, into a small state.
     ``merge`` combines two states in any order. ``finish`` gives a value of the type ``returns``;
@@ -53,10 +53,19 @@ class Aggregate:
     finish: Callable[[Any], Any]
     returns: str
 
-    def partial(self) -> Callable[..., Column]:
-        """The grouped function from values to a state."""
+    def summarizer(self) -> Callable[[Sequence[pa.RecordBatch]], pa.Table]:
+        """The function from batches of keys and a last value column to one ``state`` per key."""
         summarize = self.summarize
-        return _grouped(lambda values: pickle.dumps(summarize(values.drop_null())), "binary")
+
+        def summarize_groups(batches: Sequence[pa.RecordBatch]) -> pa.Table:
+            table = pa.Table.from_batches(batches)
+            *keys, value = table.column_names
+            groups = table.group_by(keys, use_threads=False).aggregate([(value, "list")])
+            states = (summarize(group.values.drop_null()) for group in groups[f"{value}_list"])
+            pickled = pa.array(map(pickle.dumps, states), pa.binary())
+            return groups.select(keys).append_column(STATE, pickled)
+
+        return summarize_groups
 
     def merged(self) -> Callable[..., Column]:
         """The grouped function from states to a state."""
@@ -73,27 +82,47 @@ class Aggregate:
         )
 
 
-def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
-    """Register ``<name>_partial(value)`` and ``<name>(partial)``.
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, keys: str) -> None:
+    """Register the aggregate ``name`` for groups with the columns ``keys``, such as ``id string``.
 
-    A query groups a view made by ``in_parts`` by its keys and ``part`` with the first, and those
-    rows by the keys alone with the second.
+    Spark has no map-side step for Python aggregates, so the table function ``<name>_partial``
+    supplies it::
+
+        SELECT id, name(state) FROM name_partial(TABLE(SELECT id, value FROM t)) GROUP BY id
     """
-    spark.udf.register(f"{name}_partial", aggregate.partial())
-    spark.udf.register(name, aggregate.final())
+    summarize_groups = aggregate.summarizer()
 
+    class Partial:
+        def __init__(self) -> None:
+            self.batches: list[pa.RecordBatch] = []
 
-def in_parts(rows: DataFrame, keys: Sequence[str], unique: str = "seq") -> DataFrame:
-    """Add ``part``, which splits large groups by the column ``unique`` and leaves others whole."""
-    return Slices.plan(rows, keys, [unique]).label(rows).withColumnRenamed(SLICE, "part")
+        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+            self.batches.append(batch)
+            if len(self.batches) == BATCHES_PER_SUMMARY:
+                yield from self.terminate()
+
+        def terminate(self) -> Iterator[pa.Table]:
+            batches, self.batches = self.batches, []
+            if batches:
+                yield summarize_groups(batches)
+
+    partial = F.arrow_udtf(Partial, returnType=f"{keys}, {STATE} binary")
+    spark.udtf.register(f"{name}_partial", partial)
+    spark.udf.register(name, aggregate.final())
 
 
 def partial_states(
-    rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate, unique: str = "seq"
+    rows: DataFrame, keys: Sequence[str], value: str, aggregate: Aggregate
 ) -> DataFrame:
-    """One ``state`` per key and part."""
-    parts = in_parts(rows, keys, unique).groupBy(*keys, "part")
-    return parts.agg(aggregate.partial()(value).alias(STATE)).drop("part")
+    """A ``state`` per key and stretch of input, made where the rows lie. ``keys`` are required."""
+    summarize_groups = aggregate.summarizer()
+
+    def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_SUMMARY)):
+            yield from summarize_groups(chunk).to_batches()
+
+    states = rows.select(*keys, F.lit(None).cast("binary").alias(STATE))
+    return rows.select(*keys, value).mapInArrow(summarize_task, states.schema)
 
 
 def finish_states(

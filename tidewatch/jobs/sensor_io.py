@@ -122,9 +122,8 @@ def relay_csv_topic(
         decoded = batch.cache(decode_csv(first_deliveries(batch, batch.rows), "payload", READING))
         batch.output.append("quarantine", invalid(decoded, *MESSAGE_KEY, "payload"))
         key, payload = F.concat_ws(":", *MESSAGE_KEY), encode_csv(READING.names)
-        chosen = valid(decoded).where(where)
-        messages = chosen.select(*MESSAGE_KEY, key.alias("key"), payload.alias("payload"))
-        sink.publish(messages, batch.number)
+        messages = valid(decoded).where(where).withColumns({"key": key, "payload": payload})
+        sink.publish(messages, batch.name)
 
     return StreamJob(Topic(source_topic, broker, group, start).consume(spark), step, output, state)
 
@@ -137,14 +136,14 @@ def publish_json(
     where: str,
     topic: str = "sensor",
     partitions: int = 4,
-    version: int = 0,
+    delivery: str = "readings",
 ) -> None:
     """Publish the readings that meet ``where`` as JSON, dealt in turn over the topic's partitions.
 
-    A message's key is its reading's ``seq``. A folder topic takes each ``version`` only once.
+    A message's key is its reading's ``seq``. A folder topic takes each ``delivery`` only once.
     """
-    chosen = _stored(spark, source).where(where)
-    Topic(topic, broker).publish(_json_messages(chosen, partitions), version)
+    chosen = read_rows(spark, source, "sensor_readings").where(where)
+    Topic(topic, broker).publish(_json_messages(chosen, partitions), delivery)
 
 
 def publish_json_stream(
@@ -164,7 +163,7 @@ def publish_json_stream(
     def step(batch: MicroBatch) -> None:
         check_arrivals(batch, ARRIVAL)
         sent = batch.marks.get("sent", 0)
-        sink.publish(_json_messages(batch.rows, partitions, sent), batch.number)
+        sink.publish(_json_messages(batch.rows, partitions, sent), batch.name)
         batch.marks["sent"] = sent + batch.rows.count()
 
     return StreamJob(stream_readings(spark, landing).where(where), step, output, state)
@@ -219,6 +218,7 @@ def _json_messages(readings: DataFrame, partitions: int, sent: int = 0) -> DataF
     return deal_in_turn(readings, ARRIVAL, partitions, "partition_no", dealt=sent).select(
         "partition_no",
         F.col("seq").alias("offset_no"),
+        F.col("proc_time").alias("sent_at"),
         F.col("seq").cast("string").alias("key"),
         encode_json(READING.names).alias("payload"),
     )

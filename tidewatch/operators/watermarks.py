@@ -93,7 +93,7 @@ class Watermarked:
         line = offers.unionByName(questions, allowMissingColumns=True)
         line = line.withColumn("_offers", F.isnull("_margin"))
         order = ["_at", "_offers"]
-        slices = Slices.plan(line, [], order, unsliced_rows=MAX_BROADCAST_INSTANTS)
+        slices = Slices.plan(line, [], order)
         answers = [
             F.min(F.when(F.col("_margin") == margin, F.col("_first"))).alias(name)
             for name, margin in margins.items()

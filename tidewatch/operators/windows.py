@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import floor_to
@@ -118,10 +118,23 @@ def sweep_tolerances(
 def most_frequent(rows: DataFrame, item: str, time: str, windows: Windows, count: int) -> DataFrame:
     """Each window's ``count`` most frequent items, with ``place`` and ``n``. Small items win ties.
 
-    Rows are first counted per pane, the stretch that all windows share, so only pane counts are
-    copied into the overlapping windows.
+    Rows are first counted per pane, the stretch that overlapping windows share, which leaves even
+    the hottest item one row per pane. The last place of any one pane is a bar that the leaders of
+    its windows all reach. An item that misses it even with all its nearby panes cannot be one, so
+    the long tail is never summed per window, and the result is still exact.
     """
+    ranking = [F.desc("n"), F.asc(item)]
     pane = floor_to(F.col(time), gcd(windows.size, windows.step)).alias("_pane")
-    panes = rows.groupBy(item, pane).agg(F.count("*").alias("n"))
-    counts = windows.assign(panes, "_pane").groupBy(START, END, item).agg(F.sum("n").alias("n"))
-    return top_rows(counts, [START], [F.desc("n"), F.asc(item)], count, "place")
+    panes = materialize(rows.groupBy(item, pane).agg(F.count("*").alias("n")))
+
+    last_places = top_rows(panes, ["_pane"], ranking, count, "place").where(F.col("place") == count)
+    bars = windows.assign(last_places, "_pane").groupBy(START).agg(F.max("n").alias("_bar"))
+    around = Window.partitionBy(item).orderBy("_pane").rangeBetween(-windows.size, windows.size)
+    counts = (
+        windows.assign(panes.withColumn("_nearby", F.sum("n").over(around)), "_pane")
+        .join(materialize(bars), START, "left")
+        .where(F.isnull("_bar") | (F.col("_nearby") >= F.col("_bar")))
+        .groupBy(START, END, item)
+        .agg(F.sum("n").alias("n"))
+    )
+    return top_rows(counts, [START], ranking, count, "place")

@@ -22,7 +22,7 @@ OWN = "_own"
 _POINT = "_point"
 
 ROWS_PER_SLICE = 2_000_000
-UNSLICED_ROWS = 100_000
+MIN_ROWS_PER_SLICE = 500
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 
@@ -61,20 +61,13 @@ class Slices:
 
     @classmethod
     def plan(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        reach: int = 1,
-        unsliced_rows: int | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, reach: int = 1
     ) -> Slices:
         """Choose the cuts in one pass over the key and order columns.
 
         ``order`` names integer, boolean or timestamp columns without nulls, and ``rows`` must be
         the same whenever it is read. Each slice gets at least ``reach`` sampled rows, which is
-        what ``overlap`` needs to look that far. A table of at most ``unsliced_rows`` stays whole,
-        and no slice is planned for less than a tenth of that.
+        what ``overlap`` needs to look that far.
         """
         spark = rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
@@ -82,10 +75,8 @@ class Slices:
         most = min(MAX_SLICES, 8 * max(cores, partitions))
         coordinates = [*_fingerprint(keys), *(_as_integer(rows, name) for name in order)]
         sample, size = _sample(rows, coordinates, most * SAMPLES_PER_SLICE)
-        unsliced_rows = UNSLICED_ROWS if unsliced_rows is None else unsliced_rows
-        waves = math.ceil(size / (ROWS_PER_SLICE * cores))
-        worthwhile = 10 * size // max(unsliced_rows, 1) if size > unsliced_rows else 1
-        count = min(waves * cores, worthwhile, most, len(sample) // max(reach, 1))
+        wanted = cores * math.ceil(size / (ROWS_PER_SLICE * cores))
+        count = min(wanted, most, size // MIN_ROWS_PER_SLICE, len(sample) // max(reach, 1))
         cuts = [len(sample) * index // count - 1 for index in range(1, count)]
         return cls(keys, order, coordinates, sample, cuts, size)
 

@@ -73,7 +73,8 @@ RELAYED_MESSAGES_SQL = f"""
 def csv_topic_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sink topic after one sensor's CSV messages have been relayed to it."""
     job = replay(jobs.relay_csv_topic, [_messages(spark, data_dir)], where=FIRST_SENSOR)
-    return job.read("topic_sink_sensor").select(*MESSAGE_KEY, "topic", "payload")
+    relayed = Topic("topic_sink_sensor", job.output.path).published(spark)
+    return relayed.select(*MESSAGE_KEY, "topic", "payload")
 
 
 PUBLISHED_MESSAGES_SQL = """
@@ -94,7 +95,7 @@ def json_topic_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``json_topic_publish`` from a stream."""
     readings = read_readings(spark, data_dir)
     job = replay_in_order(jobs.publish_json_stream, readings, where=FIRST_SENSOR, topic="sensor")
-    return _by_reading(job.read("sensor"))
+    return _by_reading(Topic("sensor", job.output.path).published(spark))
 
 
 EXPORTED_LINES_SQL = """

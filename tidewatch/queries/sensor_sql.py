@@ -148,12 +148,11 @@ MEAN_LEVELS_SQL = "SELECT id, sum(vc) / count(vc) AS mean_vc FROM sensor_reading
 
 def udaf_mean_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean level per sensor, by a user's aggregate."""
-    user.register_aggregate(spark, "mean_level", sensors.MEAN_LEVEL)
-    user.in_parts(read_readings(spark, data_dir), SENSOR).createOrReplaceTempView("sensor")
+    user.register_aggregate(spark, "mean_level", sensors.MEAN_LEVEL, keys="id string")
+    read_readings(spark, data_dir).createOrReplaceTempView("sensor")
     return spark.sql("""
         SELECT id, mean_level(state) AS mean_vc
-        FROM (SELECT id, mean_level_partial(vc) AS state FROM sensor GROUP BY id, part)
-        GROUP BY id""")
+        FROM mean_level_partial(TABLE(SELECT id, vc FROM sensor)) GROUP BY id""")
 
 
 TOP_TWO_LEVELS_SQL = """

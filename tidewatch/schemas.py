@@ -51,3 +51,4 @@ TABLES = {
         seq=BIGINT, user_id=BIGINT, ip=STRING, event_type=STRING, event_time=BIGINT
     ),
 }
+KEYED_MESSAGE = StructType([*TABLES["sensor_messages"], StructField("key", STRING)])

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.sinks.tables import AppendTable
+from tidewatch.schemas import KEYED_MESSAGE
+from tidewatch.sinks.files import save
 from tidewatch.sources.tables import stream_rows
 
 KAFKA_SCHEME = "kafka://"
@@ -50,25 +51,23 @@ class Topic:
             raise ValueError("a folder topic starts at 'earliest' or at epoch milliseconds")
         return messages
 
-    def publish(self, messages: DataFrame, version: int) -> None:
-        """Send rows of ``key``, ``partition_no``, ``offset_no`` and ``payload``.
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Send messages that also have a ``key``.
 
-        A folder takes each ``version`` exactly once. Kafka assigns its own offsets and may get a
-        retried message twice, which consumers can tell by its key.
+        A folder takes each named ``delivery`` exactly once. Kafka assigns its own offsets and may
+        get a retried message twice, which consumers can tell by its key.
         """
         if self.is_kafka:
             writer = to_kafka_records(messages).write.format("kafka")
             writer.options(**self._servers(), topic=self.name).save()
-            return
-        stamped = messages.withColumns({"topic": F.lit(self.name), "sent_at": F.now()})
-        self._stand_in(messages.sparkSession).append(stamped, version)
+        else:
+            addressed = messages.withColumn("topic", F.lit(self.name)).select(*KEYED_MESSAGE.names)
+            save(addressed, f"{self.location}/{self.name}/{delivery}")
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What has been published to a folder topic."""
-        return self._stand_in(spark).read()
-
-    def _stand_in(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, f"{self.location}/{self.name}")
+        reader = spark.read.schema(KEYED_MESSAGE).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.location}/{self.name}")
 
     def _servers(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME)}

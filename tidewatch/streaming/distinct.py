@@ -37,7 +37,7 @@ def first_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
     Offsets above a partition's highest one so far are new by definition. The ledger is opened only
     for a partition that went back, and only from the offset that it went back to.
     """
-    messages = batch.cache(messages.select(*MESSAGE_KEY, "payload").distinct())
+    messages = batch.cache(messages.select(*MESSAGE_KEY, "sent_at", "payload").distinct())
     highest = batch.marks.setdefault("offsets", {})
     spans = messages.groupBy("partition_no").agg(F.min("offset_no"), F.max("offset_no")).collect()
     revisited = []

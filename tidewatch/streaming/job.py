@@ -11,6 +11,7 @@ changes nothing that it has already written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -69,15 +70,18 @@ class MicroBatch:
     ``output`` and ``state`` hold the job's public and private tables. ``marks`` are small JSON
     values, such as a watermark, that pass to the next batch. The ``final`` batch has no rows and
     tells the step to flush whatever is waiting. ``idle`` is true once a batch is known to be empty.
+    ``name`` is unique among the batches of all jobs, and the same when a batch runs again.
     """
 
-    def __init__(self, rows: DataFrame, number: int, final: bool, output: str, state: str) -> None:
-        spark = rows.sparkSession
+    def __init__(
+        self, rows: DataFrame, number: int, final: bool, output: Folder, state: Folder
+    ) -> None:
         self.rows, self.number, self.final = rows, number, final
         self.idle = final
-        self.output = BatchTables(Folder(spark, output), number, self._submit)
-        self.state = BatchTables(Folder(spark, f"{state}/tables"), number, self._submit)
-        self._handovers = Folder(spark, f"{state}/handover")
+        self.name = f"{state.read_note('job')}-{number:010d}"
+        self.output = BatchTables(output, number, self._submit)
+        self.state = BatchTables(state / "tables", number, self._submit)
+        self._handovers = state / "handover"
         self.marks: dict[str, Any] = self._handover(-1).read_note("marks") if number else {}
         self._cached: list[DataFrame] = []
         self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
@@ -151,6 +155,7 @@ class StreamJob:
         """Run in the background. ``trigger`` takes the arguments of ``writeStream.trigger``."""
         if self.state.read_note("ended") is not None:
             raise RuntimeError(f"the input of the job at {self.state.path} was declared ended")
+        self._claim_output()
         writer = (
             self.source.writeStream.outputMode(self.mode)
             .option("checkpointLocation", (self.state / "checkpoint").path)
@@ -179,8 +184,17 @@ class StreamJob:
         """The current content of one of the job's output tables."""
         return read_output(self.spark, (self.output / name).path)
 
+    def _claim_output(self) -> None:
+        """Tie the output to the state, or another job's batches would pass for this one's."""
+        self.state.write_note("job", uuid.uuid4().hex)
+        identity = self.state.read_note("job")
+        self.output.write_note("job", identity)
+        if self.output.read_note("job") != identity:
+            raise FileExistsError(f"{self.output.path} belongs to a job with other state")
+
     def _process(self, rows: DataFrame, number: int, final: bool = False) -> None:
-        batch = MicroBatch(rows, number, final, self.output.path, self.state.path)
+        output, state = (Folder(rows.sparkSession, each.path) for each in (self.output, self.state))
+        batch = MicroBatch(rows, number, final, output, state)
         batch.run(self.step)
         self.marks = batch.marks
 
