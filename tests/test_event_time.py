@@ -20,8 +20,10 @@ def one_sensor(spark, times, delay):
     return Watermarked(frame(spark, rows), "ts", delay)
 
 
+@pytest.mark.parametrize("stamp_limit", [0, 1000], ids=["joined", "stamped"])
 @pytest.mark.parametrize(("size", "slide", "delay"), [(5, 5, 0), (6, 3, 3), (3, 2, 1), (2, 5, 2)])
-def test_window_counts(spark, size, slide, delay):
+def test_window_counts(spark, monkeypatch, size, slide, delay, stamp_limit):
+    monkeypatch.setattr("tidewatch.operators.watermarks.MAX_STAMPED_ROWS", stamp_limit)
     timed = Watermarked(frame(spark, ROWS), "ts", delay)
     counts = aggregate_windows(timed, ["id"], Windows(size, slide), F.count("*"))
     assert bag(counts) == bag(models.window_counts(ROWS, size, slide, delay))

@@ -83,9 +83,11 @@ def test_new_state_cannot_take_over_an_old_output(spark, tmp_path):
         sensor_windows.window_counts(spark, landing, old.output.path, fresh_state).drain()
 
 
-def test_sliding_windows_do_not_depend_on_batch_cuts(spark, tmp_path):
+def test_sliding_windows_do_not_depend_on_batch_cuts(spark, tmp_path, monkeypatch):
+    # The middle batch is small enough to be stamped, and the other two are not.
+    monkeypatch.setattr("tidewatch.operators.watermarks.MAX_STAMPED_ROWS", 30)
     site = Site(spark, tmp_path, sensor_windows.window_counts, size=6, slide=3, delay=2)
-    job = site.run(pieces(with_clock(ROWS), 70, 72))
+    job = site.run(pieces(with_clock(ROWS), 70, 95))
     assert bag(job.read("counts")) == bag(models.window_counts(ROWS, 6, 3, delay=2))
 
 

@@ -45,7 +45,7 @@ EXAMPLES = {
 
 
 @pytest.fixture(autouse=True)
-def cut_small_tables():
+def plan_as_if_large():
     """Leave these tables whole, as they are outside the tests."""
 
 

@@ -89,13 +89,15 @@ def reconcile_payments(
     def step(batch: MicroBatch) -> None:
         paid = batch.rows.dropna(subset=["order_time"]).select(*PAYMENT).distinct()
         received = batch.rows.dropna(subset=["receipt_time"]).select(*RECEIPT).distinct()
-        paid_before = batch.state.appended("payments", paid)
-        received_before = batch.state.appended("receipts", received)
         if batch.final:
-            report = _unmatched(paid_before, received_before, tolerance)
+            paid = batch.state.lookup("payments", paid, [])
+            received = batch.state.lookup("receipts", received, [])
+            report = _unmatched(paid, received, tolerance)
         else:
             paid = first_sightings(batch, "payments", paid, PAYMENT)
             received = first_sightings(batch, "receipts", received, RECEIPT)
+            paid_before = batch.state.lookup("payments", paid, ["tx_id"], among=received)
+            received_before = batch.state.lookup("receipts", received, ["tx_id"], among=paid)
             found = [pairs(paid, received.union(received_before)), pairs(paid_before, received)]
             report = union_all(found).withColumn("status", F.lit("matched"))
         batch.output.append("report", report.select(*REPORT))

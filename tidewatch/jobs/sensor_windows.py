@@ -84,7 +84,7 @@ def window_counts_with_lateness(
     """Keep the table ``counts``, revised for ``lateness``; send later readings to ``too_late``."""
 
     def step(batch: MicroBatch, readings: Watermarked) -> None:
-        placed = place(readings, Windows(size), forgotten=lateness)
+        placed = batch.cache(place(readings, Windows(size), forgotten=lateness))
         too_late, counted = placed.where("forgotten"), placed.where(~F.col("forgotten"))
         batch.output.append("too_late", too_late.select("seq", "id", "ts", "vc", START))
         folds = {"n": tally(), "seq": highest("seq")}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import Slices
 
 WATERMARK = "watermark"
+MAX_STAMPED_ROWS = 1_000_000
 MAX_BROADCAST_INSTANTS = 1_000_000
 
 Derivation = Callable[[DataFrame], DataFrame]
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
+def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
@@ -40,9 +42,14 @@ class Watermarked:
     arrival: str = "seq"
     start: int | None = None
 
+    @cached_property
+    def _slices(self) -> Slices:
+        return Slices.plan(self.rows, [], [self.arrival])
+
     def stamped(self) -> DataFrame:
-        """The rows with the ``watermark`` that each met. Unlike ``flagged``, it shuffles them."""
-        rows = running(self.rows, [], [self.arrival], {WATERMARK: highest(self.time).before()})
+        """The rows with the ``watermark`` that each met. This shuffles all of them."""
+        newest = {WATERMARK: highest(self.time).before()}
+        rows = running(self.rows, [], [self.arrival], newest, slices=self._slices)
         watermark = F.greatest(F.col(WATERMARK) - self.delay, F.lit(self.start))
         return rows.withColumn(WATERMARK, watermark)
 
@@ -57,14 +64,17 @@ class Watermarked:
         return self.flagged(self.time, {"_late": 1}).where(~F.col("_late")).drop("_late")
 
     def flagged(
-        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
+        self, instant: str, margins: Mapping[str, int], derive: Derivation = _unchanged
     ) -> DataFrame:
         """Add a flag per margin: had the watermark reached ``instant + margin`` on arrival?
 
         ``derive`` computes the column ``instant`` from the event time alone, as windows do their
         ends. The watermark passes each instant at one known arrival, so a row only has to be
-        compared with that.
+        compared with that and need not be shuffled. A small table is quicker to stamp.
         """
+        if self._slices.size <= MAX_STAMPED_ROWS:
+            flags = {name: has_reached(F.col(instant) + margin) for name, margin in margins.items()}
+            return derive(self.stamped()).withColumns(flags).drop(WATERMARK)
         passages = self.passages(instant, margins, derive)
         flags = {
             name: _holds(F.col(name) < F.col(self.arrival))
@@ -75,7 +85,7 @@ class Watermarked:
         return rows.join(passages, instant, "left").withColumns(flags).select(*rows.columns, *flags)
 
     def passages(
-        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
+        self, instant: str, margins: Mapping[str, int], derive: Derivation = _unchanged
     ) -> DataFrame:
         """Per ``instant`` and margin, the arrival that lifts the watermark to their sum, or null.
 

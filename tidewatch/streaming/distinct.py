@@ -24,10 +24,9 @@ def first_sightings(
 
     The ledger is narrowed to the batch's keys first, so a small batch never makes it shuffle.
     """
-    asked = rows.select(*keys)
-    repeats = join_on_keys(batch.state.appended(name, asked), asked, keys, "left_semi")
+    repeats = batch.state.lookup(name, rows.select(*keys), keys)
     new = batch.cache(join_on_keys(rows, repeats, keys, "left_anti"))
-    batch.state.append(name, new.select(*keys))
+    batch.state.upsert(name, new.select(*keys), keys)
     return new
 
 

@@ -14,29 +14,20 @@ from pyspark.sql import functions as F
 from tidewatch.operators.running import Fold
 from tidewatch.operators.sessions import SESSION_END, SESSION_START, count_sessions
 from tidewatch.operators.timers import DUE, set_timers
-from tidewatch.operators.watermarks import WATERMARK, Derivation, Watermarked, unchanged
+from tidewatch.operators.watermarks import WATERMARK, Watermarked
 from tidewatch.operators.windows import END, START
 from tidewatch.streaming.distinct import first_sightings
 from tidewatch.streaming.job import MicroBatch
 from tidewatch.streaming.ordered import check_arrivals
 
 
-class _NoArrivals(Watermarked):
-    """Spares a batch without rows the search for passages."""
-
-    def flagged(
-        self, instant: str, margins: Mapping[str, int], derive: Derivation = unchanged
-    ) -> DataFrame:
-        return derive(self.rows).withColumns(dict.fromkeys(margins, F.lit(False)))
-
-
 def advance_watermark(
     batch: MicroBatch, time: str, delay: int, arrival: str = "seq"
 ) -> Watermarked:
     """The batch's rows under the watermark of the whole stream. Call it once, before the rest."""
     start = batch.marks.get(WATERMARK)
     check_arrivals(batch, [arrival], **{WATERMARK: F.col(time) - delay})
-    return (_NoArrivals if batch.idle else Watermarked)(batch.rows, time, delay, arrival, start)
+    return Watermarked(batch.rows, time, delay, arrival, start)
 
 
 def has_passed(batch: MicroBatch, instant: Column) -> Column:

@@ -53,12 +53,17 @@ class BatchTables:
         table = KeyedTable(self.folder.spark, (self.folder / name).path, keys)
         self._submit(lambda: table.upsert(rows, self.number, delete=delete))
 
-    def lookup(self, name: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The upserted rows that share ``keys`` with a row of ``like``, which has their columns."""
+    def lookup(
+        self, name: str, like: DataFrame, keys: Sequence[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        """The upserted rows that share ``keys`` with a row of ``among``, by default ``like``.
+
+        ``like`` has the table's columns. Without ``keys`` the whole table is read.
+        """
         if not self._log(name).versions(self.number):
             return like.limit(0)
-        table = KeyedTable(self.folder.spark, (self.folder / name).path)
-        return table.read(self.number, like.select(*keys) if keys else None)
+        wanted = (like if among is None else among).select(*keys) if keys else None
+        return KeyedTable(self.folder.spark, (self.folder / name).path).read(self.number, wanted)
 
     def _log(self, name: str) -> AppendTable:
         return AppendTable(self.folder.spark, (self.folder / name).path)
@@ -161,7 +166,7 @@ class StreamJob:
             .option("checkpointLocation", (self.state / "checkpoint").path)
             .foreachBatch(self._process)
         )
-        with _state_store_defaults(self.spark):
+        with _streaming_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> StreamJob:
@@ -235,14 +240,16 @@ def _no_rows(source: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a query that starts inside the block, wherever the session has none.
 
-    State lives off the heap, so it may outgrow memory, and has one partition per core.
+    State lives off the heap, so it may outgrow memory, and has one partition per core. Cached
+    rows may be coalesced, so that a small batch writes few files.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
