@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.folders import Folder
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -65,3 +67,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a query's shuffle files when it ends, not at some garbage collection.
+
+    For a series of steps that each write a table, the disk then holds one step's shuffle at a time.
+    """
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
