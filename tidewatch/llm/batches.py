@@ -38,3 +38,17 @@ def blocks(sizes: np.ndarray, max_size: int, max_rows: int = 1 << 16) -> Iterato
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs begins, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """True for the first row, and wherever a row differs from the one before it."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
+    return starts
+
+
+def run_heads(starts: np.ndarray) -> np.ndarray:
+    """For each row, the index of the row with which its run starts."""
+    return np.maximum.accumulate(np.arange(len(starts)) * starts)
