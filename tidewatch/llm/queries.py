@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import text_or_empty
+from tidewatch.llm.bpe import Vocabulary, concatenated, encode
 from tidewatch.llm.credentials import STRONG_RULES, WEAK_RULES, find_secrets
 from tidewatch.llm.curriculum import Mixture, mix_sources, schedules_in_turn
 from tidewatch.llm.exact_dedup import find_copies
 from tidewatch.llm.language import LanguageModel, learn_languages
+from tidewatch.llm.main_text import label_by_markup, learn_weights, main_text
+from tidewatch.llm.repeats import remove_repeats
 from tidewatch.llm.simhash import find_near_copies
 from tidewatch.llm.top_k import quantised, top_matches
 from tidewatch.plans.scratch import materialize
@@ -19,6 +25,7 @@ from tidewatch.sources.tables import table_path
 # one that peaks halfway. Their overall weights are 3, 1 and 2.
 SCHEDULES = ((4.0, 3.0, 2.0), (0.5, 0.75, 2.0), (1.5, 2.5, 1.5))
 SIMHASH_SETTINGS = {"max_distance": 2, "shingle_words": 3}
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -112,6 +119,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_matches(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by weights learned from the pages that mark their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    text = main_text(learn_weights(label_by_markup(pages))).alias("text")
+    return pages.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a digest of its strong findings, and the spans of all findings."""
     docs = read_corpus_table(spark, data_dir)
@@ -137,6 +151,42 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to 100-byte strings that occurred before, and what is left."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir), min_length=100)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def production_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The multilingual ranks in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
+def tokenised(docs: DataFrame) -> DataFrame:
+    """Per row: its ``ids`` with their number and digest, and the digest of what they decode to."""
+    vocabulary = production_vocabulary()
+    ids = F.col("ids")
+    packed = concatenated(ids, [token.to_bytes(4, "little") for token in range(vocabulary.size)])
+    return encode(docs, vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(packed, 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        ids,
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the bytes they decode to."""
+    return tokenised(read_corpus_table(spark, data_dir)).drop("ids")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the component of near copies that it belongs to."""
     components = find_near_copies(read_corpus_table(spark, data_dir), **SIMHASH_SETTINGS)
