@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_ROWS
 def write_corpus(folder: Path, *, empty: bool) -> str:
     for name, rows in ODD_ROWS.items():
         stored = pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.001", f"{name}.parquet"))
-        odd = pa.Table.from_pylist([dict(zip(stored.column_names, row)) for row in rows], stored.schema)
+        records = [dict(zip(stored.column_names, row)) for row in rows]
+        odd = pa.Table.from_pylist(records, stored.schema)
         table = stored.slice(0, 0) if empty else pa.concat_tables([stored, odd])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

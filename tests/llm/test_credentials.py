@@ -11,7 +11,7 @@ from tidewatch.llm.credentials import find_secrets
 ACCESS_ID = "AKIA" + "MADEUP01" * 2
 RANDOM_KEY = "MadeUp/0" * 5
 STRONG = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", r"""(?ai)(passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
     ("access", r"()(AKIA[A-Z0-9]+)", 18),
     ("hex", r"()([0-9a-f]+)", 16),
 ]

@@ -28,7 +28,7 @@ def reshared_targets(sizes: dict, weights: dict) -> dict:
         capped |= over
 
 
-def test_every_source_comes_within_half_a_document_of_its_target(spark, corpus_dir, corpus_duck, texts):
+def test_sources_miss_their_targets_by_half_a_document(spark, corpus_dir, corpus_duck, texts):
     source_of = dict(corpus_duck.sql("SELECT doc_id, source FROM documents").fetchall())
     names = sorted(set(source_of.values()), key=lambda name: (name is None, name))
     rows = queries.source_mix(spark, corpus_dir).collect()
@@ -52,7 +52,8 @@ def test_the_sequence_follows_the_schedules_whatever_the_partitioning(spark):
     weights = {"early": [2.0, 1.0, 0.0], "late": [0.0, 0.0, 4.0], None: [1.0, 1.0, 1.0]}
     docs, schedules = documents(spark, rows, SIZED), frame(spark, weights.items(), SCHEDULES)
     sequence = mix_sources(docs, schedules, F.col("tokens"), 0.6).sequence.collect()
-    assert sequence == mix_sources(docs.coalesce(1), schedules, F.col("tokens"), 0.6).sequence.collect()
+    again = mix_sources(docs.coalesce(1), schedules, F.col("tokens"), 0.6)
+    assert sequence == again.sequence.collect()
 
     moments = np.linspace(0, 1, 20001)
     target = 0.2 * sum(row[2] for row in rows)
@@ -73,7 +74,8 @@ def test_odd_rows_are_used_whole_and_at_most_max_epochs_times(spark):
     mix = mix_sources(docs, schedules, F.col("tokens"), budget_ratio=10, max_epochs=3)
     assert mix.documents.columns == docs.columns
     assert bag(mix.documents, "doc_id", "source", "tokens") == bag(used * 3)
-    assert bag(mix.targets, "source", "target") == bag([("a", 36), ("unscheduled", 0), ("blank", 0)])
+    targets = dict(mix.targets.select("source", "target").collect())
+    assert targets == {"a": 36, "unscheduled": 0, "blank": 0}
 
 
 @pytest.mark.parametrize("weights", [[1.0], [1.0, -1.0], [1.0, None], None])

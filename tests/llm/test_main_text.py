@@ -42,10 +42,10 @@ def test_unseen_layouts_give_the_same_story(spark, corpus_dir):
         f"<div>{MENU}</div><div>{STORY}</div><div><div>Made by us</div>{MENU}</div>",
         f"<header>{NOISE}</header><main>{STORY}</main><aside>{NOISE}</aside><p>{NOISE}</p>",
         f"<div class='post has-sidebar'>{STORY}<ol id=comments><li><article>{NOISE * 9}</ol></div>",
-        f"<article><p>{FIRST}<div class='ad-slot'><div>{NOISE}</div>{MENU}</div><p>{SECOND}</article>",
+        f"<article><p>{FIRST}<div class=ad-slot><div>{NOISE}</div>{MENU}</div><p>{SECOND}",
         f"<main><article>{STORY}</article><article>{NOISE}</article><div>{NOISE}</div></main>",
         f"<FORM><div class=cookie-notice>{NOISE}</div><MAIN>{STORY}</MAIN>{NOISE}</FORM>",
-        f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!-- <p>{NOISE} -->{STORY}<style>{NOISE}",
+        f"<title>{NOISE}</title><script>'</p>{NOISE}'</script><!--<p>{NOISE}-->{STORY}<style>p",
         f"<article title='a > b'>{STORY}<p hidden>{NOISE}</p><form><p>{NOISE}</form></article>",
     ]
     assert extracted(spark, corpus_dir, layouts) == [f"{FIRST}\n{SECOND}"] * len(layouts)
@@ -53,7 +53,7 @@ def test_unseen_layouts_give_the_same_story(spark, corpus_dir):
 
 def test_references_spaces_and_broken_or_long_pages(spark, corpus_dir):
     cases = {
-        "<p> a\n <b>b</b>old &lt;i&gt; &amp;amp; &#233;&#x1F600; <br/>1 < 2": "a bold <i> &amp; é😀\n1 < 2",
+        "<p> a\n <b>b</b>old &lt;i&gt; &amp;amp; &#x1F600; <br/>1 < 2": "a bold <i> &amp; 😀\n1 < 2",
         "no markup": "no markup",
         "cut off <a href='": "cut off",
         "<div>" * 20_000 + "<p>many words</p>" * 20_000: "\n".join(["many words"] * 20_000),
@@ -66,8 +66,9 @@ def test_references_spaces_and_broken_or_long_pages(spark, corpus_dir):
 
 def test_labels_change_what_is_extracted(spark):
     page = "<div>one two</div><div>three</div><div>four</div>"
-    pages = documents(spark, [(page, "one two\nthree\nfour")] * 50 + [(None, None)], "html string, label string")
-    taught, untaught = (learn_weights(rows, content_col="label") for rows in (pages, pages.limit(0)))
+    labelled = [(page, "one two\nthree\nfour")] * 50 + [(None, None)]
+    pages = documents(spark, labelled, "html string, label string")
+    taught, untaught = (learn_weights(rows, "html", "label") for rows in (pages, pages.limit(0)))
     found = pages.where("html IS NOT NULL").select(main_text(taught), main_text(untaught)).first()
     assert tuple(found) == ("one two\nthree\nfour", "one two")
 

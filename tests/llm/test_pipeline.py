@@ -26,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, corpus_d
 
     lettered = sorted(i for i, text in texts.items() if any(map(str.isalpha, text)))
     assert {i for i in lettered if 0 <= i < 1000} <= {i for (i,) in recognised} <= {*lettered, None}
-    least = {re.sub("[ \t-\r]+", " ", texts[i]): i for i in reversed(lettered) if (i,) in recognised}
+    remaining = [i for i in reversed(lettered) if (i,) in recognised]
+    least = {re.sub("[ \t-\r]+", " ", texts[i]): i for i in remaining}
     assert distinct == bag(zip(least.values()))
     prints = {i: simhash_by_definition(texts[i]) for i in least.values()}
     assert dissimilar == bag(zip(set(components_by_all_pairs(prints, 2).values())))

@@ -14,7 +14,7 @@ from tidewatch.llm.repeats import remove_repeats
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def cleaned_by_a_set_of_windows(texts: dict[int, str], length: int) -> dict[int, tuple[list, bytes]]:
+def cleaned_by_a_set_of_windows(texts: dict[int, str], length: int) -> dict[int, tuple]:
     seen, cleaned = set(), {}
     for doc_id in sorted(texts):
         data = texts[doc_id].encode()

@@ -43,7 +43,8 @@ def test_a_drifting_text_forms_chains(spark):
     prints = {doc_id: simhash_by_definition(text) for doc_id, text in rows}
     least = components_by_all_pairs(prints, 2)
     assert any((prints[doc_id] ^ prints[root]).bit_count() > 2 for doc_id, root in least.items())
-    assert bag(find_near_copies(documents(spark, rows)), "doc_id", "component_id") == bag(least.items())
+    found = find_near_copies(documents(spark, rows))
+    assert bag(found, "doc_id", "component_id") == bag(least.items())
 
 
 def test_dropping_leaves_one_whole_row_per_component(spark):
@@ -56,7 +57,7 @@ def test_dropping_leaves_one_whole_row_per_component(spark):
 
 
 @pytest.mark.parametrize(("distance", "part_count"), [(0, 1), (2, 2), (2, 3), (3, 4)])
-def test_every_close_pair_is_found_once_in_skewed_fingerprints(spark, monkeypatch, distance, part_count):
+def test_skewed_fingerprints_give_every_close_pair_once(spark, monkeypatch, distance, part_count):
     monkeypatch.setattr(pigeonhole, "ROWS_PER_SHARD", 50)
     monkeypatch.setattr(pigeonhole, "_part_count", lambda *_: part_count)
     rng = random.Random(distance)
@@ -66,7 +67,9 @@ def test_every_close_pair_is_found_once_in_skewed_fingerprints(spark, monkeypatc
     signed = sorted({value - (value >> 63 << 64) for value in values})
     stored = frame(spark, zip(signed), "fingerprint long")
     assert bag(close_pairs(stored, distance)) == bag(
-        (high, low) for low, high in combinations(signed, 2) if ((high ^ low) % 2**64).bit_count() <= distance
+        (high, low)
+        for low, high in combinations(signed, 2)
+        if ((high ^ low) % 2**64).bit_count() <= distance
     )
 
 
@@ -76,7 +79,8 @@ def test_thresholds_are_the_cheapest_that_meet_the_pigeonhole_rule():
     chosen = allocate(costs)
     assert len(np.unique(chosen, axis=0)) == len(allowed)
     for value, thresholds in enumerate(chosen):
-        cheapest = min(allowed, key=lambda own: sum(costs[p, t + 1, value] for p, t in enumerate(own)))
+        totals = {own: sum(costs[p, t + 1, value] for p, t in enumerate(own)) for own in allowed}
+        cheapest = min(totals, key=totals.get)
         assert tuple(thresholds) == cheapest
 
 

@@ -15,13 +15,15 @@ TAILS = {"a b.bin": 9, "c.bin": 20}
 
 
 @pytest.mark.parametrize(
-    ("dtype", "block_tokens", "through_spark"), [("<u2", 1, False), (">u4", 7, False), ("<u2", 8, True)]
+    ("dtype", "block_tokens", "through_spark"),
+    [("<u2", 1, False), (">u4", 7, False), ("<u2", 8, True)],
 )
 def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_tokens, through_spark):
     expected = []
     for name, lengths in LENGTHS.items():
         tokens = []
-        pieces = [(length, True) for length in lengths] + [(TAILS.get(name), False)] * (name in TAILS)
+        tail = [(TAILS[name], False)] if name in TAILS else []
+        pieces = [(length, True) for length in lengths] + tail
         for number, (length, terminated) in enumerate(pieces):
             expected.append((name.replace(" ", "%20"), number, len(tokens), length, terminated))
             tokens += (FILLER * length)[:length] + [END] * terminated
@@ -34,7 +36,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
 def test_rows_without_a_file_give_nothing(spark, tmp_path):
     path = tmp_path / "tokens.bin"
     np.array([7, END], "<u2").tofile(path)
-    files = documents(spark, [(str(path), 4), (None, 4), ("gone", None)], "path string, length long")
+    rows = [(str(path), 4), (None, 4), ("gone", None)]
+    files = documents(spark, rows, "path string, length long")
     assert bag(count_tokens(files, END), "n_tokens") == bag([(1,)])
     assert count_tokens(files.limit(0), END).isEmpty()
     with pytest.raises(ValueError, match="separator"):

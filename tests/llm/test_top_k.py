@@ -11,7 +11,7 @@ from tidewatch.llm.top_k import SortedLists, top_matches
 VECTORS = "vec_id long, vector array<long>"
 
 
-def best_by_scoring_all(query: np.ndarray, vectors: np.ndarray, k: int, own: int = -1) -> list[tuple]:
+def best_by_scoring_all(query: np.ndarray, vectors: np.ndarray, k: int, own: int = -1) -> list:
     scored = sorted((-int(score), i) for i, score in enumerate(vectors @ query) if i != own)
     return [(i, -score) for score, i in scored[:k]]
 
@@ -50,7 +50,9 @@ def test_blocks_of_queries_meet_all_blocks_of_candidates(spark, monkeypatch):
 
 
 def test_null_short_and_repeated_vectors(spark):
-    rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (2, [9]), (3, []), (4, None), (5, [1, None]), (None, [1])]
+    rows = [(1, [2, 1]), (1, [2, 1]), (2, [3]), (2, [9]), (3, [])]
+    rows += [(4, None), (5, [1, None]), (None, [1])]
     table = documents(spark, rows, VECTORS)
-    assert bag(top_matches(table.where("vec_id = 1"), table, 5)) == bag([(1, 1, 2, 6), (1, 2, 3, 0)])
+    found = top_matches(table.where("vec_id = 1"), table, 5)
+    assert bag(found) == bag([(1, 1, 2, 6), (1, 2, 3, 0)])
     assert top_matches(table, table.limit(0), 5).isEmpty()

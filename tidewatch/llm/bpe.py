@@ -74,7 +74,8 @@ class Vocabulary:
                 return _let(F.substring(letters, start + 1, end - start), _rank_in(ranks))
 
             def boundary(start: Column, end: Column) -> Column:
-                return F.shiftleft(F.coalesce(rank(start, end), F.lit(NO_RANK)), OFFSET_BITS) + start
+                priority = F.coalesce(rank(start, end), F.lit(NO_RANK))
+                return F.shiftleft(priority, OFFSET_BITS) + start
 
             def mend(state: Column, gap: Column) -> Column:
                 def renewed(old: Column, i: Column) -> Column:
@@ -150,7 +151,8 @@ def encode(
     return (
         texts.select("id", split_texts("text").alias("split"))
         .select("id", "split.runs", "split.gaps", F.explode(F.array(rare)).alias("rare"))
-        .select(F.col("id").alias(id_col), F.flatten(F.zip_with("runs", "gaps", filled)).alias("ids"))
+        .select("id", F.flatten(F.zip_with("runs", "gaps", filled)))
+        .toDF(id_col, "ids")
     )
 
 

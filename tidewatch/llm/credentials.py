@@ -81,7 +81,7 @@ WEAK_RULES = (
         r"|ldaps?|smtps?|s3)://|https?://(?:api\.|[\w.%-]*:[\w.%!+=~-]+@))[\w.%!+=~:@-]*\w",
         weak=True,
     ),
-    Rule("host", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_IS}([\w.:/-]{{2,}}\w)", weak=True),
+    Rule("host", ENDPOINT, rf"(?i:host(?:name)?|server|endpoint){_IS}([\w.:/-]+\w)", 3, weak=True),
     Rule("address", ENDPOINT, r"\b(?:\d{1,3}\.){3}\d{1,3}:\d{2,5}\b", weak=True),
 )
 # A scope ends at a blank line, a rule, a code fence or the heading of a settings section.
@@ -112,7 +112,8 @@ def find_secrets(
         parts.join(linked, ["document", "kind", "start"], "left")
         .fillna(False, "linked")
         .where(F.col("linked") | ~F.col("weak"))
-        .select(F.col("document.id").alias(id_col), "kind", "role", "start", "end", "weak", "linked")
+        .withColumn(id_col, F.col("document.id"))
+        .select(id_col, "kind", "role", "start", "end", "weak", "linked")
     )
 
 
@@ -129,7 +130,8 @@ def _candidates(docs: DataFrame, rules: Sequence[Rule], id_col: str, text_col: s
             batch = batch.filter(pc.match_substring_regex(batch["text"], any_rule))
             found = pa.array([_parts(text, rules) for text in decoded(batch["text"])], part_type)
             owners = batch["document"].take(pc.list_parent_indices(found))
-            yield pa.RecordBatch.from_struct_array(found.flatten()).add_column(0, "document", owners)
+            parts = pa.RecordBatch.from_struct_array(found.flatten())
+            yield parts.add_column(0, "document", owners)
 
     return rows.mapInArrow(search, StructType([rows.schema["document"], *fields]))
 

@@ -119,7 +119,7 @@ def _sum_before(column: str, keys: list[str], order: list[str]) -> Column:
 
 
 def _with_schedules(shards: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Per source: its size, its ``weights``, their integrals ``areas`` and their mean ``weight``."""
+    """Per source: its size, its ``weights``, their integrals ``areas`` and mean ``weight``."""
     weights = F.col("weights")
     schedules = schedules.select(_source_key("source"), weights.cast("array<double>"))
     sound = F.forall(weights, lambda w: F.coalesce((w >= 0) & (w < math.inf), F.lit(False)))

@@ -45,7 +45,7 @@ def remove_repeats(
     texts = _identified(docs, id_col, text_col)
     with shuffles_freed(docs.sparkSession):
         spans = _repeated_spans(texts, min_length, min(seed_length, min_length - 1))
-        spans = spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        spans = _by_document(spans)
         spans = materialize(spans.select(*DOCUMENT, _merged("spans").alias("removed")))
 
     touched, untouched = sift(texts, "id", spans.select("id"))
@@ -90,11 +90,10 @@ def _repeated_spans(texts: DataFrame, length: int, seed_length: int) -> DataFram
 
 def _numbered_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     """The bytes at ``places``, stored under numbers that rise in the order of the corpus."""
-    spans = places.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
     owners, _ = sift(texts, "id", places.select("id"))
     passages = (
-        owners.join(spans, DOCUMENT)
+        owners.join(_by_document(places), DOCUMENT)
         .select(*DOCUMENT, "text", F.inline("spans"))
         .select(*DOCUMENT, "start", content.alias("bytes"))
         .distinct()
@@ -103,6 +102,11 @@ def _numbered_passages(texts: DataFrame, places: DataFrame) -> DataFrame:
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _by_document(places: DataFrame) -> DataFrame:
+    """Each document's ``spans`` as an array, which is smaller than its text."""
+    return places.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
 def _merged(column: str) -> Column:
     """An array of spans as the maximal runs that they cover, in order."""
 
@@ -113,6 +117,7 @@ def _merged(column: str) -> Column:
         opens = np.concatenate(([True], starts[1:] > ends[:-1]))
         sides = [starts[opens].astype(np.int32), ends[np.roll(opens, -1)].astype(np.int32)]
         offsets = np.searchsorted(row[opens], np.arange(len(spans) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(sides, ["start", "end"]))
+        runs = pa.StructArray.from_arrays(sides, ["start", "end"])
+        return pa.ListArray.from_arrays(offsets, runs)
 
     return merge_spans(column)

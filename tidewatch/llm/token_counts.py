@@ -55,7 +55,8 @@ def count_tokens(
             for row in range(len(batch)):
                 path, size, first, data = (column[row].as_py() for column in batch.columns)
                 count = min(block_tokens, size - first)
-                tokens = np.frombuffer(data or _read(path, first * width, count * width), dtype, count)
+                data = data or _read(path, first * width, count * width)
+                tokens = np.frombuffer(data, dtype, count)
                 ends = first + np.flatnonzero(tokens == separator)
                 if first + count == size and tokens[-1] != separator:
                     ends = np.append(ends, size)

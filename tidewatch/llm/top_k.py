@@ -82,7 +82,7 @@ def top_matches(
 
 @dataclass(frozen=True, eq=False)
 class SortedLists:
-    """A block of candidates. ``order[d, j]`` is the row with the d-th least value in dimension j."""
+    """A block of candidates. ``order[d, j]`` is the row with dimension j's d-th least value."""
 
     ids: np.ndarray
     vectors: np.ndarray
