@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 PER_SECOND = {"seconds": 1, "milliseconds": 1_000, "microseconds": 1_000_000}
 SECONDS_PER_DAY = 86_400
 START_OF_YEAR_10000 = 253_402_300_800
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -17,7 +18,12 @@ def floor_to(value: Column, step: int) -> Column:
 
 def floor_div(value: Column, step: int) -> Column:
     """Exact integer division, rounding down."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    return F.call_function("div", value, F.lit(step)) - (value % step < 0).cast("int")
+
+
+def earlier_by(instant: Column, span: int) -> Column:
+    """``instant - span`` for a span of zero or more, stopping at the least 64-bit integer."""
+    return F.when(instant < LONG_MIN + span, LONG_MIN).otherwise(instant - span)
 
 
 def in_calendar(epoch: Column, unit: str = "seconds") -> Column:

@@ -2,8 +2,8 @@
 
 One running aggregate gives every row its position and, per stage, the number of fitting rows so
 far. "The next row" and "the first later row that fits" then become equalities between those
-numbers. Matches grow from their last row backwards, one join per row, so no task ever has to
-hold a key's events.
+numbers. Matches grow from their last row backwards, one join per row or per open-ended
+repetition of a stage, so no task ever has to hold a key's events.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import MAX_SLICES, SLICE
 
 MAX_JOINS_IN_ONE_PLAN = 4
+LANES_PER_RUN = 16
 
 
 class _Tails(NamedTuple):
@@ -116,6 +117,8 @@ class _Matcher:
         )
 
     def _prepend_repeats(self, step: Step, tails: list[_Tails | None]) -> list[_Tails | None]:
+        if step.group is None and step.most is None:
+            return [self._prepend_run(step, tails)] if tails else []
         found: list[_Tails | None] = []
         for count in itertools.count(1):
             if step.group is not None:
@@ -133,6 +136,60 @@ class _Matcher:
             tails = [each._replace(link=step.repeat_link) for each in longer]
         return found
 
+    def _prepend_run(self, stage: Step, tails: list[_Tails | None]) -> _Tails:
+        """An open-ended repetition, at all its lengths: any stretch of a run up to its last row."""
+        ends = union_all(self._prepend_row(stage, each, False).rows for each in tails)
+        ends = materialize(ends.where(F.col("_tight") | F.lit(not stage.greedy)))
+        runs = self._runs_up_to(stage, ends.select(*self.keys, "_head").distinct())
+        length = F.size("_starts") - F.col("_skipped")
+        earlier = F.slice("_run", F.col("_skipped") + 1, length - 1)
+        longer = (
+            join_on_keys(ends, runs, [*self.keys, "_head"])
+            .select("*", F.posexplode("_starts").alias("_skipped", "_start"))
+            .where((length >= stage.least) & self._in_time(F.col("_start"), F.col("_last_time")))
+            .select(
+                *self.keys,
+                F.concat(earlier, "events").alias("events"),
+                "_last_time",
+                "_tight",
+                F.col("_start").alias("_head"),
+            )
+        )
+        return _Tails(longer, stage, stage.link)
+
+    def _runs_up_to(self, stage: Step, ends: DataFrame) -> DataFrame:
+        """Per ``_head``: the longest repetition that it ends, as events ``_run`` and ``_starts``.
+
+        Rows of one run have seen equally many stops and, if they must be adjacent, equally many
+        other rows. They meet their ends by time bucket, or without a time bound in several lanes.
+        """
+        row, head, limit = F.col("_marks"), F.col("_head"), self.pattern.limit
+
+        def run_of(marks: Column) -> Column:
+            others = marks["_position"] - marks[_mark("rank", self.pattern, stage)]
+            stops = 0 if stage.stop is None else marks[_mark("stops", self.pattern, stage)]
+            return others if stage.repeat_link is Link.NEXT else F.lit(stops)
+
+        if limit is None:
+            own, met = row["_position"] % LANES_PER_RUN, F.lit(list(range(LANES_PER_RUN)))
+        else:
+            own, last = floor_div(row["_time"], limit), floor_div(head["_time"], limit)
+            met = F.array(last - 1, last)
+        members = join_on_keys(
+            self._fitting(stage).withColumns({"_run": run_of(row), "_meet": own}),
+            ends.withColumn("_run", run_of(head)).withColumn("_meet", F.explode(met)),
+            [*self.keys, "_run", "_meet"],
+        ).where((row["_position"] <= head["_position"]) & self._in_time(row, head["_time"]))
+        member = F.struct(row["_position"], self._event(stage)[0].alias("event"), row)
+        ordered = F.sort_array(F.collect_list(member))
+        return members.groupBy(*self.keys, "_head").agg(
+            ordered["event"].alias("_run"), ordered["_marks"].alias("_starts")
+        )
+
+    def _in_time(self, first: Column, last_time: Column) -> Column:
+        limit = self.pattern.limit
+        return F.lit(True) if limit is None else last_time - first["_time"] < limit
+
     def _prepend_row(self, stage: Step, tails: _Tails | None, repeats: bool) -> _Tails:
         if tails is None:
             return _Tails(self.endings(stage), stage, Link.NEXT)
@@ -142,9 +199,7 @@ class _Matcher:
             self._fitting(stage).withColumn("_meet", wanted),
             tails.rows.withColumn("_meet", F.explode(offered)),
             [*self.keys, "_meet"],
-        ).where(row["_position"] < head["_position"])
-        if self.pattern.limit is not None:
-            pairs = pairs.where(F.col("_last_time") - row["_time"] < self.pattern.limit)
+        ).where((row["_position"] < head["_position"]) & self._in_time(row, F.col("_last_time")))
         if repeats and stage.stop is not None:
             stops = _mark("stops", self.pattern, stage)
             pairs = pairs.where(row[stops] == head[stops])

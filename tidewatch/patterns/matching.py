@@ -36,11 +36,7 @@ def find_matches(
     columns = rows.columns if columns is None else columns
     ending = F.lit(True) if ending is None else ending
 
-    only = pattern.steps[0]
-    if [only] == pattern.stages and only.stop is None and Link.NEXT not in pattern.links:
-        # With a single stage, the rows that it may skip need not even be read.
-        rows, pattern = rows.where(only.condition), pattern.consecutive()
-
+    rows, pattern = narrowed(rows, pattern)
     shapes = shapes_of(pattern)
     if shapes:
         matches = match_adjacent(rows, pattern, shapes, keys, order, columns, ending)
@@ -49,6 +45,14 @@ def find_matches(
     return matches.withColumns({name: _events_of(name) for name in names})
 
 
+def narrowed(rows: DataFrame, pattern: Pattern) -> tuple[DataFrame, Pattern]:
+    """A search with the same matches. A single stage need not even read the rows it may skip."""
+    only = pattern.steps[0]
+    if [only] == pattern.stages and only.stop is None and Link.NEXT not in pattern.links:
+        return rows.where(only.condition), pattern.consecutive()
+    return rows, pattern
+
+
 def pair_columns(column: str, label: str | None = None) -> list[Column]:
     """``column`` of both rows of a two-row match, as ``first_<label>`` and ``second_<label>``."""
     return [

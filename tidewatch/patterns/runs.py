@@ -43,6 +43,32 @@ def runs_by_start(
     )
 
 
+def runs_until(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    condition: Column,
+    stop: Column,
+    least: int,
+) -> DataFrame:
+    """``run_spans`` once per ``first`` row: ``n_matches``, and the longest one's ``last``."""
+    stops, place = F.col("_stops"), F.struct(*order)
+    # Seen from the end, a run's last row is the one with the fewest fitting rows left.
+    candidate = F.struct("_stops_left", (-F.col("_left")).alias("minus_left"), place.alias("place"))
+    ranked = running(
+        _fits_and_stops(rows, keys, order, condition, stop),
+        keys,
+        order,
+        {"_left": tally(~stops), "_stops_left": tally(stops)},
+        then={"_end": highest(F.when(~stops, candidate))},
+        descending=True,
+    )
+    n_matches = F.col("_left") + F.col("_end.minus_left") - least + 2
+    return ranked.where(~stops & (n_matches > 0)).select(
+        *keys, place.alias("first"), n_matches.alias("n_matches"), F.col("_end.place").alias("last")
+    )
+
+
 def run_spans(
     rows: DataFrame,
     keys: Sequence[str],
@@ -57,11 +83,9 @@ def run_spans(
     is joined with small blocks of possible starts, so the work equals the size of the result and
     a long run is spread over many tasks.
     """
-    flags = stop.eqNullSafe(True).alias("_stops"), condition.alias("_fits")
-    flagged = rows.select(*keys, *order, *flags)
     stops = F.col("_stops")
     ranked = running(
-        flagged.where(stops | F.col("_fits")),
+        _fits_and_stops(rows, keys, order, condition, stop),
         keys,
         order,
         {"_rank": tally(~stops)},
@@ -85,3 +109,9 @@ def run_spans(
         .select(*keys, "first", "last", (F.col("_rank") - F.col("_start") + 1).alias("n"))
         .where(F.col("n") >= least)
     )
+
+
+def _fits_and_stops(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], condition: Column, stop: Column
+) -> DataFrame:
+    return rows.where(condition | stop).select(*keys, *order, stop.eqNullSafe(True).alias("_stops"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.jobs.sensor_windows import watch_pattern
 from tidewatch.patterns import EVENTS, Pattern, find_matches, pair_columns, stage_events
-from tidewatch.patterns.runs import run_spans, runs_by_start
+from tidewatch.patterns.runs import run_spans, runs_by_start, runs_until
 from tidewatch.queries.sql_parts import stamped
 from tidewatch.sources.readings import EVENT_ORDER, READING_COLUMNS, SENSOR, events, read_readings
 from tidewatch.streaming.replay import replay_in_order
@@ -170,11 +170,13 @@ def pattern_times_or_more(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_AS_BETWEEN_STOPS = f"""
+    SELECT seq, ts, stops, row_number() OVER w AS place
+    FROM (SELECT *, count(*) FILTER (vc >= 40) OVER w AS stops FROM {_EVENTS} {_IN_ORDER})
+    WHERE id = 'sensor_1' AND (vc IS NULL OR vc < 40) {_IN_ORDER}"""
+
 UNINTERRUPTED_RUNS_SQL = f"""
-    WITH ranked AS (
-        SELECT seq, stops, row_number() OVER w AS place
-        FROM (SELECT *, count(*) FILTER (vc >= 40) OVER w AS stops FROM {_EVENTS} {_IN_ORDER})
-        WHERE id = 'sensor_1' AND (vc IS NULL OR vc < 40) {_IN_ORDER})
+    WITH ranked AS ({_AS_BETWEEN_STOPS})
     SELECT a.seq AS first_seq, b.seq AS last_seq, b.place - a.place + 1 AS n
     FROM ranked a JOIN ranked b ON a.stops = b.stops AND a.place < b.place"""
 
@@ -186,6 +188,21 @@ def pattern_until(spark: SparkSession, data_dir: str) -> DataFrame:
     return spans.selectExpr("first.seq AS first_seq", "last.seq AS last_seq", "n")
 
 
+UNINTERRUPTED_RUNS_BY_START_SQL = f"""
+    SELECT seq AS first_seq, ts AS first_ts, max(place) OVER run - place AS n_matches,
+           arg_max(seq, place) OVER run AS last_seq, max(ts) OVER run AS last_ts
+    FROM ({_AS_BETWEEN_STOPS}) WINDOW run AS (PARTITION BY stops) QUALIFY n_matches > 0"""
+
+
+def pattern_until_by_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each A, how many runs of ``pattern_until`` it starts, and where the longest one ends."""
+    readings = events(read_readings(spark, data_dir))
+    starts = runs_until(readings, [], EVENT_ORDER, _is_a(), stop=F.col("vc") >= 40, least=2)
+    return starts.select("first.seq", "first.ts", "n_matches", "last.seq", "last.ts").toDF(
+        "first_seq", "first_ts", "n_matches", "last_seq", "last_ts"
+    )
+
+
 LEVEL_CROSSINGS_SQL = f"""
     SELECT match_seq, pos, CASE pos WHEN 2 THEN 'next' ELSE 'start' END AS stage,
            r.seq, r.id, r.ts, r.vc
@@ -246,6 +263,23 @@ def pattern_user_composed_stream(spark: SparkSession, data_dir: str) -> DataFram
     return _outline(job.read("matches").where(F.col("id").isNotNull()))
 
 
+def swell() -> Pattern:
+    """Between two calm readings less than two minutes apart, a level stays above 30 for a while."""
+    calm = F.col("vc") <= 30
+    return (
+        Pattern.begin("before", calm)
+        .next("raised", ~calm).times_or_more(2).until(calm)
+        .next("after", calm)
+        .within(120)
+    )
+
+
+def pattern_open_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's matches of ``swell``, however many readings they take."""
+    readings = _named_events(spark, data_dir)
+    return _outline(find_matches(readings, swell(), SENSOR, EVENT_ORDER, columns=EVENT_ORDER))
+
+
 def _is_a() -> Column:
     return F.col("id") == "sensor_1"
 
