@@ -7,7 +7,6 @@ import duckdb
 import pytest
 
 from tests.awkward_rows import write_tables
-from tidewatch.operators import watermarks
 from tidewatch.plans import slicing
 from tidewatch.schemas import TABLES
 from tidewatch.session import build_session
@@ -35,7 +34,6 @@ def spark(tmp_path_factory):
 def plan_as_if_large(monkeypatch):
     """Give a handful of rows the plans of a large table, with keys that straddle cuts."""
     monkeypatch.setattr(slicing, "MIN_ROWS_PER_SLICE", 1)
-    monkeypatch.setattr(watermarks, "MAX_STAMPED_ROWS", 0)
 
 
 @pytest.fixture(scope="session")

@@ -80,6 +80,18 @@ class Site:
         """Land rows and let a newly started job work them off."""
         return self.land(*deliveries).job().drain()
 
+    def carried(self, name: str) -> int:
+        """How many rows the last batch handed to the next as ``name``."""
+        last = max((self.root / "state" / "handover").iterdir())
+        return pq.read_table(last / name).num_rows
+
+    def spoil_history(self, name: str, but: Iterable[int]) -> None:
+        """Corrupt, for the test, all periods but these, so that a batch which reads one fails."""
+        spared = {f"period={period}" for period in but}
+        files = (self.root / "state" / "tables" / name).glob("*/*/*.parquet")
+        spoilt = [file.write_bytes(b"spoilt") for file in files if file.parts[-3] not in spared]
+        assert len(spoilt) > 2 * len(spared)
+
     def run(self, deliveries: Iterable[Iterable[tuple]]):
         for rows in deliveries:
             self.deliver(rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,11 +80,25 @@ def test_a_scalar_function_is_the_same_called_directly_or_by_name(spark):
 def test_a_user_aggregate_gets_all_of_a_large_group_but_never_at_once(spark, monkeypatch):
     monkeypatch.setattr(user, "BATCHES_PER_SUMMARY", 2)
     sizes = user.Aggregate(lambda values: [len(values)], operator.add, sorted, "array<int>")
-    user.register_aggregate(spark, "sizes", sizes, keys="key string")
-    rows = spark.range(45_000, numPartitions=1).selectExpr("'hot' AS key", "id AS value")
-    in_sql = spark.sql("SELECT key, sizes(state) FROM sizes_partial(TABLE({t})) GROUP BY 1", t=rows)
-    for result in (in_sql, user.aggregate_by(rows, ["key"], "value", sizes, "sizes")):
-        assert result.collect() == [("hot", [5_000, 20_000, 20_000])]
+    user.register_aggregate(spark, "sizes", sizes)
+    spark.range(45_000, numPartitions=1).createOrReplaceTempView("numbers")
+    [(chunks,)] = user.sql(spark, "FROM {sizes(id) FROM numbers}").collect()
+    assert chunks == [5_000, 20_000, 20_000]
+
+
+def test_one_call_applies_a_user_aggregate_under_any_grouping(spark):
+    user.register_aggregate(spark, "mean_level", sensors.MEAN_LEVEL)
+    rows = spark.range(50).selectExpr("nullif(id % 3, 0) AS k", "timestamp_seconds(id) AS t", "id")
+    rows.createOrReplaceTempView("numbers")
+    grouping = "GROUP BY k, window(t, '20 seconds')"
+    own = user.sql(spark, f"SELECT * FROM {{mean_level(abs(id - 9)) FROM numbers {grouping}}}")
+    assert bag(own) == bag(spark.sql(f"SELECT k, window, avg(abs(id - 9)) FROM numbers {grouping}"))
+
+
+def test_a_table_function_is_called_once_per_distinct_argument(spark):
+    user.register_table_function(spark, "stamp", lambda _: [(uuid.uuid4().hex,)], "call string")
+    rows = spark.range(1000).selectExpr("id", "nullif(id % 3, 0) AS kind")
+    assert sorted(bag(user.join_lateral(rows, "stamp", "kind"), "call").values()) == [333, 333, 334]
 
 
 def test_frequent_items_stay_within_bounds_when_the_sketch_overflows(spark):

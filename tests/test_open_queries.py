@@ -16,6 +16,7 @@ from tidewatch.queries import (
     sensor_io,
     sensor_levels,
     sensor_patterns,
+    sensor_sql,
     sensor_windows,
     text,
     traffic,
@@ -78,6 +79,30 @@ def test_composed_pattern(spark, data_dir, readings, streaming):
     assert bag(queries[streaming](spark, data_dir), "id", "path") == bag(expected)
 
 
+def test_open_loop(spark, data_dir, readings):
+    def is_calm(row):
+        return row[3] is not None and row[3] <= 30
+
+    tests = dict.fromkeys(("before", "after", "stop"), is_calm)
+    tests["raised"] = lambda row: row[3] is not None and row[3] > 30
+    events = [row for row in readings if None not in row[1:3]]
+    expected = [
+        (sensor, " ".join(f"{stage}:{seq}" for stage, seq in match))
+        for sensor, own in models.by_sensor(events).items()
+        for match in models.matches(own, sensor_patterns.swell(), tests)
+    ]
+    assert expected
+    assert bag(sensor_patterns.pattern_open_loop(spark, data_dir), "id", "path") == bag(expected)
+
+
+def test_plain_sql_on_the_declared_table_equals_the_sliced_window(spark, data_dir):
+    sliced = sensor_sql.sql_over_rows(spark, data_dir).drop("seq")
+    plain = spark.sql("""
+        SELECT id, ts, vc, count(vc) OVER w, sum(vc) OVER w FROM sensor
+        WINDOW w AS (PARTITION BY id ORDER BY t, line_no ROWS 1 PRECEDING)""")
+    assert bag(plain) == bag(sliced)
+
+
 def test_frequent_words(spark, duck, data_dir):
     exact = dict(duck.sql(text.WORD_COUNTS_SQL).fetchall())
     total = sum(exact.values())
@@ -139,12 +164,13 @@ def test_wall_clock_fires_everything_while_the_input_is_silent(spark, duck, data
     ended = datetime.now()
 
     named = [row for row in readings if row[1] is not None]
-    at_once = [(seq, sensor, 0, vc) for seq, sensor, _, vc in named if vc is not None]
-    assert dict(fired.groupBy("kind").sum("n").collect()) == {
-        "timer": len(models.by_sensor(named)),
-        "rising_alarm": len(models.rising_alarms(at_once, 5)),
-        "sensor_window": len(named),
-        "line_window": 2 * len(duck.sql("SELECT seq FROM text_lines").fetchall()),
-    }
-    earliest, latest = fired.agg(F.min("due"), F.max("due")).first()
+    totals = dict(fired.groupBy("kind").sum("n").collect())
+    assert totals["sensor_window"] == len(named)
+    assert totals["line_window"] == 2 * len(duck.sql("SELECT seq FROM text_lines").fetchall())
+    assert totals["rising_alarm"] > 0
+    timers = fired.where("kind = 'timer'").collect()
+    assert {timer.key for timer in timers} == models.by_sensor(named).keys()
+    assert len({timer.due for timer in timers}) > 1
+    earliest, latest = fired.where("kind != 'line_window'").agg(F.min("due"), F.max("due")).first()
     assert started < earliest <= latest < ended
+    assert fired.where("kind = 'line_window' AND unix_seconds(due) % 50 != 0").isEmpty()

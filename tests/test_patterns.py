@@ -35,6 +35,10 @@ PATTERNS = {
     "optional middle": lambda: begin("a").next(*stage("b")).optional().followed_by(*stage("c")),
     "greedy": lambda: begin("a").times(1, 3).greedy().followed_by(*stage("b")),
     "open loop": lambda: begin("a").times_or_more(1).consecutive().next(*stage("c")),
+    "open until": lambda: begin("a").times_or_more(2).until(stage("stop")[1]),
+    "open middle": lambda: (
+        begin("c").next(*stage("a")).times_or_more(2).greedy().followed_by(*stage("b")).within(12)
+    ),
     "until": lambda: begin("a").times(2, 3).until(stage("stop")[1]),
     "relaxed group": lambda: begin("c").followed_by(begin("a").next(*stage("b"))).times(1, 2),
     "ambiguous group": lambda: Pattern.begin(begin("c").times(1, 2)).times(2),
@@ -61,7 +65,14 @@ def test_matches_equal_brute_force(spark, name, keys):
 
 
 @pytest.mark.parametrize(
-    ("name", "keys"), [("adjacent", ["id"]), ("optional ends", []), ("one stage", ["id"])]
+    ("name", "keys"),
+    [
+        ("adjacent", ["id"]),
+        ("optional ends", []),
+        ("one stage", ["id"]),
+        ("greedy", ["id"]),
+        ("open loop", []),
+    ],
 )
 def test_streams_find_the_same_matches(spark, tmp_path, name, keys):
     pattern = PATTERNS[name]()
@@ -70,6 +81,25 @@ def test_streams_find_the_same_matches(spark, tmp_path, name, keys):
     assert found(job.read("matches")) == expected(models.without_late(ROWS, 2), pattern, keys)
 
 
+def test_a_stream_keeps_only_what_unfinished_matches_need(spark, tmp_path):
+    pattern = begin("a").times(2).next(*stage("c"))
+    site = Site(spark, tmp_path, watch_pattern, pattern=pattern, delay=0)
+    levels = [0, 50, 30] * 100 + [0] + [30] * 100
+    site.deliver(with_clock((seq, "s", seq, level) for seq, level in enumerate(levels)))
+    assert site.carried("unfinished") == 2
+
+
+def test_an_open_loop_takes_as_many_jobs_however_long_its_run(spark):
+    def job_count(length):
+        spark.sparkContext.setJobGroup(f"run of {length}", "")
+        rows = frame(spark, [(seq, "s", seq, 0) for seq in range(length)])
+        matches = find_matches(rows, begin("a").times_or_more(2), [], ORDER)
+        assert len(matches.collect()) == length * (length - 1) // 2
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"run of {length}"))
+
+    assert job_count(60) <= job_count(8) + 2
+
+
 def test_a_loop_that_never_gets_going_gives_no_match(spark):
     never = Pattern.begin("a", F.col("vc") > 100).times_or_more(2)
     assert find_matches(frame(spark, ROWS), never, [], ORDER).isEmpty()

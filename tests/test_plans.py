@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from tidewatch.queries import sensor_levels, sensor_patterns, sensor_windows, traffic
+from tidewatch.queries import sensor_levels, sensor_patterns, sensor_sql, sensor_windows, traffic
 
 UNWANTED = ("SinglePartition", "CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 SLICING_SHUFFLE = "Exchange shufflepartitionidpassthrough"
@@ -49,3 +51,8 @@ def test_a_single_stage_is_a_pushed_down_filter(plan):
 
 def test_the_interval_join_is_an_equi_join(plan):
     assert not [node for node in UNWANTED if node in plan(traffic.views_before_purchases)]
+
+
+@pytest.mark.parametrize("query", [sensor_sql.sql_session_sum, traffic.hot_items_sliding])
+def test_no_shuffle_goes_by_the_hot_key_alone(plan, query):
+    assert not re.search(r"hashpartitioning\((id|item_id)#\w+, \d+\)", plan(query))

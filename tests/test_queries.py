@@ -25,12 +25,15 @@ STATEMENTS = {
     text.rolling_word_count_stream: text.WORD_COUNT_TRACE_SQL,
     text.line_count_sliding_clock: text.LINE_COUNTS_BY_CLOCK_SQL,
     text.feed_connect_suffix: text.SUFFIXED_FEEDS_SQL,
+    text.feed_connect_stream: text.SUFFIXED_FEEDS_SQL,
     text.broadcast_switch_stream: text.SWITCHED_LINES_SQL,
     text.even_number_filter: text.EVEN_NUMBERS_SQL,
     text.rolling_sum_by_parity: text.PARITY_SUMS_SQL,
+    text.rolling_sum_by_parity_stream: text.PARITY_SUMS_SQL,
     text.feed_union_stream: text.MERGED_FEEDS_SQL,
     shop_logs.shop_log_ingest: shop_logs.TYPED_LOG_LINES_SQL,
     shop_logs.rolling_unique_visitors: shop_logs.VISITOR_TRACE_SQL,
+    shop_logs.rolling_unique_visitors_stream: shop_logs.VISITOR_TRACE_SQL,
     shop_logs.order_log_reconcile: shop_logs.RECONCILED_LOGS_SQL,
     traffic.page_view_count: traffic.PAGE_VIEW_TOTALS_SQL,
     traffic.hourly_traffic_stream: traffic.HOURLY_TRAFFIC_SQL,
@@ -47,6 +50,7 @@ STATEMENTS = {
     orders.order_reconcile_stream: orders.RECONCILED_PAYMENTS_SQL,
     orders.order_status_upsert: orders.ORDER_STATUS_SQL,
     sensor_levels.rolling_level_reduce: sensor_levels.LEVEL_FOLD_SQL,
+    sensor_levels.rolling_level_reduce_stream: sensor_levels.LEVEL_FOLD_SQL,
     sensor_levels.rolling_level_max: sensor_levels.LEVEL_PEAKS_SQL,
     sensor_levels.rolling_level_max_stream: sensor_levels.LEVEL_PEAKS_SQL,
     sensor_levels.running_level_sum_stream: sensor_levels.RUNNING_SUMS_SQL,
@@ -63,18 +67,22 @@ STATEMENTS = {
     sensor_clock.clock_timer_markers: sensor_clock.CLOCK_MARKERS_SQL,
     sensor_clock.rising_level_alarms: sensor_clock.RISING_ALARMS_SQL,
     sensor_clock.rising_level_alarms_stream: sensor_clock.RISING_ALARMS_SQL,
+    sensor_clock.sensor_outages_stream: sensor_clock.OUTAGES_SQL,
     sensor_windows.watermark_audit: sensor_windows.WATERMARK_AUDIT_SQL,
     sensor_windows.watermark_delay_sweep: sensor_windows.TOLERANCE_SWEEP_SQL,
     sensor_windows.tumbling_count_no_delay: sensor_windows.STRICT_WINDOW_COUNTS_SQL,
     sensor_windows.tumbling_count_stream: sensor_windows.TUMBLING_COUNTS_SQL,
     sensor_windows.sliding_count: sensor_windows.SLIDING_COUNTS_SQL,
     sensor_windows.allowed_lateness_firings: sensor_windows.WINDOW_FIRINGS_SQL,
+    sensor_windows.allowed_lateness_firings_stream: sensor_windows.WINDOW_FIRINGS_SQL,
     sensor_windows.late_side_output_stream: sensor_windows.COUNTS_AND_TOO_LATE_SQL,
     sensor_windows.late_window_repair: sensor_windows.REPAIRED_COUNTS_SQL,
+    sensor_windows.resend_filter_stream: sensor_windows.RESEND_VERDICTS_SQL,
     sensor_windows.event_timer_markers: sensor_windows.EVENT_MARKERS_SQL,
     sensor_windows.event_timer_stream: sensor_windows.FIRED_MARKERS_SQL,
     sensor_windows.over_rows_stream: sensor_windows.TRAILING_TOTALS_SQL,
     sensor_sql.csv_table_level_sum: sensor_sql.CSV_LEVEL_SUMS_SQL,
+    sensor_sql.csv_sql_report: sensor_sql.MINUTE_REPORT_SQL,
     sensor_sql.sql_tumble_sum: sensor_sql.TUMBLING_SUMS_SQL,
     sensor_sql.sql_hop_sum: sensor_sql.HOPPING_SUMS_SQL,
     sensor_sql.sql_session_sum: sensor_sql.SESSION_SUMS_SQL,
@@ -88,6 +96,8 @@ STATEMENTS = {
     sensor_io.sensor_line_ingest_stream: sensor_io.TYPED_SENSOR_LINES_SQL,
     sensor_io.json_topic_ingest_stream: sensor_io.TYPED_MESSAGES_SQL,
     sensor_io.csv_topic_relay_stream: sensor_io.RELAYED_MESSAGES_SQL,
+    sensor_io.topic_sql_insert_stream: sensor_io.HIGH_LEVEL_MESSAGES_SQL,
+    sensor_io.topic_archive_stream: sensor_io.ARCHIVED_RECORDS_SQL,
     sensor_io.json_topic_publish: sensor_io.PUBLISHED_MESSAGES_SQL,
     sensor_io.json_topic_publish_stream: sensor_io.PUBLISHED_MESSAGES_SQL,
     sensor_io.pipe_file_export: sensor_io.EXPORTED_LINES_SQL,
@@ -106,6 +116,7 @@ STATEMENTS = {
     sensor_patterns.pattern_group: sensor_patterns.REPEATED_GROUPS_SQL,
     sensor_patterns.pattern_times_or_more: sensor_patterns.RUNS_BY_START_SQL,
     sensor_patterns.pattern_until: sensor_patterns.UNINTERRUPTED_RUNS_SQL,
+    sensor_patterns.pattern_until_by_start: sensor_patterns.UNINTERRUPTED_RUNS_BY_START_SQL,
     sensor_patterns.pattern_stage_events: sensor_patterns.LEVEL_CROSSINGS_SQL,
     sensor_patterns.pattern_within_stream: sensor_patterns.QUICK_PAIRS_SQL,
 }

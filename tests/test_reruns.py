@@ -49,7 +49,8 @@ def test_repairing_twice_changes_nothing(spark, stored, tmp_path):
 
 
 def test_exporting_twice_does_not_double_the_records(spark, stored, tmp_path):
-    source = stored("in", "sensor_readings", with_clock([(1, "a;b", None, 2)]))
+    ids = ["a;b", "a\nb", "c\rd", '"\r\n\n"', "\n", "\n"]
+    source = stored("in", "sensor_readings", with_clock((1, name, None, 2) for name in ids))
     for _ in range(2):
         lines = sensor_io.export_delimited(spark, source, f"{tmp_path}/out", delimiter=";")
-        assert bag(lines) == bag([('"a;b";;2',)])
+        assert bag(lines) == bag(('"' + name.replace('"', '""') + '";;2',) for name in ids)

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_rows import TS, at
 from tests.helpers import Site, arrow_table, bag, frame, with_clock
-from tidewatch.jobs.sensor_io import ingest_json_topic, publish_json
+from tidewatch.jobs.sensor_io import publish_json
+from tidewatch.jobs.topics import archive_topic, ingest_json_topic, insert_into_topic
 from tidewatch.schemas import READING, TABLES
-from tidewatch.sources.files import CsvTable, read_log
+from tidewatch.sources.files import CsvTable, read_log, read_records
 from tidewatch.sources.topics import Topic, from_kafka_records, to_kafka_records
 from tidewatch.streaming.job import appending
 
@@ -78,6 +81,36 @@ def test_published_readings_can_be_consumed_again(spark, tmp_path):
     assert bag(consumed, "offset_no", *READING.names) == bag(readings)
 
 
-def test_a_folder_topic_has_no_latest_position(spark, tmp_path):
-    with pytest.raises(ValueError, match="earliest"):
-        Topic("sensor", str(tmp_path), start="latest").consume(spark)
+def test_a_late_group_misses_the_past_but_nothing_during_a_stop(spark, tmp_path):
+    def messages(*places):
+        return [(offset, part, "t", at(0), f'"p\n{part}",{offset},') for part, offset in places]
+
+    site = Site(spark, tmp_path, archive_topic, "sensor_messages", topic="t", start="latest")
+    site.deliver(messages((0, 1), (0, 3)))
+    site.run([messages((0, 2), (0, 3), (0, 4), (1, 0)), messages((0, 4), (0, 5))])
+    archived = read_records(spark, f"{tmp_path}/output/archive/records")
+    assert bag(archived) == bag(zip(['"p\n0"|4|', '"p\n1"|0|', '"p\n0"|5|']))
+
+
+def test_an_insert_deals_rows_over_the_sinks_own_partitions(spark, tmp_path):
+    def build(spark, broker, output, state, query):
+        tables = {
+            "words": {"topic": "in", "location": broker, "columns": "w string", "format": "json"},
+            "sizes": {"topic": "out", "location": output, "columns": "n int", "format": "csv"},
+        }
+        tables["sizes"]["partitions"] = 2
+        sql = f"insert into sizes {query}"
+        return insert_into_topic(spark, output, state, tables=json.dumps(tables), sql=sql)
+
+    def messages(*sizes):
+        return [(size, 7, "in", at(0), json.dumps({"w": "x" * size})) for size in sizes]
+
+    site = Site(spark, tmp_path, build, "sensor_messages", query="SELECT length(w) FROM words")
+    site.run([messages(1), messages(1, 2), messages(3)])
+    published = Topic("out", f"{tmp_path}/output").published(spark)
+    assert bag(published, "partition_no", "offset_no", "payload") == bag(
+        [(0, 0, "1"), (1, 0, "2"), (0, 1, "3")]
+    )
+    site.settings["query"] = "SELECT count(*) FROM words"
+    with pytest.raises(ValueError, match="on its own"):
+        site.job()

@@ -15,6 +15,7 @@ from tests import models
 from tests.awkward_rows import TS, at
 from tests.helpers import Site, bag, pieces, random_readings, with_clock
 from tidewatch.jobs import orders, sensor_clock, sensor_levels, sensor_windows, text, traffic
+from tidewatch.sources.tables import MAX_FILES
 
 ROWS = [row for row in random_readings(seed=9, count=200) if None not in row]
 
@@ -61,11 +62,21 @@ def test_hourly_visitors_are_not_counted_again_after_a_failure(spark, tmp_path):
     assert bag(site.deliver(views(2, 3)).read("hours")) == bag([(0, 7, 3)])
 
 
-def test_rows_that_land_out_of_order_stop_the_job(spark, tmp_path):
-    site = Site(spark, tmp_path, sensor_levels.level_jump_alerts)
+def test_rows_that_land_out_of_order_are_set_aside(spark, tmp_path):
+    site = Site(spark, tmp_path, sensor_levels.running_level_sums)
     site.deliver(one_sensor(1, first_seq=5))
-    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
-        site.deliver(one_sensor(1, first_seq=4))
+    job = site.deliver(one_sensor(1, first_seq=4) + one_sensor(1, first_seq=6))
+    assert bag(job.read("sums"), "seq") == bag([(5,), (6,)])
+    assert bag(job.read("out_of_order"), "seq") == bag([(4,)])
+
+
+def test_a_backlog_can_be_worked_off_in_portions(spark, tmp_path):
+    limited = spark.newSession()
+    limited.conf.set(MAX_FILES, 1)
+    site = Site(limited, tmp_path, text.merge_feeds, "number_lines", feeds="a,b")
+    job = site.land([(1, "a", "1")]).deliver([(2, "b", "1")])
+    assert bag(job.read("merged"), "seq") == bag([(1,), (2,)])
+    assert len((job.output / "merged").names()) == 2
 
 
 def test_an_ended_job_can_be_finished_again_but_not_restarted(spark, tmp_path):
@@ -83,9 +94,7 @@ def test_new_state_cannot_take_over_an_old_output(spark, tmp_path):
         sensor_windows.window_counts(spark, landing, old.output.path, fresh_state).drain()
 
 
-def test_sliding_windows_do_not_depend_on_batch_cuts(spark, tmp_path, monkeypatch):
-    # The middle batch is small enough to be stamped, and the other two are not.
-    monkeypatch.setattr("tidewatch.operators.watermarks.MAX_STAMPED_ROWS", 30)
+def test_sliding_windows_do_not_depend_on_batch_cuts(spark, tmp_path):
     site = Site(spark, tmp_path, sensor_windows.window_counts, size=6, slide=3, delay=2)
     job = site.run(pieces(with_clock(ROWS), 70, 95))
     assert bag(job.read("counts")) == bag(models.window_counts(ROWS, 6, 3, delay=2))

@@ -20,6 +20,7 @@ from tidewatch.jobs import (
     sensor_windows,
     shop_logs,
     text,
+    topics,
     traffic,
 )
 from tidewatch.session import build_session
@@ -63,10 +64,12 @@ COMMANDS = (
     text.word_count_trace,
     text.keep_even_numbers,
     text.sum_by_parity,
+    text.running_parity_sums,
     text.merge_feeds,
     text.switch_lines,
     shop_logs.ingest_logs,
     shop_logs.trace_unique_visitors,
+    shop_logs.follow_unique_visitors,
     shop_logs.reconcile_logs,
     traffic.live_channel_counts,
     traffic.live_hourly_traffic,
@@ -78,8 +81,9 @@ COMMANDS = (
     sensor_io.ingest_sensor_lines,
     sensor_io.continuous_query,
     sensor_io.query_csv_files,
-    sensor_io.ingest_json_topic,
-    sensor_io.relay_csv_topic,
+    topics.ingest_json_topic,
+    topics.insert_into_topic,
+    topics.archive_topic,
     sensor_io.publish_json,
     sensor_io.publish_json_stream,
     sensor_io.export_delimited,
@@ -88,6 +92,7 @@ COMMANDS = (
     sensor_io.load_daily_table,
     sensor_levels.running_level_sums,
     sensor_levels.running_level_means,
+    sensor_levels.running_reduction,
     sensor_levels.running_level_peaks,
     sensor_levels.running_top_levels,
     sensor_levels.level_sum_changelog,
@@ -97,12 +102,15 @@ COMMANDS = (
     sensor_windows.window_counts,
     sensor_windows.periodic_window_counts,
     sensor_windows.window_counts_with_lateness,
+    sensor_windows.window_firings,
+    sensor_windows.filter_resends,
     sensor_windows.session_counts,
     sensor_windows.event_time_markers,
     sensor_windows.trailing_level_totals,
     sensor_windows.store_live_counts,
     sensor_windows.repair_counts,
     sensor_clock.rising_level_alarms,
+    sensor_clock.sensor_outages,
     sensor_clock.live_sensor_clock,
     sensor_clock.live_line_counts,
 )

@@ -78,14 +78,20 @@ class Folder:
             _made_by_this_process.add(target.path)
 
     @contextmanager
-    def staged(self) -> Iterator[Folder]:
-        """Yield a hidden folder to fill, which becomes this folder if the block succeeds."""
-        staging = (self.parent / f"_staging-{uuid.uuid4().hex}").create()
+    def workspace(self) -> Iterator[Folder]:
+        """Yield a new hidden folder beside this one. What is not moved out of it is dropped."""
+        draft = (self.parent / f"_staging-{uuid.uuid4().hex}").create()
         try:
-            yield staging
-            staging.move_to(self)
+            yield draft
         finally:
-            staging.discard()
+            draft.discard()
+
+    @contextmanager
+    def staged(self) -> Iterator[Folder]:
+        """Yield a hidden folder to fill, which becomes this folder if the block succeeds."""
+        with self.workspace() as draft:
+            yield draft
+            draft.move_to(self)
 
     def write_note(self, name: str, value: Any) -> None:
         """Store a small JSON value beside the data, hidden from Spark's readers. Written once."""

@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 import pickle
+import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
 from typing import Any
+from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import join_on_keys
+from tidewatch.plans.scratch import materialize
+
 STATE = "state"
 BATCHES_PER_SUMMARY = 100
+AGGREGATE_CALL = re.compile(
+    r"\{\s*(\w+)\(([^{}]+?)\)\s+FROM\s+([\w.]+)(?:\s+GROUP\s+BY\s+([^{}]+))?\s*\}", re.IGNORECASE
+)
+
+_aggregates: WeakKeyDictionary[SparkSession, dict[str, Aggregate]] = WeakKeyDictionary()
 
 
 def register_scalar(
@@ -27,9 +40,9 @@ def register_scalar(
 def register_table_function(
     spark: SparkSession, name: str, function: Callable[..., Iterable[tuple]], columns: str
 ) -> Callable[..., DataFrame]:
-    """Register a function that yields rows of ``columns``, for use in ``JOIN LATERAL``.
+    """Register a function that yields rows of ``columns``.
 
-    Spark calls it once per distinct argument and joins its rows back.
+    A plain ``JOIN LATERAL`` calls it for every row, and ``join_lateral`` once per distinct input.
     """
 
     class TableFunction:
@@ -39,6 +52,18 @@ def register_table_function(
     return spark.udtf.register(name, F.udtf(TableFunction, returnType=columns))
 
 
+def join_lateral(rows: DataFrame, name: str, *arguments: str) -> DataFrame:
+    """Join each row with what the table function ``name`` yields for its columns ``arguments``.
+
+    The function's rows are stored, so that Spark knows their size: it broadcasts them if they are
+    few, and otherwise splits the join where an argument is frequent.
+    """
+    call = f"{name}({', '.join(f'`{argument}`' for argument in arguments)})"
+    inputs = materialize(rows.select(*arguments).distinct())
+    yielded = rows.sparkSession.sql(f"SELECT * FROM {{inputs}} JOIN LATERAL {call}", inputs=inputs)
+    return join_on_keys(rows, materialize(yielded), arguments)
+
+
 @dataclass(frozen=True)
 class Aggregate:
     """An aggregate in three parts, so that only small states are shuffled, never whole groups.
@@ -59,11 +84,17 @@ class Aggregate:
 
         def summarize_groups(batches: Sequence[pa.RecordBatch]) -> pa.Table:
             table = pa.Table.from_batches(batches)
-            *keys, value = table.column_names
-            groups = table.group_by(keys, use_threads=False).aggregate([(value, "list")])
-            states = (summarize(group.values.drop_null()) for group in groups[f"{value}_list"])
+            keys = table.select(table.column_names[:-1])
+            fields = keys.flatten()
+            numbered = fields.append_column("_row", pa.array(np.arange(len(table))))
+            groups = (
+                numbered.append_column("_value", table.columns[-1])
+                .group_by(fields.column_names, use_threads=False)
+                .aggregate([("_row", "min"), ("_value", "list")])
+            )
+            states = (summarize(group.values.drop_null()) for group in groups["_value_list"])
             pickled = pa.array(map(pickle.dumps, states), pa.binary())
-            return groups.select(keys).append_column(STATE, pickled)
+            return keys.take(groups["_row_min"]).append_column(STATE, pickled)
 
         return summarize_groups
 
@@ -82,33 +113,35 @@ class Aggregate:
         )
 
 
-def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate, keys: str) -> None:
-    """Register the aggregate ``name`` for groups with the columns ``keys``, such as ``id string``.
+def register_aggregate(spark: SparkSession, name: str, aggregate: Aggregate) -> None:
+    """Register an aggregate under the ``name`` by which ``sql`` calls it."""
+    _aggregates.setdefault(spark, {})[name] = aggregate
 
-    Spark has no map-side step for Python aggregates, so the table function ``<name>_partial``
-    supplies it::
 
-        SELECT id, name(state) FROM name_partial(TABLE(SELECT id, value FROM t)) GROUP BY id
-    """
-    summarize_groups = aggregate.summarizer()
+def sql(spark: SparkSession, text: str) -> DataFrame:
+    """Run Spark SQL in which one call in braces applies a registered aggregate to any grouping::
 
-    class Partial:
-        def __init__(self) -> None:
-            self.batches: list[pa.RecordBatch] = []
+        SELECT * FROM {mean_level(vc) FROM sensor GROUP BY id, window(t, '1 hour')}
 
-        def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
-            self.batches.append(batch)
-            if len(self.batches) == BATCHES_PER_SUMMARY:
-                yield from self.terminate()
-
-        def terminate(self) -> Iterator[pa.Table]:
-            batches, self.batches = self.batches, []
-            if batches:
-                yield summarize_groups(batches)
+    The call stands for a table of the group columns and a column named after the aggregate. It is
+    no ordinary SQL function because Spark has no map-side step for Python aggregates, and would
+    send each whole group to one task.
+    """
 
-    partial = F.arrow_udtf(Partial, returnType=f"{keys}, {STATE} binary")
-    spark.udtf.register(f"{name}_partial", partial)
-    spark.udf.register(name, aggregate.final())
+    def as_view(call: re.Match) -> str:
+        name, value, source, grouping = call.groups()
+        aggregate = _aggregates.get(spark, {}).get(name)
+        if aggregate is None:
+            raise ValueError(f"no aggregate is registered as {name!r}")
+        rows = spark.sql(f"SELECT {grouping or '0 AS _all'}, {value} AS _value FROM {source}")
+        result = aggregate_by(rows, rows.columns[:-1], "_value", aggregate, name)
+        view = f"_{name}_{uuid.uuid4().hex}"
+        result.drop("_all").createTempView(view)
+        views.callback(spark.catalog.dropTempView, view)
+        return view
+
+    with ExitStack() as views:
+        return spark.sql(AGGREGATE_CALL.sub(as_view, text))
 
 
 def partial_states(

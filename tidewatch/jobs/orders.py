@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import floor_to
-from tidewatch.operators.joins import interval_join
+from tidewatch.operators.joins import interval_join, join_on_keys
 from tidewatch.operators.routing import union_all
 from tidewatch.plans.scratch import materialize
 from tidewatch.sinks.tables import KeyedTable
 from tidewatch.sources.tables import read_rows, stream_rows
-from tidewatch.streaming.distinct import first_sightings
+from tidewatch.streaming.history import PERIOD_SECONDS, History
 from tidewatch.streaming.job import MicroBatch, StreamJob
 
 PAYMENT = ["tx_id", "order_id", "order_time"]
@@ -33,18 +33,18 @@ def order_timeouts(
         clock = F.greatest(F.max("latest"), F.lit(batch.marks.get("clock")))
         batch.marks["clock"] = periods.agg(clock).first()[0]
 
-        # An order's verdict is that of its earliest creation, and a payment never goes away.
-        changed = periods.dropna(subset=["created_at"]).select("order_id", "created_at", "unpaid")
+        # Only the period of an order's earliest creation counts, and a payment never goes away.
+        earliest = periods.where(F.isnull("period")).select("order_id", "created_at")
+        changed = periods.dropna(subset=["period"]).join(earliest, earliest.columns, "semi")
+        changed = changed.select("order_id", "created_at", "unpaid")
         verdicts = batch.cache(
-            changed.unionByName(batch.state.lookup("verdicts", changed, ["order_id"]))
-            .unionByName(batch.carried("waiting", changed))
+            changed.unionByName(batch.carried("waiting", changed))
             .groupBy("order_id")
             .agg(F.min(F.struct("created_at", "unpaid")).alias("verdict"))
             .select("order_id", "verdict.*")
         )
         deadline = F.col("created_at") + limit
         overdue = F.lit(True) if batch.final else deadline <= batch.marks["clock"]
-        batch.state.upsert("verdicts", verdicts, ["order_id"])
         batch.carry("waiting", verdicts.where(F.col("unpaid") & ~overdue))
         listed = F.when(F.col("unpaid") & overdue, deadline).alias("deadline")
         report = verdicts.select("order_id", "created_at", listed)
@@ -59,10 +59,12 @@ def _periods(events: DataFrame, limit: int) -> DataFrame:
 
     A deadline falls in the period after its creation. So the last payment of one period and the
     first of the next settle the question, and state stays constant however often an order is paid.
+    Every event also touches its order's entry with a null period, which has the first creation of
+    all. So Spark's state store hands a batch all that it needs, and no history is read.
     """
     time, is_pay = F.col("event_time"), F.col("event_type") == "pay"
     own = floor_to(time, limit)
-    homes = F.when(is_pay, F.array(own, own - limit)).otherwise(F.array(own))
+    homes = F.array_distinct(F.array(F.lit(None), own, F.when(is_pay, own - limit)))
     created_at = F.min(F.when(F.col("event_type") == "create", time))
     last_pay = F.max(F.when(is_pay & (own == F.col("period")), time))
     next_pay = F.min(F.when(own > F.col("period"), time))
@@ -75,29 +77,38 @@ def _periods(events: DataFrame, limit: int) -> DataFrame:
 
 
 def reconcile_payments(
-    spark: SparkSession, orders: str, receipts: str, output: str, state: str, *, tolerance: int = 5
+    spark: SparkSession,
+    orders: str,
+    receipts: str,
+    output: str,
+    state: str,
+    *,
+    tolerance: int = 5,
+    period: int = PERIOD_SECONDS,
 ) -> StreamJob:
     """Pair each transaction's payments and receipts within ``tolerance`` seconds, in ``report``.
 
     Pairs are written as soon as both have arrived, and what stays unmatched when the input ends.
+    Earlier rows are filed by ``period``, which must not change, and a batch reads only its own.
     """
 
     def pairs(paid: DataFrame, received: DataFrame) -> DataFrame:
         times = ("order_time", "receipt_time")
         return interval_join(paid, received, ["tx_id"], *times, -tolerance, tolerance)
 
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.dropna(subset=columns[-1]).select(*columns) for columns in (PAYMENT, RECEIPT)]
+
     def step(batch: MicroBatch) -> None:
-        paid = batch.rows.dropna(subset=["order_time"]).select(*PAYMENT).distinct()
-        received = batch.rows.dropna(subset=["receipt_time"]).select(*RECEIPT).distinct()
+        history = History(batch, "seen", F.coalesce("order_time", "receipt_time"), period)
+        rows = batch.rows.select(*PAYMENT, *RECEIPT[1:])
         if batch.final:
-            paid = batch.state.lookup("payments", paid, [])
-            received = batch.state.lookup("receipts", received, [])
-            report = _unmatched(paid, received, tolerance)
+            report = _unmatched(*sides(history.everything(rows)), tolerance)
         else:
-            paid = first_sightings(batch, "payments", paid, PAYMENT)
-            received = first_sightings(batch, "receipts", received, RECEIPT)
-            paid_before = batch.state.lookup("payments", paid, ["tx_id"], among=received)
-            received_before = batch.state.lookup("receipts", received, ["tx_id"], among=paid)
+            known = history.near(rows, tolerance)
+            new = batch.cache(join_on_keys(rows.distinct(), known, rows.columns, "left_anti"))
+            history.add(new)
+            (paid, received), (paid_before, received_before) = sides(new), sides(known)
             found = [pairs(paid, received.union(received_before)), pairs(paid_before, received)]
             report = union_all(found).withColumn("status", F.lit("matched"))
         batch.output.append("report", report.select(*REPORT))

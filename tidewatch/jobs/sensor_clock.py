@@ -17,6 +17,7 @@ from tidewatch.streaming.clock import (
     fire_markers,
     fire_rising_alarms,
     on_wall_clock,
+    track_silences,
 )
 from tidewatch.streaming.job import MicroBatch, StreamJob
 
@@ -39,6 +40,22 @@ def rising_level_alarms(
     return StreamJob(stream_readings(spark, landing), step, output, state, waits=True)
 
 
+def sensor_outages(
+    spark: SparkSession, landing: str, output: str, state: str, *, seconds: int = 60
+) -> StreamJob:
+    """Keep the table ``outages`` of sensors that were silent for ``seconds`` of recorded time.
+
+    An outage is stored as soon as other readings move the clock that far, and is closed when its
+    sensor returns.
+    """
+
+    def step(batch: MicroBatch) -> None:
+        named = advance_clock(batch).where(F.col("id").isNotNull())
+        batch.output.upsert("outages", track_silences(batch, named, SENSOR, seconds), ["last_seq"])
+
+    return StreamJob(stream_readings(spark, landing), step, output, state)
+
+
 def live_sensor_clock(
     spark: SparkSession, landing: str, output: str, state: str, *, seconds: int = 5
 ) -> StreamJob:

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.records import (
-    decode_csv,
-    decode_json,
-    decode_plain,
-    encode_csv,
-    encode_json,
-    invalid,
-    valid,
-)
+from tidewatch.functions import user
+from tidewatch.functions.records import decode_plain, encode_csv, encode_json, invalid, valid
 from tidewatch.functions.times import utc_date
 from tidewatch.operators.routing import deal_in_turn, shard_by
 from tidewatch.schemas import READING, TABLES
@@ -23,7 +18,6 @@ from tidewatch.sources.files import CsvTable, number_lines, read_lines, with_spl
 from tidewatch.sources.readings import ARRIVAL, READING_COLUMNS, stream_readings
 from tidewatch.sources.tables import read_rows, stream_rows
 from tidewatch.sources.topics import Topic
-from tidewatch.streaming.distinct import MESSAGE_KEY, first_deliveries
 from tidewatch.streaming.job import MicroBatch, StreamJob, appending
 from tidewatch.streaming.ordered import check_arrivals
 
@@ -70,62 +64,20 @@ def query_csv_files(
     sql: str,
     view: str = "sensor",
     separator: str = ",",
+    time_column: str | None = "ts",
+    aggregates: str = "",
 ) -> DataFrame:
-    """Name ``id,ts,vc`` CSV files ``view``; write the ``result`` of ``sql`` and ``quarantine``."""
-    table = CsvTable(source, READING, separator)
-    table.register(spark, view)
-    save(table.rejects(spark), f"{output}/quarantine")
-    return save(spark.sql(sql), f"{output}/result")
-
-
-def ingest_json_topic(
-    spark: SparkSession,
-    broker: str,
-    output: str,
-    state: str,
-    *,
-    topic: str = "sensor",
-    group: str | None = None,
-    start: str = "earliest",
-) -> StreamJob:
-    """Append each JSON message once: to ``readings`` if it is valid, else to ``quarantine``."""
-
-    def step(batch: MicroBatch) -> None:
-        decoded = batch.cache(decode_json(first_deliveries(batch, batch.rows), "payload", READING))
-        batch.output.append("readings", valid(decoded).drop("payload"))
-        batch.output.append("quarantine", invalid(decoded, *MESSAGE_KEY, "payload"))
-
-    return StreamJob(Topic(topic, broker, group, start).consume(spark), step, output, state)
+    """Name ``id,ts,vc`` CSV files ``view``; write the ``result`` of ``sql`` and ``quarantine``.
 
-
-def relay_csv_topic(
-    spark: SparkSession,
-    broker: str,
-    output: str,
-    state: str,
-    *,
-    where: str,
-    source_topic: str = "topic_source_sensor",
-    sink_topic: str = "topic_sink_sensor",
-    sink_broker: str | None = None,
-    group: str | None = None,
-    start: str = "earliest",
-) -> StreamJob:
-    """Copy the CSV readings that meet the SQL condition ``where`` from one topic to another.
-
-    A message keeps its partition, and its key names its source offset. Without a ``sink_broker``
-    the sink topic is a folder under ``output``, next to ``quarantine``.
+    Unless ``time_column`` is empty the view has the event time ``t``, and only rows that have one.
+    ``aggregates`` lists the user's own as ``name=module:object``, separated by commas.
     """
-    sink = Topic(sink_topic, sink_broker or output)
-
-    def step(batch: MicroBatch) -> None:
-        decoded = batch.cache(decode_csv(first_deliveries(batch, batch.rows), "payload", READING))
-        batch.output.append("quarantine", invalid(decoded, *MESSAGE_KEY, "payload"))
-        key, payload = F.concat_ws(":", *MESSAGE_KEY), encode_csv(READING.names)
-        messages = valid(decoded).where(where).withColumns({"key": key, "payload": payload})
-        sink.publish(messages, batch.name)
-
-    return StreamJob(Topic(source_topic, broker, group, start).consume(spark), step, output, state)
+    table = CsvTable(source, READING, separator, time_column=time_column or None)
+    table.register(spark, view)
+    for name, _, home in (entry.partition("=") for entry in aggregates.split(",") if entry):
+        user.register_aggregate(spark, name, pkgutil.resolve_name(home))
+    save(table.rejects(spark), f"{output}/quarantine")
+    return save(user.sql(spark, sql), f"{output}/result")
 
 
 def publish_json(
@@ -172,9 +124,9 @@ def publish_json_stream(
 def export_delimited(
     spark: SparkSession, source: str, output: str, *, delimiter: str = "|"
 ) -> DataFrame:
-    """Export all readings as delimited text files without a header, and return their lines."""
+    """Export all readings as delimited text files without a header, and return the records."""
     lines = _stored(spark, source).select(encode_csv(READING.names, delimiter).alias("line"))
-    return save(lines, output, file_format="text")
+    return save(lines, output, file_format="records")
 
 
 def split_by_level(spark: SparkSession, source: str, output: str, *, above: int = 5) -> DataFrame:

@@ -36,6 +36,14 @@ def describe_means(folded: DataFrame) -> DataFrame:
     return folded.select("seq", "id", "n", (F.col("vc_sum") / F.col("n")).alias("mean_vc"))
 
 
+def reducing_folds() -> dict[str, Fold]:
+    return {"first": lowest(F.struct("seq", "ts")), "vc_sum": total("vc")}
+
+
+def describe_reduction(folded: DataFrame) -> DataFrame:
+    return folded.select("seq", "id", F.col("first.ts").alias("first_ts"), "vc_sum")
+
+
 def peak_folds() -> dict[str, Fold]:
     """A sensor's first reading, and the first and the latest one at its highest level so far."""
     return {
@@ -75,6 +83,16 @@ def running_level_means(spark: SparkSession, landing: str, output: str, state: s
     return _tracing(levels(stream_readings(spark, landing)), trace, "means", output, state)
 
 
+def running_reduction(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
+    """Append every reading to ``reduced``, with its sensor's first time and level sum so far."""
+
+    def trace(batch: MicroBatch) -> DataFrame:
+        folded = continue_running(batch, batch.rows, SENSOR, ARRIVAL, reducing_folds())
+        return describe_reduction(folded)
+
+    return _tracing(levels(stream_readings(spark, landing), "ts"), trace, "reduced", output, state)
+
+
 def running_level_peaks(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
     """Append every reading to ``peaks``, with its sensor's highest level so far."""
 

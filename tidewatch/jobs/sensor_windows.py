@@ -7,32 +7,42 @@ The streaming ones read Parquet files with the columns of ``sensor_readings``, w
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import join_on_keys
 from tidewatch.operators.neighbours import trailing_totals
 from tidewatch.operators.running import highest, tally
 from tidewatch.operators.timers import DUE
-from tidewatch.operators.watermarks import Watermarked
+from tidewatch.operators.watermarks import WATERMARK, Watermarked
 from tidewatch.operators.windows import START, Windows, place
 from tidewatch.patterns import Pattern
 from tidewatch.plans.scratch import materialize
 from tidewatch.sinks.files import save
 from tidewatch.sinks.tables import KeyedTable
-from tidewatch.sources.readings import EVENT_ORDER, SENSOR, events, stream_readings, timed
+from tidewatch.sources.readings import (
+    EVENT_ORDER,
+    READING_COLUMNS,
+    SENSOR,
+    events,
+    stream_readings,
+    timed,
+)
 from tidewatch.sources.tables import read_rows
 from tidewatch.streaming.event_time import (
     advance_watermark,
     close_sessions,
+    fire_counts,
     fire_timers,
     fire_windows,
     in_event_order,
+    place_periodically,
 )
 from tidewatch.streaming.job import MicroBatch, StreamJob
 from tidewatch.streaming.ordered import continue_looking_back
 from tidewatch.streaming.patterns import new_matches
-from tidewatch.streaming.periodic import PeriodicWindowCounts
 
 WINDOW = ["id", START]
 
@@ -66,9 +76,66 @@ def periodic_window_counts(
     slide: int = 3,
     delay: int = 3,
 ) -> StreamJob:
-    """Like ``window_counts`` under Spark's own watermark, which may accept some late readings."""
-    readings = timed(stream_readings(spark, landing))
-    return PeriodicWindowCounts(readings, SENSOR, "ts", Windows(size, slide), delay, output, state)
+    """Like ``window_counts``, but the watermark moves once per batch and so accepts more."""
+
+    def step(batch: MicroBatch) -> None:
+        in_time = place_periodically(batch, "ts", delay, Windows(size, slide))
+        batch.output.append("counts", fire_windows(batch, in_time, SENSOR, {"n": tally()}))
+
+    return StreamJob(timed(stream_readings(spark, landing)), step, output, state, waits=True)
+
+
+def window_firings(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    state: str,
+    *,
+    size: int = 5,
+    delay: int = 3,
+    lateness: int = 3,
+) -> StreamJob:
+    """Append each window's count to ``firings`` on time, and again for every late reading."""
+
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        firings = fire_counts(batch, readings, SENSOR, Windows(size), lateness)
+        batch.output.append("firings", firings)
+
+    return _under_watermark(timed(stream_readings(spark, landing)), delay, step, output, state)
+
+
+def filter_resends(
+    spark: SparkSession, landing: str, output: str, state: str, *, span: int = 3600
+) -> StreamJob:
+    """Append readings to ``readings``, or to ``repeats`` if an equal one came before.
+
+    Only ``span`` of event time is remembered. A reading from before that, or without a sensor or a
+    time, is passed on with the status ``unchecked``.
+    """
+    same = ["id", "ts", "vc"]
+
+    def step(batch: MicroBatch, readings: Watermarked) -> None:
+        flagged = replace(readings, rows=events(readings.rows)).flagged("ts", {"forgotten": 1})
+        flagged = batch.cache(flagged)
+        checkable = F.col("id").isNotNull() & ~F.col("forgotten")
+        seen = flagged.where(checkable).select(*same, F.col("seq").alias("first_seq"))
+        firsts = seen.union(batch.carried("firsts", seen)).groupBy(*same)
+        firsts = batch.cache(firsts.agg(F.min("first_seq").alias("first_seq")))
+        batch.carry("firsts", firsts.where(F.col("ts") >= F.lit(batch.marks[WATERMARK])))
+
+        first_seq = F.nullif(F.col("first_seq"), F.col("seq"))
+        status = F.when(first_seq.isNull(), "first").otherwise("repeat")
+        checked = join_on_keys(flagged.where(checkable), firsts, same)
+        checked = checked.drop("forgotten").withColumns({"status": status, "first_seq": first_seq})
+        timeless = readings.rows.where(F.isnull("ts"))
+        unchecked = flagged.where(~checkable).drop("forgotten").union(timeless)
+        unchecked = unchecked.withColumn("status", F.lit("unchecked"))
+        judged = batch.cache(unchecked.unionByName(checked, allowMissingColumns=True))
+        batch.output.append("readings", judged.where("status != 'repeat'"))
+        batch.output.append("repeats", judged.where("status = 'repeat'"))
+
+    source = stream_readings(spark, landing).select(*READING_COLUMNS)
+    return _under_watermark(source, span, step, output, state)
 
 
 def window_counts_with_lateness(
@@ -113,7 +180,7 @@ def event_time_markers(
 
     def step(batch: MicroBatch, readings: Watermarked) -> None:
         batch.output.append("readings", readings.audited())
-        fired = fire_timers(batch, batch.rows, SENSOR, F.col("ts") + wait)
+        fired = fire_timers(batch, readings, SENSOR, wait)
         batch.output.append("markers", fired.select("seq", "id", F.col(DUE).alias("ts")))
 
     return _under_watermark(timed(stream_readings(spark, landing)), delay, step, output, state)

@@ -15,7 +15,10 @@ from tidewatch.operators.running import running_distinct
 from tidewatch.plans.scratch import materialize
 from tidewatch.schemas import SHOP_LOGS
 from tidewatch.sinks.files import save
-from tidewatch.sources.files import read_log
+from tidewatch.sources.files import number_lines, read_lines, read_log, with_split
+from tidewatch.sources.tables import stream_rows
+from tidewatch.streaming.job import MicroBatch, StreamJob
+from tidewatch.streaming.ordered import check_arrivals
 
 LINE_COLUMNS = ("seq", "log_name", "line")
 
@@ -52,6 +55,41 @@ def trace_unique_visitors(
     return save(counted, f"{output}/visitors")
 
 
+def follow_unique_visitors(
+    spark: SparkSession, landing: str, output: str, state: str, *, file_format: str = "text"
+) -> StreamJob:
+    """``trace_unique_visitors`` as log lines land: append to ``visitors``, or to ``quarantine``.
+
+    Spark's state store keeps one entry per visitor, combined on the map side, and adds to each
+    batch a row without a line for every visitor who is new in it.
+    """
+    is_text, is_view = file_format == "text", F.col("behavior") == "pv"
+
+    def step(batch: MicroBatch) -> None:
+        rows, is_line = batch.cache(batch.rows), F.col("line").isNotNull()
+        line_count, newcomer_count = rows.agg(F.count_if(is_line), F.count_if(~is_line)).first()
+        earlier_lines, known = batch.marks.get("lines", 0), batch.marks.get("visitors", 0)
+        batch.marks.update(lines=earlier_lines + line_count, visitors=known + newcomer_count)
+        lines, newcomers = rows.where(is_line), rows.where(~is_line).select("user_id")
+        batch.rows = number_lines(lines, earlier_lines) if is_text else lines
+        check_arrivals(batch, ["seq"])
+        batch.output.append("quarantine", invalid(batch.rows, "seq", "line"))
+        views = batch.rows.where(is_view).select("seq", "user_id")
+        counted = running_distinct(views, "seq", "user_id", "visitors", among=newcomers)
+        batch.output.append("visitors", counted.withColumn("visitors", F.col("visitors") + known))
+
+    if is_text:
+        lines = with_split(read_lines(spark, landing, streaming=True))
+    else:
+        lines = stream_rows(spark, landing, "shop_log_lines").where("log_name = 'behavior'")
+    log = decode_plain(lines, "line", SHOP_LOGS["behavior"])
+    sightings = log.where(is_view).withColumn("batch", F.now()).groupBy("user_id")
+    is_new = (F.min("batch") == F.max("batch")).alias("is_new")
+    newcomers = sightings.agg(is_new).where("is_new").select("user_id")
+    both = log.unionByName(newcomers, allowMissingColumns=True)
+    return StreamJob(both, step, output, state, mode="update")
+
+
 def reconcile_logs(
     spark: SparkSession, orders: str, receipts: str, output: str, *, file_format: str = "text"
 ) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.records import REASON, invalid, valid
@@ -13,8 +15,9 @@ from tidewatch.operators.running import running, tally, total
 from tidewatch.sinks.files import save
 from tidewatch.sources.files import read_lines, read_log
 from tidewatch.sources.tables import stream_rows
+from tidewatch.streaming.history import History
 from tidewatch.streaming.job import MicroBatch, StreamJob, appending, upserting
-from tidewatch.streaming.ordered import check_arrivals, continue_running
+from tidewatch.streaming.ordered import check_arrivals, continue_running, raise_marks
 
 BRANCH_BY_COMMAND = {"1": 1, "2": 2}
 DEFAULT_BRANCH = 3
@@ -49,13 +52,15 @@ def word_count_trace(spark: SparkSession, landing: str, output: str, state: str)
     return StreamJob(lines, step, output, state)
 
 
+def parse_numbers(lines: DataFrame) -> DataFrame:
+    """Add the 32-bit integer ``n`` that a line holds, or the reason why there is none."""
+    numbers = lines.select("seq", "line", parse_integer(F.col("line")).alias("n"))
+    return numbers.withColumn(REASON, F.when(F.col("n").isNull(), "no 32-bit integer"))
+
+
 def load_numbers(spark: SparkSession, source: str, output: str, file_format: str) -> DataFrame:
     """The lines that hold a 32-bit integer ``n``. The others are written to ``quarantine``."""
-    checked = (
-        read_log(spark, source, file_format)
-        .select("seq", "line", parse_integer(F.col("line")).alias("n"))
-        .withColumn(REASON, F.when(F.col("n").isNull(), "no 32-bit integer"))
-    )
+    checked = parse_numbers(read_log(spark, source, file_format))
     save(invalid(checked, "seq", "line"), f"{output}/quarantine")
     return valid(checked)
 
@@ -72,11 +77,39 @@ def sum_by_parity(
     spark: SparkSession, source: str, output: str, *, file_format: str = "text"
 ) -> DataFrame:
     """Write running sums to ``totals``, kept apart by each number's signed remainder by two."""
-    numbers = load_numbers(spark, source, output, file_format)
-    keyed = numbers.select("seq", "n", (F.col("n") % 2).alias("parity"))
+    keyed = _with_parity(load_numbers(spark, source, output, file_format))
     return save(running(keyed, ["parity"], ["seq"], {"total": total("n")}), f"{output}/totals")
 
 
+def running_parity_sums(spark: SparkSession, landing: str, output: str, state: str) -> StreamJob:
+    """``sum_by_parity`` as lines land: append to ``totals``, or to ``quarantine``."""
+
+    def step(batch: MicroBatch) -> None:
+        check_arrivals(batch, ["seq"])
+        checked = batch.cache(parse_numbers(batch.rows))
+        batch.output.append("quarantine", invalid(checked, "seq", "line"))
+        keyed, sums = _with_parity(valid(checked)), {"total": total("n")}
+        batch.output.append("totals", continue_running(batch, keyed, ["parity"], ["seq"], sums))
+
+    return StreamJob(stream_rows(spark, landing, "number_lines"), step, output, state)
+
+
+def connected(lines: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """The feeds of a table or stream in one output, each with the ``result`` of its own rule."""
+    return union_all(
+        lines.where(F.col("feed") == feed).select("seq", "feed", rule.alias("result"))
+        for feed, rule in rules.items()
+    )
+
+
+def connect_feeds(
+    spark: SparkSession, landing: str, output: str, state: str, *, rules: Mapping[str, Column]
+) -> StreamJob:
+    """Append the lines of several feeds to ``results``, each transformed by its feed's rule."""
+    results = connected(stream_rows(spark, landing, "text_lines"), rules)
+    return appending(results, "results", output, state)
+
+
 def merge_feeds(
     spark: SparkSession, landing: str, output: str, state: str, *, feeds: str = "a,b,c"
 ) -> StreamJob:
@@ -95,24 +128,39 @@ def merge_feeds(
 def switch_lines(
     spark: SparkSession, lines: str, commands: str, output: str, state: str
 ) -> StreamJob:
-    """Append each line's branch to ``routed``, as the command in force at its arrival says.
+    """Keep the table ``routed`` of each line's branch, as the command in force at its time says.
 
-    A command must land no later than the lines it steers. Earlier commands are kept, so lines that
-    lag behind are still routed as of their own time.
+    Lines and commands may land in any order. A command that lands after lines it steers has those
+    routed again, for which only the periods up to the next command are read.
     """
+    second = F.unix_seconds("proc_time")
 
     def step(batch: MicroBatch) -> None:
-        is_command = F.col("command_seq").isNotNull()
+        history, is_command = History(batch, "lines", second), F.col("command_seq").isNotNull()
         new = batch.rows.where(is_command).select("proc_time", "command_seq", "command")
         known = batch.cache(new.unionByName(batch.carried("commands", new)))
         batch.carry("commands", known)
-        arrivals = batch.rows.where(~is_command).select("seq", "line", "proc_time")
-        steered = with_control(arrivals, known, "proc_time", ["command_seq", "command"])
+        unrouted = batch.rows.where(~is_command).select("seq", "line", "proc_time")
+        history.add(unrouted)
+
+        routed_until, commanded = batch.marks.get("routed_until"), F.when(is_command, second)
+        peaks = {"routed_until": F.when(~is_command, second)}
+        first, last = raise_marks(batch, peaks, F.min(commanded), F.max(commanded))
+        if None not in (first, routed_until) and first <= routed_until:
+            next_command = F.min(F.when(second > last, second))
+            [until] = known.agg(F.least(next_command, F.lit(routed_until))).first()
+            unrouted = unrouted.union(history.between(first, until, unrouted))
+
+        steered = with_control(unrouted, known, "proc_time", ["command_seq", "command"])
         branches = [F.when(F.col("command") == text, to) for text, to in BRANCH_BY_COMMAND.items()]
         branch = F.coalesce(*branches, F.lit(DEFAULT_BRANCH)).alias("branch")
-        batch.output.append("routed", steered.select("seq", "command_seq", branch, "line"))
+        batch.output.upsert("routed", steered.select("seq", "command_seq", branch, "line"), ["seq"])
 
     control = stream_rows(spark, commands, "switch_commands")
     control = control.withColumnRenamed("seq", "command_seq")
     both = stream_rows(spark, lines, "text_lines").unionByName(control, allowMissingColumns=True)
     return StreamJob(both, step, output, state)
+
+
+def _with_parity(numbers: DataFrame) -> DataFrame:
+    return numbers.select("seq", "n", (F.col("n") % 2).alias("parity"))

@@ -111,13 +111,17 @@ def running_top(
     )
 
 
-def running_distinct(rows: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add ``name``: the exact number of distinct non-null values so far, over all rows.
+def running_distinct(
+    rows: DataFrame, order: str, value: str, name: str, *, among: DataFrame | None = None
+) -> DataFrame:
+    """Add ``name``: the exact number of distinct non-null values so far, or of those in ``among``.
 
-    A marker goes in front of each value's first row and the markers are counted, which spares a
-    join on ``value`` and with it any trouble from a frequent one.
+    A marker goes in front of each value's first row and the markers are counted, which spares
+    joining the rows on ``value`` and with it any trouble from a frequent one.
     """
     firsts = rows.where(F.col(value).isNotNull()).groupBy(value).agg(F.min(order).alias(order))
+    if among is not None:
+        firsts = firsts.join(among, value)
     line = rows.withColumn("_is_row", F.lit(True)).unionByName(
         firsts.select(order, F.lit(False).alias("_is_row")), allowMissingColumns=True
     )

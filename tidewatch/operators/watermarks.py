@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import LONG_MAX, earlier_by
 from tidewatch.operators.running import highest, lowest, running
 from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import Slices
 
 WATERMARK = "watermark"
-MAX_STAMPED_ROWS = 1_000_000
 MAX_BROADCAST_INSTANTS = 1_000_000
 
 Derivation = Callable[[DataFrame], DataFrame]
@@ -34,6 +33,7 @@ class Watermarked:
     """Rows under a watermark: the greatest ``time`` among all earlier arrivals, minus ``delay``.
 
     The first row meets no watermark, unless ``start`` gives the one that earlier input reached.
+    ``is_empty`` says that there are known to be no rows, which spares looking at them.
     """
 
     rows: DataFrame
@@ -41,22 +41,19 @@ class Watermarked:
     delay: int
     arrival: str = "seq"
     start: int | None = None
-
-    @cached_property
-    def _slices(self) -> Slices:
-        return Slices.plan(self.rows, [], [self.arrival])
+    is_empty: bool = False
 
     def stamped(self) -> DataFrame:
         """The rows with the ``watermark`` that each met. This shuffles all of them."""
         newest = {WATERMARK: highest(self.time).before()}
-        rows = running(self.rows, [], [self.arrival], newest, slices=self._slices)
-        watermark = F.greatest(F.col(WATERMARK) - self.delay, F.lit(self.start))
+        rows = running(self.rows, [], [self.arrival], newest)
+        watermark = F.greatest(earlier_by(F.col(WATERMARK), self.delay), F.lit(self.start))
         return rows.withColumn(WATERMARK, watermark)
 
     def audited(self) -> DataFrame:
         """``stamped``, with each row's ``disorder`` and whether it lay ``behind`` its watermark."""
-        lag = F.col(WATERMARK) - F.col(self.time)
-        disorder = F.greatest(lag + self.delay, F.lit(0))
+        lag = F.col(WATERMARK).cast("decimal(20)") - F.col(self.time)
+        disorder = F.least(F.greatest(lag + self.delay, F.lit(0)), F.lit(LONG_MAX)).cast("long")
         return self.stamped().withColumns({"disorder": disorder, "behind": _holds(lag > 0)})
 
     def without_late(self) -> DataFrame:
@@ -70,15 +67,14 @@ class Watermarked:
 
         ``derive`` computes the column ``instant`` from the event time alone, as windows do their
         ends. The watermark passes each instant at one known arrival, so a row only has to be
-        compared with that and need not be shuffled. A small table is quicker to stamp.
+        compared with that and need not be shuffled.
         """
-        if self._slices.size <= MAX_STAMPED_ROWS:
-            flags = {name: has_reached(F.col(instant) + margin) for name, margin in margins.items()}
-            return derive(self.stamped()).withColumns(flags).drop(WATERMARK)
+        if self.is_empty:
+            return derive(self.rows).withColumns(dict.fromkeys(margins, F.lit(False)))
         passages = self.passages(instant, margins, derive)
         flags = {
             name: _holds(F.col(name) < F.col(self.arrival))
-            | _holds(F.col(instant) + margin <= F.lit(self.start))
+            | _holds(F.try_add(instant, F.lit(margin)) <= F.lit(self.start))
             for name, margin in margins.items()
         }
         rows = derive(self.rows)
@@ -93,12 +89,13 @@ class Watermarked:
         is marked for broadcast; otherwise it is stored and joined like any other table.
         """
         firsts = materialize(self.rows.groupBy(self.time).agg(F.min(self.arrival).alias("_first")))
-        offers = firsts.select((F.col(self.time) - self.delay).alias("_at"), "_first")
+        offers = firsts.select(earlier_by(F.col(self.time), self.delay).alias("_at"), "_first")
         questions = (
             derive(firsts.select(self.time))
             .select(instant)
             .withColumn("_margin", F.explode(F.lit(sorted(set(margins.values())))))
-            .withColumn("_at", F.col(instant) + F.col("_margin"))
+            .withColumn("_at", F.try_add(instant, "_margin"))
+            .dropna(subset=["_at"])
         )
         line = offers.unionByName(questions, allowMissingColumns=True)
         line = line.withColumn("_offers", F.isnull("_margin"))

@@ -20,6 +20,7 @@ from tidewatch.operators.watermarks import Watermarked
 from tidewatch.plans.scratch import materialize
 
 START, END = "window_start", "window_end"
+WINDOWS_PER_ERA = 64
 
 
 @dataclass(frozen=True)
@@ -62,16 +63,12 @@ def aggregate_windows(
 def count_by_clock(rows: DataFrame, keys: Sequence[str], clock: str, windows: Windows) -> DataFrame:
     """Count rows as ``n`` per key and window, in seconds, of the timestamp column ``clock``."""
     return (
-        rows.groupBy(*keys, clock_window(clock, windows))
+        rows.groupBy(*keys, F.window(clock, f"{windows.size} seconds", f"{windows.step} seconds"))
         .agg(F.count("*").alias("n"))
         .select(*keys, F.col("window.start").alias(START), F.col("window.end").alias(END), "n")
     )
 
 
-def clock_window(clock: str, windows: Windows) -> Column:
-    return F.window(clock, f"{windows.size} seconds", f"{windows.step} seconds")
-
-
 def count_firings(
     timed: Watermarked, keys: Sequence[str], windows: Windows, lateness: int
 ) -> DataFrame:
@@ -121,7 +118,8 @@ def most_frequent(rows: DataFrame, item: str, time: str, windows: Windows, count
     Rows are first counted per pane, the stretch that overlapping windows share, which leaves even
     the hottest item one row per pane. The last place of any one pane is a bar that the leaders of
     its windows all reach. An item that misses it even with all its nearby panes cannot be one, so
-    the long tail is never summed per window, and the result is still exact.
+    the long tail is never summed per window, and the result is still exact. Nearby panes are found
+    within overlapping eras, so no task gets an item's whole history.
     """
     ranking = [F.desc("n"), F.asc(item)]
     pane = floor_to(F.col(time), gcd(windows.size, windows.step)).alias("_pane")
@@ -129,9 +127,15 @@ def most_frequent(rows: DataFrame, item: str, time: str, windows: Windows, count
 
     last_places = top_rows(panes, ["_pane"], ranking, count, "place").where(F.col("place") == count)
     bars = windows.assign(last_places, "_pane").groupBy(START).agg(F.max("n").alias("_bar"))
-    around = Window.partitionBy(item).orderBy("_pane").rangeBetween(-windows.size, windows.size)
+    era = windows.size * WINDOWS_PER_ERA
+    eras = F.array(*(floor_to(F.col("_pane") - back, era) for back in (0, windows.size - 1)))
+    in_era = Window.partitionBy(item, "_era").orderBy("_pane")
+    panes = panes.withColumn("_era", F.explode(F.array_distinct(eras))).withColumn(
+        "_nearby", F.sum("n").over(in_era.rangeBetween(-windows.size, windows.size))
+    )
     counts = (
-        windows.assign(panes.withColumn("_nearby", F.sum("n").over(around)), "_pane")
+        windows.assign(panes, "_pane")
+        .where(floor_to(F.col(START), era) == F.col("_era"))
         .join(materialize(bars), START, "left")
         .where(F.isnull("_bar") | (F.col("_nearby") >= F.col("_bar")))
         .groupBy(START, END, item)

@@ -13,9 +13,9 @@ from tidewatch.operators.windows import END, Windows, count_by_clock
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.queries import sql_parts
 from tidewatch.sources.readings import SENSOR, levels, read_readings
-from tidewatch.sources.tables import table_as_landing
-from tidewatch.streaming.clock import CLOCK, CLOCK_ORDER, run_in_silence
-from tidewatch.streaming.replay import Feed, cut_in_order, replay
+from tidewatch.sources.tables import read_table
+from tidewatch.streaming.clock import CLOCK, CLOCK_ORDER
+from tidewatch.streaming.replay import Feed, cut_in_order, play_live, replay
 
 SECONDS = 5
 
@@ -78,24 +78,41 @@ def rising_level_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_level_alarms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``rising_level_alarms`` as the side output of a stream."""
-    readings = read_readings(spark, data_dir)
-    feed = Feed(readings, cut_in_order(readings, F.unix_micros(CLOCK)))
+    feed = _by_clock(spark, data_dir)
     return replay(jobs.rising_level_alarms, [feed], seconds=SECONDS).read("alarms")
 
 
+OUTAGES_SQL = """
+    SELECT id, seq AS last_seq, make_timestamp(due) AS opened_at, make_timestamp(back) AS closed_at
+    FROM (
+        SELECT id, seq, epoch_us(proc_time) + 60000000 AS due,
+               epoch_us(lead(proc_time) OVER (PARTITION BY id ORDER BY proc_time, seq)) AS back,
+               epoch_us(max(proc_time) OVER ()) AS clock
+        FROM sensor_readings)
+    WHERE id IS NOT NULL AND due <= coalesce(back, clock)"""
+
+
+def sensor_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a sensor was silent for a minute, and when it came back."""
+    return replay(jobs.sensor_outages, [_by_clock(spark, data_dir)], seconds=60).read("outages")
+
+
 def live_clock_timers_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the wall-clock jobs fire in the silence after all readings and lines have arrived.
+    """What the wall-clock jobs fire while readings and lines land, and in the silence after them.
 
-    No flush takes place: every row here was fired by the passing of real time. Line windows last
-    four seconds instead of their usual hundred, so that they end within the wait.
+    The five-second timers, alarms and windows all fire by the passing of real time. The lines'
+    hundred-second windows that are still open by then close because their input ends.
     """
+    tables = [read_table(spark, data_dir, name) for name in ("sensor_readings", "text_lines")]
+    readings, texts = (Feed(rows, cut_in_order(rows, F.col("seq"), 3)) for rows in tables)
 
-    def locations(table: str) -> tuple[str, str, str]:
-        return table_as_landing(data_dir, table), scratch_path(spark), scratch_path(spark)
+    def locations(feed: Feed) -> tuple[str, str, str]:
+        return feed.landing, scratch_path(spark), scratch_path(spark)
 
-    sensors = jobs.live_sensor_clock(spark, *locations("sensor_readings"), seconds=SECONDS)
-    lines = jobs.live_line_counts(spark, *locations("text_lines"), size=4, slide=2)
-    run_in_silence([sensors, lines], SECONDS)
+    sensors = jobs.live_sensor_clock(spark, *locations(readings), seconds=SECONDS)
+    lines = jobs.live_line_counts(spark, *locations(texts), size=100, slide=50)
+    play_live({sensors: readings, lines: texts}, silence=SECONDS)
+    lines.finish()
     fired = {
         "timer": sensors.read("markers").select("id", DUE, F.lit(1)),
         "rising_alarm": sensors.read("alarms").select("id", "alarm_time", F.lit(1)),
@@ -110,3 +127,8 @@ def live_clock_timers_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _named(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, data_dir).where(F.col("id").isNotNull())
+
+
+def _by_clock(spark: SparkSession, data_dir: str) -> Feed:
+    readings = read_readings(spark, data_dir)
+    return Feed(readings, cut_in_order(readings, F.unix_micros(CLOCK)))

@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from tidewatch.functions.records import decode_csv, valid
 from tidewatch.functions.times import event_time, in_calendar
 from tidewatch.jobs import sensor_io as jobs
+from tidewatch.jobs import topics
 from tidewatch.operators.routing import union_all
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.queries.sql_parts import csv_readings, integer
 from tidewatch.schemas import READING
+from tidewatch.sources.files import read_records
 from tidewatch.sources.readings import read_readings
 from tidewatch.sources.tables import read_table, table_as_landing, table_path
-from tidewatch.sources.topics import Topic
+from tidewatch.sources.topics import Topic, TopicTable, is_beyond, last_offsets
 from tidewatch.streaming.distinct import MESSAGE_KEY
+from tidewatch.streaming.job import StreamJob
 from tidewatch.streaming.replay import Feed, cut_in_order, replay, replay_in_order, run_to_end
 
 FIRST_SENSOR = "id = 'sensor_1'"
+JSON_TOPIC, CSV_TOPIC, SINK_TOPIC = "sensor", "topic_source_sensor", "topic_sink_sensor"
+# 2025-03-04 00:00 UTC: when the second archive joins its topic.
+ARCHIVE_JOINS_AT = 1_741_046_400
+
+_CSV_MESSAGES = f"(SELECT DISTINCT * FROM sensor_messages WHERE topic = '{CSV_TOPIC}')"
 
 TYPED_SENSOR_LINES_SQL = f"""
     SELECT seq, valid, CASE WHEN valid THEN f[1] END AS id, CASE WHEN valid THEN ts END AS ts,
@@ -57,24 +65,49 @@ TYPED_MESSAGES_SQL = f"""
 
 def json_topic_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON message once, as it ended up: a typed reading, or an invalid one in quarantine."""
-    job = replay(jobs.ingest_json_topic, [_messages(spark, data_dir)])
+    job = replay(topics.ingest_json_topic, [_messages(spark, data_dir)])
     good = job.read("readings").selectExpr(*MESSAGE_KEY, "true AS valid", *READING.names)
     bad = job.read("quarantine").selectExpr(*MESSAGE_KEY, "false AS valid")
     return good.unionByName(bad, allowMissingColumns=True)
 
 
 RELAYED_MESSAGES_SQL = f"""
-    SELECT DISTINCT partition_no, offset_no, 'topic_sink_sensor' AS topic,
+    SELECT partition_no, offset_no, '{SINK_TOPIC}' AS topic,
            concat(id, ',', ts, ',', vc) AS payload
-    FROM ({csv_readings("(FROM sensor_messages WHERE topic = 'topic_source_sensor')", "payload")})
+    FROM ({csv_readings(_CSV_MESSAGES, "payload")})
     WHERE id = 'sensor_1'"""
 
 
 def csv_topic_relay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sink topic after one sensor's CSV messages have been relayed to it."""
-    job = replay(jobs.relay_csv_topic, [_messages(spark, data_dir)], where=FIRST_SENSOR)
-    relayed = Topic("topic_sink_sensor", job.output.path).published(spark)
-    return relayed.select(*MESSAGE_KEY, "topic", "payload")
+    """The sink topic after one sensor's CSV messages have been relayed, keyed by their origin."""
+    sink = TopicTable(Topic(SINK_TOPIC, scratch_path(spark)), READING, "csv", partitions=2)
+    statement = f"""
+        INSERT INTO sink SELECT id, ts, vc, concat_ws(',', partition_no, offset_no)
+        FROM csv_readings WHERE {FIRST_SENSOR}"""
+    _insert(_messages(spark, data_dir), {"csv": CSV_TOPIC}, sink, statement)
+    origin = F.from_csv("key", "partition_no int, offset_no bigint")
+    relayed = sink.topic.published(spark).withColumn("origin", origin)
+    return relayed.select("origin.*", "topic", "payload")
+
+
+HIGH_LEVEL_MESSAGES_SQL = f"""
+    SELECT '{JSON_TOPIC}' AS source_topic, partition_no, offset_no, id, ts, vc AS level
+    FROM ({TYPED_MESSAGES_SQL}) WHERE vc > 30
+    UNION ALL
+    SELECT topic, partition_no, offset_no, id, ts, vc
+    FROM ({csv_readings(_CSV_MESSAGES, "payload")}) WHERE vc > 30"""
+
+
+def topic_sql_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A JSON topic into which SQL has inserted the levels above 30 from a JSON and a CSV topic."""
+    origin = "source_topic string, partition_no int, offset_no bigint"
+    columns = f"{origin}, id string, ts bigint, level int"
+    sink = TopicTable.declare(SINK_TOPIC, scratch_path(spark), columns, "json", partitions=3)
+    statement = """
+        INSERT INTO sink SELECT topic, partition_no, offset_no, id, ts, vc
+        FROM (TABLE json_readings UNION ALL TABLE csv_readings) WHERE vc > 30"""
+    _insert(_messages(spark, data_dir), {"json": JSON_TOPIC, "csv": CSV_TOPIC}, sink, statement)
+    return sink.read(spark)
 
 
 PUBLISHED_MESSAGES_SQL = """
@@ -98,11 +131,37 @@ def json_topic_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_reading(Topic("sensor", job.output.path).published(spark))
 
 
-EXPORTED_LINES_SQL = """
-    SELECT concat(
-        CASE WHEN id = '' OR regexp_matches(id, '[|"\\r\\n]')
-             THEN '"' || replace(id, '"', '""') || '"' ELSE id END, '|', ts, '|', vc) AS line
-    FROM sensor_readings"""
+_PIPE_RECORD = """concat(
+    CASE WHEN id = '' OR regexp_matches(id, '[|"\\r\\n]')
+         THEN '"' || replace(id, '"', '""') || '"' ELSE id END, '|', ts, '|', vc)"""
+
+ARCHIVED_RECORDS_SQL = f"""
+    SELECT unnest(CASE WHEN offset_no <= missed THEN ['first'] ELSE ['first', 'latest'] END)
+               AS consumer_group, {_PIPE_RECORD} AS line
+    FROM ({csv_readings(_CSV_MESSAGES, "payload")}) LEFT JOIN (
+        SELECT partition_no, max(offset_no) AS missed FROM {_CSV_MESSAGES}
+        WHERE epoch(sent_at) < {ARCHIVE_JOINS_AT} GROUP BY partition_no) USING (partition_no)"""
+
+
+def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archives of two consumer groups: one has all of a topic, one joined it after a day."""
+    messages = read_table(spark, data_dir, "sensor_messages").where(F.col("topic") == CSV_TOPIC)
+    early = messages.where(F.unix_seconds("sent_at") < ARCHIVE_JOINS_AT)
+    later = is_beyond(last_offsets(early))
+    feed, output, state = Feed(messages, [~later, later]), scratch_path(spark), scratch_path(spark)
+    starts = {"first": "earliest", "latest": "latest"}
+    for number in range(len(feed.deliveries)):
+        feed.hand_in(number)
+        for group, start in starts.items():
+            job = topics.archive_topic(spark, feed.landing, output, state, group=group, start=start)
+            job.drain()
+    return union_all(
+        read_records(spark, f"{output}/{group}/records").withColumn("consumer_group", F.lit(group))
+        for group in starts
+    ).select("consumer_group", "line")
+
+
+EXPORTED_LINES_SQL = f"SELECT {_PIPE_RECORD} AS line FROM sensor_readings"
 
 
 def pipe_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,6 +230,20 @@ def sensor_sources_union(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _insert(feed: Feed, topic_by_format: dict[str, str], sink: TopicTable, sql: str) -> None:
+    """Replay ``sql`` from the tables ``<format>_readings`` into the table ``sink``."""
+
+    def build(spark: SparkSession, broker: str, output: str, state: str) -> StreamJob:
+        tables = {
+            f"{kind}_readings": TopicTable(Topic(name, broker, group="relay"), READING, kind)
+            for kind, name in topic_by_format.items()
+        }
+        tables["sink"] = sink
+        return topics.insert_continuously(spark, output, state, tables=tables, sql=sql)
+
+    replay(build, [feed])
+
+
 def _by_reading(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("CAST(key AS BIGINT) AS seq", "topic", "partition_no", "payload")
 

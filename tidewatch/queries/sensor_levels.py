@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.jobs import sensor_levels as jobs
 from tidewatch.operators.forecast import fit_next_value
-from tidewatch.operators.running import lowest, running, running_top, total
+from tidewatch.operators.running import running, running_top
 from tidewatch.operators.sketches import quantiles
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.sources.readings import ARRIVAL, EVENT_ORDER, SENSOR, levels, read_readings, timed
@@ -27,9 +27,13 @@ LEVEL_FOLD_SQL = f"""
 
 def rolling_level_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, with its sensor's first timestamp and level sum so far."""
-    folds = {"first_ts": lowest(F.struct("seq", "ts")), "vc_sum": total("vc")}
-    folded = running(levels(read_readings(spark, data_dir), "ts"), SENSOR, ARRIVAL, folds)
-    return folded.select("seq", "id", F.col("first_ts.ts").alias("first_ts"), "vc_sum")
+    readings = levels(read_readings(spark, data_dir), "ts")
+    return jobs.describe_reduction(running(readings, SENSOR, ARRIVAL, jobs.reducing_folds()))
+
+
+def rolling_level_reduce_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rolling_level_reduce`` from a stream."""
+    return replay_in_order(jobs.running_reduction, read_readings(spark, data_dir)).read("reduced")
 
 
 LEVEL_PEAKS_SQL = f"""

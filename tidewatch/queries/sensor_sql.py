@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewatch.functions import sensors, user
 from tidewatch.jobs import sensor_io, sensor_levels
+from tidewatch.operators.running import running, tally
 from tidewatch.plans.scratch import materialize, scratch_path
 from tidewatch.plans.slicing import OWN, SLICE, Slices
 from tidewatch.queries.sql_parts import csv_readings, instant, tokens
-from tidewatch.schemas import NUMBERED_READING, READING
+from tidewatch.schemas import READING
 from tidewatch.sinks.files import save
 from tidewatch.sources.files import CsvTable
 from tidewatch.sources.readings import SENSOR, read_readings
-from tidewatch.sources.tables import read_table, table_as_landing
-from tidewatch.streaming.replay import replay_unordered, run_to_end
+from tidewatch.sources.tables import read_table
+from tidewatch.streaming.replay import replay_unordered
 
 _VALID_LINES = csv_readings("sensor_lines", "line")
 _TIMED_LINES = f"""
@@ -28,9 +28,38 @@ CSV_LEVEL_SUMS_SQL = f"""
 
 def csv_table_level_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level sum per sensor, over the sensor lines as a folder of CSV files."""
-    files = _csv_files(spark, data_dir, F.col("line"))
+    files, output = _csv_files(_lines(spark, data_dir)), scratch_path(spark)
     sql = "SELECT id, sum(vc) AS vc_sum FROM sensor GROUP BY id"
-    return sensor_io.query_csv_files(spark, files, scratch_path(spark), sql=sql)
+    return sensor_io.query_csv_files(spark, files, output, sql=sql, time_column=None)
+
+
+MINUTE_REPORT_SQL = f"""
+    SELECT id, {instant("minute * 60")} AS minute_start, count(*) AS n, avg(vc) AS mean_vc,
+           max(max(vc)) OVER (PARTITION BY id ORDER BY minute RANGE 59 PRECEDING) AS hour_max
+    FROM (SELECT *, t // 60 AS minute FROM ({_TIMED_LINES})) GROUP BY id, minute"""
+
+
+def csv_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's report per sensor and minute: lines, their own mean, and the past hour's peak.
+
+    Each minute is also lent to the next clock hour, so the window runs per sensor and hour.
+    """
+    sql = """
+        WITH minutes AS (
+            SELECT id, unix_seconds(t) div 60 AS minute, count(*) AS n, max(vc) AS peak
+            FROM sensor GROUP BY ALL),
+        peaks AS (
+            SELECT *, max(peak) OVER (PARTITION BY id, hour ORDER BY minute RANGE 59 PRECEDING)
+                      AS hour_max
+            FROM (SELECT *, explode(array(minute div 60, minute div 60 + 1)) AS hour FROM minutes))
+        SELECT p.id, timestamp_seconds(p.minute * 60) AS minute_start, n, mean_level AS mean_vc,
+               hour_max
+        FROM {mean_level(vc) FROM sensor GROUP BY id, unix_seconds(t) div 60 AS minute} m
+        JOIN peaks p ON p.id <=> m.id AND p.minute = m.minute
+        WHERE hour = p.minute div 60"""
+    files, output = _csv_files(_lines(spark, data_dir)), scratch_path(spark)
+    own_mean = "mean_level=tidewatch.functions.sensors:MEAN_LEVEL"
+    return sensor_io.query_csv_files(spark, files, output, sql=sql, aggregates=own_mean)
 
 
 TUMBLING_SUMS_SQL = f"""
@@ -41,7 +70,7 @@ TUMBLING_SUMS_SQL = f"""
 
 def sql_tumble_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level sums per sensor and two seconds of event time."""
-    _timed_table(spark, data_dir, F.col("line"), READING).register(spark, "sensor")
+    _timed_table(spark, data_dir).register(spark, "sensor")
     return spark.sql("""
         SELECT id, window.start AS window_start, window.end AS window_end, sum(vc) AS sum_vc
         FROM sensor GROUP BY id, window(t, '2 seconds')""")
@@ -56,7 +85,7 @@ HOPPING_SUMS_SQL = f"""
 
 def sql_hop_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level sums per sensor in three-second windows that start every two seconds."""
-    _timed_table(spark, data_dir, F.col("line"), READING).register(spark, "sensor")
+    _timed_table(spark, data_dir).register(spark, "sensor")
     return spark.sql("""
         SELECT id, window.start AS window_start, window.end AS window_end, sum(vc) AS sum_vc
         FROM sensor GROUP BY id, window(t, '3 seconds', '2 seconds')""")
@@ -75,15 +104,25 @@ SESSION_SUMS_SQL = f"""
 def sql_session_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level sums per sensor and session with a two-second gap.
 
-    Levels are first summed per second, so the task that merges a sensor's sessions gets one row
-    per second however much that sensor sends.
+    Levels are summed per second and sessions are formed per sensor and day, so no group outgrows a
+    day's seconds. Only the fragments that touch a midnight are then merged per sensor.
     """
-    _timed_table(spark, data_dir, F.col("line"), READING).register(spark, "sensor")
+    _timed_table(spark, data_dir).register(spark, "sensor")
     return spark.sql("""
+        WITH seconds AS (
+            SELECT id, t, unix_seconds(t) div 86400 AS day, sum(vc) AS vc FROM sensor GROUP BY ALL),
+        fragments AS (
+            SELECT id, day, unix_seconds(session_window.start) AS first,
+                   unix_seconds(session_window.end) AS last, sum(vc) AS vc
+            FROM seconds GROUP BY id, day, session_window(t, '2 seconds')),
+        placed AS (
+            SELECT id, vc, timestamp_seconds(first) AS t,
+                   make_interval(0, 0, 0, 0, 0, 0, last - first) AS span,
+                   IF(first - 2 >= day * 86400 AND last < (day + 1) * 86400, day, NULL) AS day
+            FROM fragments)
         SELECT id, session_window.start AS window_start, session_window.end AS window_end,
                sum(vc) AS sum_vc
-        FROM (SELECT id, t, sum(vc) AS vc FROM sensor GROUP BY id, t)
-        GROUP BY id, session_window(t, '2 seconds')""")
+        FROM placed GROUP BY id, day, session_window(t, span)""")
 
 
 CSV_TRAILING_TOTALS_SQL = f"""
@@ -95,20 +134,25 @@ CSV_TRAILING_TOTALS_SQL = f"""
 def sql_over_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading counted and summed with its sensor's previous one in event time.
 
-    The files lead with the arrival number, which breaks ties. The window runs over overlapping
-    slices of the table, so that a busy sensor is shared among tasks.
+    The files hold the lines in arrival order, so a line's place in them breaks ties and leads back
+    to its ``seq``. The window could run on ``sensor`` itself; on overlapping slices of that table
+    it shares a busy sensor among tasks.
     """
-    table = _timed_table(spark, data_dir, F.concat_ws(",", "seq", "line"), NUMBERED_READING)
-    rows = materialize(table.read(spark))
-    slices = Slices.plan(rows, SENSOR, ["t", "seq"])
-    slices.overlap(rows, before=1).createOrReplaceTempView("sensor")
-    return spark.sql(f"""
+    lines = _lines(spark, data_dir)
+    table = CsvTable(_csv_files(lines.orderBy("seq")), READING, time_column="ts", numbered=True)
+    table.register(spark, "sensor")
+    rows = materialize(spark.table("sensor"))
+    return spark.sql(
+        f"""
         SELECT seq, id, ts, vc, n_vc, sum_vc
         FROM (
-            SELECT *, count(vc) OVER w AS n_vc, sum(vc) OVER w AS sum_vc FROM sensor
-            WINDOW w AS (
-                PARTITION BY id, {SLICE} ORDER BY t, seq ROWS BETWEEN 1 PRECEDING AND CURRENT ROW))
-        WHERE {OWN}""")
+            SELECT *, count(vc) OVER w AS n_vc, sum(vc) OVER w AS sum_vc FROM {{sliced}}
+            WINDOW w AS (PARTITION BY id, {SLICE} ORDER BY t, line_no ROWS 1 PRECEDING))
+        JOIN {{arrivals}} ON line_no + 1 = place
+        WHERE {OWN}""",
+        sliced=Slices.plan(rows, SENSOR, ["t", "line_no"]).overlap(rows, before=1),
+        arrivals=running(lines.select("seq"), [], ["seq"], {"place": tally()}),
+    )
 
 
 ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor_1'"
@@ -116,9 +160,9 @@ ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM sensor_readings WHERE id = 'sensor
 
 def sensor_view_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a continuous SQL filter on the stream of readings has appended."""
-    landing = table_as_landing(data_dir, "sensor_readings")
+    readings = read_readings(spark, data_dir)
     sql = "SELECT seq, id, ts, vc FROM sensor WHERE id = 'sensor_1'"
-    return run_to_end(spark, sensor_io.continuous_query, landing, sql=sql).read("rows")
+    return replay_unordered(sensor_io.continuous_query, readings, sql=sql).read("rows")
 
 
 ID_LENGTHS_SQL = "SELECT seq, id, CAST(length(id) AS INTEGER) AS id_length FROM sensor_readings"
@@ -139,8 +183,7 @@ ID_WORDS_SQL = f"""
 def udtf_id_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading joined with the parts of its sensor id, by a user's table function."""
     user.register_table_function(spark, "id_words", sensors.id_words, "pos int, word string")
-    read_readings(spark, data_dir).createOrReplaceTempView("sensor")
-    return spark.sql("SELECT seq, id, pos, word FROM sensor JOIN LATERAL id_words(id)")
+    return user.join_lateral(read_readings(spark, data_dir).select("seq", "id"), "id_words", "id")
 
 
 MEAN_LEVELS_SQL = "SELECT id, sum(vc) / count(vc) AS mean_vc FROM sensor_readings GROUP BY id"
@@ -148,11 +191,10 @@ MEAN_LEVELS_SQL = "SELECT id, sum(vc) / count(vc) AS mean_vc FROM sensor_reading
 
 def udaf_mean_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean level per sensor, by a user's aggregate."""
-    user.register_aggregate(spark, "mean_level", sensors.MEAN_LEVEL, keys="id string")
+    user.register_aggregate(spark, "mean_level", sensors.MEAN_LEVEL)
     read_readings(spark, data_dir).createOrReplaceTempView("sensor")
-    return spark.sql("""
-        SELECT id, mean_level(state) AS mean_vc
-        FROM mean_level_partial(TABLE(SELECT id, vc FROM sensor)) GROUP BY id""")
+    sql = "SELECT id, mean_level AS mean_vc FROM {mean_level(vc) FROM sensor GROUP BY id}"
+    return user.sql(spark, sql)
 
 
 TOP_TWO_LEVELS_SQL = """
@@ -173,12 +215,15 @@ def udtaf_top_two_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read("results").select("id", F.inline("result"))
 
 
-def _csv_files(spark: SparkSession, data_dir: str, line: Column) -> str:
-    folder = scratch_path(spark)
-    lines = read_table(spark, data_dir, "sensor_lines").select(line.alias("line"))
-    save(lines, folder, file_format="text")
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sensor_lines")
+
+
+def _csv_files(lines: DataFrame) -> str:
+    folder = scratch_path(lines.sparkSession)
+    save(lines.select("line"), folder, file_format="text")
     return folder
 
 
-def _timed_table(spark: SparkSession, data_dir: str, line: Column, schema: StructType) -> CsvTable:
-    return CsvTable(_csv_files(spark, data_dir, line), schema, time_column="ts")
+def _timed_table(spark: SparkSession, data_dir: str) -> CsvTable:
+    return CsvTable(_csv_files(_lines(spark, data_dir)), READING, time_column="ts")

@@ -133,6 +133,30 @@ def allowed_lateness_firings(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_firings(_watermarked(spark, data_dir, delay=3), SENSOR, Windows(5), lateness=3)
 
 
+def allowed_lateness_firings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``allowed_lateness_firings`` from a stream."""
+    readings = read_readings(spark, data_dir)
+    job = replay_in_order(jobs.window_firings, readings, size=5, delay=3, lateness=3)
+    return job.read("firings")
+
+
+RESEND_VERDICTS_SQL = f"""
+    SELECT seq, id, ts, vc,
+           CASE WHEN unchecked THEN 'unchecked' WHEN earliest < seq THEN 'repeat' ELSE 'first' END
+               AS status,
+           CASE WHEN status = 'repeat' THEN earliest END AS first_seq
+    FROM (
+        SELECT *, id IS NULL OR ts IS NULL OR ts < newest - 3600 AS unchecked,
+               min(seq) OVER (PARTITION BY id, ts, vc) AS earliest
+        FROM ({stamped("true")}))"""
+
+
+def resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both outputs of a filter that sets aside readings sent again within an hour of event time."""
+    job = replay_in_order(jobs.filter_resends, read_readings(spark, data_dir), span=3600)
+    return job.read("readings").union(job.read("repeats"))
+
+
 COUNTS_AND_TOO_LATE_SQL = f"""
     SELECT 'window' AS kind, id, window_start, count(*) AS n, max(seq) AS seq, NULL AS ts,
            NULL AS vc

@@ -9,7 +9,8 @@ from tidewatch.jobs import shop_logs as jobs
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.queries.sql_parts import integer
 from tidewatch.schemas import SHOP_LOGS
-from tidewatch.sources.tables import table_path
+from tidewatch.sources.tables import read_table, table_path
+from tidewatch.streaming.replay import replay_in_order
 
 _FIELDS = "SELECT seq, log_name, string_split(line, ',') AS f FROM shop_log_lines"
 _LOGS = f"""
@@ -63,6 +64,13 @@ def rolling_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.trace_unique_visitors(spark, source, output, file_format="parquet")
 
 
+def rolling_unique_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rolling_unique_visitors`` as the log lands."""
+    lines = read_table(spark, data_dir, "shop_log_lines")
+    job = replay_in_order(jobs.follow_unique_visitors, lines, file_format="parquet")
+    return job.read("visitors")
+
+
 RECONCILED_LOGS_SQL = f"""
     WITH {_LOGS}
     SELECT tx_id,

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import words
 from tidewatch.jobs import text as jobs
-from tidewatch.operators.routing import union_all
 from tidewatch.operators.running import running, tally
 from tidewatch.operators.sketches import frequent_items
 from tidewatch.operators.windows import Windows, count_by_clock
 from tidewatch.plans.scratch import scratch_path
 from tidewatch.queries import sql_parts
 from tidewatch.sinks.files import save
-from tidewatch.sources.tables import read_table, table_as_landing, table_path
-from tidewatch.streaming.replay import Feed, cut_in_order, replay, replay_in_order, run_to_end
+from tidewatch.sources.tables import read_table, table_path
+from tidewatch.streaming.replay import (
+    Feed,
+    cut_anywhere,
+    cut_in_order,
+    replay,
+    replay_in_order,
+)
 
 SUFFIX_BY_FEED = {"a": "9999", "b": "8888"}
 
@@ -87,13 +92,13 @@ SUFFIXED_FEEDS_SQL = """
 
 def feed_connect_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two feeds in one output, each transformed by its own rule."""
-    lines = _lines(spark, data_dir)
-    return union_all(
-        lines.where(F.col("feed") == feed).select(
-            "seq", "feed", F.concat("line", F.lit(suffix)).alias("result")
-        )
-        for feed, suffix in SUFFIX_BY_FEED.items()
-    )
+    return jobs.connected(_lines(spark, data_dir), _suffix_rules())
+
+
+def feed_connect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feed_connect_suffix`` from a stream."""
+    job = replay_in_order(jobs.connect_feeds, _lines(spark, data_dir), rules=_suffix_rules())
+    return job.read("results")
 
 
 SWITCHED_LINES_SQL = """
@@ -105,10 +110,10 @@ SWITCHED_LINES_SQL = """
 
 
 def broadcast_switch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The branch of every line, with lines and operator commands replayed along one clock."""
-    lines = _lines(spark, data_dir)
-    delivery = cut_in_order(lines, F.unix_micros("proc_time"))
-    feeds = [Feed(lines, delivery), Feed(read_table(spark, data_dir, "switch_commands"), delivery)]
+    """The branch of every line, with the commands landing without regard to the lines."""
+    lines, commands = _lines(spark, data_dir), read_table(spark, data_dir, "switch_commands")
+    by_time = cut_in_order(lines, F.unix_micros("proc_time"))
+    feeds = [Feed(lines, by_time), Feed(commands, cut_anywhere(commands))]
     return replay(jobs.switch_lines, feeds).read("routed").drop("line")
 
 
@@ -133,14 +138,24 @@ def rolling_sum_by_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sum_by_parity(spark, source, scratch_path(spark), file_format="parquet")
 
 
+def rolling_sum_by_parity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``rolling_sum_by_parity`` from a stream."""
+    lines = read_table(spark, data_dir, "number_lines")
+    return replay_in_order(jobs.running_parity_sums, lines).read("totals")
+
+
 MERGED_FEEDS_SQL = "SELECT seq, feed, line FROM number_lines WHERE feed IN ('a', 'b', 'c')"
 
 
 def feed_union_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three streams merged into one."""
-    landing = table_as_landing(data_dir, "number_lines")
-    return run_to_end(spark, jobs.merge_feeds, landing).read("merged")
+    lines = read_table(spark, data_dir, "number_lines")
+    return replay_in_order(jobs.merge_feeds, lines).read("merged")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_lines")
+
+
+def _suffix_rules() -> dict[str, Column]:
+    return {feed: F.concat("line", F.lit(suffix)) for feed, suffix in SUFFIX_BY_FEED.items()}

@@ -21,7 +21,6 @@ def record(**fields: DataType) -> StructType:
 
 # Records as they stand in a line of text or a message. ``vc`` is a sensor's water level.
 READING = record(id=STRING, ts=BIGINT, vc=INT)
-NUMBERED_READING = record(seq=BIGINT, id=STRING, ts=BIGINT, vc=INT)
 SHOP_LOGS = {
     "behavior": record(
         user_id=BIGINT, item_id=BIGINT, category_id=INT, behavior=STRING, event_time=BIGINT

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidewatch.folders import Folder
+from tidewatch.sources.files import read_records
 
 BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_TASK_ID_RANGE = 1 << 33
@@ -20,21 +21,27 @@ def save(
 
     The folder appears only when it is complete, and nothing is ever overwritten: a second run
     with the same rows changes nothing, and one with other rows fails. Each value of the
-    ``split_by`` columns gets a subfolder that can be read alone.
+    ``split_by`` columns gets a subfolder that can be read alone. Besides Spark's formats there is
+    ``records``: text in which a row may hold line breaks between double quotes.
     """
-    if split_by and file_format == "text":
+    is_text = file_format in ("text", "records")
+    if split_by and is_text:
         raise ValueError("text files cannot be split into subfolders")
     spark = rows.sparkSession
     target = Folder(spark, path)
-    protected = _protect_first_line(rows) if file_format == "text" else rows
-    writer = protected.write.format(file_format).partitionBy(*split_by).mode("append")
+    protected = _protect_first_line(rows) if is_text else rows
+    writer = protected.write.format("text" if is_text else file_format)
+    writer = writer.partitionBy(*split_by).mode("append")
     written_before = bool(target.names())
     if not target.exists():
         with target.staged() as staging:
             writer.save(staging.path)
     elif not written_before:
         writer.save(target.path)
-    stored = spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
+    if file_format == "records":
+        stored = read_records(spark, path).toDF(*rows.columns)
+    else:
+        stored = spark.read.format(file_format).schema(rows.schema).load(path).select(*rows.columns)
     if written_before and _checksum(stored) != _checksum(rows):
         raise FileExistsError(f"{path} already holds other rows; choose a new output path")
     return stored

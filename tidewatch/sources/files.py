@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tidewatch.functions.records import decode_csv, invalid, valid
 from tidewatch.functions.times import event_time
+from tidewatch.operators.running import highest, running, tally
+from tidewatch.plans.scratch import materialize
+from tidewatch.sources.tables import stream_reader
 
 SPLIT = "_split"
 
@@ -18,11 +21,28 @@ def read_lines(
     spark: SparkSession, path: str, *, streaming: bool = False, line_separator: str | None = None
 ) -> DataFrame:
     """One row per ``line`` of the UTF-8 files under ``path``."""
-    reader = spark.readStream if streaming else spark.read
+    reader = stream_reader(spark) if streaming else spark.read
     text = reader.text(path, lineSep=line_separator, recursiveFileLookup=True)
     return text.select(F.col("value").alias("line"))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row per delimited record, with its text as ``line``. A quoted line break stays inside it.
+
+    A line with an odd number of quotes opens or closes such a record. Where there is none, lines
+    are records and nothing has to be put in order.
+    """
+    lines = read_lines(spark, path, line_separator="\n")
+    unbalanced = F.regexp_count("line", F.lit('"')) % 2 == 1
+    if lines.where(F.col("line").contains('"') & unbalanced).isEmpty():
+        return lines
+    record = highest(F.when(F.coalesce("_quotes", F.lit(0)) % 2 == 0, F.col("seq")))
+    folds = {"_quotes": tally(unbalanced).before()}
+    placed = running(number_lines(with_split(lines)), [], ["seq"], folds, then={"_record": record})
+    parts = F.sort_array(F.collect_list(F.struct("seq", "line")))["line"]
+    return placed.groupBy("_record").agg(F.array_join(parts, "\n").alias("line")).select("line")
+
+
 def read_log(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """Log lines with their arrival number ``seq``.
 
@@ -44,9 +64,10 @@ def number_lines(lines: DataFrame, first: int = 0) -> DataFrame:
     """Add ``seq``, counting from ``first`` in file order, without sorting the lines.
 
     A task reads each split from top to bottom, so only the splits' sizes have to be added up.
-    Their number is bounded by the file listing that Spark already holds.
+    Their number is bounded by the file listing that Spark already holds. The lines are stored with
+    their row ids first, as two scans need not pack splits into tasks alike.
     """
-    lines = lines.withColumn("_row", F.monotonically_increasing_id())
+    lines = materialize(lines.withColumn("_row", F.monotonically_increasing_id()))
     in_file_order = Window.partitionBy(F.col("_size") > 0).orderBy(SPLIT)
     start = F.sum("_size").over(in_file_order) - F.col("_size") + first
     shifts = (
@@ -63,7 +84,8 @@ class CsvTable:
     """A typed table over headerless CSV files.
 
     With ``time_column``, an epoch number in ``time_unit``, it also has the computed event time
-    ``t`` in whole seconds, and holds only the rows that have one.
+    ``t`` in whole seconds, and holds only the rows that have one. A ``numbered`` table, which
+    cannot be streamed, has each line's place in the order of the files as ``line_no``.
     """
 
     path: str
@@ -72,6 +94,7 @@ class CsvTable:
     line_separator: str | None = None
     time_column: str | None = None
     time_unit: str = "milliseconds"
+    numbered: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._typed(self._decoded(spark, streaming=False))
@@ -93,10 +116,12 @@ class CsvTable:
         lines = read_lines(
             spark, self.path, streaming=streaming, line_separator=self.line_separator
         )
+        if self.numbered:
+            lines = number_lines(with_split(lines)).withColumnRenamed("seq", "line_no")
         return decode_csv(lines, "line", self.schema, self.separator)
 
     def _typed(self, decoded: DataFrame) -> DataFrame:
-        rows = valid(decoded).select(*self.schema.names)
+        rows = valid(decoded).select(*self.schema.names, *["line_no"] * self.numbered)
         if self.time_column is None:
             return rows
         instant = event_time(F.col(self.time_column), self.time_unit, whole_seconds=True)

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tidewatch.schemas import TABLES
 
+# Session settings that bound a micro-batch, so that a backlog is worked off in portions.
+MAX_FILES = "spark.tidewatch.maxFilesPerTrigger"
+MAX_OFFSETS = "spark.tidewatch.maxOffsetsPerTrigger"
+
+
+def stream_reader(spark: SparkSession, limit: str = MAX_FILES) -> DataStreamReader:
+    """A reader that keeps to the session setting ``limit``, if it is set."""
+    most = spark.conf.get(limit, None)
+    return spark.readStream.option(limit.rpartition(".")[2], most) if most else spark.readStream
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -22,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_rows(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The Parquet files that land anywhere under ``landing``, with the columns of ``table``."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True)
+    reader = stream_reader(spark).schema(TABLES[table]).option("recursiveFileLookup", True)
     return reader.parquet(landing)
 
 

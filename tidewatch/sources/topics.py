@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidewatch.folders import Folder
+from tidewatch.functions.records import decode_csv, decode_json, encode_csv, encode_json
+from tidewatch.operators.running import running, tally
+from tidewatch.plans.scratch import materialize
 from tidewatch.schemas import KEYED_MESSAGE
 from tidewatch.sinks.files import save
-from tidewatch.sources.tables import stream_rows
+from tidewatch.sources.tables import MAX_OFFSETS, stream_reader, stream_rows
 
 KAFKA_SCHEME = "kafka://"
+CODECS = {"csv": (decode_csv, encode_csv), "json": (decode_json, encode_json)}
 
 
 @dataclass(frozen=True)
@@ -19,8 +26,8 @@ class Topic:
     """The topic ``name`` at ``location``, which is ``kafka://host:port,...`` or a folder.
 
     Messages have ``topic``, ``partition_no``, ``offset_no``, ``sent_at`` and ``payload``.
-    ``start`` is where a new consumer begins: ``earliest``, ``latest`` (Kafka only), or an instant
-    in epoch milliseconds. ``group`` is the consumer group that Kafka sees. Kafka needs Spark's
+    ``start`` is where a new consumer begins: ``earliest``, ``latest``, or an instant in epoch
+    milliseconds. ``group`` is the consumer group that Kafka sees. Kafka needs Spark's
     ``spark-sql-kafka-0-10`` package on the class path.
     """
 
@@ -38,17 +45,22 @@ class Topic:
         group = {"kafka.group.id": self.group} if self.group else {}
         return {**self._servers(), "subscribe": self.name, position: self.start, **group}
 
-    def consume(self, spark: SparkSession) -> DataFrame:
-        """The topic's messages as a stream. A message may be delivered more than once."""
+    def consume(self, spark: SparkSession, state: str) -> DataFrame:
+        """The topic's messages as a stream. A message may be delivered more than once.
+
+        A folder's ``latest`` offsets are noted under the consumer's ``state`` when it first starts.
+        """
         if self.is_kafka:
-            records = spark.readStream.format("kafka").options(**self.consumer_options()).load()
-            return from_kafka_records(records)
+            reader = stream_reader(spark, MAX_OFFSETS).format("kafka")
+            return from_kafka_records(reader.options(**self.consumer_options()).load())
         messages = stream_rows(spark, self.location, "sensor_messages")
         messages = messages.where(F.col("topic") == self.name)
         if self.start.isdigit():
             return messages.where(F.unix_millis("sent_at") >= int(self.start))
+        if self.start == "latest":
+            return messages.where(is_beyond(self._offsets_on_joining(spark, state)))
         if self.start != "earliest":
-            raise ValueError("a folder topic starts at 'earliest' or at epoch milliseconds")
+            raise ValueError("a topic starts at 'earliest', at 'latest' or at epoch milliseconds")
         return messages
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
@@ -64,15 +76,97 @@ class Topic:
             addressed = messages.withColumn("topic", F.lit(self.name)).select(*KEYED_MESSAGE.names)
             save(addressed, f"{self.location}/{self.name}/{delivery}")
 
+    def has_taken(self, spark: SparkSession, delivery: str) -> bool:
+        """Whether the delivery is known to have been published. Kafka cannot tell."""
+        return not self.is_kafka and (Folder(spark, self.location) / self.name / delivery).exists()
+
     def published(self, spark: SparkSession) -> DataFrame:
         """What has been published to a folder topic."""
-        reader = spark.read.schema(KEYED_MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.location}/{self.name}")
+        return _stored_messages(spark, f"{self.location}/{self.name}")
+
+    def _offsets_on_joining(self, spark: SparkSession, state: str) -> dict[str, int]:
+        notes = Folder(spark, state)
+        if notes.read_note("joined") is None:
+            held = _stored_messages(spark, self.location).where(F.col("topic") == self.name)
+            notes.write_note("joined", last_offsets(held))
+        return notes.read_note("joined")
 
     def _servers(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.location.removeprefix(KAFKA_SCHEME)}
 
 
+@dataclass(frozen=True)
+class TopicTable:
+    """A topic as a typed table. Payloads are ``csv`` or ``json`` records of ``schema``.
+
+    Inserted rows are dealt in turn over the topic's own number of ``partitions``.
+    """
+
+    topic: Topic
+    schema: StructType
+    format: str
+    partitions: int = 1
+
+    def __post_init__(self) -> None:
+        if self.format not in CODECS or self.partitions < 1:
+            raise ValueError(f"a topic table needs a partition and a format of {sorted(CODECS)}")
+
+    @classmethod
+    def declare(
+        cls, topic: str, location: str, columns: str, format: str, partitions: int = 1, **more: str
+    ) -> TopicTable:
+        """A table with ``columns`` such as ``id string, vc int``, and a ``group`` or ``start``."""
+        return cls(Topic(topic, location, **more), StructType.fromDDL(columns), format, partitions)
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Add the table's columns, and the ``reason`` why a message is invalid."""
+        decode, _ = CODECS[self.format]
+        return decode(messages, "payload", self.schema)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that have been inserted into a folder topic."""
+        return self.decode(self.topic.published(spark).select("payload")).select(*self.schema.names)
+
+    def insert(self, rows: DataFrame, delivery: str, sent: int = 0) -> int:
+        """Publish ``rows`` after ``sent`` earlier ones, and return their number.
+
+        Columns go by position. One column more than the table has is the message key.
+        """
+        names, (_, encode) = self.schema.names, CODECS[self.format]
+        if len(rows.columns) == len(names):
+            rows = rows.withColumn("_key", F.lit(None))
+        typed = rows.toDF(*names, "_key").withColumns(
+            {field.name: F.col(field.name).cast(field.dataType) for field in self.schema}
+        )
+        messages = typed.select(F.col("_key").cast("string"), encode(names)).toDF("key", "payload")
+        messages = materialize(messages.withColumn("_row", F.monotonically_increasing_id()))
+        if not self.topic.has_taken(rows.sparkSession, delivery):
+            addressed = running(messages, [], ["_row"], {"_count": tally()}).selectExpr(
+                "*",
+                f"int((_count + {sent} - 1) % {self.partitions}) AS partition_no",
+                f"(_count + {sent} - 1) div {self.partitions} AS offset_no",
+                "now() AS sent_at",
+            )
+            self.topic.publish(addressed, delivery)
+        return messages.count()
+
+
+def last_offsets(messages: DataFrame) -> dict[str, int]:
+    """The greatest offset in each partition of one topic."""
+    return dict(messages.groupBy(F.col("partition_no").cast("string")).max("offset_no").collect())
+
+
+def is_beyond(offsets: dict[str, int]) -> Column:
+    """Whether a message comes after its partition's offset, or that partition has none."""
+    known = F.from_json(F.lit(json.dumps(offsets)), "map<string, long>")
+    last = known[F.col("partition_no").cast("string")]
+    return last.isNull() | (F.col("offset_no") > last)
+
+
+def _stored_messages(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(KEYED_MESSAGE).option("recursiveFileLookup", True).parquet(path)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.select(
         F.col("offset").alias("offset_no"),

@@ -7,15 +7,15 @@ per trigger, which moves the clock on while the real input is silent.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import plus_seconds
+from tidewatch.operators.neighbours import with_previous
 from tidewatch.operators.timers import DUE, rising_timers, set_timers
 from tidewatch.operators.windows import END, START, Windows, count_by_clock
-from tidewatch.streaming.job import MicroBatch, StreamJob
+from tidewatch.streaming.job import MicroBatch
 from tidewatch.streaming.ordered import FRESH, check_arrivals, with_history
 
 CLOCK, HEARTBEAT = "proc_time", "heartbeat"
@@ -52,24 +52,6 @@ def advance_clock(batch: MicroBatch) -> DataFrame:
     return batch.rows.where(is_real & F.lit(not batch.idle)).drop(HEARTBEAT)
 
 
-def run_in_silence(jobs: Sequence[StreamJob], seconds: float, tick: str = "1 second") -> None:
-    """Run wall-clock jobs until each has seen ``seconds`` pass since its last real input."""
-
-    def has_waited(job: StreamJob) -> bool:
-        marks = job.marks
-        return bool(marks) and marks["clock"] - marks["last_input"] >= seconds * 1_000_000
-
-    with ExitStack() as running:
-        waiting = {}
-        for job in jobs:
-            waiting[job] = job.start(processingTime=tick)
-            running.callback(waiting[job].stop)
-        while waiting:
-            for job, query in list(waiting.items()):
-                if query.awaitTermination(0.01) or has_waited(job):
-                    waiting.pop(job).stop()
-
-
 def fire_when_due(batch: MicroBatch, name: str, pool: DataFrame, due: str = DUE) -> DataFrame:
     """The rows of ``pool`` whose ``due`` the clock has reached. The rest is carried as ``name``."""
     now = batch.marks["clock"]
@@ -119,3 +101,31 @@ def fire_markers(
     asked = rows.select(*keys, plus_seconds(F.col(CLOCK), seconds).alias(DUE), "seq")
     timers = set_timers(asked.unionByName(batch.carried("markers", asked)), keys, F.col(DUE))
     return fire_when_due(batch, "markers", timers)
+
+
+def track_silences(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], seconds: float
+) -> DataFrame:
+    """The pauses of ``seconds`` or more that opened or closed in this batch.
+
+    Each has ``last_seq``, the row before it, ``opened_at``, and ``closed_at``, null while it lasts.
+    """
+    heard = rows.select(*keys, *CLOCK_ORDER)
+    last_seq = F.col("_last.seq").alias("last_seq")
+    opened_at = plus_seconds(F.col("_last")[CLOCK], seconds).alias("opened_at")
+
+    known, place = with_history(batch, heard, keys, CLOCK_ORDER, 1), F.struct(*CLOCK_ORDER)
+    closed = (
+        with_previous(known.withColumn("_place", place), keys, CLOCK_ORDER, "_place", "_last")
+        .select(*keys, last_seq, opened_at, F.col(CLOCK).alias("closed_at"))
+        .where(F.col("opened_at") <= F.col("closed_at"))
+    )
+    fresh = heard.withColumn("_last", place).select(*keys, last_seq, opened_at)
+    watches = (
+        fresh.union(batch.carried("watches", fresh))
+        .groupBy(*keys)
+        .agg(F.max(F.struct("opened_at", "last_seq")).alias("_latest"))
+        .select(*keys, "_latest.last_seq", "_latest.opened_at")
+    )
+    lasting = fire_when_due(batch, "watches", watches, "opened_at")
+    return closed.unionByName(lasting, allowMissingColumns=True)

@@ -1,53 +1,33 @@
-"""Dropping repeats from a stream, however long after the original they come.
-
-``dropDuplicates`` on a stream shuffles every copy to the task that owns its key. Here copies
-collapse on the map side first, and what remains is checked against a ledger of earlier keys.
-"""
+"""Dropping messages that a broker delivers again, however long after the original they come."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.joins import join_on_keys
+from tidewatch.streaming.history import History
 from tidewatch.streaming.job import MicroBatch
 
 MESSAGE_KEY = ["partition_no", "offset_no"]
-
-
-def first_sightings(
-    batch: MicroBatch, name: str, rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The ``rows``, one per key, that no earlier batch had. Their keys join the ledger ``name``.
-
-    The ledger is narrowed to the batch's keys first, so a small batch never makes it shuffle.
-    """
-    repeats = batch.state.lookup(name, rows.select(*keys), keys)
-    new = batch.cache(join_on_keys(rows, repeats, keys, "left_anti"))
-    batch.state.upsert(name, new.select(*keys), keys)
-    return new
+OFFSETS_PER_FOLDER = 1 << 20
 
 
 def first_deliveries(batch: MicroBatch, messages: DataFrame) -> DataFrame:
-    """Each message of one topic once, however often it is delivered.
+    """Each message of each ``source`` once.
 
-    Offsets above a partition's highest one so far are new by definition. The ledger is opened only
-    for a partition that went back, and only from the offset that it went back to.
+    Offsets above a partition's highest one so far are new by definition. The others are looked up
+    in a history of offsets, of which only the stretches that they fall in are read.
     """
-    messages = batch.cache(messages.select(*MESSAGE_KEY, "sent_at", "payload").distinct())
-    highest = batch.marks.setdefault("offsets", {})
-    spans = messages.groupBy("partition_no").agg(F.min("offset_no"), F.max("offset_no")).collect()
-    revisited = []
-    for partition, low, high in spans:
-        known = highest.get(str(partition))
-        if known is not None and low <= known:
-            revisited.append(f"(partition_no = {partition} AND offset_no >= {low})")
-        highest[str(partition)] = high if known is None else max(known, high)
-    if revisited:
-        ledger = batch.state.appended("messages", messages.select(*MESSAGE_KEY))
-        repeats = ledger.where(" OR ".join(revisited))
-        messages = batch.cache(messages.join(repeats, MESSAGE_KEY, "left_anti"))
-    batch.state.append("messages", messages.select(*MESSAGE_KEY))
+    key = ["source", *MESSAGE_KEY]
+    messages = batch.cache(messages.distinct())
+    history = History(batch, "messages", F.col("offset_no"), OFFSETS_PER_FOLDER)
+    spans = messages.groupBy("source", "partition_no").agg(F.min("offset_no"), F.max("offset_no"))
+    highest, went_back = batch.marks.setdefault("offsets", {}), False
+    for source, partition, low, high in spans.collect():
+        known = highest.get(f"{source}:{partition}", low - 1)
+        went_back |= low <= known
+        highest[f"{source}:{partition}"] = max(known, high)
+    if went_back:
+        messages = batch.cache(messages.join(history.near(messages.select(*key)), key, "anti"))
+    history.add(messages.select(*key))
     return messages

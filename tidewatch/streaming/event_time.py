@@ -1,7 +1,7 @@
 """Event time on streams under the per-row watermark: reordering, windows, sessions and timers.
 
-Whatever the watermark has not passed yet is handed to the next micro-batch, so the state is as
-large as the tolerated disorder and no larger.
+Whatever the watermark has not passed yet is handed to the next micro-batch, so that state is as
+large as the tolerated disorder. Only timers also keep a history, which just late rows consult.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.operators.running import Fold
+from tidewatch.functions.times import earlier_by
+from tidewatch.operators.joins import join_on_keys
+from tidewatch.operators.running import Fold, running, tally
 from tidewatch.operators.sessions import SESSION_END, SESSION_START, count_sessions
 from tidewatch.operators.timers import DUE, set_timers
 from tidewatch.operators.watermarks import WATERMARK, Watermarked
-from tidewatch.operators.windows import END, START
-from tidewatch.streaming.distinct import first_sightings
+from tidewatch.operators.windows import END, START, Windows, place
+from tidewatch.streaming.history import History
 from tidewatch.streaming.job import MicroBatch
-from tidewatch.streaming.ordered import check_arrivals
+from tidewatch.streaming.ordered import check_arrivals, raise_marks
 
 
 def advance_watermark(
@@ -26,13 +28,24 @@ def advance_watermark(
 ) -> Watermarked:
     """The batch's rows under the watermark of the whole stream. Call it once, before the rest."""
     start = batch.marks.get(WATERMARK)
-    check_arrivals(batch, [arrival], **{WATERMARK: F.col(time) - delay})
-    return Watermarked(batch.rows, time, delay, arrival, start)
+    check_arrivals(batch, [arrival], **{WATERMARK: earlier_by(F.col(time), delay)})
+    return Watermarked(batch.rows, time, delay, arrival, start, batch.idle)
+
+
+def place_periodically(batch: MicroBatch, time: str, delay: int, windows: Windows) -> DataFrame:
+    """The batch's rows in their open windows, under a watermark that moves only between batches.
+
+    This needs no arrival order and is the cheapest form. In return it accepts some rows that the
+    per-row watermark would drop, depending on how batches are cut.
+    """
+    closed = has_passed(batch, F.col(END))
+    raise_marks(batch, {WATERMARK: earlier_by(F.col(time), delay)})
+    return windows.assign(batch.rows, time).where(~closed)
 
 
 def has_passed(batch: MicroBatch, instant: Column) -> Column:
-    """Whether the watermark is at or past ``instant`` after this batch. The end passes all."""
-    watermark = batch.marks[WATERMARK]
+    """Whether the watermark is at or past ``instant`` by now. The end passes all."""
+    watermark = batch.marks.get(WATERMARK)
     if batch.final or watermark is None:
         return F.lit(batch.final)
     return instant <= watermark
@@ -79,6 +92,30 @@ def fire_windows(
     return pool.where(has_passed(batch, F.col(END)))
 
 
+def fire_counts(
+    batch: MicroBatch, timed: Watermarked, keys: Sequence[str], windows: Windows, lateness: int
+) -> DataFrame:
+    """The firings of ``count_firings`` that fall in this batch."""
+    window, is_late, arrival = [*keys, START, END], F.col("_fired"), timed.arrival
+    placed = place(timed, windows, _fired=0, _forgotten=lateness).where(~F.col("_forgotten"))
+    placed = batch.cache(placed)
+    counts = {"_timely": tally(~is_late), "_all": tally()}
+    fired = fire_windows(batch, placed, keys, counts, lateness)
+
+    fired_before = (F.col(END) <= F.lit(timed.start)).eqNullSafe(True)
+    on_time = fired.where(~fired_before & (F.col("_timely") > 0)).select(
+        *window, F.col("_timely").alias("n"), F.lit("on_time").alias("kind")
+    )
+    late = running(placed.where(is_late), window, [arrival], {"_left": tally()}, descending=True)
+    again = join_on_keys(late, fired, window).select(
+        *window,
+        (F.col("_all") - F.col("_left") + 1).alias("n"),
+        F.lit("late").alias("kind"),
+        F.col(arrival).alias(f"late_{arrival}"),
+    )
+    return on_time.unionByName(again, allowMissingColumns=True)
+
+
 def close_sessions(
     batch: MicroBatch, timed: Watermarked, keys: Sequence[str], gap: int
 ) -> DataFrame:
@@ -90,11 +127,19 @@ def close_sessions(
     return release(batch, "sessions", sessions, F.col(SESSION_END))
 
 
-def fire_timers(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], due: Column, *, arrival: str = "seq"
-) -> DataFrame:
-    """The timers that the watermark exceeded in this batch. Each key and instant fires once."""
-    asked = set_timers(rows, keys, due, arrival=arrival)
-    new = first_sightings(batch, "timers", asked, [*keys, DUE])
-    pool = new.unionByName(batch.carried("timers", new))
-    return release(batch, "timers", pool, F.col(DUE) + 1)
+def fire_timers(batch: MicroBatch, timed: Watermarked, keys: Sequence[str], wait: int) -> DataFrame:
+    """The timers, ``wait`` after each row's time, that the watermark exceeded in this batch.
+
+    Each key and instant fires once. Only a timer that is set in the past can have fired before, so
+    only the periods of those are read from the history.
+    """
+    history, timer = History(batch, "timers", F.col(DUE)), [*keys, DUE]
+    asked = timed.rows.select(*keys, (F.col(timed.time) + wait).alias(DUE), timed.arrival)
+    pool = asked.unionByName(batch.carried("timers", asked))
+    pool = set_timers(pool, keys, F.col(DUE), arrival=timed.arrival)
+    in_the_past = asked.where(F.col(DUE) < F.lit(timed.start)).select(*timer)
+    pool = join_on_keys(pool, history.near(in_the_past), timer, "left_anti")
+    fired = release(batch, "timers", pool, F.col(DUE) + 1)
+    if not batch.final:
+        history.add(fired.select(*timer))
+    return fired

@@ -42,27 +42,20 @@ class BatchTables:
     def append(self, name: str, rows: DataFrame) -> None:
         self._submit(lambda: self._log(name).append(rows, self.number))
 
-    def appended(self, name: str, like: DataFrame) -> DataFrame:
-        """What earlier batches appended. ``like`` has the table's columns."""
-        log = self._log(name)
-        return log.read(self.number) if log.versions(self.number) else like.limit(0)
-
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: Column | None = None
     ) -> None:
         table = KeyedTable(self.folder.spark, (self.folder / name).path, keys)
         self._submit(lambda: table.upsert(rows, self.number, delete=delete))
 
-    def lookup(
-        self, name: str, like: DataFrame, keys: Sequence[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        """The upserted rows that share ``keys`` with a row of ``among``, by default ``like``.
+    def lookup(self, name: str, like: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The upserted rows that share ``keys`` with a row of ``like``, which has their columns.
 
-        ``like`` has the table's columns. Without ``keys`` the whole table is read.
+        Without ``keys`` the whole table is read.
         """
         if not self._log(name).versions(self.number):
             return like.limit(0)
-        wanted = (like if among is None else among).select(*keys) if keys else None
+        wanted = like.select(*keys) if keys else None
         return KeyedTable(self.folder.spark, (self.folder / name).path).read(self.number, wanted)
 
     def _log(self, name: str) -> AppendTable:
@@ -84,8 +77,8 @@ class MicroBatch:
         self.rows, self.number, self.final = rows, number, final
         self.idle = final
         self.name = f"{state.read_note('job')}-{number:010d}"
-        self.output = BatchTables(output, number, self._submit)
-        self.state = BatchTables(state / "tables", number, self._submit)
+        self.output = BatchTables(output, number, self.submit)
+        self.state = BatchTables(state / "tables", number, self.submit)
         self._handovers = state / "handover"
         self.marks: dict[str, Any] = self._handover(-1).read_note("marks") if number else {}
         self._cached: list[DataFrame] = []
@@ -103,7 +96,7 @@ class MicroBatch:
         """Hand ``rows`` to the next batch, in place of those that this one received."""
         if not self.final:
             target = self._handover(0).create() / name
-            self._submit(lambda: _write_once(rows, target))
+            self.submit(lambda: _write_once(rows, target))
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the previous batch handed over. ``like`` has their columns."""
@@ -112,19 +105,20 @@ class MicroBatch:
         return like.sparkSession.read.schema(like.schema).parquet((self._handover(-1) / name).path)
 
     def run(self, step: Callable[[MicroBatch], None]) -> None:
+        delivered = self.rows
         try:
             with scratch_scope(), self._writers:
                 step(self)
             if False in [write.result() for write in self._writes]:
                 # Spark commits its own state only for the partitions that were read.
-                self.rows.write.format("noop").mode("append").save()
+                delivered.write.format("noop").mode("append").save()
         finally:
             for rows in reversed(self._cached):
                 rows.unpersist()
         self._handover(0).create().write_note("marks", self.marks)
         self._handover(-2).discard()
 
-    def _submit(self, write: Write) -> None:
+    def submit(self, write: Write) -> None:
         """No write reads another's result, so they run side by side until the step ends."""
         in_this_query = inheritable_thread_target(self.rows.sparkSession)
         self._writes.append(self._writers.submit(in_this_query(write)))

@@ -6,6 +6,7 @@ and are dropped from the result. Only the keys that occur in the batch are read
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,29 +18,36 @@ from tidewatch.plans.slicing import Slices, order_point
 from tidewatch.streaming.job import MicroBatch
 
 FRESH = "_fresh"
+STRAYS = "out_of_order"
 
-
-class OutOfOrderError(RuntimeError):
-    """A micro-batch holds rows that belong before rows which have already been processed."""
+logger = logging.getLogger(__name__)
 
 
 def check_arrivals(batch: MicroBatch, order: Sequence[str], **peaks: Column) -> None:
-    """Fail unless the batch's rows come after all earlier ones in ``order``.
+    """Leave in ``batch.rows`` only the rows that come after all earlier batches in ``order``.
 
-    The same pass raises each mark named in ``peaks`` to the greatest value of its integer column,
-    and finds out whether the batch is idle.
+    The others can no longer take their place, so they go to the output table ``out_of_order``. The
+    same pass raises the marks in ``peaks`` as ``raise_marks`` does, and finds an idle batch.
     """
-    point = order_point(batch.rows, order)
-    extremes = [F.min(point), F.max(point), *map(F.max, peaks.values())]
-    found = [None] * len(extremes) if batch.idle else batch.rows.agg(*extremes).first()
-    first, last, *highs = found
-    batch.idle = first is None
-    reached = batch.marks.get("arrival")
-    if first is not None and reached is not None and first <= reached:
-        raise OutOfOrderError(f"{list(order)} = {first} landed after {reached} was processed")
-    for name, high in zip(("arrival", *peaks), (last, *highs)):
+    point, reached = order_point(batch.rows, order), batch.marks.get("arrival")
+    in_order = F.lit(True) if reached is None else point > F.lit(reached).cast("array<long>")
+    peaks = {name: F.when(in_order, peak) for name, peak in {"arrival": point, **peaks}.items()}
+    [strays] = raise_marks(batch, peaks, F.count_if(~in_order))
+    batch.idle = batch.marks["arrival"] == reached
+    if strays:
+        logger.warning("batch %d: %d rows landed too late, see %s", batch.number, strays, STRAYS)
+        batch.output.append(STRAYS, batch.rows.where(~in_order))
+        batch.rows = batch.rows.where(in_order)
+
+
+def raise_marks(batch: MicroBatch, peaks: Mapping[str, Column], *also: Column) -> Sequence:
+    """Raise each named mark to its column's greatest value. Returns the aggregates ``also``."""
+    aggregates = [*map(F.max, peaks.values()), *also]
+    found = [None] * len(aggregates) if batch.idle else batch.rows.agg(*aggregates).first()
+    for name, high in zip(peaks, found):
         known = [value for value in (batch.marks.get(name), high) if value is not None]
         batch.marks[name] = max(known, default=None)
+    return found[len(peaks) :]
 
 
 def continue_running(

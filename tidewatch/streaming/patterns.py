@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.joins import join_on_keys
 from tidewatch.patterns import Pattern, find_matches
 from tidewatch.patterns.adjacent import shapes_of
+from tidewatch.patterns.matching import narrowed
+from tidewatch.patterns.unfinished import still_needed
 from tidewatch.streaming.event_time import advance_watermark, has_passed, in_event_order
 from tidewatch.streaming.job import MicroBatch
 from tidewatch.streaming.ordered import FRESH, after_past, with_history
@@ -30,6 +33,7 @@ def new_matches(
     """
     order = [time, arrival]
     ready = in_event_order(batch, advance_watermark(batch, time, delay, arrival))
+    ready, pattern = narrowed(ready, pattern)
     pool = _with_usable_past(batch, ready, pattern, keys, order)
     return find_matches(pool, pattern, keys, order, columns=ready.columns, ending=F.col(FRESH))
 
@@ -39,7 +43,7 @@ def _with_usable_past(
 ) -> DataFrame:
     """Add the earlier rows that a new match may begin with, and remember those for the next batch.
 
-    A time bound or a fixed length limits them. Without either, any past row may still be needed.
+    A time bound or a fixed length limits them. Without either, the unfinished matches do.
     """
     if pattern.limit is not None:
         pool = after_past(batch.carried("recent", ready), ready)
@@ -49,5 +53,13 @@ def _with_usable_past(
     shapes = shapes_of(pattern)
     if shapes:
         return with_history(batch, ready, keys, order, max(map(len, shapes)) - 1)
-    batch.state.append("past", ready)
-    return after_past(batch.state.appended("past", ready), ready)
+    waiting = batch.carried("unfinished", ready)
+    resting = waiting.limit(0)
+    if keys:
+        active = ready.select(*keys).distinct()
+        waiting, resting = (join_on_keys(waiting, active, keys, how) for how in ("semi", "anti"))
+    pool = batch.cache(after_past(waiting, ready))
+    if not batch.final:
+        needed = still_needed(pool.drop(FRESH), pattern, keys, *order)
+        batch.carry("unfinished", needed.unionByName(resting))
+    return pool

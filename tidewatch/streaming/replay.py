@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,6 +76,33 @@ def replay(build: JobBuilder, feeds: Sequence[Feed], **settings: object) -> Stre
     return build(spark, *paths, **settings).finish()
 
 
+def play_live(feeds: Mapping[StreamJob, Feed], silence: float, tick: str = "1 second") -> None:
+    """Run wall-clock jobs while their deliveries land, and for ``silence`` seconds after that."""
+    with ExitStack() as running:
+        scripts = {}
+        for job, feed in feeds.items():
+            query = job.start(processingTime=tick)
+            running.callback(query.stop)
+            scripts[query] = _hand_in_live(job, feed, round(silence * 1_000_000))
+        while scripts:
+            for query, script in list(scripts.items()):
+                if query.awaitTermination(0.01) or not next(script, False):
+                    query.stop()
+                    del scripts[query]
+
+
+def _hand_in_live(job: StreamJob, feed: Feed, silence: int) -> Iterator[bool]:
+    """Land each delivery once a batch has followed the one before. Yields while it has to wait."""
+    landed = 0
+    for number in range(len(feed.deliveries)):
+        feed.hand_in(number)
+        landed = time.time_ns() // 1000
+        while job.marks.get("clock", 0) < landed:
+            yield True
+    while job.marks["clock"] < max(landed, job.marks["last_input"]) + silence:
+        yield True
+
+
 def replay_in_order(build: JobBuilder, rows: DataFrame, **settings: object) -> StreamJob:
     """Replay one table in the order of its arrival numbers."""
     return replay(build, [Feed(rows, cut_in_order(rows, F.col("seq")))], **settings)
