@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.functions.times import LONG_MIN
 from tidewatch.operators.chains import (
     ANCHOR,
     MAX_FOLDED_ROWS,
@@ -75,26 +76,41 @@ def count_sessions(
     reach = F.when(F.col("_timely"), F.greatest(F.col("_time") - gap, _oldest_open(gap)))
     cells = with_session_end(materialize(cells), keys, ["_at", "_timely", "_arrival"], gap, reach)
     session = [*keys, SESSION_END]
-    timely = cells.where("_timely")
-    sessions = materialize(_summarize(timely, session))
-    starts = sessions.select(*session, F.col("_time").alias(SESSION_START))
+    time, timely, start = F.col("_time"), F.col("_timely"), F.col(SESSION_START)
+    sessions = materialize(
+        cells.groupBy(*session)
+        .agg(
+            F.min(F.when(timely, time)).alias(SESSION_START),
+            F.sum(F.when(timely, F.col("n"))).alias("n"),
+            F.min(F.when(~timely, time)).alias("_oldest_late"),
+        )
+        .where(start.isNotNull())
+    )
 
     # A late row finds its session open only if the watermark has entered that session.
-    late = join_on_keys(cells.where(~F.col("_timely")), starts, session)
-    late = materialize(late.where(F.col(SESSION_START) <= F.col(WATERMARK)))
-    inside = late.where(F.col("_time") >= F.col(SESSION_START))
-    stragglers = late.where(F.col("_time") < F.col(SESSION_START))
-    heads = join_on_keys(timely, stragglers.select(*session, SESSION_START).distinct(), session)
-    heads = heads.where(F.col("_time") < F.col(SESSION_START) + gap)
-    attached = _attach_stragglers(heads, stragglers, session, gap, fold_limit)
-
-    counted = union_all(part.select(*sessions.columns) for part in (sessions, inside, attached))
-    result = _summarize(counted, session)
-    return result.select(*keys, F.col("_time").alias(SESSION_START), SESSION_END, "n")
-
-
-def _summarize(cells: DataFrame, session: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*session).agg(F.min("_time").alias("_time"), F.sum("n").alias("n"))
+    is_late, reaches_back = ~timely & (start <= F.col(WATERMARK)), F.col("_oldest_late") < start
+    is_head = timely & reaches_back & (time < start + gap)
+    visited = sessions.dropna(subset=["_oldest_late"]).drop("n")
+    involved = materialize(join_on_keys(cells, visited, session).where(is_late | is_head))
+    # Each chain starts from an empty cell that every head moves back, and no straggler reaches.
+    roots = sessions.where(reaches_back).withColumns(
+        {"_arrival": F.lit(LONG_MIN), "_time": start + gap, "_timely": F.lit(True)}
+    )
+    contenders = union_all(
+        part.select(*session, "_arrival", "_time", "_timely", "n")
+        for part in (roots, involved.where(timely | (time < start)))
+    )
+    parts = (
+        sessions.withColumn("_time", start),
+        involved.where(~timely & (time >= start)),
+        _attach_stragglers(contenders, session, gap, fold_limit),
+    )
+    return (
+        union_all(part.select(*session, "_time", "n") for part in parts)
+        .groupBy(*session)
+        .agg(F.min(time).alias(SESSION_START), F.sum("n").alias("n"))
+        .select(*keys, SESSION_START, SESSION_END, "n")
+    )
 
 
 def _oldest_open(gap: int) -> Column:
@@ -130,23 +146,19 @@ def _as_cells(sessions: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
         "n",
         F.col(SESSION_START).alias("_time"),
         (F.col(SESSION_END) - gap).alias("_at"),
-        F.lit(-(2**63)).alias("_arrival"),
+        F.lit(LONG_MIN + 1).alias("_arrival"),
         F.lit(True).alias("_timely"),
     )
 
 
 def _attach_stragglers(
-    heads: DataFrame, stragglers: DataFrame, session: Sequence[str], gap: int, fold_limit: int
+    contenders: DataFrame, session: Sequence[str], gap: int, fold_limit: int
 ) -> DataFrame:
     """The late rows from before a session's timely start that touched it when they arrived.
 
-    Each one that does moves the start back, which lets still older ones in. ``heads`` are the
-    timely cells within a gap of the start, where such a chain begins.
+    Each one that does moves the start back, which lets still older ones in. Besides them,
+    ``contenders`` holds the heads: the timely cells within a gap of the start.
     """
-    columns = [*session, "_arrival", "_time", "_timely", "n"]
-    opened = heads.groupBy(*session).agg(F.min("_arrival").alias("_opened"))
-    hopeful = join_on_keys(stragglers, opened, session).where(F.col("_arrival") > F.col("_opened"))
-    contenders = materialize(heads.select(*columns).union(hopeful.select(*columns)))
 
     def moves_start(start: Column, row: Column) -> Column:
         return (start["_time"] - row["_time"]).between(1, gap)

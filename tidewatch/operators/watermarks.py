@@ -8,7 +8,7 @@ delays and window sizes are integers in one unit, usually epoch seconds.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,8 @@ class Watermarked:
         """Per ``instant`` and margin, the arrival that lifts the watermark to their sum, or null.
 
         The table grows with the span of time, not with the traffic. If it is found to be small it
-        is marked for broadcast; otherwise it is stored and joined like any other table.
+        is made in one piece and marked for broadcast; otherwise it is stored and joined like any
+        other table.
         """
         firsts = materialize(self.rows.groupBy(self.time).agg(F.min(self.arrival).alias("_first")))
         offers = firsts.select(earlier_by(F.col(self.time), self.delay).alias("_at"), "_first")
@@ -101,6 +102,8 @@ class Watermarked:
         line = line.withColumn("_offers", F.isnull("_margin"))
         order = ["_at", "_offers"]
         slices = Slices.plan(line, [], order)
+        is_small = slices.size <= MAX_BROADCAST_INSTANTS
+        slices = replace(slices, cuts=[]) if is_small else slices
         answers = [
             F.min(F.when(F.col("_margin") == margin, F.col("_first"))).alias(name)
             for name, margin in margins.items()
@@ -111,7 +114,7 @@ class Watermarked:
             .groupBy(instant)
             .agg(*answers)
         )
-        return F.broadcast(table) if slices.size <= MAX_BROADCAST_INSTANTS else materialize(table)
+        return F.broadcast(table) if is_small else materialize(table)
 
 
 def has_reached(instant: Column) -> Column:
