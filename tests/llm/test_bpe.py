@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, sha256
 from tidewatch.llm import bpe, queries
+from tidewatch.llm.words import SPLIT_PATTERN, split_words
 
 
 @pytest.fixture(scope="module")
@@ -36,11 +38,11 @@ def test_the_query_equals_the_tokenizer_library(spark, corpus_dir, texts, librar
 def test_odd_texts_encode_alike_and_decode_to_themselves(
     spark, monkeypatch, vocabulary, library_ids, shared_words
 ):
-    monkeypatch.setattr(bpe, "MAX_TALLIED_WORDS", 30)
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 300)
     rng = random.Random(0)
     characters = "ab e'stl  \n\t\r\x00\x1c\x85  ß漢😀́٣9.!"
     samples = ["".join(rng.choices(characters, k=60)) for _ in range(50)]
-    samples += ["", None, "<|endoftext|>", "a" * 128, "漢" * 128, "!" * 50_000, " " * 300 + "x"]
+    samples += ["", None, "<|endoftext|>", "a" * 64, "a" * 65, "!" * 50_000, " " * 300 + "x"]
     rows = [*enumerate(samples), *[(None, prose(1, 3000).replace(" ", ""))] * 2]
     encoded = bpe.encode(documents(spark, rows), vocabulary, shared_words=shared_words)
     found = encoded.select("*", vocabulary.decode(F.col("ids"))).collect()
@@ -49,9 +51,18 @@ def test_odd_texts_encode_alike_and_decode_to_themselves(
     )
 
 
-def test_unknown_ids_decode_to_null(spark, vocabulary):
+def test_array_operations_split_as_the_pattern_does():
+    rng = random.Random(1)
+    parts = [*"'''   \n\t\xa0stmdS7٣é漢😀.\x1c", "re", "ve", "ll", "l", "r"]
+    samples = ["".join(rng.choices(parts, k=rng.randint(0, 9))).encode() for _ in range(30_000)]
+    texts = pa.array([*samples, b"not \xff UTF-8"], pa.binary())
+    assert split_words(texts) == split_words(texts, f"(?:{SPLIT_PATTERN})")
+
+
+def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     table = frame(spark, [(None,), ([0, None],), ([-1],), ([vocabulary.size],)], "ids array<int>")
-    assert bag(table.select(vocabulary.decode(F.col("ids")))) == {(None,): 4}
+    decoded = table.select(vocabulary.decode(F.col("ids")).cast("string"))
+    assert bag(decoded) == bag(zip([None, "!\ufffd", "\ufffd", "\ufffd"]))
 
 
 def test_a_vocabulary_must_cover_all_bytes():

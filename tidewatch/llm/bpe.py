@@ -12,30 +12,28 @@ import base64
 import heapq
 import json
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import decoded, offsets_of, utf8
+from tidewatch.llm.batches import blocks, utf8
+from tidewatch.llm.words import SPLIT_PATTERN, split_words
 from tidewatch.plans.scratch import materialize
 
-# The split pattern that the public 50k byte-level vocabularies were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_SHARED_WORDS = 1 << 19
-MAX_TALLIED_WORDS = 1 << 19
+MAX_SHARED_WORDS = 1 << 21
+BLOCK_BYTES = 1 << 23
 # The fold's cost grows with the square of a word's length, so longer words are merged on a heap.
-MAX_FOLDED_LENGTH = 128
+MAX_FOLDED_BYTES = 64
 RANK_BUCKETS = 1 << 14
 OFFSET_BITS = 16
 NO_RANK = 1 << 31
+SPLIT_TEXT = "runs array<array<int>>, gaps array<int>, words array<binary>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,19 +75,21 @@ class Vocabulary:
                 priority = F.coalesce(rank(start, end), F.lit(NO_RANK))
                 return F.shiftleft(priority, OFFSET_BITS) + start
 
-            def mend(state: Column, gap: Column) -> Column:
-                def renewed(old: Column, i: Column) -> Column:
-                    new = boundary(offset(old), offset(F.get(state, i + 2)))
-                    return F.when((i < gap) & (i >= gap - 2), new).otherwise(old)
-
-                return F.transform(state, renewed)
+            def merge(state: Column, at: Column) -> Column:
+                """Drop the boundary ``at``. Only the two before it get new ranks."""
+                before, start, end, after = (offset(F.get(state, at + i)) for i in (-2, -1, 1, 2))
+                merged, rest = boundary(start, after), F.slice(state, at + 2, F.size(state))
+                renewed = F.array(boundary(before, end), merged)
+                inner = F.concat(F.slice(state, 1, at - 2), renewed, rest)
+                return F.when(at > 1, inner).otherwise(F.concat(F.array(merged), rest))
 
             def merge_best(state: Column, _: Column) -> Column:
-                def merge_at(gap: Column) -> Column:
-                    merged = _let(F.array_remove(state, state[gap]), lambda rest: mend(rest, gap))
-                    return F.when(state[gap - 1] < NO_RANK << OFFSET_BITS, merged).otherwise(state)
+                def merge_unless_done(best: Column) -> Column:
+                    at = F.array_position(state, best).cast("int")
+                    merged = _let(at, lambda place: merge(state, place))
+                    return F.when(best < NO_RANK << OFFSET_BITS, merged).otherwise(state)
 
-                return _let(F.array_position(state, F.array_min(state)).cast("int"), merge_at)
+                return _let(F.array_min(state), merge_unless_done)
 
             def ids(state: Column) -> Column:
                 ends = F.slice(state, 2, F.size(state))
@@ -104,7 +104,7 @@ class Vocabulary:
         return _let(self._rank_map(), lambda ranks: _let(letters, lambda text: fold(ranks, text)))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that an array of ids stands for; null if it is null or holds an unknown id."""
+        """The bytes of an array of ids, or null for a null array. An unknown id gives U+FFFD."""
         pieces = {rank: piece for piece, rank in self.ranks.items()}
         return concatenated(ids, [pieces.get(rank) for rank in range(self.size)])
 
@@ -135,45 +135,39 @@ def encode(
     frequent = _frequent_words(texts.select("text"), vocabulary.pattern, shared_words)
     folded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast((folded, dict(vocabulary.ranks)))
-    pattern = regex.compile(vocabulary.pattern)
+    pattern = vocabulary.pattern
 
-    @F.arrow_udf("runs array<array<int>>, gaps array<int>, words array<binary>")
-    def split_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table, ranks = shared.value
-        known = _packed_ids(table)
+    def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _runs_and_gaps(map(pattern.findall, decoded(batch)), known, ranks)
+            for block, words in _word_blocks(batch["text"], pattern):
+                yield _runs_and_gaps(words, *shared.value).add_column(0, "id", batch["id"][block])
 
     def filled(run: Column, gap: Column) -> Column:
         return F.when(gap.isNull(), run).otherwise(F.concat(run, F.col("rare")[gap]))
 
-    rare = F.transform("split.words", lambda word: vocabulary.encode_word(word))
+    rare = F.transform("words", lambda word: vocabulary.encode_word(word))
     return (
-        texts.select("id", split_texts("text").alias("split"))
-        .select("id", "split.runs", "split.gaps", F.explode(F.array(rare)).alias("rare"))
+        texts.mapInArrow(split_texts, f"{texts.select('id').schema.toDDL()}, {SPLIT_TEXT}")
+        .select("id", "runs", "gaps", F.explode(F.array(rare)).alias("rare"))
         .select("id", F.flatten(F.zip_with("runs", "gaps", filled)))
         .toDF(id_col, "ids")
     )
 
 
 def concatenated(ids: Column, pieces: Sequence[bytes | None]) -> Column:
-    """``pieces[id]`` for each of ``ids``, joined; null if one of them has no piece.
+    """``pieces[id]`` for each of ``ids``, joined, with U+FFFD where there is no piece.
 
     Casts between bytes and strings change no byte, and ``array_join`` copies each piece just once.
     """
     listed = [piece and base64.b64encode(piece).decode() for piece in pieces]
     table = F.from_json(F.lit(json.dumps(listed)), "array<binary>").cast("array<string>")
-
-    def joined(parts: Column) -> Column:
-        whole = F.array_contains(parts, "").isNotNull()
-        return F.when(whole, F.array_join(parts, "").cast("binary"))
-
-    return _let(F.transform(ids, lambda token: F.get(table, token)), joined)
+    parts = F.transform(ids, lambda token: F.get(table, token))
+    return F.array_join(parts, "", "\N{REPLACEMENT CHARACTER}").cast("binary")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, body)
 
 
 def _rank_in(ranks: Column) -> Callable[[Column], Column]:
@@ -184,20 +178,17 @@ def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
     """Up to ``most`` words that recur, the most frequent of the whole corpus first."""
 
     def tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = (text for batch in batches for text in decoded(batch["text"]) if text)
-        split = regex.compile(pattern).findall
-        while True:
-            counts: Counter[str] = Counter()
-            while len(counts) < MAX_TALLIED_WORDS and (text := next(pending, None)):
-                counts.update(split(text))
-            if not counts:
-                return
-            yield pa.record_batch({"word": list(counts), "n": list(counts.values())})
+        for batch in batches:
+            split = _word_blocks(batch["text"], pattern)
+            tallies = pa.chunked_array(words.values.value_counts() for _, words in split)
+            counts = pa.Table.from_struct_array(tallies)
+            totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            yield from totals.rename_columns(["word", "n"]).to_batches()
 
     grade = F.ceil(F.log2(F.sum("n")) * 16).alias("grade")
     graded = materialize(
-        texts.mapInArrow(tally_words, "word string, n long")
-        .where(F.length("word") <= MAX_FOLDED_LENGTH)
+        texts.mapInArrow(tally_words, "word binary, n long")
+        .where(F.length("word") <= MAX_FOLDED_BYTES)
         .groupBy("word")
         .agg(grade)
         .where(F.col("grade") > 0)
@@ -208,48 +199,50 @@ def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
         if most < 0:
             too_rare = level
             break
-    frequent = graded.where(F.col("grade") > too_rare).select(F.col("word").cast("binary"))
+    frequent = graded.where(F.col("grade") > too_rare).select("word")
     return frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def _packed_ids(folded: pa.Table) -> dict[str, bytes]:
-    """Each word's ids as the bytes of 32-bit integers, which are quick to concatenate."""
-    ids = folded["ids"].combine_chunks()
-    packed = ids.flatten().to_numpy().tobytes()
-    ends = pairwise((4 * offsets_of(ids.value_lengths().to_numpy())).tolist())
-    words = folded["word"].cast(pa.string()).to_numpy()
-    return dict(zip(words, (packed[start:end] for start, end in ends)))
+def _word_blocks(texts: pa.Array, pattern: str) -> Iterator[tuple[slice, pa.ListArray]]:
+    for block in blocks(pc.binary_length(texts).to_numpy(), BLOCK_BYTES):
+        yield block, split_words(texts[block], pattern)
 
 
 def _runs_and_gaps(
-    texts: Iterator[list[str]], known: Mapping[str, bytes], ranks: Mapping[bytes, int]
-) -> pa.Array:
+    texts: pa.ListArray, folded: pa.Table, ranks: Mapping[bytes, int]
+) -> pa.RecordBatch:
     """Per text: runs of known ids, its distinct other words, and which of them follows each run."""
-    runs, gaps, words = [], [], []
-    for text in texts:
-        packed = [*map(known.get, text), None]
-        rare: dict[bytes, int] = {}
-        gaps.append([])
-        start, at = 0, -1
-        while (at := packed.index(None, at + 1)) < len(text):
-            word = text[at].encode()
-            if len(text[at]) > MAX_FOLDED_LENGTH:
-                packed[at] = np.array(_merge_long_word(word, ranks), np.int32).tobytes()
-            else:
-                runs.append(b"".join(packed[start:at]))
-                gaps[-1].append(rare.setdefault(word, len(rare)))
-                start = at + 1
-        runs.append(b"".join(packed[start:at]))
-        words.append(list(rare))
-
-    ids = pa.array(np.frombuffer(b"".join(runs), np.int32))
-    ids = pa.ListArray.from_arrays(offsets_of([len(run) // 4 for run in runs]), ids)
+    encoded, edges = texts.values.dictionary_encode(), texts.offsets.to_numpy()
+    distinct, codes = encoded.dictionary, encoded.indices
+    ids = _known_ids(distinct, folded, ranks).take(codes)
+
+    gaps = np.flatnonzero(ids.is_null())
+    gap_edges = np.searchsorted(gaps, edges)
+    run_edges = np.sort(np.concatenate((edges, gaps)))
+    runs = pa.ListArray.from_arrays(ids.offsets.take(run_edges), ids.values)
+
+    owners = np.searchsorted(edges, gaps, side="right") - 1
+    pairs, slots = np.unique(owners << 32 | codes.to_numpy()[gaps], return_inverse=True)
+    word_edges = np.searchsorted(pairs >> 32, np.arange(len(edges)))
     columns = {
-        "runs": pa.ListArray.from_arrays(offsets_of([len(own) + 1 for own in gaps]), ids),
-        "gaps": pa.array(gaps, pa.list_(pa.int32())),
-        "words": pa.array(words, pa.list_(pa.binary())),
+        "runs": (gap_edges + np.arange(len(edges)), runs),
+        "gaps": (gap_edges, pa.array(slots - word_edges[owners], pa.int32())),
+        "words": (word_edges, distinct.take(pairs.astype(np.int32))),
     }
-    return pa.StructArray.from_arrays(columns.values(), columns)
+    return pa.record_batch({name: pa.ListArray.from_arrays(*own) for name, own in columns.items()})
+
+
+def _known_ids(words: pa.Array, folded: pa.Table, ranks: Mapping[bytes, int]) -> pa.ListArray:
+    """The ids of the shared and of the overlong ones of ``words``; null for the others."""
+    # Hashing the block's few words is cheaper than hashing all shared ones for every block.
+    found = pc.index_in(folded["word"], words).combine_chunks()
+    overlong = np.flatnonzero(pc.binary_length(words).to_numpy() > MAX_FOLDED_BYTES)
+    merged = [_merge_long_word(word.as_py(), ranks) for word in words.take(overlong)]
+    shared = folded["ids"].filter(found.is_valid()).combine_chunks()
+    ids = pa.concat_arrays([shared, pa.array([*merged, None], shared.type)])
+    places = np.full(len(words), len(ids) - 1)
+    places[np.concatenate((found.drop_null(), overlong))] = np.arange(len(ids) - 1)
+    return ids.take(places)
 
 
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
