@@ -9,12 +9,14 @@ from tests.helpers import bag
 from tests.llm.corpus import documents, prose
 from tidewatch.llm import queries
 from tidewatch.llm.main_text import best_region, label_by_markup, learn_weights, main_text
+from tidewatch.llm.markup import WORD_KINDS
 
 PAGES = "page_id long, html string"
 # The pages in this file are made up for the test.
 FIRST, SECOND, NOISE = prose(1, 60), prose(2, 45), prose(3, 30)
 STORY = f"<p>{FIRST}</p>\n<p>{SECOND}</p>"
 MENU = "".join(f"<div><a href='/{word}'>{word}</a></div>" for word in NOISE.split())
+TEASERS = "<ul>" + f"<li><a href='/more'>{prose(4, 9)}</a></li>" * 8 + "</ul>"
 
 
 def article_of(page: str | None) -> str:
@@ -25,7 +27,7 @@ def article_of(page: str | None) -> str:
 
 def extracted(spark, corpus_dir, samples: list[str | None]) -> list[str]:
     weights = learn_weights(label_by_markup(queries.read_corpus_table(spark, corpus_dir, "pages")))
-    assert all((weight < 0) == feature.startswith("tag:") for feature, weight in weights.items())
+    assert all((weight > 0) == (kind in WORD_KINDS) for (kind, _), weight in weights.items())
     pages = documents(spark, enumerate(samples), PAGES)
     return [text for _, text in sorted(pages.select("page_id", main_text(weights)).collect())]
 
@@ -39,6 +41,9 @@ def test_the_query_returns_the_articles(spark, corpus_dir, corpus_duck):
 
 def test_unseen_layouts_give_the_same_story(spark, corpus_dir):
     layouts = [
+        f"<div>{TEASERS}{STORY}{TEASERS}</div><div class=content>Only a few words</div>",
+        f"<table><tr><td>{TEASERS}</td><td>{STORY}</td></tr></table><div>{MENU}{NOISE}</div>",
+        f"<div id=main><header>{NOISE}</header>{STORY}{TEASERS}</div>",
         f"<div>{MENU}</div><div>{STORY}</div><div><div>Made by us</div>{MENU}</div>",
         f"<header>{NOISE}</header><main>{STORY}</main><aside>{NOISE}</aside><p>{NOISE}</p>",
         f"<div class='post has-sidebar'>{STORY}<ol id=comments><li><article>{NOISE * 9}</ol></div>",

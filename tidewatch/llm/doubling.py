@@ -1,6 +1,6 @@
 """Distributed prefix doubling: which strings of a given length are equal.
 
-Two suffixes have the same rank if they agree so far. A round pairs each suffix's rank with the
+Two suffixes have the same rank if they agree so far. A pass pairs each suffix's rank with the
 rank of the suffix that begins an offset later, has Spark range-sort the pairs, and ranks them anew,
 so the compared length and the offset double. A suffix whose rank has become unique drops out. See
 Manber and Myers, "Suffix Arrays" (1993), and Dementiev et al., "Better External Memory Suffix Array
@@ -56,7 +56,7 @@ def doubling_steps(start: int, goal: int) -> list[int]:
 
 
 def _reached_by(offsets: Sequence[int]) -> list[int]:
-    """How far from a window's start lie the suffixes that rounds with these offsets draw on."""
+    """How far from a window's start lie the suffixes that passes with these offsets draw on."""
     distances = {0}
     for offset in offsets:
         distances |= {distance + offset for distance in distances}
@@ -66,7 +66,7 @@ def _reached_by(offsets: Sequence[int]) -> list[int]:
 def _first_pairs(
     passages: DataFrame, length: int, seed_length: int, offsets: Sequence[int], stride: int
 ) -> DataFrame:
-    """The rank pairs of the first round, for just the suffixes that some window draws on."""
+    """The rank pairs of the first pass, for just the suffixes that some window draws on."""
 
     def seed(distance: int) -> Column:
         return F.xxhash64(F.substring("bytes", F.col("start") + distance + 1, seed_length))

@@ -8,38 +8,34 @@ feature are shuffled to learn the weights, and nothing is shuffled to extract.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from math import log
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import decoded, utf8
-from tidewatch.llm.markup import text_blocks, tokenise
+from tidewatch.llm.markup import WORD_KINDS, Token, text_blocks, tokenise
 
-# The share of each feature's tokens that is taken for content until labels say otherwise, and how
-# many labelled tokens that belief is worth.
+# Per kind of token and zone: the share that is taken for content until labels say otherwise, and
+# how many labelled tokens that belief is worth.
+ZONES = ("inside", "unmarked", "outside")
 PRIOR_SHARES = {
-    "word:inside": 0.99,
-    "link:inside": 0.9,
-    "word:unmarked": 0.9,
-    "link:unmarked": 0.1,
-    "word:outside": 0.01,
-    "link:outside": 0.01,
-    "tag:inline": 0.9,
-    "tag:inline furniture": 0.5,
-    "tag:prose": 0.8,
-    "tag:listing": 0.7,
-    "tag:layout": 0.05,
-    "tag:furniture": 0.05,
-    "tag:article": 0.01,
+    "word": (0.99, 0.9, 0.01),
+    "link": (0.1, 0.1, 0.01),
+    "inline": (0.9, 0.9, 0.01),
+    "prose": (0.9, 0.8, 0.01),
+    "listing": (0.8, 0.7, 0.01),
+    "menu": (0.4, 0.05, 0.01),
+    "furniture": (0.4, 0.05, 0.01),
+    "layout": (0.3, 0.05, 0.01),
 }
 PRIOR_TOKENS = 20
-MAX_TAG_COST = 4.0
+MAX_TAG_COST = 6.0
 
-Weights = Mapping[str, float]
+Weights = Mapping[tuple[str, str], float]
 
 
 def label_by_markup(pages: DataFrame, max_pages: int = 2000, html_col: str = "html") -> DataFrame:
@@ -52,7 +48,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 2000, html_col: str = "ht
     def marked_articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             inside = (
-                [token for token in tokenise(page) if token.feature.endswith(":inside")]
+                [token for token in tokenise(page) if "inside" in token.feature]
                 for page in decoded(batch["html"])
             )
             contents = ["\n".join(text_blocks(tokens).values()) for tokens in inside]
@@ -70,33 +66,36 @@ def learn_weights(
     """Feature weights from pages whose main text is known, with one block per line.
 
     A word weighs the share of its like that is content, and a tag the logarithm of that share.
-    Each page also teaches with its article markup ignored, for the pages that have none. Rows
-    whose label is null or matches no block teach nothing; without any, the priors hold.
+    Each page also teaches with its landmarks ignored, for the pages that have none. Rows whose
+    label is null or matches no block teach nothing; without any, the priors hold.
     """
 
     def tally_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, content = Counter(), Counter()
         for batch in batches:
             for page, label in zip(decoded(batch["html"]), decoded(batch["content"])):
-                for feature, count, is_content in _labelled_tokens(page, label):
-                    seen[feature] += count
-                    content[feature] += count * is_content
-        counts = [[tally[feature] for feature in PRIOR_SHARES] for tally in (seen, content)]
-        yield pa.record_batch([list(PRIOR_SHARES), *counts], names=["feature", "seen", "content"])
+                for use_landmarks in (True, False):
+                    for token, is_content in _labelled(tokenise(page, use_landmarks), label):
+                        seen[token.feature] += token.count
+                        content[token.feature] += token.count * is_content
+        if seen:
+            columns = zip(*((*feature, seen[feature], content[feature]) for feature in seen))
+            yield pa.record_batch(list(columns), names=["kind", "zone", "seen", "content"])
 
     rows = labelled.select(utf8(html_col).alias("html"), utf8(content_col).alias("content"))
-    tallies = rows.mapInArrow(tally_features, "feature string, seen long, content long")
-    shares = dict(PRIOR_SHARES)
-    for feature, seen, content in tallies.groupBy("feature").sum("seen", "content").collect():
-        shares[feature] = (content + PRIOR_TOKENS * shares[feature]) / (seen + PRIOR_TOKENS)
-    return {
-        feature: max(math.log(share), -MAX_TAG_COST) if feature.startswith("tag:") else share
-        for feature, share in shares.items()
-    }
+    tallies = rows.mapInArrow(tally_features, "kind string, zone string, seen long, content long")
+    counts = {row[:2]: row[2:] for row in tallies.groupBy("kind", "zone").sum().collect()}
+    weights = {}
+    for kind, priors in PRIOR_SHARES.items():
+        for zone, prior in zip(ZONES, priors):
+            seen, content = counts.get((kind, zone), (0, 0))
+            share = (content + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
+            weights[kind, zone] = share if kind in WORD_KINDS else max(log(share), -MAX_TAG_COST)
+    return weights
 
 
 def main_text(weights: Weights, html_col: str = "html") -> Column:
-    """The best region's text: blocks in page order, one per line, with references decoded.
+    """The blocks that the best region touches: in page order, one per line, references decoded.
 
     Pages of any length are scanned whole and each on its own, so other columns, repeated rows and
     empty tables make no difference. Of regions with equal scores the first and shortest wins. A
@@ -106,7 +105,8 @@ def main_text(weights: Weights, html_col: str = "html") -> Column:
     def extract(page: str) -> str:
         tokens = tokenise(page)
         region = best_region(weights[token.feature] * token.count for token in tokens)
-        return "\n".join(text_blocks(tokens[region]).values())
+        touched = {token.block for token in tokens[region]}
+        return "\n".join(text for block, text in text_blocks(tokens).items() if block in touched)
 
     @F.arrow_udf("string")
     def extract_pages(pages: pa.Array) -> pa.Array:
@@ -128,15 +128,10 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
-def _labelled_tokens(page: str, label: str) -> Iterator[tuple[str, int, bool]]:
+def _labelled(tokens: list[Token], label: str) -> Iterator[tuple[Token, bool]]:
     """A word is content if its block is a line of the label, and a tag if it lies among such."""
-    tokens = tokenise(page)
     lines = {" ".join(line.split()) for line in label.split("\n")}
     wanted = {block for block, text in text_blocks(tokens).items() if text in lines}
     words = [i for i, token in enumerate(tokens) if token.text.strip() and token.block in wanted]
-    if not words:
-        return
-    for index, views in enumerate(zip(tokens, tokenise(page, see_articles=False))):
-        for token in set(views):
-            is_content = token.block in wanted if token.text else words[0] < index < words[-1]
-            yield token.feature, token.count, is_content
+    for index, token in enumerate(tokens if words else ()):
+        yield token, token.block in wanted if token.text else words[0] < index < words[-1]

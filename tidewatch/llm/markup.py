@@ -26,6 +26,8 @@ FURNITURE_HINT = re.compile(
     r"|sponsor\w*|subscribe|widget)(?![a-z])"
 )
 ARTICLE_HINT = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
+WORD_KINDS = ("word", "link")
+AMONG_LINKS = {"word": "link", "inline": "menu", "listing": "menu"}
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|[^>])*+"""
 MARKUP = re.compile(
@@ -39,48 +41,62 @@ HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*non
 
 
 class Token(NamedTuple):
-    """A tag, or the text between two tags. It scores ``count`` times its feature's weight."""
+    """A tag, or the text between two. It scores ``count`` times its ``(kind, zone)``'s weight."""
 
-    feature: str
+    feature: tuple[str, str]
     count: int
     block: int
     text: str = ""
 
 
+class _Article(NamedTuple):
+    """An element that says it holds an article: by its name if ``is_sure``, else by a hint."""
+
+    offset: int
+    is_sure: bool
+
+
 class _Element(NamedTuple):
-    """An open element. ``article`` is the offset of the innermost article around it, if any."""
+    """An open element, with the innermost article around it."""
 
     name: str = ""
-    article: int | None = None
+    article: _Article | None = None
     is_link: bool = False
     is_furniture: bool = False
 
 
-def tokenise(page: str, see_articles: bool = True) -> list[Token]:
+def tokenise(page: str, use_landmarks: bool = True) -> list[Token]:
     """The tokens of a page, however malformed. A whole piece of furniture is a single tag.
 
-    A word is ``inside`` or ``outside`` of the element, marked as an article, that has most words,
-    or ``unmarked`` if there is no such element or ``see_articles`` is off.
+    A token is ``inside`` or ``outside`` of the page's article, or ``unmarked`` if the page marks
+    none. Without ``use_landmarks`` the page is read as if it marked neither article nor furniture.
+    In a block that is mostly links, words are a ``link`` and light tags a ``menu``.
     """
-    events = list(_events(page))
-    articles: Counter[int] = Counter()
-    for kind, text, parent in events:
-        if see_articles and kind == "word" and parent.article is not None and not parent.is_link:
-            articles[parent.article] += len(text.split())
-    main = max(+articles, key=articles.get, default=None)
-
-    tokens, block = [], 0
-    for kind, text, parent in events:
-        if kind == "word":
-            zone = "unmarked" if main is None else "inside" if parent.article == main else "outside"
-            feature = f"{'link' if parent.is_link else 'word'}:{zone}"
-            tokens.append(Token(feature, len(text.split()), block, text))
-        else:
-            block += kind not in ("inline", "inline furniture")
-            tokens.append(Token(f"tag:{kind}", 1, block))
+    placed, block = [], 0
+    link_lead, article_words = Counter(), Counter()
+    for kind, text, parent in _events(page, use_landmarks):
+        first, block = block, block + (kind not in ("word", "inline"))
+        count = len(text.split())
+        link_lead[block] += count if parent.is_link else -count
+        article_words[parent.article] += 0 if parent.is_link else count
+        placed.append((kind, text, count, parent.article, first, block))
+
+    main, tokens = _main_article(article_words), []
+    for kind, text, count, article, first, block in placed:
+        zone = "unmarked" if main is None else "inside" if article == main else "outside"
+        if link_lead[first] > 0 or link_lead[block] > 0:
+            kind = AMONG_LINKS.get(kind, kind)
+        tokens.append(Token((kind, zone), count if kind in WORD_KINDS else 1, block, text))
     return tokens
 
 
+def _main_article(words: Counter) -> _Article | None:
+    """The article with most words. A mere hint counts only with a quarter of the page's words."""
+    least = words.total() / 4
+    credible = [each for each in +words if each and (each.is_sure or words[each] >= least)]
+    return max(credible, key=words.get, default=None)
+
+
 def text_blocks(tokens: Sequence[Token]) -> dict[int, str]:
     """The blocks that have text, by number, each trimmed and with single spaces."""
     joined = {
@@ -90,7 +106,7 @@ def text_blocks(tokens: Sequence[Token]) -> dict[int, str]:
     return {block: text for block, text in joined.items() if text}
 
 
-def _events(page: str) -> Iterator[tuple[str, str, _Element]]:
+def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element]]:
     """``(kind, decoded text, enclosing element)`` for everything outside of furniture."""
     stack, open_names, done = [_Element()], Counter(), 0
     for tag in MARKUP.finditer(page):
@@ -102,7 +118,9 @@ def _events(page: str) -> Iterator[tuple[str, str, _Element]]:
             continue
         element = parent
         if not tag["slash"]:
-            element = _opened(name, tag["attributes"].lower(), tag.start(), parent)
+            element = parent._replace(name=name, is_link=parent.is_link or name == "a")
+            if use_landmarks:
+                element = _with_landmarks(element, tag["attributes"].lower(), tag.start())
             if name not in VOID and not tag[0].endswith((" /", '"/', "'/", f"{name}/"), 0, -1):
                 stack.append(element)
                 open_names[name] += 1
@@ -112,33 +130,31 @@ def _events(page: str) -> Iterator[tuple[str, str, _Element]]:
             open_names[name] -= 1
             parent = stack[-1]
         if not (parent.is_furniture and element.is_furniture):
-            yield _tag_kind(name, element, parent), "", parent
+            yield _tag_kind(name, element), "", parent
     if not stack[-1].is_furniture:
         yield "word", html.unescape(page[done:]), stack[-1]
 
 
-def _opened(name: str, attributes: str, offset: int, parent: _Element) -> _Element:
-    """Place a new element. ``main`` is no furniture even inside a page-wide form or wrapper."""
-    naming = " ".join(NAMING.findall(attributes)) if attributes else ""
-    if name in ("html", "body"):
-        return _Element(name)
+def _with_landmarks(element: _Element, attributes: str, offset: int) -> _Element:
+    """Mark a new element. ``main`` is no furniture even inside a page-wide form or wrapper."""
+    name, article = element.name, element.article
     if name == "main":
-        return _Element(name, offset)
-    heads_article = parent.article is not None and "header" in f"{name} {naming}"
-    is_furniture = name in FURNITURE or FURNITURE_HINT.search(naming) or HIDDEN.search(attributes)
-    is_furniture = parent.is_furniture or bool(is_furniture and not heads_article)
-    is_article = name == "article" or (
-        parent.article is None and name in ("div", "section", "td") and ARTICLE_HINT.search(naming)
-    )
-    article = offset if is_article else parent.article
-    return _Element(name, article, parent.is_link or name == "a", is_furniture)
-
-
-def _tag_kind(name: str, element: _Element, parent: _Element) -> str:
-    if element.is_furniture:
-        return "inline furniture" if name in INLINE else "furniture"
-    if element.article != parent.article:
-        return "article"
+        return _Element(name, _Article(offset, is_sure=True))
+    if element.is_furniture or name in ("html", "body"):
+        return element
+    naming = " ".join(NAMING.findall(attributes))
+    heads_article = article is not None and article.is_sure and "header" in f"{name} {naming}"
+    if name in FURNITURE or FURNITURE_HINT.search(naming) or HIDDEN.search(attributes):
+        return element._replace(is_furniture=not heads_article)
+    is_hinted = article is None and name in ("div", "section", "td") and ARTICLE_HINT.search(naming)
+    if name == "article" or is_hinted:
+        return element._replace(article=_Article(offset, is_sure=not is_hinted))
+    return element
+
+
+def _tag_kind(name: str, element: _Element) -> str:
     if name in INLINE:
         return "inline"
+    if element.is_furniture:
+        return "furniture"
     return "prose" if name in PROSE else "listing" if name in LISTING else "layout"
