@@ -7,6 +7,8 @@ checkpoint folder, so losing an executor never costs more than the stage at hand
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.llm import queries
@@ -14,6 +16,8 @@ from tidewatch.llm.exact_dedup import drop_copies
 from tidewatch.llm.language import keep_recognised
 from tidewatch.llm.simhash import drop_near_copies
 from tidewatch.plans.scratch import materialize
+from tidewatch.session import build_session
+from tidewatch.sinks.files import save
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    save(run(build_session("corpus pipeline"), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
