@@ -33,6 +33,12 @@ class _VersionedTable:
         numbers = sorted(int(number) for label, _, number in names if label == VERSION)
         return [number for number in numbers if before is None or number < before]
 
+    def latest(self, before: int | None = None) -> int | None:
+        """The last of ``versions``. A table that every batch writes to need not be listed."""
+        if before and self._version(before - 1).exists():
+            return before - 1
+        return max(self.versions(before), default=None)
+
     def _version(self, number: int) -> Folder:
         return self.folder / f"{VERSION}={number:010d}"
 
@@ -155,10 +161,10 @@ class KeyedTable(_VersionedTable):
             Folder(self.spark, path).discard()
 
     def _manifest(self, before: int | None = None) -> dict:
-        versions = self.versions(before)
-        if not versions:
+        latest = self.latest(before)
+        if latest is None:
             return {"live": [], "deliveries": []}
-        return self._version(versions[-1]).read_note("manifest")
+        return self._version(latest).read_note("manifest")
 
     def _live(self, before: int | None = None) -> list[int]:
         return [part["version"] for part in self._manifest(before)["live"]]

@@ -53,7 +53,7 @@ class BatchTables:
 
         Without ``keys`` the whole table is read.
         """
-        if not self._log(name).versions(self.number):
+        if self._log(name).latest(self.number) is None:
             return like.limit(0)
         wanted = like.select(*keys) if keys else None
         return KeyedTable(self.folder.spark, (self.folder / name).path).read(self.number, wanted)
