@@ -60,6 +60,7 @@ def test_references_spaces_and_broken_or_long_pages(spark, corpus_dir):
     cases = {
         "<p> a\n <b>b</b>old &lt;i&gt; &amp;amp; &#x1F600; <br/>1 < 2": "a bold <i> &amp; 😀\n1 < 2",
         "no markup": "no markup",
+        f"<p class=notice>left open<p>a &#{'9' * 5000}; b": "a \ufffd b",
         "cut off <a href='": "cut off",
         "<div>" * 20_000 + "<p>many words</p>" * 20_000: "\n".join(["many words"] * 20_000),
         "<nav>menu</nav>": "",

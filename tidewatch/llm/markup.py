@@ -17,6 +17,7 @@ INLINE = set(
 PROSE = set("blockquote br figcaption figure h1 h2 h3 h4 h5 h6 p pre".split())
 LISTING = set("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+ENDED_BY_SIBLING = set("dd dt li p td th".split())
 FURNITURE = set("aside button dialog footer form header label menu nav select svg".split())
 # Words in class, id and role attributes that mark page furniture, and that mark an article.
 FURNITURE_HINT = re.compile(
@@ -38,6 +39,7 @@ MARKUP = re.compile(
 )
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden\b|display\s*:\s*none""")
+OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 class Token(NamedTuple):
@@ -112,12 +114,15 @@ def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element
     for tag in MARKUP.finditer(page):
         parent = stack[-1]
         if done < tag.start() and not parent.is_furniture:
-            yield "word", html.unescape(page[done : tag.start()]), parent
+            yield "word", _unescaped(page[done : tag.start()]), parent
         done, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
         element = parent
         if not tag["slash"]:
+            if name == parent.name and name in ENDED_BY_SIBLING:
+                open_names[stack.pop().name] -= 1
+                parent = stack[-1]
             element = parent._replace(name=name, is_link=parent.is_link or name == "a")
             if use_landmarks:
                 element = _with_landmarks(element, tag["attributes"].lower(), tag.start())
@@ -132,7 +137,12 @@ def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element
         if not (parent.is_furniture and element.is_furniture):
             yield _tag_kind(name, element), "", parent
     if not stack[-1].is_furniture:
-        yield "word", html.unescape(page[done:]), stack[-1]
+        yield "word", _unescaped(page[done:]), stack[-1]
+
+
+def _unescaped(text: str) -> str:
+    """A number with thousands of digits names no character, and Python refuses to parse it."""
+    return html.unescape(OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 def _with_landmarks(element: _Element, attributes: str, offset: int) -> _Element:
