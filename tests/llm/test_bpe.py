@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, prose, sha256
-from tidewatch.llm import bpe, queries
+from tidewatch.llm import bpe, queries, stores
 from tidewatch.llm.words import SPLIT_PATTERN, split_words
 
 
@@ -65,6 +65,12 @@ def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     assert bag(decoded) == bag(zip([None, "!\ufffd", "\ufffd", "\ufffd"]))
 
 
+def test_a_side_table_is_broadcast_if_only_spark_can_read_it(spark, monkeypatch):
+    open_file = stores.open_file
+    monkeypatch.setattr(stores, "open_file", lambda uri: open_file("unknown://store/table"))
+    assert stores.side_table(spark.range(3))()["id"].sort().to_pylist() == [0, 1, 2]
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         bpe.Vocabulary({b"a": 0})

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -24,6 +26,16 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts)
 
 
+def tidy(task: Task) -> Task:
+    """The task, after which its worker returns spare memory instead of idling with it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def blocks(sizes: np.ndarray, max_size: int, max_rows: int = 1 << 16) -> Iterator[slice]:
     """Cut rows into consecutive blocks within both limits. An oversized row is its own block."""
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -2,7 +2,7 @@
 
 A split pattern cuts a text into words. A word's ids come from a fold that keeps merging the two
 neighbouring pieces of lowest rank, which it looks up in a literal rank map. The corpus's frequent
-distinct words are folded once and broadcast; the others are folded in each document that has them.
+distinct words are folded once and shared; the others are folded in each document that has them.
 So neither texts nor tokens are shuffled. Decoding concatenates the binary pieces of the ids.
 """
 
@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.batches import blocks, utf8
+from tidewatch.llm.batches import blocks, tidy, utf8
+from tidewatch.llm.stores import side_table
 from tidewatch.llm.words import SPLIT_PATTERN, split_words
 from tidewatch.plans.scratch import materialize
 
@@ -126,28 +127,28 @@ def encode(
 ) -> DataFrame:
     """One row per input row: its id and ``ids``, the tokens of its whole text.
 
-    At most ``shared_words`` words are broadcast; the number changes the cost, never the ids. There
+    At most ``shared_words`` words go to every task; that changes the cost, never the ids. There
     are no special tokens, and of equal pairs the leftmost merges first. A null or empty text has
     no ids. Rows are encoded each on its own, so null and repeated ids just pass through. Other
     columns are ignored; no rows give no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     frequent = _frequent_words(texts.select("text"), vocabulary.pattern, shared_words)
-    folded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids")).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((folded, dict(vocabulary.ranks)))
-    pattern = vocabulary.pattern
+    folded = frequent.select("word", vocabulary.encode_word(F.col("word")).alias("ids"))
+    load_folded, pattern, ranks = side_table(folded), vocabulary.pattern, vocabulary.ranks
 
     def split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = load_folded()
         for batch in batches:
             for block, words in _word_blocks(batch["text"], pattern):
-                yield _runs_and_gaps(words, *shared.value).add_column(0, "id", batch["id"][block])
+                yield _runs_and_gaps(words, shared, ranks).add_column(0, "id", batch["id"][block])
 
     def filled(run: Column, gap: Column) -> Column:
         return F.when(gap.isNull(), run).otherwise(F.concat(run, F.col("rare")[gap]))
 
     rare = F.transform("words", lambda word: vocabulary.encode_word(word))
     return (
-        texts.mapInArrow(split_texts, f"{texts.select('id').schema.toDDL()}, {SPLIT_TEXT}")
+        texts.mapInArrow(tidy(split_texts), f"{texts.select('id').schema.toDDL()}, {SPLIT_TEXT}")
         .select("id", "runs", "gaps", F.explode(F.array(rare)).alias("rare"))
         .select("id", F.flatten(F.zip_with("runs", "gaps", filled)))
         .toDF(id_col, "ids")
@@ -187,7 +188,7 @@ def _frequent_words(texts: DataFrame, pattern: str, most: int) -> DataFrame:
 
     grade = F.ceil(F.log2(F.sum("n")) * 16).alias("grade")
     graded = materialize(
-        texts.mapInArrow(tally_words, "word binary, n long")
+        texts.mapInArrow(tidy(tally_words), "word binary, n long")
         .where(F.length("word") <= MAX_FOLDED_BYTES)
         .groupBy("word")
         .agg(grade)

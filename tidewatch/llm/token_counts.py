@@ -8,15 +8,14 @@ one ended, which stitches together the documents that cross blocks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm.stores import open_file
 from tidewatch.operators.running import highest, running, total
 from tidewatch.plans.scratch import materialize
 
@@ -97,7 +96,5 @@ def _blocks(files: DataFrame, width: int, block_tokens: int) -> DataFrame:
 
 
 def _read(path: str, offset: int, size: int) -> bytes:
-    """A range of a file. Hadoop's ``s3a`` scheme is PyArrow's ``s3``."""
-    store, name = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
-    with store.open_input_file(name) as file:
+    with open_file(path) as file:
         return file.read_at(size, offset)
