@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import struct
+from itertools import compress
 
 import pyarrow as pa
 import pytest
@@ -59,6 +60,16 @@ def test_array_operations_split_as_the_pattern_does():
     assert split_words(texts) == split_words(texts, f"(?:{SPLIT_PATTERN})")
 
 
+@pytest.mark.parametrize(("kind", "first"), [(r"\p{L}", "a"), (r"\p{N}", "1")])
+def test_letters_and_digits_are_those_of_the_tokenizer_library(kind, first):
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    words = split_words(pa.array([(first + character).encode() for character in characters]))
+    joined = compress(characters, words.value_lengths().to_numpy() == 1)
+    assert set(joined) == set(matcher.decode(matcher.encode_ordinary("".join(characters))))
+
+
 def test_unknown_ids_decode_to_the_replacement_character(spark, vocabulary):
     table = frame(spark, [(None,), ([0, None],), ([-1],), ([vocabulary.size],)], "ids array<int>")
     decoded = table.select(vocabulary.decode(F.col("ids")).cast("string"))

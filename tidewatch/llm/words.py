@@ -13,7 +13,17 @@ from tidewatch.llm.batches import blocks, decoded, offsets_of, run_starts
 # that it keeps together with an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-CHARACTER_KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|()")
+# The letters and digits assigned after Unicode 16, which the tiktoken library takes for symbols.
+AFTER_UNICODE_16 = (
+    r"\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD-\uA7F1"
+    r"\uAB6C\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DF1\U0001246F-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016ED3"
+    r"\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA\U00018D09-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DFFF"
+    r"\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F"
+)
+CHARACTER_KINDS = regex.compile(rf"(\s)|(?![{AFTER_UNICODE_16}])(?:(\p{{L}})|(\p{{N}}))|()")
 WHITE_SPACE = 1
 BLOCK_BYTES = 1 << 18
 
