@@ -64,6 +64,18 @@ def test_sessions(spark, gap, delay, fold_limit):
     assert bag(sessions) == bag(models.sessions(ROWS, gap, delay))
 
 
+@pytest.mark.parametrize(("era_bits", "gap", "delay"), [(1, 3, 1), (4, 2, 5)])
+def test_sessions_continue_across_eras_and_inputs(spark, monkeypatch, era_bits, gap, delay):
+    monkeypatch.setattr("tidewatch.operators.sessions.ERA_BITS", era_bits)
+    earlier, later = sorted(ROWS)[:200], sorted(ROWS)[200:]
+    reached = max(ts for _, _, ts, _ in earlier) - delay
+    known = count_sessions(Watermarked(frame(spark, earlier), "ts", delay), ["id"], gap)
+    is_open = F.col("session_end") > reached
+    resumed = Watermarked(frame(spark, later), "ts", delay, start=reached)
+    sessions = count_sessions(resumed, ["id"], gap, still_open=known.where(is_open))
+    assert bag(known.where(~is_open).union(sessions)) == bag(models.sessions(ROWS, gap, delay))
+
+
 def test_late_rows_extend_a_session_backwards_one_after_another(spark):
     times = [100, 103, 106, 80, *range(97, 60, -3), 40, 80]
     sessions = count_sessions(one_sensor(spark, times, 3), ["id"], 3, fold_limit=4)

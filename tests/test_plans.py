@@ -56,3 +56,10 @@ def test_the_interval_join_is_an_equi_join(plan):
 @pytest.mark.parametrize("query", [sensor_sql.sql_session_sum, traffic.hot_items_sliding])
 def test_no_shuffle_goes_by_the_hot_key_alone(plan, query):
     assert not re.search(r"hashpartitioning\((id|item_id)#\w+, \d+\)", plan(query))
+
+
+def test_sessions_are_counted_in_few_passes(spark, data_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(), default=-1)
+    sensor_windows.session_count(spark, data_dir).collect()
+    assert 0 < sum(job > before for job in tracker.getJobIdsForGroup()) <= 20

@@ -64,24 +64,27 @@ def running(
     then: Mapping[str, Fold] | None = None,
     descending: bool = False,
     slices: Slices | None = None,
+    keep_slice: bool = False,
 ) -> DataFrame:
     """Add one column per fold. A null key is a key like any other.
 
     ``then`` holds further folds that read the results of the first ones; they share the shuffle.
     Any ``slices`` give the same result, so they may be planned on a cheaper table of like shape.
+    ``keep_slice`` leaves the column ``SLICE`` in, by which rows can be grouped without a shuffle.
     """
     slices = slices or Slices.plan(rows, keys, order)
+    unwanted = [] if keep_slice else [SLICE]
     window = slices.window(descending=descending)
     result = _fold_within(slices.spread(rows), window, folds)
     if slices.count == 1:
-        return _fold_within(result, window, then or {}).drop(SLICE)
+        return _fold_within(result, window, then or {}).drop(*unwanted)
     straddling = slices.label(rows.where(slices.straddles()))
     result = _carry_in(result, _earlier_totals(straddling, keys, folds, descending), keys, folds)
     if then:
         result = materialize(_fold_within(result, window, then))
         earlier = _earlier_totals(result.where(slices.straddles()), keys, then, descending)
         result = _carry_in(result, materialize(earlier), keys, then)
-    return result.drop(SLICE)
+    return result.drop(*unwanted)
 
 
 def running_top(

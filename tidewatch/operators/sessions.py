@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.times import LONG_MIN
@@ -24,8 +24,11 @@ from tidewatch.operators.routing import union_all
 from tidewatch.operators.running import lowest, running
 from tidewatch.operators.watermarks import WATERMARK, Watermarked, has_reached
 from tidewatch.plans.scratch import materialize
+from tidewatch.plans.slicing import SLICE
 
 SESSION_START, SESSION_END = "session_start", "session_end"
+# A key's time is cut into eras of 2 ** ERA_BITS instants, whose sessions are formed separately.
+ERA_BITS = 14
 
 
 def with_session_end(
@@ -38,12 +41,11 @@ def with_session_end(
     """Add ``session_end``, which also identifies the row's session. ``order`` leads with the time.
 
     ``reach`` is the earliest time that a row joins to its own session, by default one gap back.
-    Pre-aggregated rows reach further. A row with a null reach is a bystander: it shapes no
-    session and gets the end of the next one, or null.
+    Pre-aggregated rows reach further.
     """
     time = F.col(order[0])
     reach = time - gap if reach is None else reach
-    is_last = reach.isNotNull() & ~F.coalesce(F.col("_reached") <= time, F.lit(False))
+    is_last = ~F.coalesce(F.col("_reached") <= time, F.lit(False))
     return running(
         rows,
         keys,
@@ -70,40 +72,18 @@ def count_sessions(
     sessions exist and the late ones are added afterwards. ``still_open`` holds result rows from
     earlier input that these rows may continue.
     """
-    cells = _cells(timed, keys, gap)
+    cells = materialize(_cells(timed, keys, gap))
+    fragments = _as_fragments(cells.where("_timely"), keys, gap)
     if still_open is not None:
-        cells = cells.unionByName(_as_cells(still_open, keys, gap), allowMissingColumns=True)
-    reach = F.when(F.col("_timely"), F.greatest(F.col("_time") - gap, _oldest_open(gap)))
-    cells = with_session_end(materialize(cells), keys, ["_at", "_timely", "_arrival"], gap, reach)
-    session = [*keys, SESSION_END]
-    time, timely, start = F.col("_time"), F.col("_timely"), F.col(SESSION_START)
-    sessions = materialize(
-        cells.groupBy(*session)
-        .agg(
-            F.min(F.when(timely, time)).alias(SESSION_START),
-            F.sum(F.when(timely, F.col("n"))).alias("n"),
-            F.min(F.when(~timely, time)).alias("_oldest_late"),
-        )
-        .where(start.isNotNull())
-    )
+        fragments = fragments.unionByName(_reopened(still_open, keys))
+    sessions = materialize(_stitch(fragments, keys, gap, timed.delay))
+    late = materialize(_with_open_session(cells.where(~F.col("_timely")), sessions, keys, gap))
 
-    # A late row finds its session open only if the watermark has entered that session.
-    is_late, reaches_back = ~timely & (start <= F.col(WATERMARK)), F.col("_oldest_late") < start
-    is_head = timely & reaches_back & (time < start + gap)
-    visited = sessions.dropna(subset=["_oldest_late"]).drop("n")
-    involved = materialize(join_on_keys(cells, visited, session).where(is_late | is_head))
-    # Each chain starts from an empty cell that every head moves back, and no straggler reaches.
-    roots = sessions.where(reaches_back).withColumns(
-        {"_arrival": F.lit(LONG_MIN), "_time": start + gap, "_timely": F.lit(True)}
-    )
-    contenders = union_all(
-        part.select(*session, "_arrival", "_time", "_timely", "n")
-        for part in (roots, involved.where(timely | (time < start)))
-    )
+    session, time, start = [*keys, SESSION_END], F.col("_time"), F.col(SESSION_START)
     parts = (
         sessions.withColumn("_time", start),
-        involved.where(~timely & (time >= start)),
-        _attach_stragglers(contenders, session, gap, fold_limit),
+        late.where(time >= start),
+        _attach_stragglers(late.where(time < start).drop(SESSION_START), session, gap, fold_limit),
     )
     return (
         union_all(part.select(*session, "_time", "n") for part in parts)
@@ -113,64 +93,137 @@ def count_sessions(
     )
 
 
-def _oldest_open(gap: int) -> Column:
-    """Sessions whose last row is older than this were closed when the cell first arrived."""
-    return F.col(WATERMARK) - gap + 1
-
-
 def _cells(timed: Watermarked, keys: Sequence[str], gap: int) -> DataFrame:
-    """One cell per key and timely instant, and one per late row.
-
-    ``_at`` is where a cell looks for its session: for a late row, the oldest one still open.
-    """
+    """Within each slice of arrivals, one cell per key and timely instant, and one per late row."""
     time, arrival = timed.time, timed.arrival
     late_arrival = F.when(has_reached(F.col(time) + gap), F.col(arrival)).alias("_late")
     return (
-        timed.stamped()
-        .groupBy(*keys, F.col(time).cast("bigint").alias("_time"), late_arrival)
+        timed.stamped(keep_slice=True)
+        .groupBy(SLICE, *keys, F.col(time).cast("bigint").alias("_time"), late_arrival)
         .agg(
             F.count("*").alias("n"),
             F.min(arrival).alias("_arrival"),
             F.min_by(WATERMARK, arrival).alias(WATERMARK),
         )
         .withColumn("_timely", F.col("_late").isNull())
-        .withColumn("_at", F.greatest("_time", _oldest_open(gap)))
-        .drop("_late")
+        .drop(SLICE, "_late")
     )
 
 
-def _as_cells(sessions: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """An open session acts as one wide cell that arrived before everything else."""
-    return sessions.select(
+def _as_fragments(timely: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Each cell as a piece of a session.
+
+    A fragment joins the earlier ones that end at or after its ``_reach``: those that it touches
+    and that were still open. Its ``_heads`` are the cells less than a gap from its start.
+    """
+    return timely.select(
         *keys,
+        F.col("_time").alias(SESSION_START),
+        (F.col("_time") + gap).alias(SESSION_END),
         "n",
-        F.col(SESSION_START).alias("_time"),
-        (F.col(SESSION_END) - gap).alias("_at"),
-        F.lit(LONG_MIN + 1).alias("_arrival"),
-        F.lit(True).alias("_timely"),
+        F.greatest("_time", F.col(WATERMARK) + 1).alias("_reach"),
+        F.array(F.struct("_time", "_arrival")).alias("_heads"),
+    )
+
+
+def _reopened(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An open session acts as one wide fragment that arrived before everything else."""
+    start = F.col(SESSION_START)
+    head = F.struct(start.alias("_time"), F.lit(LONG_MIN).alias("_arrival"))
+    return sessions.select(
+        *keys, start, SESSION_END, "n", start.alias("_reach"), F.array(head).alias("_heads")
+    )
+
+
+def _stitch(fragments: DataFrame, keys: Sequence[str], gap: int, delay: int) -> DataFrame:
+    """Merge fragments within their era, then those at the eras' edges with each other.
+
+    The edge is ``delay`` wider than a gap, as timely rows lie that deep in a reopened session.
+    """
+    era = F.shiftright(SESSION_END, ERA_BITS)
+    horizon = F.try_add(SESSION_END, F.lit(gap + delay))
+    is_inner = F.shiftright("_reach", ERA_BITS) == F.shiftright(horizon, ERA_BITS)
+    return _merge(_merge(fragments, keys, era, gap), keys, F.when(is_inner, era), gap)
+
+
+def _merge(fragments: DataFrame, keys: Sequence[str], part: Column, gap: int) -> DataFrame:
+    """Join the fragments of one key and ``part`` that reach each other."""
+    end = F.col(SESSION_END)
+    newest_first = Window.partitionBy(*keys, "_part").orderBy(end.desc())
+    newer, so_far = (newest_first.rowsBetween(Window.unboundedPreceding, last) for last in (-1, 0))
+    is_continued = F.min("_reach").over(newer) <= end
+    heads = F.filter("_heads", lambda head: head["_time"] < F.col(SESSION_START) + gap)
+    return (
+        fragments.withColumn("_part", part)
+        .withColumn("_final_end", F.when(is_continued, None).otherwise(end))
+        .withColumn(SESSION_END, F.min("_final_end").over(so_far))
+        .groupBy(*keys, "_part", SESSION_END)
+        .agg(
+            F.min(SESSION_START).alias(SESSION_START),
+            F.sum("n").alias("n"),
+            F.min("_reach").alias("_reach"),
+            F.flatten(F.collect_list("_heads")).alias("_heads"),
+        )
+        .withColumn("_heads", heads)
+        .drop("_part")
+    )
+
+
+def _with_open_session(
+    late: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int
+) -> DataFrame:
+    """Pair late cells with the sessions that their watermark had entered and not yet left.
+
+    They meet in stretches of a few gaps. ``_touches`` says that a head within a gap of the cell
+    had already arrived.
+    """
+    time, watermark = F.col("_time"), F.col(WATERMARK)
+    first, last = F.col(SESSION_START), F.col(SESSION_END) - 1
+
+    def stretch(instant: Column) -> Column:
+        return F.shiftright(instant, gap.bit_length() + 3)
+
+    def is_touched(head: Column) -> Column:
+        return (head["_arrival"] < F.col("_arrival")) & (head["_time"] <= time + gap)
+
+    spanned = F.explode(F.sequence(stretch(first), stretch(last)))
+    sessions = sessions.drop("n").withColumn("_stretch", spanned)
+    return (
+        join_on_keys(late.withColumn("_stretch", stretch(watermark)), sessions, [*keys, "_stretch"])
+        .where(watermark.between(first, last))
+        .withColumn("_touches", F.exists("_heads", is_touched))
+        .select(*keys, SESSION_START, SESSION_END, "_arrival", "_time", "n", "_touches")
     )
 
 
 def _attach_stragglers(
-    contenders: DataFrame, session: Sequence[str], gap: int, fold_limit: int
+    stragglers: DataFrame, session: Sequence[str], gap: int, fold_limit: int
 ) -> DataFrame:
     """The late rows from before a session's timely start that touched it when they arrived.
 
-    Each one that does moves the start back, which lets still older ones in. Besides them,
-    ``contenders`` holds the heads: the timely cells within a gap of the start.
+    The first must touch a timely row. Each one moves the start back, which lets still older ones
+    in. The walk begins at a root that stands for the timely rows; a session's roots are all equal.
     """
+    root = {"_arrival": LONG_MIN, "_time": 0, "n": 0, "_touches": False, "_root": True}
+    roots = stragglers.withColumns({name: F.lit(value) for name, value in root.items()})
 
     def moves_start(start: Column, row: Column) -> Column:
-        return (start["_time"] - row["_time"]).between(1, gap)
+        is_just_before = (start["_time"] - row["_time"]).between(1, gap)
+        return F.when(start["_root"], row["_touches"]).otherwise(is_just_before)
 
     def link(rows: DataFrame) -> DataFrame:
+        rows = rows.where(~F.col("_root"))
         offers = rows.select(*session, "_time", "_arrival", F.col("_arrival").alias("_from"))
         wanted = F.explode(F.sequence(F.col("_time") - gap, F.col("_time") - 1))
         questions = offers.withColumn("_time", wanted)
         found = first_at_or_after(questions, offers, [*session, "_time"], ["_arrival"], "_from")
-        return found.groupBy(*session, "_arrival").agg(F.min(NEXT).alias(NEXT))
+        from_root = rows.where("_touches").select(*session, F.lit(LONG_MIN), F.struct("_arrival"))
+        steps = found.select(*session, "_arrival", NEXT).union(from_root)
+        return steps.groupBy(*session, "_arrival").agg(F.min(NEXT).alias(NEXT))
 
+    contenders = stragglers.withColumn("_root", F.lit(False)).unionByName(roots)
     walked = select_greedily(
         contenders, session, ["_arrival"], moves_start, link, fold_limit=fold_limit
     )
-    return walked.where(~F.col("_timely") & (F.col("_time") >= F.col(ANCHOR)["_time"]))
+    start = F.col(ANCHOR)
+    return walked.where(~start["_root"] & (F.col("_time") >= start["_time"]))

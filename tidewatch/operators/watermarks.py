@@ -43,10 +43,10 @@ class Watermarked:
     start: int | None = None
     is_empty: bool = False
 
-    def stamped(self) -> DataFrame:
-        """The rows with the ``watermark`` that each met. This shuffles all of them."""
+    def stamped(self, *, keep_slice: bool = False) -> DataFrame:
+        """The rows with the ``watermark`` that each met. This shuffles all of them, into slices."""
         newest = {WATERMARK: highest(self.time).before()}
-        rows = running(self.rows, [], [self.arrival], newest)
+        rows = running(self.rows, [], [self.arrival], newest, keep_slice=keep_slice)
         watermark = F.greatest(earlier_by(F.col(WATERMARK), self.delay), F.lit(self.start))
         return rows.withColumn(WATERMARK, watermark)
 
