@@ -6,11 +6,12 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import models
-from tests.helpers import bag
+from tests.helpers import arrow_table, bag, with_clock
 from tidewatch.queries import (
     sensor_clock,
     sensor_io,
@@ -21,6 +22,7 @@ from tidewatch.queries import (
     text,
     traffic,
 )
+from tidewatch.schemas import TABLES
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +97,19 @@ def test_open_loop(spark, data_dir, readings):
     assert bag(sensor_patterns.pattern_open_loop(spark, data_dir), "id", "path") == bag(expected)
 
 
+def test_open_loop_finds_stretches_however_long_they_last(spark, tmp_path):
+    rows = [(seq, "steady", seq, level) for seq, level in enumerate([10, *[40] * 3000, 10])]
+    rows += [(-4, "paused", 0, 10), (-3, "paused", 1, 40)]
+    rows += [(-2, "paused", 86_400, 40), (-1, "paused", 86_401, 10)]
+    table = arrow_table(with_clock(rows), TABLES["sensor_readings"])
+    pq.write_table(table, tmp_path / "sensor_readings.parquet")
+    raised = " ".join(f"raised:{seq}" for seq in range(1, 3001))
+    assert bag(sensor_patterns.pattern_open_loop(spark, str(tmp_path))) == {
+        ("steady", 0, 3001, 3002, f"before:0 {raised} after:3001"): 1,
+        ("paused", 0, 86_401, 4, "before:-4 raised:-3 raised:-2 after:-1"): 1,
+    }
+
+
 def test_plain_sql_on_the_declared_table_equals_the_sliced_window(spark, data_dir):
     sliced = sensor_sql.sql_over_rows(spark, data_dir).drop("seq")
     plain = spark.sql("""

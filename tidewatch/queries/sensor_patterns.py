@@ -264,13 +264,12 @@ def pattern_user_composed_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def swell() -> Pattern:
-    """Between two calm readings less than two minutes apart, a level stays above 30 for a while."""
+    """Between two calm readings, however far apart, a level stays above 30 for a while."""
     calm = F.col("vc") <= 30
     return (
         Pattern.begin("before", calm)
         .next("raised", ~calm).times_or_more(2).until(calm)
         .next("after", calm)
-        .within(120)
     )
 
 
