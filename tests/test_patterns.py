@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests import models
 from tests.helpers import Site, bag, frame, pieces, random_readings, with_clock
 from tidewatch.jobs.sensor_windows import watch_pattern
+from tidewatch.operators.joins import join_on_keys
 from tidewatch.patterns import Pattern, find_matches
 from tidewatch.patterns.runs import run_spans, runs_by_start
 
@@ -39,6 +40,13 @@ PATTERNS = {
     "open middle": lambda: (
         begin("c").next(*stage("a")).times_or_more(2).greedy().followed_by(*stage("b")).within(12)
     ),
+    "two open loops": lambda: (
+        begin("a").times_or_more(1).until(stage("stop")[1])
+        .next(*stage("c")).times_or_more(1).consecutive().optional()
+    ),
+    "open loop in a group": lambda: (
+        Pattern.begin(begin("a").times_or_more(1).consecutive()).times(2)
+    ),
     "until": lambda: begin("a").times(2, 3).until(stage("stop")[1]),
     "relaxed group": lambda: begin("c").followed_by(begin("a").next(*stage("b"))).times(1, 2),
     "ambiguous group": lambda: Pattern.begin(begin("c").times(1, 2)).times(2),
@@ -100,6 +108,27 @@ def test_an_open_loop_takes_as_many_jobs_however_long_its_run(spark):
     assert job_count(60) <= job_count(8) + 2
 
 
+def test_a_long_run_is_not_listed_in_the_rows_that_are_joined(spark, monkeypatch):
+    joined = []
+
+    def recording_join(left, right, keys):
+        joined.extend((left, right))
+        return join_on_keys(left, right, keys)
+
+    monkeypatch.setattr("tidewatch.patterns.linked.join_on_keys", recording_join)
+    rows = [(seq, "s", seq, level) for seq, level in enumerate([50, *[0] * 200, 30])]
+    pattern = begin("c").next(*stage("a")).times_or_more(2).next(*stage("b"))
+    whole = [("c", 0), *(("a", seq) for seq in range(1, 201)), ("b", 201)]
+    assert found(find_matches(frame(spark, rows), pattern, ["id"], ORDER)) == bag([whole])
+    longest = max(
+        side.agg(F.max(F.size(name))).first()[0]
+        for side in joined
+        for name, kind in side.dtypes
+        if kind.startswith("array")
+    )
+    assert longest <= len(pattern.stages)
+
+
 def test_a_loop_that_never_gets_going_gives_no_match(spark):
     never = Pattern.begin("a", F.col("vc") > 100).times_or_more(2)
     assert find_matches(frame(spark, ROWS), never, [], ORDER).isEmpty()

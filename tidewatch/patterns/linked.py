@@ -3,7 +3,8 @@
 One running aggregate gives every row its position and, per stage, the number of fitting rows so
 far. "The next row" and "the first later row that fits" then become equalities between those
 numbers. Matches grow from their last row backwards, one join per row or per open-ended
-repetition of a stage, so no task ever has to hold a key's events.
+repetition of a stage, so no task ever has to hold a key's events. A pattern with such a repetition
+is matched as spans of ranks, and events are fetched last, for complete matches only.
 """
 
 from __future__ import annotations
@@ -24,13 +25,14 @@ from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import MAX_SLICES, SLICE
 
 MAX_JOINS_IN_ONE_PLAN = 4
-LANES_PER_RUN = 16
+RANKS_PER_BLOCK = 32
 
 
 class _Tails(NamedTuple):
     """Ends of matches that open with a row of ``stage``, which hangs on its forerunner by ``link``.
 
     ``rows`` has the keys, ``events``, ``_last_time``, ``_tight`` and the opening row's ``_head``.
+    If the pattern has an open-ended stage, ``events`` holds spans of ranks in place of the rows.
     """
 
     rows: DataFrame
@@ -53,6 +55,8 @@ def match_linked(
     found = [tails.rows for tails in matcher.prepend_steps(pattern.steps, [None]) if tails]
     matches = union_all(found or [matcher.endings(pattern.stages[-1]).limit(0)])
     matches = matches.select(*keys, "events")
+    if matcher.by_spans:
+        matches = matcher.fetch_events(matches)
     # A repeated group of varying length can reach the same rows and stages in several ways.
     repeats_group = any(step.group is not None and step.most != 1 for step in pattern.walk())
     return matches.distinct() if repeats_group else matches
@@ -73,6 +77,7 @@ def _numbered(
     """The rows that fit some stage, as ``_event`` and ``_marks``."""
     flags: dict[str, Column] = {"_ends": ending, "_time": F.col(order[0])}
     folds = {"_position": tally(), "_home": highest(SLICE), "_origin": lowest(SLICE)}
+    runs = {}
     fits_any = stops_any = F.lit(False)
     for stage in pattern.stages:
         fits = F.col(_mark("fits", pattern, stage))
@@ -83,21 +88,32 @@ def _numbered(
         if stage.stop is not None:
             folds[_mark("stops", pattern, stage)] = tally(stage.stop)
             stops_any |= stage.stop
+        if stage.most is None:
+            stop = F.lit(False) if stage.stop is None else stage.stop
+            breaks = ~fits if stage.repeat_link is Link.NEXT else stop
+            passed = F.when(breaks, F.col(_mark("rank", pattern, stage))).otherwise(0)
+            runs[_mark("before_run", pattern, stage)] = highest(passed)
     rows = rows.withColumns(flags)
     if Link.NEXT not in pattern.links:
         rows = rows.where(fits_any | stops_any)
+    marks = F.struct(*flags, *folds, *runs)
     return materialize(
-        running(rows, keys, order, folds)
+        running(rows, keys, order, folds, then=runs)
         .where(fits_any)
-        .select(*keys, F.struct(*columns).alias("_event"), F.struct(*flags, *folds).alias("_marks"))
+        .select(*keys, F.struct(*columns).alias("_event"), marks.alias("_marks"))
     )
 
 
+def _blocks(first: Column, last: Column) -> Column:
+    return F.sequence(floor_div(first, RANKS_PER_BLOCK), floor_div(last, RANKS_PER_BLOCK))
+
+
 class _Matcher:
     """Lengthens lists of tails. ``None`` in such a list is the tail that has no row yet."""
 
     def __init__(self, numbered: DataFrame, pattern: Pattern, keys: Sequence[str]) -> None:
         self.numbered, self.pattern, self.keys = numbered, pattern, keys
+        self.by_spans = any(stage.most is None for stage in pattern.stages)
 
     def prepend_steps(
         self, steps: Sequence[Step], tails: list[_Tails | None]
@@ -110,12 +126,40 @@ class _Matcher:
         """Tails of a single row."""
         return self._fitting(stage).where("_marks._ends").select(
             *self.keys,
-            self._event(stage).alias("events"),
+            self._taken(stage).alias("events"),
             F.col("_marks._time").alias("_last_time"),
             F.lit(True).alias("_tight"),
             F.col("_marks").alias("_head"),
         )
 
+    def fetch_events(self, matches: DataFrame) -> DataFrame:
+        """Replace the spans of complete matches by the rows that they cover."""
+        # Stored, so that a match keeps its number when a task is run again.
+        matches = materialize(matches.withColumn("_match", F.monotonically_increasing_id()))
+        first, last = F.col("_span.first"), F.col("_span.last")
+        spans = (
+            matches.select(*self.keys, "_match", F.posexplode("events").alias("_place", "_span"))
+            .withColumn("_stage", F.col("_span.stage"))
+            .withColumn("_block", F.explode(_blocks(first, last)))
+        )
+        ranked = union_all(
+            self._fitting(stage).select(
+                *self.keys,
+                F.lit(stage.name).alias("_stage"),
+                self._rank(stage, "_marks").alias("_rank"),
+                self._event(stage).alias("_event"),
+            )
+            for stage in self.pattern.stages
+        ).withColumn("_block", floor_div(F.col("_rank"), RANKS_PER_BLOCK))
+        ordered = F.sort_array(F.collect_list(F.struct("_place", "_rank", "_event")))
+        return (
+            join_on_keys(spans, ranked, [*self.keys, "_stage", "_block"])
+            .where(F.col("_rank").between(first, last))
+            .groupBy(*self.keys, "_match")
+            .agg(ordered["_event"].alias("events"))
+            .drop("_match")
+        )
+
     def _prepend_repeats(self, step: Step, tails: list[_Tails | None]) -> list[_Tails | None]:
         if step.group is None and step.most is None:
             return [self._prepend_run(step, tails)] if tails else []
@@ -137,54 +181,37 @@ class _Matcher:
         return found
 
     def _prepend_run(self, stage: Step, tails: list[_Tails | None]) -> _Tails:
-        """An open-ended repetition, at all its lengths: any stretch of a run up to its last row."""
-        ends = union_all(self._prepend_row(stage, each, False).rows for each in tails)
-        ends = materialize(ends.where(F.col("_tight") | F.lit(not stage.greedy)))
-        runs = self._runs_up_to(stage, ends.select(*self.keys, "_head").distinct())
-        length = F.size("_starts") - F.col("_skipped")
-        earlier = F.slice("_run", F.col("_skipped") + 1, length - 1)
-        longer = (
-            join_on_keys(ends, runs, [*self.keys, "_head"])
-            .select("*", F.posexplode("_starts").alias("_skipped", "_start"))
-            .where((length >= stage.least) & self._in_time(F.col("_start"), F.col("_last_time")))
-            .select(
-                *self.keys,
-                F.concat(earlier, "events").alias("events"),
-                "_last_time",
-                "_tight",
-                F.col("_start").alias("_head"),
-            )
-        )
-        return _Tails(longer, stage, stage.link)
+        """An open-ended repetition, at all its lengths: any stretch of a run up to its last row.
 
-    def _runs_up_to(self, stage: Step, ends: DataFrame) -> DataFrame:
-        """Per ``_head``: the longest repetition that it ends, as events ``_run`` and ``_starts``.
-
-        Rows of one run have seen equally many stops and, if they must be adjacent, equally many
-        other rows. They meet their ends by time bucket, or without a time bound in several lanes.
+        Ends meet the starts in their run by time bucket, or without a time bound by small blocks of
+        ranks. A stretch is one span, so its size does not depend on its length.
         """
+        ends = union_all(self._prepend_row(stage, each, False).rows for each in tails)
+        ends = materialize(ends.where(F.col("_tight") | F.lit(not stage.greedy)))
         row, head, limit = F.col("_marks"), F.col("_head"), self.pattern.limit
-
-        def run_of(marks: Column) -> Column:
-            others = marks["_position"] - marks[_mark("rank", self.pattern, stage)]
-            stops = 0 if stage.stop is None else marks[_mark("stops", self.pattern, stage)]
-            return others if stage.repeat_link is Link.NEXT else F.lit(stops)
-
+        run = _mark("before_run", self.pattern, stage)
+        first, last = self._rank(stage, "_marks"), self._rank(stage, "_head")
+        earliest, latest = head[run] + 1, last - stage.least + 1
         if limit is None:
-            own, met = row["_position"] % LANES_PER_RUN, F.lit(list(range(LANES_PER_RUN)))
+            own, met = floor_div(first, RANKS_PER_BLOCK), _blocks(earliest, latest)
         else:
-            own, last = floor_div(row["_time"], limit), floor_div(head["_time"], limit)
-            met = F.array(last - 1, last)
-        members = join_on_keys(
-            self._fitting(stage).withColumns({"_run": run_of(row), "_meet": own}),
-            ends.withColumn("_run", run_of(head)).withColumn("_meet", F.explode(met)),
+            own, bucket = floor_div(row["_time"], limit), floor_div(head["_time"], limit)
+            met = F.array(bucket - 1, bucket)
+        ends = ends.where(earliest <= latest).withColumn("_run", head[run])
+        stretches = join_on_keys(
+            self._fitting(stage).withColumns({"_run": row[run], "_meet": own}),
+            ends.withColumn("_meet", F.explode(met)),
             [*self.keys, "_run", "_meet"],
-        ).where((row["_position"] <= head["_position"]) & self._in_time(row, head["_time"]))
-        member = F.struct(row["_position"], self._event(stage)[0].alias("event"), row)
-        ordered = F.sort_array(F.collect_list(member))
-        return members.groupBy(*self.keys, "_head").agg(
-            ordered["event"].alias("_run"), ordered["_marks"].alias("_starts")
+        ).where((first <= latest) & self._in_time(row, F.col("_last_time")))
+        after_run = F.slice("events", 2, F.size("events"))
+        longer = stretches.select(
+            *self.keys,
+            F.concat(self._span(stage, first, last), after_run).alias("events"),
+            "_last_time",
+            "_tight",
+            row.alias("_head"),
         )
+        return _Tails(longer, stage, stage.link)
 
     def _in_time(self, first: Column, last_time: Column) -> Column:
         limit = self.pattern.limit
@@ -208,7 +235,7 @@ class _Matcher:
         tight = F.col("_tight") if repeats else row[rank] == head[rank]
         longer = pairs.select(
             *self.keys,
-            F.concat(self._event(stage), "events").alias("events"),
+            F.concat(self._taken(stage), "events").alias("events"),
             "_last_time",
             tight.alias("_tight"),
             row.alias("_head"),
@@ -236,9 +263,22 @@ class _Matcher:
     def _fitting(self, stage: Step) -> DataFrame:
         return self.numbered.where(F.col("_marks")[_mark("fits", self.pattern, stage)])
 
+    def _rank(self, stage: Step, marks: str) -> Column:
+        return F.col(marks)[_mark("rank", self.pattern, stage)]
+
+    def _taken(self, stage: Step) -> Column:
+        """What a single row adds to the ``events`` of a tail."""
+        rank = self._rank(stage, "_marks")
+        return self._span(stage, rank, rank) if self.by_spans else F.array(self._event(stage))
+
+    @staticmethod
+    def _span(stage: Step, first: Column, last: Column) -> Column:
+        name = F.lit(stage.name).alias("stage")
+        return F.array(F.struct(name, first.alias("first"), last.alias("last")))
+
     @staticmethod
     def _event(stage: Step) -> Column:
-        return F.array(F.struct(F.lit(stage.name).alias("stage"), "_event.*"))
+        return F.struct(F.lit(stage.name).alias("stage"), "_event.*")
 
 
 def _merge(tails: list[_Tails | None]) -> list[_Tails | None]:
