@@ -56,6 +56,28 @@ def test_unseen_layouts_give_the_same_story(spark, corpus_dir):
     assert extracted(spark, corpus_dir, layouts) == [f"{FIRST}\n{SECOND}"] * len(layouts)
 
 
+def test_a_story_in_a_wrapper_that_looks_like_furniture_is_kept_whole(spark, corpus_dir):
+    with_ad = f"<p>{FIRST}</p><div class=ad>{NOISE}</div><p>{SECOND}</p>"
+    layouts = [
+        f"<form><nav>{MENU}</nav><article>{with_ad}</article><footer>{NOISE}</footer></form>",
+        f"<form><div>{MENU}</div><div>{STORY}</div><div>{MENU}</div></form><div>Made by us</div>",
+        f"<div class='content-sidebar-wrap'>{STORY}<div class=sidebar>{NOISE}</div></div>",
+        f"<article class='post tag-social'>{with_ad}</article><div>{NOISE}</div>",
+        f"<form><div class=content-sidebar-wrap><article class=tag-social>{with_ad}</article>",
+        f"<div class=widget><p>{FIRST}</p></div><div class=widget><p>{SECOND}</p></div>",
+        f"<header>left open<article>{STORY}</article>",
+    ]
+    assert extracted(spark, corpus_dir, layouts) == [f"{FIRST}\n{SECOND}"] * len(layouts)
+
+
+def test_furniture_words_have_a_learned_weight_and_never_crowd_out_the_text(spark):
+    page = f"<p>short text</p><aside>{NOISE * 500}</aside>"
+    pages = documents(spark, [(page, "short text")], "html string, label string")
+    taught, untaught = (learn_weights(rows, "html", "label") for rows in (pages, pages.limit(0)))
+    assert 0 < taught["furniture word", "unmarked"] < untaught["furniture word", "unmarked"]
+    assert set(pages.select(main_text(taught), main_text(untaught)).first()) == {"short text"}
+
+
 def test_references_spaces_and_broken_or_long_pages(spark, corpus_dir):
     cases = {
         "<p> a\n <b>b</b>old &lt;i&gt; &amp;amp; &#x1F600; <br/>1 < 2": "a bold <i> &amp; 😀\n1 < 2",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.batches import decoded, utf8
-from tidewatch.llm.markup import WORD_KINDS, Token, text_blocks, tokenise
+from tidewatch.llm.markup import FURNITURE_WORD, WORD_KINDS, Token, text_blocks, tokenise
 
 # Per kind of token and zone: the share that is taken for content until labels say otherwise, and
 # how many labelled tokens that belief is worth.
@@ -25,6 +25,7 @@ ZONES = ("inside", "unmarked", "outside")
 PRIOR_SHARES = {
     "word": (0.99, 0.9, 0.01),
     "link": (0.1, 0.1, 0.01),
+    FURNITURE_WORD: (0.1, 0.01, 0.01),
     "inline": (0.9, 0.9, 0.01),
     "prose": (0.9, 0.8, 0.01),
     "listing": (0.8, 0.7, 0.01),
@@ -97,17 +98,23 @@ def learn_weights(
 def main_text(weights: Weights, html_col: str = "html") -> Column:
     """The blocks that the best region touches: in page order, one per line, references decoded.
 
+    The scan sees every word, and furniture is stripped from the region that it chooses. If that
+    leaves nothing, the best region of the other words is taken.
+
     Pages of any length are scanned whole and each on its own, so other columns, repeated rows and
     empty tables make no difference. Of regions with equal scores the first and shortest wins. A
-    page that is null, empty or all furniture gives the empty string.
+    page that is null, empty or all navigation and the like gives the empty string.
     """
 
-    def extract(page: str) -> str:
-        tokens = tokenise(page)
+    def best_text(tokens: list[Token]) -> str:
         region = best_region(weights[token.feature] * token.count for token in tokens)
-        touched = {token.block for token in tokens[region]}
+        touched = {token.block for token in tokens[region] if not token.is_furniture_word}
         return "\n".join(text for block, text in text_blocks(tokens).items() if block in touched)
 
+    def extract(page: str) -> str:
+        tokens = tokenise(page)
+        return best_text(tokens) or best_text([t for t in tokens if not t.is_furniture_word])
+
     @F.arrow_udf("string")
     def extract_pages(pages: pa.Array) -> pa.Array:
         return pa.array(map(extract, decoded(pages)), pa.string(), size=len(pages))
@@ -129,9 +136,16 @@ def best_region(scores: Iterable[float]) -> slice:
 
 
 def _labelled(tokens: list[Token], label: str) -> Iterator[tuple[Token, bool]]:
-    """A word is content if its block is a line of the label, and a tag if it lies among such."""
+    """A word is content if its block is a line of the label, and a tag if it lies among such.
+
+    Words of furniture are content only if they make up such a line themselves.
+    """
     lines = {" ".join(line.split()) for line in label.split("\n")}
     wanted = {block for block, text in text_blocks(tokens).items() if text in lines}
     words = [i for i, token in enumerate(tokens) if token.text.strip() and token.block in wanted]
+    words = [i for i in words if not tokens[i].is_furniture_word]
     for index, token in enumerate(tokens if words else ()):
-        yield token, token.block in wanted if token.text else words[0] < index < words[-1]
+        if token.is_furniture_word:
+            yield token, " ".join(token.text.split()) in lines
+        else:
+            yield token, token.block in wanted if token.text else words[0] < index < words[-1]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
+from math import log
 from typing import NamedTuple
 
 # Element names by the part they play in a page.
@@ -27,7 +29,10 @@ FURNITURE_HINT = re.compile(
     r"|sponsor\w*|subscribe|widget)(?![a-z])"
 )
 ARTICLE_HINT = re.compile(r"(?<![a-z])(?:article|content|entry|main|post|story)(?![a-z])")
-WORD_KINDS = ("word", "link")
+FURNITURE_WORD = "furniture word"
+WORD_KINDS = ("word", "link", FURNITURE_WORD)
+# In the search for a page's text, each layer of furniture around a word divides its count by this.
+FURNITURE_DISCOUNT = 3
 AMONG_LINKS = {"word": "link", "inline": "menu", "listing": "menu"}
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]{0,4096}+"|=\s*+'[^']{0,4096}+'|[^>])*+"""
@@ -50,6 +55,10 @@ class Token(NamedTuple):
     block: int
     text: str = ""
 
+    @property
+    def is_furniture_word(self) -> bool:
+        return self.feature[0] == FURNITURE_WORD
+
 
 class _Article(NamedTuple):
     """An element that says it holds an article: by its name if ``is_sure``, else by a hint."""
@@ -58,29 +67,49 @@ class _Article(NamedTuple):
     is_sure: bool
 
 
+@dataclass(eq=False, slots=True)
+class _Suspect:
+    """An element that looks like furniture by its ``signs``, as the ``depth``-th such layer."""
+
+    outer: _Suspect | None
+    depth: int
+    signs: tuple[str, ...]
+
+
 class _Element(NamedTuple):
-    """An open element, with the innermost article around it."""
+    """An open element, with the innermost article and suspect around it.
+
+    ``is_set_apart`` says that it is hidden, or lies in an element such as ``nav`` whose name alone
+    tells it from the page's text. A form or a word in a class does not tell that.
+    """
 
     name: str = ""
     article: _Article | None = None
     is_link: bool = False
     is_furniture: bool = False
+    suspect: _Suspect | None = None
+    is_set_apart: bool = False
 
 
 def tokenise(page: str, use_landmarks: bool = True) -> list[Token]:
-    """The tokens of a page, however malformed. A whole piece of furniture is a single tag.
+    """The tokens of a page, however malformed. Furniture gives its outer tags and its words.
 
     A token is ``inside`` or ``outside`` of the page's article, or ``unmarked`` if the page marks
     none. Without ``use_landmarks`` the page is read as if it marked neither article nor furniture.
     In a block that is mostly links, words are a ``link`` and light tags a ``menu``.
     """
+    events = list(_events(page, use_landmarks))
+    if wrappers := _wrappers(events):
+        events = _events(page, use_landmarks, wrappers)
+
     placed, block = [], 0
     link_lead, article_words = Counter(), Counter()
-    for kind, text, parent in _events(page, use_landmarks):
-        first, block = block, block + (kind not in ("word", "inline"))
+    for kind, text, parent in events:
+        first, block = block, block + (kind not in ("word", FURNITURE_WORD, "inline"))
         count = len(text.split())
-        link_lead[block] += count if parent.is_link else -count
-        article_words[parent.article] += 0 if parent.is_link else count
+        if kind == "word":
+            link_lead[block] += count if parent.is_link else -count
+            article_words[parent.article] += 0 if parent.is_link else count
         placed.append((kind, text, count, parent.article, first, block))
 
     main, tokens = _main_article(article_words), []
@@ -92,6 +121,26 @@ def tokenise(page: str, use_landmarks: bool = True) -> list[Token]:
     return tokens
 
 
+def _wrappers(events: Iterable[tuple[str, str, _Element]]) -> set[tuple]:
+    """The depth and signs of the suspects that are no furniture, as the page's text lies in them.
+
+    The text lies where most unlinked words are, after the discount for each layer.
+    """
+    words = Counter()
+    for _, text, parent in events:
+        if text and not (parent.is_link or parent.is_set_apart):
+            words[parent.suspect] += len(text.split())
+
+    def weight(suspect: _Suspect | None) -> float:
+        return log(words[suspect]) - (suspect.depth if suspect else 0) * log(FURNITURE_DISCOUNT)
+
+    wrappers, holder = set(), max(+words, key=weight, default=None)
+    while holder:
+        wrappers.add((holder.depth, holder.signs))
+        holder = holder.outer
+    return wrappers
+
+
 def _main_article(words: Counter) -> _Article | None:
     """The article with most words. A mere hint counts only with a quarter of the page's words."""
     least = words.total() / 4
@@ -100,21 +149,24 @@ def _main_article(words: Counter) -> _Article | None:
 
 
 def text_blocks(tokens: Sequence[Token]) -> dict[int, str]:
-    """The blocks that have text, by number, each trimmed and with single spaces."""
+    """The blocks that have text besides furniture, by number, trimmed and with single spaces."""
+    kept = (token for token in tokens if token.text and not token.is_furniture_word)
     joined = {
         block: " ".join("".join(token.text for token in own).split())
-        for block, own in groupby(tokens, key=lambda token: token.block)
+        for block, own in groupby(kept, key=lambda token: token.block)
     }
     return {block: text for block, text in joined.items() if text}
 
 
-def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element]]:
-    """``(kind, decoded text, enclosing element)`` for everything outside of furniture."""
+def _events(
+    page: str, use_landmarks: bool, wrappers: Container[tuple] = ()
+) -> Iterator[tuple[str, str, _Element]]:
+    """``(kind, decoded text, enclosing element)`` for all text, and all tags outside furniture."""
     stack, open_names, done = [_Element()], Counter(), 0
     for tag in MARKUP.finditer(page):
         parent = stack[-1]
-        if done < tag.start() and not parent.is_furniture:
-            yield "word", _unescaped(page[done : tag.start()]), parent
+        if done < tag.start():
+            yield _text_event(page[done : tag.start()], parent)
         done, name = tag.end(), (tag["name"] or "").lower()
         if not name:
             continue
@@ -125,7 +177,7 @@ def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element
                 parent = stack[-1]
             element = parent._replace(name=name, is_link=parent.is_link or name == "a")
             if use_landmarks:
-                element = _with_landmarks(element, tag["attributes"].lower(), tag.start())
+                element = _with_landmarks(element, tag["attributes"].lower(), tag.start(), wrappers)
             if name not in VOID and not tag[0].endswith((" /", '"/', "'/", f"{name}/"), 0, -1):
                 stack.append(element)
                 open_names[name] += 1
@@ -136,8 +188,11 @@ def _events(page: str, use_landmarks: bool) -> Iterator[tuple[str, str, _Element
             parent = stack[-1]
         if not (parent.is_furniture and element.is_furniture):
             yield _tag_kind(name, element), "", parent
-    if not stack[-1].is_furniture:
-        yield "word", _unescaped(page[done:]), stack[-1]
+    yield _text_event(page[done:], stack[-1])
+
+
+def _text_event(text: str, parent: _Element) -> tuple[str, str, _Element]:
+    return FURNITURE_WORD if parent.is_furniture else "word", _unescaped(text), parent
 
 
 def _unescaped(text: str) -> str:
@@ -145,17 +200,29 @@ def _unescaped(text: str) -> str:
     return html.unescape(OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
-def _with_landmarks(element: _Element, attributes: str, offset: int) -> _Element:
+def _with_landmarks(
+    element: _Element, attributes: str, offset: int, wrappers: Container[tuple]
+) -> _Element:
     """Mark a new element. ``main`` is no furniture even inside a page-wide form or wrapper."""
-    name, article = element.name, element.article
+    name, article, outer = element.name, element.article, element.suspect
     if name == "main":
         return _Element(name, _Article(offset, is_sure=True))
-    if element.is_furniture or name in ("html", "body"):
+    if name == "article":
+        element = element._replace(is_set_apart=False)
+    if name in ("html", "body"):
         return element
     naming = " ".join(NAMING.findall(attributes))
-    heads_article = article is not None and article.is_sure and "header" in f"{name} {naming}"
-    if name in FURNITURE or FURNITURE_HINT.search(naming) or HIDDEN.search(attributes):
-        return element._replace(is_furniture=not heads_article)
+    hints, is_hidden = FURNITURE_HINT.findall(naming), bool(HIDDEN.search(attributes))
+    if name in FURNITURE or hints or is_hidden:
+        if article is not None and article.is_sure and "header" in f"{name} {naming}":
+            return element
+        signs = (name, "hidden") if is_hidden else (name, *hints)
+        suspect = _Suspect(outer, outer.depth + 1 if outer else 1, signs)
+        is_set_apart = element.is_set_apart or is_hidden or (name in FURNITURE and name != "form")
+        is_furniture = element.is_furniture or (suspect.depth, signs) not in wrappers
+        element = _Element(name, article, element.is_link, is_furniture, suspect, is_set_apart)
+    if element.is_furniture:
+        return element
     is_hinted = article is None and name in ("div", "section", "td") and ARTICLE_HINT.search(naming)
     if name == "article" or is_hinted:
         return element._replace(article=_Article(offset, is_sure=not is_hinted))
