@@ -86,6 +86,19 @@ def test_weak_candidates_need_a_complementary_part_in_reach_and_scope(spark):
     assert findings(spark, list(cases), reach=100) == list(cases.values())
 
 
+def test_parts_of_one_scope_are_linked_at_any_distance(spark):
+    settings = "retries=3\n" * 2000
+    password = ("password", "pwd=madeup")
+    cases = {
+        f"user=ann\n{settings}pwd=madeup": [("account", "user=ann"), password],
+        f"pwd=madeup\n{settings}host=db.example.com": [password, ("host", "host=db.example.com")],
+        f"user=ann\n{settings}\npwd=madeup": [],
+        f"user=ann\n{settings}host=db.example.com": [],
+        f"pwd=madeup\n{settings}pwd=madeup": [],
+    }
+    assert findings(spark, list(cases)) == list(cases.values())
+
+
 def test_null_ids_repeated_rows_and_a_long_list_of_credentials(spark):
     rows = [(None, "user=ann pwd=madeup"), (1, "user=ann"), (1, "pwd=madeup")]
     rows += [(2, "user=ann pwd=madeup\n" * 5000)] * 2

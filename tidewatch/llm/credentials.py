@@ -2,8 +2,8 @@
 
 Some strings are secrets on sight and are always reported. Others, such as a short password, a
 user name or a database address, are everywhere and matter only together. Such a weak candidate is
-reported if an interval join finds a complementary part close by in the same scope: a secret for an
-identifier or an endpoint, and either of those for a secret.
+reported if its scope holds a complementary part: a secret for an identifier or an endpoint, and
+either of those for a secret.
 """
 
 from __future__ import annotations
@@ -91,27 +91,25 @@ SCOPE_BREAK = re.compile(r"\n[ \t]*(?:(?:---+|```\w*|\[[\w .-]+\])[ \t]*)?\r?(?=
 def find_secrets(
     docs: DataFrame,
     rules: Sequence[Rule] = STRONG_RULES + WEAK_RULES,
-    reach: int = 256,
+    reach: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """One row per finding: the id, ``kind``, ``role``, ``start``, ``end``, ``weak`` and ``linked``.
 
     A span is a whole match, in code points with the end excluded. Matches of one kind are leftmost
-    and do not overlap. ``linked`` says that at most ``reach`` characters lie between the finding
-    and a complementary part of its scope; a weak candidate is reported only then. A weak candidate
-    that ends inside a strong finding of its role adds nothing and is left out.
+    and do not overlap. ``linked`` says that the finding's scope holds a complementary part, at any
+    distance unless ``reach`` bounds the characters between them. A weak candidate is reported only
+    then. One that ends inside a strong finding of its role adds nothing and is left out.
 
     Texts of any length are searched whole; null and empty ones have no findings. Repeated rows
     give their findings once, and rows that only share an id, null included, are not linked to each
     other. Other columns are ignored. Only spans are stored and shuffled, never the secrets.
     """
     parts = materialize(_candidates(docs, rules, id_col, text_col).distinct())
-    linked = _linked(parts, reach).withColumn("linked", F.lit(True))
+    parts = _link_in_scope(parts) if reach is None else _link_in_reach(parts, reach)
     return (
-        parts.join(linked, ["document", "kind", "start"], "left")
-        .fillna(False, "linked")
-        .where(F.col("linked") | ~F.col("weak"))
+        parts.where(F.col("linked") | ~F.col("weak"))
         .withColumn(id_col, F.col("document.id"))
         .select(id_col, "kind", "role", "start", "end", "weak", "linked")
     )
@@ -154,8 +152,15 @@ def _parts(text: str, rules: Sequence[Rule]) -> list[tuple]:
     return parts
 
 
-def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The parts with a complementary part within ``reach``.
+def _link_in_scope(parts: DataFrame) -> DataFrame:
+    """Add ``linked``: the scope holds a secret and another role, so each part has a complement."""
+    is_secret = F.col("role") == SECRET
+    linked = (F.bool_or(is_secret) & F.bool_or(~is_secret)).alias("linked")
+    return parts.join(parts.groupBy("document", "scope").agg(linked), ["document", "scope"])
+
+
+def _link_in_reach(parts: DataFrame, reach: int) -> DataFrame:
+    """Add ``linked``: a complementary part of the scope lies within ``reach``.
 
     Intervals meet in stretches of the text about ``reach`` long, so the join stays linear even for
     a document that is one long list of credentials.
@@ -176,9 +181,11 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     )
     near = (F.col("low") <= F.col("end") + reach) & (F.col("start") <= F.col("high") + reach)
     same = [F.col(f"seeking.{key}") == F.col(f"offered.{key}") for key in (*place, "secret")]
-    return (
+    linked = (
         seeking.alias("seeking")
         .join(offered.alias("offered"), [*same, near], "semi")
         .select("document", "kind", "start")
         .distinct()
+        .withColumn("linked", F.lit(True))
     )
+    return parts.join(linked, ["document", "kind", "start"], "left").fillna(False, "linked")
