@@ -80,6 +80,12 @@ class Site:
         """Land rows and let a newly started job work them off."""
         return self.land(*deliveries).job().drain()
 
+    def passes_over(self, rows: Sequence[tuple]) -> float:
+        """Deliver ``rows``, and tell how many times the job read them from the landing folder."""
+        query = self.land(rows).job().start(availableNow=True)
+        query.awaitTermination()
+        return sum(progress.numInputRows for progress in query.recentProgress) / len(rows)
+
     def carried(self, name: str) -> int:
         """How many rows the last batch handed to the next as ``name``."""
         last = max((self.root / "state" / "handover").iterdir())

@@ -18,13 +18,15 @@ def with_neighbours(
     *,
     before: int = 0,
     after: int = 0,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """Add the columns that ``columns(window)`` builds over each key's rows in ``order``.
 
     They may use ``lag``, ``lead`` and row frames that reach at most ``before`` rows back and
-    ``after`` rows ahead. ``order`` must tell the rows of a key apart.
+    ``after`` rows ahead. ``order`` must tell the rows of a key apart. Any ``slices`` must have been
+    planned on these very rows, and with that reach.
     """
-    slices = Slices.plan(rows, keys, order, reach=max(before, after))
+    slices = slices or Slices.plan(rows, keys, order, reach=max(before, after))
     return (
         slices.overlap(rows, before, after)
         .withColumns(dict(columns(slices.window())))

@@ -13,6 +13,7 @@ from tidewatch.operators.neighbours import with_neighbours
 from tidewatch.operators.running import lowest, running
 from tidewatch.operators.watermarks import Watermarked
 from tidewatch.plans.scratch import materialize
+from tidewatch.plans.slicing import Slices
 
 DUE = "due"
 
@@ -60,13 +61,18 @@ def rising_timers(
         raise ValueError("a timer must run for a positive time")
     clock = order[0]
     due = plus_seconds(F.col(clock), seconds)
-    rises = materialize(_rises(rows, keys, order, level, passive))
+    slices = Slices.plan(rows, keys, order, reach=2)
 
     # The rises before one setback form a climb. Only those whose timer would be due in time can
     # matter, and among them each timer is armed by the first rise after the last one fired.
     climb = [*keys, "_setback"]
     in_time = F.col("_setback").isNull() | (due <= F.col("_setback")[clock])
-    climbing = running(rises, keys, order, {"_setback": lowest("_setback")}, descending=True)
+
+    # The last rise of a climb tells the earlier ones of the setback, so it stays if there are any.
+    rises = _rises(rows, slices, level, passive)
+    rises = materialize(rises.where(in_time | ~F.col("_after_setback")).drop("_after_setback"))
+    next_setback = {"_setback": lowest("_setback")}
+    climbing = running(rises, keys, order, next_setback, descending=True, slices=slices)
     candidates = materialize(climbing.where(F.col("_active") & in_time).drop("_active"))
 
     def rearms(armed: Column, row: Column) -> Column:
@@ -82,19 +88,24 @@ def rising_timers(
     return walked.where(armed).select(*rows.columns, due.alias(DUE))
 
 
-def _rises(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], level: str, passive: Column | None
-) -> DataFrame:
-    """The rising and passive rows. Where the next row fails to rise, ``_setback`` is its place."""
+def _rises(rows: DataFrame, slices: Slices, level: str, passive: Column | None) -> DataFrame:
+    """The rising and passive rows. Where the next row fails to rise, ``_setback`` is its place.
+
+    ``_after_setback`` says that the previous row failed to rise.
+    """
+    keys, order = slices.keys, slices.order
 
     def compare(window: WindowSpec) -> dict[str, Column]:
+        previous = F.lag(level).over(window)
+        fell_last = F.lag("_active").over(window) & (previous <= F.lag(level, 2).over(window))
         falls_next = F.lead("_active").over(window) & (F.lead(level).over(window) <= F.col(level))
         next_place = F.struct(*(F.lead(name).over(window).alias(name) for name in order))
         return {
-            "_rises": F.coalesce(F.col(level) > F.lag(level).over(window), F.lit(True)),
+            "_rises": F.coalesce(F.col(level) > previous, F.lit(True)),
+            "_after_setback": F.coalesce(fell_last, F.lit(False)),
             "_setback": F.when(falls_next, next_place),
         }
 
     marked = rows.withColumn("_active", F.lit(True) if passive is None else ~passive)
-    compared = with_neighbours(marked, keys, order, compare, before=1, after=1)
+    compared = with_neighbours(marked, keys, order, compare, before=2, after=1, slices=slices)
     return compared.where(F.col("_rises") | ~F.col("_active")).drop("_rises")

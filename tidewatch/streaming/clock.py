@@ -58,6 +58,7 @@ def fire_when_due(batch: MicroBatch, name: str, pool: DataFrame, due: str = DUE)
     is_due = F.lit(True) if batch.final or now is None else F.unix_micros(due) <= now
     pool = batch.cache(pool)
     batch.carry(name, pool.where(~is_due))
+    batch.await_writes()
     return pool.where(is_due)
 
 

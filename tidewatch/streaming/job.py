@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any
 
@@ -123,6 +123,13 @@ class MicroBatch:
         in_this_query = inheritable_thread_target(self.rows.sparkSession)
         self._writes.append(self._writers.submit(in_this_query(write)))
 
+    def await_writes(self) -> None:
+        """Let the writes so far end, so that later readers find the caches that they filled.
+
+        Queries that start together on an empty cache each compute it, on different executors.
+        """
+        wait(self._writes)
+
     def _handover(self, offset: int) -> Folder:
         return self._handovers / f"{self.number + offset:010d}"
 

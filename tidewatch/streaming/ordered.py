@@ -115,12 +115,17 @@ def with_remembered(
     count: int,
     name: str,
 ) -> DataFrame:
-    """``rows`` and the ``count`` earlier rows of their keys that come first by ``ranking``."""
-    stored = batch.state.lookup(name, rows.withColumn("slot", F.lit(1)), keys)
-    pool = after_past(batch.cache(stored.drop("slot")), rows)
-    remembered = top_rows(pool.drop(FRESH), keys, ranking, count, "slot")
+    """``rows`` and the ``count`` earlier rows of their keys that come first by ``ranking``.
+
+    One pass finds the batch's own leaders, which name the keys to look up and are the only new
+    rows that can be remembered.
+    """
+    leaders = batch.cache(top_rows(rows, keys, ranking, count, "slot"))
+    past = batch.cache(batch.state.lookup(name, leaders, keys).drop("slot"))
+    remembered = top_rows(leaders.drop("slot").unionByName(past), keys, ranking, count, "slot")
     batch.state.upsert(name, remembered, [*keys, "slot"])
-    return pool
+    batch.await_writes()
+    return after_past(past, rows)
 
 
 def after_past(past: DataFrame, rows: DataFrame) -> DataFrame:
