@@ -52,6 +52,20 @@ def sessions(rows: list[tuple], gap: int, delay: int) -> list[tuple]:
     return [(sensor, *session) for sensor, found in known.items() for session in found]
 
 
+def resend_verdicts(rows: list[tuple], span: int) -> list[tuple]:
+    """The rows with their status and, for a repeat, the seq of the first equal reading."""
+    verdicts = []
+    for seq, sensor, ts, level in rows:
+        times = (row[2] for row in rows if row[0] < seq and row[2] is not None)
+        first = min(row[0] for row in rows if row[1:] == (sensor, ts, level))
+        if sensor is None or ts is None or ts < max(times, default=ts) - span:
+            verdict = ("unchecked", None)
+        else:
+            verdict = ("repeat", first) if first < seq else ("first", None)
+        verdicts.append((seq, sensor, ts, level, *verdict))
+    return verdicts
+
+
 def rising_alarms(rows: list[tuple], seconds: int) -> list[tuple]:
     """(id, arming seq, due) for rows whose ``ts`` is the clock."""
     alarms = []

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tests import models
 from tests.awkward_rows import TS, at
-from tests.helpers import Site, bag, frame, pieces, random_readings
+from tests.helpers import Site, bag, frame, pieces, random_readings, with_clock
 from tests.test_streaming import fail_after_writing, one_sensor
-from tidewatch.jobs import sensor_clock
+from tidewatch.jobs import sensor_clock, sensor_windows
 from tidewatch.operators import timers
 from tidewatch.plans.slicing import Slices
 from tidewatch.sources.readings import stream_readings
@@ -74,3 +74,35 @@ def test_alarms_cope_with_nulls_copies_empty_batches_and_a_failure(spark, tmp_pa
     usable = [row for row in readings + copies if None not in row]
     assert bag(alarms) == bag(models.rising_alarms(usable, 3))
     assert bag(job.read("readings"), "seq") == bag(row[:1] for row in readings + copies)
+
+
+def test_the_resend_filter_reads_a_batch_twice(spark, tmp_path):
+    site = Site(spark, tmp_path, sensor_windows.filter_resends)
+    assert 0 < site.passes_over(one_sensor(1, 1, None, 2)) <= 2
+
+
+def test_resends_cope_with_nulls_copies_empty_batches_and_a_failure(spark, tmp_path):
+    readings = random_readings(seed=2, count=300)
+    readings = [(seq, sensor, ts if seq % 9 else None, vc) for seq, sensor, ts, vc in readings]
+    first, second, third = pieces(readings, 120, 130)
+    first += first[::5]
+    timeless = [(-99, "a", None, 1)]
+    site = Site(spark, tmp_path, sensor_windows.filter_resends, span=5)
+    site.deliver(with_clock(timeless))
+    site.deliver(with_clock(first))
+    fail_after_writing(site.land(with_clock(second)))
+    job = site.run([[], with_clock(third)])
+    verdicts = models.resend_verdicts(timeless + first + second + third, 5)
+    assert {row[4] for row in verdicts} == {"first", "repeat", "unchecked"}
+    assert bag(job.read("repeats")) == bag(row for row in verdicts if row[4] == "repeat")
+    assert bag(job.read("readings")) == bag(row for row in verdicts if row[4] != "repeat")
+
+
+def test_readings_that_land_out_of_order_move_no_watermark(spark, tmp_path, caplog):
+    site = Site(spark, tmp_path, sensor_windows.filter_resends, span=10)
+    site.deliver(one_sensor(1, first_seq=5))
+    job = site.deliver(one_sensor(1, 99, 99) + one_sensor(1, first_seq=6))
+    assert bag(job.read("repeats"), "seq", "first_seq") == bag([(6, 5)])
+    assert bag(job.read("out_of_order"), "seq") == bag([(0,), (1,), (2,)])
+    assert job.marks == {"arrival": [6], "watermark": -9}
+    assert "3 rows landed too late" in caplog.text

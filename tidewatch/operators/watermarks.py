resend_filter_stream: read each micro-batch twice, not four times

Symptom: The resend filter read each micro-batch four times and computed parts of its aggregate and join twice.
Evidence: On 3,045,000 readings, the arrival check, the first arrival per event time, the late flags and the readings without a time each took a whole scan, and three writes started together on three empty caches.
Fix: Share the passes: one aggregate per event time also serves the arrival check, readings without a time stay among the flagged ones, and the join, now sorted by time first, is computed once for both outputs and the remembered readings, which saves a cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 920 -> 798 s, shuffle 1.81 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 5.66 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4230 -> 2818 s, shuffle 10.36 -> 10.33 GB, spill 8.45 -> 3.66 GB, read 36.21 -> 31.94 GB, longest task 60 -> 40 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 876 -> 798 s, shuffle 1.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.59 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -19,6 +19,7 @@ from tidewatch.plans.scratch import materialize
 from tidewatch.plans.slicing import Slices
 
 WATERMARK = "watermark"
+FIRST = "_first"
 MAX_BROADCAST_INSTANTS = 1_000_000
 
 Derivation = Callable[[DataFrame], DataFrame]
@@ -33,7 +34,8 @@ class Watermarked:
     """Rows under a watermark: the greatest ``time`` among all earlier arrivals, minus ``delay``.
 
     The first row meets no watermark, unless ``start`` gives the one that earlier input reached.
-    ``is_empty`` says that there are known to be no rows, which spares looking at them.
+    ``is_empty`` says that there are known to be no rows, which spares looking at them. So does
+    ``firsts``, a stored table of each non-null ``time`` in the rows with its ``FIRST`` arrival.
     """
 
     rows: DataFrame
@@ -42,6 +44,7 @@ class Watermarked:
     arrival: str = "seq"
     start: int | None = None
     is_empty: bool = False
+    firsts: DataFrame | None = None
 
     def stamped(self, *, keep_slice: bool = False) -> DataFrame:
         """The rows with the ``watermark`` that each met. This shuffles all of them, into slices."""
@@ -89,8 +92,10 @@ class Watermarked:
         is made in one piece and marked for broadcast; otherwise it is stored and joined like any
         other table.
         """
-        firsts = materialize(self.rows.groupBy(self.time).agg(F.min(self.arrival).alias("_first")))
-        offers = firsts.select(earlier_by(F.col(self.time), self.delay).alias("_at"), "_first")
+        firsts = self.firsts
+        if firsts is None:
+            firsts = materialize(self.rows.groupBy(self.time).agg(F.min(self.arrival).alias(FIRST)))
+        offers = firsts.select(earlier_by(F.col(self.time), self.delay).alias("_at"), FIRST)
         questions = (
             derive(firsts.select(self.time))
             .select(instant)
@@ -105,11 +110,11 @@ class Watermarked:
         is_small = slices.size <= MAX_BROADCAST_INSTANTS
         slices = replace(slices, cuts=[]) if is_small else slices
         answers = [
-            F.min(F.when(F.col("_margin") == margin, F.col("_first"))).alias(name)
+            F.min(F.when(F.col("_margin") == margin, F.col(FIRST))).alias(name)
             for name, margin in margins.items()
         ]
         table = (
-            running(line, [], order, {"_first": lowest("_first")}, descending=True, slices=slices)
+            running(line, [], order, {FIRST: lowest(FIRST)}, descending=True, slices=slices)
             .where(~F.col("_offers"))
             .groupBy(instant)
             .agg(*answers)

@@ -16,20 +16,30 @@ from tidewatch.operators.joins import join_on_keys
 from tidewatch.operators.running import Fold, running, tally
 from tidewatch.operators.sessions import SESSION_END, SESSION_START, count_sessions
 from tidewatch.operators.timers import DUE, set_timers
-from tidewatch.operators.watermarks import WATERMARK, Watermarked
+from tidewatch.operators.watermarks import FIRST, WATERMARK, Watermarked
 from tidewatch.operators.windows import END, START, Windows, place
+from tidewatch.plans.scratch import materialize
 from tidewatch.streaming.history import History
 from tidewatch.streaming.job import MicroBatch
-from tidewatch.streaming.ordered import check_arrivals, raise_marks
+from tidewatch.streaming.ordered import GROUP_SIZE, check_arrivals, comes_in_order, raise_marks
 
 
 def advance_watermark(
-    batch: MicroBatch, time: str, delay: int, arrival: str = "seq"
+    batch: MicroBatch, time: str, delay: int, arrival: str = "seq", *, flags_late: bool = False
 ) -> Watermarked:
-    """The batch's rows under the watermark of the whole stream. Call it once, before the rest."""
-    start = batch.marks.get(WATERMARK)
-    check_arrivals(batch, [arrival], **{WATERMARK: earlier_by(F.col(time), delay)})
-    return Watermarked(batch.rows, time, delay, arrival, start, batch.idle)
+    """The batch's rows under the watermark of the whole stream. Call it once, before the rest.
+
+    A step that ``flags_late`` rows needs each event time's first arrival. The pass that finds it
+    also finds the last one, and that moves the marks without another look at the rows.
+    """
+    start, groups, firsts = batch.marks.get(WATERMARK), None, None
+    if flags_late and not batch.idle:
+        by_time = batch.rows.groupBy(time, comes_in_order(batch, [arrival]).alias("_in_order"))
+        ends = [F.min(arrival).alias(FIRST), F.max(arrival).alias(arrival)]
+        groups = materialize(by_time.agg(*ends, F.count("*").alias(GROUP_SIZE)))
+        firsts = groups.where(F.col("_in_order") & F.col(time).isNotNull()).select(time, FIRST)
+    check_arrivals(batch, [arrival], groups, **{WATERMARK: earlier_by(F.col(time), delay)})
+    return Watermarked(batch.rows, time, delay, arrival, start, batch.idle, firsts)
 
 
 def place_periodically(batch: MicroBatch, time: str, delay: int, windows: Windows) -> DataFrame:

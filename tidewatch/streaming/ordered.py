@@ -18,21 +18,34 @@ from tidewatch.plans.slicing import Slices, order_point
 from tidewatch.streaming.job import MicroBatch
 
 FRESH = "_fresh"
+GROUP_SIZE = "_group_size"
 STRAYS = "out_of_order"
 
 logger = logging.getLogger(__name__)
 
 
-def check_arrivals(batch: MicroBatch, order: Sequence[str], **peaks: Column) -> None:
+def comes_in_order(batch: MicroBatch, order: Sequence[str]) -> Column:
+    """Whether a row comes after all earlier batches in ``order``. Ask before ``check_arrivals``."""
+    point, reached = order_point(batch.rows, order), batch.marks.get("arrival")
+    return F.lit(True) if reached is None else point > F.lit(reached).cast("array<long>")
+
+
+def check_arrivals(
+    batch: MicroBatch, order: Sequence[str], groups: DataFrame | None = None, **peaks: Column
+) -> None:
     """Leave in ``batch.rows`` only the rows that come after all earlier batches in ``order``.
 
     The others can no longer take their place, so they go to the output table ``out_of_order``. The
     same pass raises the marks in ``peaks`` as ``raise_marks`` does, and finds an idle batch.
+
+    It may go over ``groups`` of the rows instead. Each is in order or out of it as a whole, and has
+    its rows' greatest ``order`` and ``peaks`` and their number, ``GROUP_SIZE``.
     """
     point, reached = order_point(batch.rows, order), batch.marks.get("arrival")
-    in_order = F.lit(True) if reached is None else point > F.lit(reached).cast("array<long>")
+    in_order = comes_in_order(batch, order)
     peaks = {name: F.when(in_order, peak) for name, peak in {"arrival": point, **peaks}.items()}
-    [strays] = raise_marks(batch, peaks, F.count_if(~in_order))
+    size = F.lit(1) if groups is None else F.col(GROUP_SIZE)
+    [strays] = raise_marks(batch, peaks, F.sum(F.when(~in_order, size)), rows=groups)
     batch.idle = batch.marks["arrival"] == reached
     if strays:
         logger.warning("batch %d: %d rows landed too late, see %s", batch.number, strays, STRAYS)
@@ -40,10 +53,16 @@ def check_arrivals(batch: MicroBatch, order: Sequence[str], **peaks: Column) ->
         batch.rows = batch.rows.where(in_order)
 
 
-def raise_marks(batch: MicroBatch, peaks: Mapping[str, Column], *also: Column) -> Sequence:
-    """Raise each named mark to its column's greatest value. Returns the aggregates ``also``."""
+def raise_marks(
+    batch: MicroBatch, peaks: Mapping[str, Column], *also: Column, rows: DataFrame | None = None
+) -> Sequence:
+    """Raise each named mark to its column's greatest value in the batch, or else in ``rows``.
+
+    Returns the aggregates ``also``.
+    """
+    rows = batch.rows if rows is None else rows
     aggregates = [*map(F.max, peaks.values()), *also]
-    found = [None] * len(aggregates) if batch.idle else batch.rows.agg(*aggregates).first()
+    found = [None] * len(aggregates) if batch.idle else rows.agg(*aggregates).first()
     for name, high in zip(peaks, found):
         known = [value for value in (batch.marks.get(name), high) if value is not None]
         batch.marks[name] = max(known, default=None)
