@@ -106,3 +106,22 @@ def test_readings_that_land_out_of_order_move_no_watermark(spark, tmp_path, capl
     assert bag(job.read("out_of_order"), "seq") == bag([(0,), (1,), (2,)])
     assert job.marks == {"arrival": [6], "watermark": -9}
     assert "3 rows landed too late" in caplog.text
+
+
+def test_trailing_totals_read_a_batch_twice(spark, tmp_path):
+    site = Site(spark, tmp_path, sensor_windows.trailing_level_totals)
+    assert 0 < site.passes_over(one_sensor(1, 2, 9, 8)) <= 2
+
+
+def test_trailing_totals_cope_with_nulls_resends_and_empty_batches(spark, tmp_path):
+    readings = random_readings(seed=6, count=200)
+    readings = [(seq, sensor, ts if seq % 9 else None, vc) for seq, sensor, ts, vc in readings]
+    site = Site(spark, tmp_path, sensor_windows.trailing_level_totals)
+    job = site.run(pieces(with_clock(readings), 90, 90))
+    kept = models.without_late([row for row in readings if row[2] is not None], 5)
+    expected = []
+    for own in models.by_sensor(models.in_event_order(kept)).values():
+        for previous, row in zip([None, *own], own):
+            levels = [each[3] for each in (previous, row) if each and each[3] is not None]
+            expected.append((*row, len(levels), sum(levels) if levels else None))
+    assert bag(job.read("totals")) == bag(expected)

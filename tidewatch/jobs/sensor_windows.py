over_rows_stream: read each micro-batch only twice

Symptom: The trailing totals job read each micro-batch three times, and most of it a fourth time.
Evidence: On 3,045,000 readings, the arrival check and the first arrival per event time each took a whole scan, and three stages that started together each scanned the landing files to fill the same cache of reordered rows.
Fix: Share the passes: one aggregate per event time also serves the arrival check, and the hand-over of the waiting rows fills the cache before its other readers start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 639 -> 624 s, shuffle 0.55 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 3.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2313 -> 1905 s, shuffle 3.05 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 28.02 -> 18.31 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 671 -> 626 s, shuffle 0.55 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -206,10 +206,13 @@ def trailing_level_totals(
 
     def step(batch: MicroBatch, readings: Watermarked) -> None:
         ready = in_event_order(batch, readings)
+        # Handing over the waiting rows fills the cache that the ready ones are read from.
+        batch.await_writes()
         totals = continue_looking_back(batch, ready, SENSOR, EVENT_ORDER, preceding, add_totals)
         batch.output.append("totals", totals)
 
-    return _under_watermark(events(stream_readings(spark, landing)), delay, step, output, state)
+    source = events(stream_readings(spark, landing))
+    return _under_watermark(source, delay, step, output, state, flags_late=True)
 
 
 def watch_pattern(
